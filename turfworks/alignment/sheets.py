@@ -1,0 +1,159 @@
+"""Reading hand-filled request sheets by column name.
+
+Spark's CSV source applies one column order to all files, but every sheet may have its own. So
+sheets are scanned as numbered cells, and each file's first record says which cell is which.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from turfworks.operators.joins import lookup
+from turfworks.plans.scratch import materialise
+from turfworks.sources.csv import drop_name, read_csv, stream_csv
+
+# Each request cell and its heading in the sheet template. The cell's own name is accepted too.
+SKILL_HEADINGS = {
+    "territory": "Territory",
+    "employee_add": "EmployeeAdd",
+    "skills_replace": "SkillsReplace",
+    "except_codes": "Except",
+}
+ZIP_HEADINGS = {"zip": "Zip", "town": "Town"}
+REQUEST_CELLS = [*SKILL_HEADINGS, *ZIP_HEADINGS]
+
+# Sheets that a system exports may also number their records in one reading order.
+_HEADINGS = {**SKILL_HEADINGS, **ZIP_HEADINGS, "seq": "Seq"}
+
+
+@dataclass(frozen=True)
+class SheetFormat:
+    """How sheets are written.
+
+    A sheet whose request columns lie beyond the first ``width`` is rejected as lacking them.
+    With ``quoted_blank_is_text``, a cell written as "" is an empty text rather than left out.
+    """
+
+    encoding: str = "utf-8"
+    width: int = 26
+    quoted_blank_is_text: bool = False
+
+    @property
+    def schema(self) -> str:
+        """The declared schema: ``width`` text cells."""
+        return ", ".join(f"cell_{i} STRING" for i in range(self.width))
+
+
+@dataclass(frozen=True)
+class Sheets:
+    """Parsed sheets.
+
+    ``rows`` has ``file_name``, ``path``, ``line_no``, the request cells, and ``seq`` (null if the
+    sheet has no such column). ``files`` has a row per file, with any ``reason`` to reject its sheet.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+
+    def rejected(self) -> DataFrame:
+        """The files of the sheets that lack a required column."""
+        return self.files.where(F.col("reason").isNotNull())
+
+
+def is_skill_request() -> Column:
+    """Whether a row holds a skill request."""
+    return F.col("territory").isNotNull()
+
+
+def is_zip_request() -> Column:
+    """Whether a row holds a zip request."""
+    return F.col("zip").isNotNull() & F.col("town").isNotNull()
+
+
+def scan_sheets(spark: SparkSession, folder: str, form: SheetFormat = SheetFormat()) -> DataFrame:
+    """Every record of every sheet in the folder, headers included, for :func:`parse_sheets`."""
+    return _as_cells(read_csv(spark, folder, form.schema, form.encoding, header=False), form)
+
+
+def stream_sheets(
+    spark: SparkSession,
+    folder: str,
+    form: SheetFormat = SheetFormat(),
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """:func:`scan_sheets` as a stream. Each micro-batch holds whole files."""
+    scan = stream_csv(spark, folder, form.schema, form.encoding, False, files_per_batch)
+    return _as_cells(scan, form)
+
+
+def parse_sheets(scan: DataFrame, required: Sequence[str] = tuple(REQUEST_CELLS)) -> Sheets:
+    """Name the cells of scanned sheets, leaving out sheets that lack a required column."""
+    # One task reads a file from top to bottom, so these ids are consecutive within it.
+    records = materialise(scan.withColumn("record_id", F.monotonically_increasing_id()))
+    layouts = _file_layouts(records, required)
+    usable = layouts.where(F.col("reason").isNull()).select("path", "header_id", "offset", "at")
+    rows = (
+        lookup(records, usable, "path", "inner")
+        .where(F.col("record_id") > F.col("header_id"))
+        .select(
+            "file_name",
+            "path",
+            (F.col("offset") + F.col("record_id") - F.col("header_id")).alias("line_no"),
+            *(F.get("cells", F.col("at")[cell]).alias(cell) for cell in _HEADINGS),
+        )
+        .withColumn("seq", F.col("seq").try_cast("long"))
+    )
+    return Sheets(rows, layouts.select("file_name", "path", "modified_at", "record_count", "reason"))
+
+
+def split_requests(rows: DataFrame) -> DataFrame:
+    """One row per request, with its ``request_kind`` and only the cells of its own block."""
+    kinds = F.array(F.when(is_skill_request(), "skill"), F.when(is_zip_request(), "zip"))
+    is_skill = F.col("request_kind") == "skill"
+    return rows.withColumn("request_kind", F.explode(F.array_compact(kinds))).withColumns(
+        {
+            **{cell: F.when(is_skill, F.col(cell)) for cell in SKILL_HEADINGS},
+            **{cell: F.when(~is_skill, F.col(cell)) for cell in ZIP_HEADINGS},
+        }
+    )
+
+
+def _as_cells(scan: DataFrame, form: SheetFormat) -> DataFrame:
+    cells = F.array(*scan.columns)
+    if not form.quoted_blank_is_text:
+        cells = F.transform(cells, lambda cell: F.when(cell != "", cell))
+    return scan.select(
+        drop_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        cells.alias("cells"),
+    )
+
+
+def _file_layouts(records: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per file: where each cell is (``at``), and how many of its sheet's records come before it."""
+
+    def index_of(cell: str) -> Column:
+        fits = F.transform("header", lambda text: F.trim(text).isin(cell, _HEADINGS[cell]))
+        return (F.array_position(fits, True) - 1).cast("int").alias(cell)
+
+    lacking = F.concat_ws(", ", *(F.when(F.col("at")[c] < 0, _HEADINGS[c]) for c in required))
+    sheet = Window.partitionBy("file_name")
+    return (
+        records.groupBy("file_name", "path", "modified_at")
+        .agg(
+            F.min("record_id").alias("header_id"),
+            F.min_by("cells", "record_id").alias("header"),
+            (F.count("*") - 1).alias("record_count"),
+        )
+        .withColumn("at", F.struct(*(index_of(cell) for cell in _HEADINGS)))
+        .withColumn("reason", F.when(lacking != "", F.concat(F.lit("lacks "), lacking)))
+        .withColumns(
+            {
+                "reason": F.max("reason").over(sheet),
+                "offset": F.sum("record_count").over(sheet.orderBy("path")) - F.col("record_count"),
+            }
+        )
+    )
