@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.alignment.sheets import is_skill_request, is_zip_request
+from turfworks.alignment.requests import is_skill_request, is_zip_request
 from turfworks.functions.clock import run_stamp
 from turfworks.functions.codes import padded_zip
 from turfworks.operators.changes import not_yet_logged

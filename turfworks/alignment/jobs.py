@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from turfworks.alignment import skills
 from turfworks.alignment.audit import log_requests
 from turfworks.alignment.provisioning import copy_templates, insert_territories
+from turfworks.alignment.requests import REQUEST_CELLS, request_sheets
 from turfworks.alignment.selectors import triggers_realignment
-from turfworks.alignment.sheets import REQUEST_CELLS, SheetFormat, parse_sheets, scan_sheets
 from turfworks.alignment.zips import REJECTED_OUTCOMES, ZipPlan
 from turfworks.crm.territories import TerritoryTables
 from turfworks.operators.changes import apply_updates
 from turfworks.operators.joins import lookup
 from turfworks.operators.ordered import in_order
 from turfworks.ownership.jobs import realign
+from turfworks.plans.shaping import concurrently
+from turfworks.sources.sheets import SheetFormat, scan_sheets
 from turfworks.sources.store import Run
 
 
@@ -45,8 +47,11 @@ def run_alignment(
     tables = tables.save(run)
 
     triggered = accepted.where(triggers_realignment()).select("territory_id").distinct()
-    changes = realign(links, tables.only(triggered), run, queue_folder)
-    log_requests(rows, run.moment(), run)
+    changes, _ = concurrently(
+        run.store.spark,
+        lambda: realign(links, tables.only(triggered), run, queue_folder),
+        lambda: log_requests(rows, run.moment(), run),
+    )
     return lookup(changes, tables.territories, "territory_id").select(
         "territory_name", "location_id", "old_owner_id", "new_owner_id"
     )
@@ -62,7 +67,7 @@ def take_new_sheets(folder: str, run: Run, form: SheetFormat = SheetFormat()) ->
     taken = run.written("request_rows")
     if taken is not None:
         return taken
-    sheets = parse_sheets(scan_sheets(run.store.spark, folder, form))
+    sheets = request_sheets(scan_sheets(run.store.spark, folder, form))
     files, earlier_files = sheets.files, run.history_before("sheet_files")
     rows_so_far = F.lit(0)
     if earlier_files is not None:
@@ -155,8 +160,11 @@ def _move_zips(
 ) -> tuple[TerritoryTables, DataFrame]:
     """Record what the zip requests do; returns the unsaved new state and the moves."""
     plan = ZipPlan.make(rows, tables)
-    quarantine_zip_requests(plan, run)
-    created = _create_territories(plan, tables, run)
+    created, _ = concurrently(
+        run.store.spark,
+        lambda: _create_territories(plan, tables, run),
+        lambda: quarantine_zip_requests(plan, run),
+    )
     moves = run.write("zip_moves", plan.moves(created))
     updates = moves.select("mapping_id", "territory_id")
     moved = replace(tables, mappings=apply_updates(tables.mappings, updates, ["mapping_id"]))
@@ -165,8 +173,11 @@ def _move_zips(
 
 def _create_territories(plan: ZipPlan, tables: TerritoryTables, run: Run) -> DataFrame:
     hopeless = plan.missing_towns.where(F.col("template_id").isNull())
-    run.write("towns_without_template", hopeless.select("town"))
-    return run.write("new_territories", copy_templates(plan.missing_towns, tables))
+    outputs = {
+        "towns_without_template": hopeless.select("town"),
+        "new_territories": copy_templates(plan.missing_towns, tables),
+    }
+    return run.write_all(outputs)["new_territories"]
 
 
 def _with_new_managers(tables: TerritoryTables, managers: DataFrame) -> TerritoryTables:

@@ -65,7 +65,7 @@ def insert_territories(new_territories: DataFrame, tables: TerritoryTables) -> T
     """The state with the new territories added, each with all skills active and unowned."""
     skills = new_territories.select(
         "territory_id", F.explode(F.lit(SKILL_CODES)).alias("skill_code")
-    ).withColumns({**new_skill_columns(), "owner_id": F.lit(None).cast("string")})
+    ).withColumns(new_skill_columns())
     return TerritoryTables(
         apply_inserts(tables.territories, new_territories, ["territory_id"]),
         apply_inserts(tables.skills, skills, ["territory_id", "skill_code"]),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfworks.alignment import audit, jobs, reports
+from turfworks.alignment.requests import is_skill_request
 from turfworks.alignment.selectors import expand_selectors, triggers_realignment
-from turfworks.alignment.sheets import is_skill_request
 from turfworks.alignment.zips import ZipPlan
 from turfworks.crm.territories import TerritoryTables
 from turfworks.functions.arrays import sorted_text

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.alignment.sheets import split_requests
+from turfworks.alignment.requests import split_requests
 from turfworks.alignment.zips import zip_requests
 from turfworks.functions.arrays import sorted_text
 

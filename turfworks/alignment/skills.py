@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turfworks.alignment.requests import SKILL_HEADINGS, is_skill_request
 from turfworks.alignment.selectors import expand_selectors
-from turfworks.alignment.sheets import SKILL_HEADINGS, is_skill_request
 from turfworks.crm.territories import SKILL_CODES, TerritoryTables, new_skill_columns
 from turfworks.functions.text import differs
 from turfworks.operators.joins import lookup, mark_known

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.alignment.jobs import quarantine_skill_requests
-from turfworks.alignment.sheets import REQUEST_CELLS, SheetFormat, parse_sheets, stream_sheets
+from turfworks.alignment.requests import request_sheets
 from turfworks.alignment.zips import zip_requests
 from turfworks.crm.territories import TerritoryTables
 from turfworks.operators.groups import last_per_key
 from turfworks.operators.joins import lookup
+from turfworks.sources.sheets import SheetFormat, stream_sheets
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
 
@@ -73,6 +74,6 @@ def track_skill_assignments(
 
 
 def _request_rows(batch: DataFrame, run: Run) -> DataFrame:
-    sheets = parse_sheets(batch, required=[*REQUEST_CELLS, "seq"])
+    sheets = request_sheets(batch, require_seq=True)
     run.write("sheets_rejected", sheets.rejected())
     return sheets.rows

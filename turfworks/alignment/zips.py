@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.alignment.provisioning import find_templates
-from turfworks.alignment.sheets import is_zip_request
+from turfworks.alignment.requests import is_zip_request
 from turfworks.crm.territories import TerritoryTables
 from turfworks.functions.codes import padded_zip
 from turfworks.functions.text import differs

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.operators.groups import first_per_key
+from turfworks.operators.joins import lookup, mark_known
+from turfworks.sources.store import Store
 
 # Business types of billing accounts.
 COMMERCIAL = "Commercial"
@@ -23,22 +25,14 @@ def location_ids(links: DataFrame) -> DataFrame:
 
 def location_table(links: DataFrame) -> DataFrame:
     """Each location's first site record, its number of links, and how many owners they name."""
-    per_owner = (
+    counts = (
         _located(links)
-        .select("location_id", "link_id", "site")
-        .distinct()
-        .groupBy("location_id", F.col("site.owner_id").alias("named_owner"))
-        .agg(F.min(F.struct("link_id", "site")).alias("first"), F.count("*").alias("links"))
-    )
-    return (
-        per_owner.groupBy("location_id")
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("links").alias("link_count"),
-            F.count("named_owner").alias("owner_count"),
-        )
-        .select("location_id", "first.site.*", "link_count", "owner_count")
+        .groupBy("location_id", "site.owner_id")
+        .agg(F.count_distinct("link_id").alias("links"))
+        .groupBy("location_id")
+        .agg(F.sum("links").alias("link_count"), F.count("owner_id").alias("owner_count"))
     )
+    return locations(links, *links.schema["site"].dataType.names).join(counts, "location_id")
 
 
 def billing_accounts(links: DataFrame) -> DataFrame:
@@ -47,6 +41,33 @@ def billing_accounts(links: DataFrame) -> DataFrame:
     return first_per_key(typed, ["billing_id"], ["link_id"]).drop("link_id")
 
 
+def with_owners(links: DataFrame, owners: DataFrame) -> DataFrame:
+    """The links after some locations got the owners in ``(location_id, owner_id)``."""
+    changed = owners.select("location_id", F.col("owner_id").alias("new_owner_id"))
+    fields = {name: F.col("site")[name] for name in links.schema["site"].dataType.names}
+    fields["owner_id"] = F.coalesce("new_owner_id", fields["owner_id"])
+    site = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return lookup(links, changed, "location_id").withColumn("site", site).drop("new_owner_id")
+
+
+def make_commercial(rows: DataFrame, billing_ids: DataFrame) -> DataFrame:
+    """Make the rows of some distinct billing accounts commercial, flagging them ``reclassified``."""
+    flagged = mark_known(rows, "billing_id", billing_ids, "reclassified")
+    new_type = F.when(F.col("reclassified"), COMMERCIAL).otherwise(F.col("business_type"))
+    return flagged.withColumn("business_type", new_type)
+
+
+def current_links(links: DataFrame, store: Store) -> DataFrame:
+    """The exported links with the owner changes and delistings that the store has applied since."""
+    stored_locations, billing = store.latest("locations"), store.latest("billing_accounts")
+    if stored_locations is not None and "last_seq" in stored_locations.columns:
+        links = with_owners(links, stored_locations.where(F.col("last_seq").isNotNull()))
+    if billing is not None:
+        delisted = billing.where("reclassified").select("billing_id")
+        links = make_commercial(links, delisted).drop("reclassified")
+    return links
+
+
 def team_members(users: DataFrame) -> DataFrame:
     """The distinct ``(user_id, account_id)`` memberships of account teams."""
     accounts = F.explode(F.array_distinct("team_accounts")).alias("account_id")

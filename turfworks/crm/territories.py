@@ -56,8 +56,12 @@ class TerritoryTables:
 
     def before(self, run: Run) -> "TerritoryTables":
         """The state a run starts from: the store's tables where it has them, else these."""
-        stored = {name: run.before(table, getattr(self, name)) for name, table in _STORED_AS.items()}
-        return replace(self, **stored)
+
+        def stored(name: str) -> DataFrame:
+            seed = getattr(self, name)
+            return run.before(_STORED_AS[name], seed).select(*seed.columns)
+
+        return replace(self, **{name: stored(name) for name in _STORED_AS})
 
     def save(self, run: Run, *names: str) -> "TerritoryTables":
         """Write the named tables, or all three, and return the state as stored."""

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.crm.accounts import billing_accounts, team_members
+from turfworks.crm.accounts import billing_accounts, make_commercial, team_members
 from turfworks.crm.territories import TerritoryTables
-from turfworks.delisting.scope import Delisting, ended_memberships, reclassify, touched_territories
-from turfworks.operators.changes import apply_deletes
+from turfworks.delisting.scope import (
+    Delisting,
+    ended_memberships,
+    national_billing_ids,
+    touched_territories,
+)
+from turfworks.operators.changes import apply_deletes, apply_inserts
 from turfworks.ownership.jobs import realign
 from turfworks.ownership.postal import with_territory_rep
 from turfworks.plans.scratch import materialise
+from turfworks.plans.shaping import concurrently
 from turfworks.sources.store import Run
 
 
@@ -21,17 +27,34 @@ def delist(
     kept = [name for name in covered.columns if name != "site_postal_code"]
     with_reps = with_territory_rep(covered, "site_postal_code", tables)
     scope = run.write("delisted_links", with_reps.select(*kept, "zip_match", "territory_rep"))
-    reclassify_billing(scope, links, run)
-    remove_from_teams(scope, delisting.manager_id, users, run)
+    concurrently(
+        run.store.spark,
+        lambda: reclassify_billing(scope, links, run),
+        lambda: remove_from_teams(scope, delisting.manager_id, users, run),
+    )
     return scope
 
 
 def reclassify_billing(scope: DataFrame, links: DataFrame, run: Run) -> DataFrame:
-    """Write and return ``billing_accounts``, with each type before this run as ``old_type``."""
-    before = run.before("billing_accounts", billing_accounts(links)).select(
-        "billing_id", F.col("business_type").alias("old_type"), "business_type"
+    """Write and return ``billing_accounts``.
+
+    An account keeps the ``old_type`` it entered the store with, and stays ``reclassified`` once any
+    delisting has covered it.
+    """
+    exported = billing_accounts(links).select(
+        "billing_id",
+        F.col("business_type").alias("old_type"),
+        "business_type",
+        F.lit(False).alias("reclassified"),
+    )
+    stored = run.before("billing_accounts")
+    before = exported if stored is None else apply_inserts(stored, exported, ["billing_id"])
+    after = (
+        make_commercial(before.withColumnRenamed("reclassified", "earlier"), national_billing_ids(scope))
+        .withColumn("reclassified", F.col("reclassified") | F.col("earlier"))
+        .drop("earlier")
     )
-    return run.write("billing_accounts", reclassify(before, scope))
+    return run.write("billing_accounts", after)
 
 
 def remove_from_teams(scope: DataFrame, manager_id: str, users: DataFrame, run: Run) -> DataFrame:
@@ -51,4 +74,5 @@ def realign_delisted(
     """Realign every territory the delisting touches, counting its accounts as commercial."""
     scope = delisting.scope(links)
     touched = materialise(touched_territories(scope, tables))
-    return realign(reclassify(links, scope), tables.only(touched), run, queue_folder)
+    delisted = make_commercial(links, national_billing_ids(scope))
+    return realign(delisted, tables.only(touched), run, queue_folder)

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.crm.accounts import COMMERCIAL, NATIONAL_ACCOUNT
+from turfworks.crm.accounts import NATIONAL_ACCOUNT
 from turfworks.crm.territories import TerritoryTables
 from turfworks.functions.text import before_hyphen, contains_any
-from turfworks.operators.joins import lookup, mark_known
+from turfworks.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,6 @@ def national_billing_ids(scope: DataFrame) -> DataFrame:
     return scope.where(national).select("billing_id").distinct()
 
 
-def reclassify(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """Make rows of the delisted billing accounts commercial, and flag them as ``reclassified``."""
-    flagged = mark_known(rows, "billing_id", national_billing_ids(scope), "reclassified")
-    new_type = F.when(F.col("reclassified"), COMMERCIAL).otherwise(F.col("business_type"))
-    return flagged.withColumn("business_type", new_type)
-
-
 def ended_memberships(scope: DataFrame, manager_id: str) -> DataFrame:
     """``(user_id, account_id)`` for the manager's place on the team of each account in scope."""
     return scope.select(F.lit(manager_id).alias("user_id"), "account_id").distinct()

@@ -1,14 +1,16 @@
 """Queries that each run a plain Python rule over a folder of exported tables."""
 
-import re
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
-from turfworks.forecast.games import SCORE, scored_games
-from turfworks.operators.custom import Record, SlicedRule, expand_rows, map_groups, map_values
+from turfworks.extensions.rules import (
+    HIGHLIGHTS_SCHEMA,
+    STRETCH_SCHEMA,
+    Stretch,
+    list_artists,
+    pad_punctuation,
+)
+from turfworks.forecast.games import scored_games
+from turfworks.operators.custom import SlicedRule, expand_rows, map_groups, map_values
 from turfworks.sources.tables import read_table
 
 
@@ -32,69 +34,10 @@ def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
         keys=["player_name"],
         order=["seq"],
         rule=lambda games: [Stretch.of_games(games).highlights()],
-        schema=_HIGHLIGHTS,
+        schema=HIGHLIGHTS_SCHEMA,
         sliced_rule=SlicedRule(
             summarise=lambda games: [Stretch.of_games(games)],
-            schema=f"{_HIGHLIGHTS}, {_EDGES}",
+            schema=STRETCH_SCHEMA,
             combine=lambda stretches: [Stretch.of_stretches(stretches).highlights()],
         ),
     )
-
-
-def pad_punctuation(title: str | None) -> str | None:
-    """Put a space on both sides of every comma and parenthesis."""
-    return title and re.sub(r"[,()]", r" \g<0> ", title)
-
-
-def list_artists(title: Record) -> Iterator[tuple[int, int, str]]:
-    """Number the non-empty names of a comma-separated artist list."""
-    names = (piece.strip(" ") for piece in (title["artists"] or "").split(","))
-    for item_no, name in enumerate(filter(None, names), 1):
-        yield title["title_id"], item_no, name
-
-
-_HIGHLIGHTS = "game_count BIGINT, best_points DOUBLE, best_seq BIGINT, longest_rise BIGINT"
-_EDGES = "first_points DOUBLE, last_points DOUBLE, opening_rise BIGINT, closing_rise BIGINT"
-
-
-class Stretch(NamedTuple):
-    """Highlights of consecutive games, and enough about both ends to join it to the next stretch."""
-
-    game_count: int
-    best_points: float
-    best_seq: int
-    longest_rise: int
-    first_points: float
-    last_points: float
-    opening_rise: int
-    closing_rise: int
-
-    @classmethod
-    def of_games(cls, games: Iterable[Record]) -> "Stretch":
-        """The stretch of some games, given in order."""
-        singles = (cls(1, g[SCORE], g["seq"], 1, g[SCORE], g[SCORE], 1, 1) for g in games)
-        return reduce(cls.then, singles)
-
-    @classmethod
-    def of_stretches(cls, rows: Iterable[Record]) -> "Stretch":
-        """The stretch made of shorter ones, given in order."""
-        return reduce(cls.then, (cls(*(row[name] for name in cls._fields)) for row in rows))
-
-    def then(self, later: "Stretch") -> "Stretch":
-        """This stretch followed directly by a later one."""
-        across = self.closing_rise + later.opening_rise if later.first_points > self.last_points else 0
-        best = later if later.best_points > self.best_points else self
-        return Stretch(
-            self.game_count + later.game_count,
-            best.best_points,
-            best.best_seq,
-            max(self.longest_rise, later.longest_rise, across),
-            self.first_points,
-            later.last_points,
-            across if across and self.opening_rise == self.game_count else self.opening_rise,
-            across if across and later.closing_rise == later.game_count else later.closing_rise,
-        )
-
-    def highlights(self) -> tuple[int, float, int, int]:
-        """The fields that describe the games rather than the ends of the stretch."""
-        return self.game_count, self.best_points, self.best_seq, self.longest_rise

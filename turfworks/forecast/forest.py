@@ -1,18 +1,32 @@
-"""One random forest shared by all players, trained with MLlib."""
+"""One random forest shared by all players, trained with MLlib.
+
+MLlib keeps a counter per row and tree and walks every row down every tree at each level, so a
+thousand trees make the training data dozens of times larger. The forest is therefore grown as
+several groves that are averaged. Once there are enough rows, they are dealt out among the groves:
+every row is still learned from, but by one grove's trees instead of by all of them.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.operators.joins import lookup
+from turfworks.plans.scratch import materialise
+from turfworks.plans.shaping import concurrently, spread
+
+_MIN_GROVES, _MAX_GROVES = 8, 50
+_ROWS_PER_GROVE = 50_000
+_MIN_ROWS_PER_SHARE = 2_000
+_ROWS_PER_PARTITION = 250_000
 
-_ROWS_PER_PARTITION = 25_000
-_MIN_PARTITIONS = 8
+# The share that holds the test rows.
+_HELD_OUT = -1
 
 
 @dataclass(frozen=True)
@@ -24,26 +38,53 @@ class ForestSettings:
     seed: int = 0
 
 
+def grove_sizes(trees: int, training_rows: int) -> list[int]:
+    """How the trees are divided into groves."""
+    groves = min(max(training_rows // _ROWS_PER_GROVE, _MIN_GROVES), _MAX_GROVES, trees)
+    return [len(range(grove, trees, groves)) for grove in range(groves)]
+
+
 def forest_predictions(
     table: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """The test rows of players with training rows, ``predicted`` by the forest."""
+    """The test rows of players with training rows, ``predicted`` by the forest.
+
+    Besides the features, the forest sees each player's mean training score.
+    """
     training = table.where(~F.col("is_test"))
     count, lowest, highest = training.agg(F.count("*"), F.min("actual"), F.max("actual")).first()
-    if count == 0:
+    if not count:
         return table.limit(0).withColumn("predicted", F.lit(None).cast("double"))
+    sizes = grove_sizes(settings.trees, count)
+    shares = min(len(sizes), max(count // _MIN_ROWS_PER_SHARE, 1))
+    partitions = math.ceil(count / shares / _ROWS_PER_PARTITION)
+
     means = training.groupBy("player_name").agg(F.round(F.avg("actual"), 6).alias("player_mean"))
+    dealt = F.pmod(F.xxhash64("seq", F.lit(settings.seed)), F.lit(shares))
+    share = F.when(F.col("is_test"), _HELD_OUT).otherwise(dealt)
+    rows = lookup(table, means, "player_name", "inner").withColumn("share", share)
+    rows = materialise(rows, partition_by="share")
     assembler = VectorAssembler(inputCols=[*features, "player_mean"], outputCol="features")
-    rows = lookup(table, means, "player_name", "inner")
-    partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
-    laid_out = rows.where(~F.col("is_test")).repartition(partitions, "seq").sortWithinPartitions("seq")
-    model = RandomForestRegressor(
-        labelCol="actual",
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-    ).fit(assembler.transform(laid_out))
-    predicted = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    tested = model.transform(assembler.transform(rows.where("is_test")))
+
+    def grow(grove: int) -> RandomForestRegressionModel:
+        # MLlib draws its samples by position, so the layout must depend on the rows alone.
+        own = rows.where(F.col("share") == grove % shares)
+        laid_out = own.repartition(partitions, "seq").sortWithinPartitions("seq")
+        return RandomForestRegressor(
+            labelCol="actual",
+            predictionCol=f"grove_{grove}",
+            numTrees=sizes[grove],
+            maxDepth=settings.depth,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed * len(sizes) + grove,
+        ).fit(assembler.copy().transform(laid_out))
+
+    groves = concurrently(table.sparkSession, *(partial(grow, i) for i in range(len(sizes))))
+    tested = assembler.transform(spread(rows.where(F.col("share") == _HELD_OUT)))
+    total = F.lit(0.0)
+    for grove, trees in zip(groves, sizes, strict=True):
+        tested = grove.transform(tested)
+        total += F.col(grove.getPredictionCol()) * trees
+    # The bounds only take off floating-point error; a mean of leaves cannot leave their range.
+    predicted = F.least(F.greatest(total / settings.trees, F.lit(lowest)), F.lit(highest))
     return tested.select(*table.columns, predicted.alias("predicted"))

@@ -41,6 +41,11 @@ def player_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return Experiment.prepare(_games(spark, folder)).forest()
 
 
+def forecast_game_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every held-out game's actual score beside both predictions, for plotting them together."""
+    return Experiment.prepare(_games(spark, folder)).both()
+
+
 def forecast_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """The linear and the forest model's error for every player."""
     experiment = Experiment.prepare(_games(spark, folder))

@@ -20,7 +20,8 @@ def best_picks(
     best = np.zeros(budget + 1)
     choices = []
     for position, quota in enumerate(quotas):
-        best, chosen = _fill_position(best, np.flatnonzero(positions == position), costs, points, quota)
+        players = np.flatnonzero((positions == position) & (costs <= budget))
+        best, chosen = _fill_position(best, players, costs, points, quota)
         choices.append(chosen)
     if best[budget] == -np.inf:
         return []

@@ -20,7 +20,12 @@ def lineup_candidates(
     return candidates(salaries, recent_points(games), rules)
 
 
+def lineup_picks(spark: SparkSession, folder: str, rules: RosterRules = RosterRules()) -> DataFrame:
+    """The players of every slate's best roster, one per row, ready to be entered."""
+    return pick_rosters(lineup_candidates(spark, folder, rules), rules)
+
+
 def best_lineups(spark: SparkSession, folder: str, rules: RosterRules = RosterRules()) -> DataFrame:
     """The highest-scoring legal roster of every slate, with its totals."""
-    picks = pick_rosters(lineup_candidates(spark, folder, rules), rules)
+    picks = lineup_picks(spark, folder, rules)
     return summarise_slates(picks, read_table(spark, folder, "slate_salaries"))

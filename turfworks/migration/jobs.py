@@ -21,6 +21,7 @@ from turfworks.migration.records import (
     is_readable,
     parse_records,
 )
+from turfworks.operators.joins import broadcast_if_small
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
@@ -37,7 +38,7 @@ def prepare(
         records = records.where(F.col("object_name") == object_name)
         scope = scope.where(F.col("object_name") == object_name)
     parsed = materialise(parse_records(records))
-    return parsed, Comparison(materialise(check_mappings(scope, parsed)))
+    return parsed, Comparison(broadcast_if_small(check_mappings(scope, parsed)))
 
 
 def reconcile(

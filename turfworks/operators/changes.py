@@ -19,9 +19,9 @@ def apply_updates(table: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
 
 
 def apply_inserts(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the rows whose key the table lacks."""
+    """Add the rows whose key the table lacks, with null in the columns they do not have."""
     new_rows = rows.join(table, list(keys), "left_anti")
-    return table.unionByName(new_rows.select(*table.columns))
+    return table.unionByName(new_rows, allowMissingColumns=True).select(*table.columns)
 
 
 def apply_deletes(table: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.functions.text import fold_case
+from turfworks.plans.scratch import materialise_and_measure
+from turfworks.plans.shaping import with_column_once
 
-# Patterns are broadcast while their measured size stays below this many bytes.
-BROADCAST_PATTERN_BYTES = 64 * 1024**2
+# Session setting: the largest measured size, in bytes, of a table that is broadcast on purpose.
+BROADCAST_BYTES = "spark.turfworks.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -37,45 +40,50 @@ def mark_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> Dat
     return lookup(rows, marks, column).withColumn(flag, F.col(flag).isNotNull())
 
 
-def contains_join(
-    rows: DataFrame,
-    text: str,
-    patterns: DataFrame,
-    pattern: str,
-    broadcast_bytes: int = BROADCAST_PATTERN_BYTES,
-) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialise the rows, and mark them for broadcast if their measured size allows it."""
+    table, size = materialise_and_measure(rows, _total_bytes(rows))
+    return F.broadcast(table) if _fits_broadcast(rows, size) else table
+
+
+def contains_join(rows: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Pair each row with every pattern row whose pattern its text contains, ignoring case.
 
     Patterns are literal; null and empty ones match nothing. A pair appears once however often the
     pattern occurs. The two tables must not share column names.
 
     Rather than test every pattern on every text, this equi-joins on the text's substrings of the
-    lengths that patterns have. Small pattern tables are broadcast, so the rows never move. Beyond
-    ``broadcast_bytes`` only the distinct texts are cut up, and each row is shuffled once.
+    lengths that patterns have. Small pattern tables are broadcast, so the rows never move. For large
+    ones only the distinct texts are cut up, and each row is shuffled once.
     """
     keyed = patterns.where(F.col(pattern) != "").withColumn("_piece", fold_case(pattern))
-    row_bytes = F.octet_length(F.concat_ws("", *(keyed[c].cast("string") for c in keyed.columns)))
-    lengths, size = keyed.agg(
-        F.collect_set(F.length("_piece")), F.sum(row_bytes + _ROW_OVERHEAD_BYTES)
-    ).first()
+    lengths, size = keyed.agg(F.collect_set(F.length("_piece")), _total_bytes(keyed)).first()
 
     def pieces(texts: DataFrame) -> DataFrame:
-        folded = texts.withColumn("_folded", fold_case(text))
-        return folded.withColumn("_piece", F.explode(_substrings(F.col("_folded"), lengths)))
+        length, last_start = F.col("_length"), F.col("_size") - F.col("_length") + 1
+        starts = (
+            with_column_once(texts, "_folded", fold_case(text))
+            .withColumn("_size", F.length("_folded"))
+            .withColumn("_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+            .where(last_start >= 1)
+            .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        )
+        return with_column_once(starts, "_piece", F.substr("_folded", "_start", length))
+
+    def first_occurrences(hits: DataFrame) -> DataFrame:
+        first = hits.where(F.position(fold_case(pattern), "_folded") == F.col("_start"))
+        return first.drop("_folded", "_size", "_length", "_start", "_piece")
 
-    if (size or 0) <= broadcast_bytes:
-        return pieces(rows).join(F.broadcast(keyed), "_piece").drop("_piece", "_folded")
-    matches = lookup(pieces(rows.select(text).distinct()), keyed, "_piece", "inner")
-    return lookup(rows, matches.drop("_piece", "_folded"), text, "inner")
+    if _fits_broadcast(rows, size):
+        return first_occurrences(pieces(rows).join(F.broadcast(keyed), "_piece"))
+    hits = lookup(pieces(rows.select(text).distinct()), keyed, "_piece", "inner")
+    return lookup(rows, first_occurrences(hits), text, "inner")
 
 
-def _substrings(text: Column, lengths: list[int]) -> Column:
-    """The distinct substrings of the given lengths."""
-    size = F.length(text)
-    fitting = F.filter(F.lit(sorted(lengths)).cast("array<int>"), lambda length: length <= size)
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
 
-    def of_length(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), size - length + 1)
-        return F.transform(starts, lambda start: text.substr(start, length))
 
-    return F.array_distinct(F.flatten(F.transform(fitting, of_length)))
+def _fits_broadcast(rows: DataFrame, size: int | None) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+    return (size or 0) <= int(limit)

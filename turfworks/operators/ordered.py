@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turfworks.plans.scratch import materialise_and_measure
+from turfworks.plans.shaping import task_count
 
 # Session setting: groups of up to this many rows are never cut.
 WHOLE_GROUP_ROWS = "spark.turfworks.wholeGroupRows"
@@ -76,12 +77,10 @@ def in_order(
 
 def size_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SizedGroups:
     """Find the groups that exceed a shuffle partition's share of the rows, and slice them."""
-    conf = rows.sparkSession.conf
+    spark = rows.sparkSession
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    share = max(
-        int(conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS))),
-        (total or 0) // int(conf.get("spark.sql.shuffle.partitions")),
-    )
+    never_cut = int(spark.conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS)))
+    share = max(never_cut, (total or 0) // task_count(spark))
     slice_rows = max(share // _SLICES_PER_SHARE, 1)
     if (largest or 0) <= share:
         return SizedGroups(rows, None, slice_rows)

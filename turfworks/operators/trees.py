@@ -161,7 +161,7 @@ def _point_at_root(edges: DataFrame, root: str) -> tuple[DataFrame, _Tie | None]
     """``(node, ancestor, hops)`` with each node's next node towards the root, and the root itself.
 
     Only edges on the root's own trail of parents can point the wrong way. Up to the middle of the
-    cycle that the trail may end in, they are turned round; one edge in the middle is left out.
+    cycle that the trail may end in, they are reversed; one edge in the middle is left out.
     """
     marked, length = _mark_trail(edges, root)
     last = marked.where(F.col("step") == length - 1).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.operators.changes import not_yet_logged
+from turfworks.operators.changes import apply_inserts, not_yet_logged
 from turfworks.owner_queue import changes
 from turfworks.owner_queue.folder import batch_lines, stream_queue
 from turfworks.owner_queue.reports import ledger_entries, total_ledger
@@ -15,10 +15,9 @@ from turfworks.streaming.batches import append_to_log, maintain_table, merge_by
 _LINE_KEY = ["queued_at", "seq", "file_name", "location_id"]
 
 
-def stored_locations(store: Store, seed: DataFrame) -> DataFrame:
-    """The store's location table, which ``seed`` starts if there is none yet."""
-    stored = store.latest("locations")
-    return store.run("seed").write("locations", seed) if stored is None else stored
+def current_locations(stored: DataFrame | None, exported: DataFrame) -> DataFrame:
+    """The stored location table, if there is one, plus the exported locations it does not know."""
+    return exported if stored is None else apply_inserts(stored, exported, ["location_id"])
 
 
 def quarantine_lines(
@@ -37,14 +36,14 @@ def drain_queue(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply each waiting file to the store's ``locations`` table once, and return that table."""
-    known = stored_locations(store, locations)
 
     def summarise(batch: DataFrame, run: Run) -> DataFrame:
-        accepted, _ = quarantine_lines(batch_lines(batch), known, users, run)
+        accepted, _ = quarantine_lines(batch_lines(batch), locations, users, run)
         return changes.final_writes(changes.expand_resets(accepted))
 
-    def merge(table: DataFrame, writes: DataFrame) -> DataFrame:
-        return changes.apply_owners(table, changes.final_writes(writes))
+    def merge(stored: DataFrame | None, writes: DataFrame) -> DataFrame:
+        known = current_locations(stored, locations)
+        return changes.apply_owners(known, changes.final_writes(writes))
 
     stream = stream_queue(store.spark, folder, files_per_batch)
     return maintain_table(stream, store, "locations", summarise, merge)
@@ -82,8 +81,10 @@ def apply_backlog(
     lines: DataFrame, locations: DataFrame, users: DataFrame | None, run: Run
 ) -> DataFrame:
     """Merge a table of queued lines into ``locations`` in one batch; returns the net changes."""
-    known = run.before("locations", stored_locations(run.store, locations))
+    known = materialise(current_locations(run.before("locations"), locations))
     winners = materialise(changes.compact(changes.accepted_lines(lines.distinct(), known, users)))
-    updates = run.write("net_owner_changes", changes.net_changes(known, winners))
-    run.write("locations", changes.apply_owners(known, winners))
-    return updates
+    outputs = {
+        "net_owner_changes": changes.net_changes(known, winners),
+        "locations": changes.apply_owners(known, winners),
+    }
+    return run.write_all(outputs)["net_owner_changes"]

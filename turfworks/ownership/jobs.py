@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turfworks.crm.accounts import locations
 from turfworks.crm.territories import TerritoryTables
 from turfworks.owner_queue.folder import enqueue
-from turfworks.owner_queue.jobs import drain_queue, stored_locations
+from turfworks.owner_queue.jobs import current_locations, drain_queue
 from turfworks.ownership.realign import (
     OWNER_COLUMNS,
     VERTICAL_SKILLS,
@@ -16,6 +16,7 @@ from turfworks.ownership.realign import (
     decide_owners,
     owner_changes,
 )
+from turfworks.plans.shaping import concurrently
 from turfworks.sources.store import Run
 
 
@@ -53,20 +54,20 @@ def reload_owners(
     links: DataFrame, tables: TerritoryTables, run: Run, queue_folder: str
 ) -> DataFrame:
     """Queue every rightful owner and drain the queue; returns each location before and after."""
-    before = stored_locations(run.store, locations(links, "owner_id"))
-    old_owners = run.write(
-        "owners_before_reload", before.select("location_id", F.col("owner_id").alias("old_owner_id"))
+    known = current_locations(run.store.latest("locations"), locations(links, "owner_id"))
+    before, _ = concurrently(
+        run.store.spark,
+        lambda: run.write("owners_before_reload", known.select("location_id", "owner_id")),
+        lambda: realign(links, tables, run, queue_folder, changed_only=False),
     )
-    realign(links, tables, run, queue_folder, changed_only=False)
-    after = drain_queue(queue_folder, before, None, run.store)
     queued_by_this_run = F.col("last_queued_at") == run.moment()
+    after = drain_queue(queue_folder, before, None, run.store).select(
+        "location_id",
+        F.col("owner_id").alias("new_owner_id"),
+        F.when(queued_by_this_run, F.col("last_seq")).alias("territory_id"),
+    )
     return (
-        old_owners.join(after.withColumnRenamed("owner_id", "new_owner_id"), "location_id")
-        .select(
-            "location_id",
-            "old_owner_id",
-            "new_owner_id",
-            F.when(queued_by_this_run, F.col("last_seq")).alias("territory_id"),
-            owner_changes().alias("changed"),
-        )
+        before.withColumnRenamed("owner_id", "old_owner_id")
+        .join(after, "location_id")
+        .withColumn("changed", owner_changes())
     )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turfworks.crm.accounts import location_table, locations
+from turfworks.crm.accounts import location_ids, location_table, locations, with_owners
 from turfworks.crm.territories import TerritoryTables
+from turfworks.owner_queue.changes import accepted_lines, compact
 from turfworks.ownership import postal, reports
 from turfworks.ownership.jobs import realign, reload_owners
-from turfworks.ownership.realign import blocked_locations, rightful_owners
+from turfworks.ownership.realign import blocked_locations, owner_changes, rightful_owners
 from turfworks.plans.scratch import scratch_folder
 from turfworks.sources.store import scratch_run
 from turfworks.sources.tables import read_table, read_tables
@@ -28,6 +29,14 @@ def realign_and_apply(spark: SparkSession, folder: str) -> DataFrame:
     return reload_owners(*_inputs(spark, folder), scratch_run(spark), queue_folder)
 
 
+def realign_after_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The owner changes that would still be needed once the queue's backlog has been applied."""
+    links, tables = _inputs(spark, folder)
+    lines, users = read_tables(spark, folder, "owner_queue", "crm_users")
+    winners = compact(accepted_lines(lines, location_ids(links), users))
+    return rightful_owners(with_owners(links, winners), tables).where(owner_changes())
+
+
 def realign_blocked_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Why locations inside a territory get no owner from realignment."""
     return blocked_locations(*_inputs(spark, folder))

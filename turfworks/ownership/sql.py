@@ -7,14 +7,23 @@ from turfworks.crm.sql import (
     LOCATIONS,
     SKILL_ENTRIES,
 )
+from turfworks.owner_queue.sql import WINNING_LINES
+
+_CONTAINED_CODES = """
+SELECT text, code
+FROM (SELECT DISTINCT postal_code AS text, lower(postal_code) AS haystack FROM account_links)
+JOIN (SELECT DISTINCT postal_code AS code, lower(postal_code) AS needle FROM postal_mappings)
+    ON contains(haystack, needle)
+WHERE code <> ''
+"""
 
 # Reads the relations `links`, `zips` and `skill_entries`, which the enclosing statement defines.
-OWNER_DECISIONS = """
+OWNER_DECISIONS = f"""
 WITH matched AS (
     SELECT DISTINCT z.territory_id, l.location_id, l.link_id, l.site,
         coalesce(contains(l.business_type, 'Commercial'), false) AS commercial
-    FROM links l JOIN zips z
-        ON z.postal_code <> '' AND contains(lower(l.postal_code), lower(z.postal_code))
+    FROM links l JOIN ({_CONTAINED_CODES}) ON text = l.postal_code
+    JOIN zips z ON z.postal_code = code
     WHERE l.location_id IS NOT NULL AND l.site.owner_id IS NOT NULL
 ), pairs AS (
     SELECT territory_id, location_id, site.owner_id AS old_owner_id,
@@ -47,6 +56,16 @@ FROM ({_DECISIONS}) WHERE reason IS NULL
 
 REALIGN_CHANGED_OWNERS = f"SELECT * FROM ({REALIGN_ALL_OWNERS}) WHERE old_owner_id <> new_owner_id"
 
+REALIGN_AFTER_QUEUE = f"""
+WITH links AS (
+    SELECT l.* REPLACE (
+        {{'vertical': site.vertical, 'owner_id': coalesce(new_owner_id, site.owner_id)}} AS site)
+    FROM account_links l LEFT JOIN ({WINNING_LINES}) USING (location_id)
+), zips AS ({LIVE_MAPPINGS}), skill_entries AS ({SKILL_ENTRIES})
+SELECT territory_id, location_id, skill_code, old_owner_id, new_owner_id FROM ({OWNER_DECISIONS})
+WHERE reason IS NULL AND old_owner_id <> new_owner_id
+"""
+
 REALIGN_BLOCKED_LOCATIONS = f"""
 SELECT territory_id, location_id, reason, link_count, failing_count
 FROM ({_DECISIONS}) WHERE reason IS NOT NULL
@@ -97,10 +116,10 @@ SELECT location_id, string_split(postal_code, '-')[1] AS zip_match, territory_id
 FROM ({LOCATIONS}) LEFT JOIN ({ZIP_REPS}) r ON r.zip_match = string_split(postal_code, '-')[1]
 """
 
-LINK_TERRITORY_MATCHES = """
+LINK_TERRITORY_MATCHES = f"""
 SELECT DISTINCT link_id, mapping_id, m.postal_code AS matched_code, territory_id
-FROM account_links l JOIN postal_mappings m
-    ON m.postal_code <> '' AND contains(lower(l.postal_code), lower(m.postal_code))
+FROM account_links l JOIN ({_CONTAINED_CODES}) ON text = l.postal_code
+JOIN postal_mappings m ON m.postal_code = code
 """
 
 _PLACED_LINKS = f"SELECT * FROM ({LINK_TERRITORY_MATCHES}) SEMI JOIN territories USING (territory_id)"

@@ -19,11 +19,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them as a table without lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -17,10 +17,16 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [result.result() for result in pending]
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores. A scan with more splits than cores is left alone."""
+    """Deal a small scan out to all cores. A scan with a split per core is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
 

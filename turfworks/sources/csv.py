@@ -9,13 +9,16 @@ import codecs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turfworks.plans.shaping import task_count
 from turfworks.sources.tables import batch_limit
 
 # Python's names for encodings, and the names Spark accepts for them.
 _CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
 
+# RFC 4180 quoting. Left unset, the second option makes the reader drop NULs from quoted cells.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,6 +29,7 @@ _WRITE_OPTIONS = {**_DIALECT, "header": "true", "timestampNTZFormat": "yyyy-MM-d
 _NULL_SPELLING = "\ufdd0\ufdd1"
 
 _DROP_COLUMN = "drop_name"
+_SUFFIX = ".csv"
 
 
 def read_csv(
@@ -62,10 +66,10 @@ def write_drops(rows: DataFrame, folder: str, name: str, order: str, columns: li
 
     A large drop is cut into parts whose file names follow the order of their records.
     """
-    encoded = F.concat(F.url_encode(name), F.lit(".csv"))
+    encoded = F.concat(F.url_encode(name), F.lit(_SUFFIX))
     (
         rows.withColumn(_DROP_COLUMN, encoded)
-        .repartitionByRange(_DROP_COLUMN, order)
+        .repartitionByRange(task_count(rows.sparkSession), _DROP_COLUMN, order)
         .sortWithinPartitions(_DROP_COLUMN, order)
         .select(*columns, _DROP_COLUMN)
         .write.partitionBy(_DROP_COLUMN)
@@ -76,11 +80,15 @@ def write_drops(rows: DataFrame, folder: str, name: str, order: str, columns: li
 
 def drop_name() -> Column:
     """The drop a scanned row belongs to: its folder if that is named ``*.csv``, else its file."""
-    entry = F.regexp_extract("_metadata.file_path", r"([^/]*\.csv(?=/[^/]*\z)|[^/]*\z)", 1)
-    name = _unescape(entry)
-    written = F.regexp_extract(name, rf"\A{_DROP_COLUMN}=(.*)\.csv\z", 1)
-    is_written = name.startswith(f"{_DROP_COLUMN}=")
-    return F.when(is_written, F.try_url_decode(_unescape(written))).otherwise(name)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    file = F.substring_index("_metadata.file_path", "/", -1)
+    prefix = f"{_DROP_COLUMN}="
+    encoded = folder.substr(F.lit(len(prefix) + 1), F.length(folder) - len(prefix + _SUFFIX))
+    return (
+        F.when(~folder.endswith(_SUFFIX), _unescape(file))
+        .when(~folder.startswith(prefix), _unescape(folder))
+        .otherwise(F.try_url_decode(_unescape(_unescape(encoded))))
+    )
 
 
 def _unescape(path: Column) -> Column:

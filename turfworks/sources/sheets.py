@@ -1,38 +1,28 @@
-"""Reading hand-filled request sheets by column name.
+"""Reading hand-made CSV sheets by column name, with the line number of every record.
 
 Spark's CSV source applies one column order to all files, but every sheet may have its own. So
 sheets are scanned as numbered cells, and each file's first record says which cell is which.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from turfworks.operators.joins import lookup
+from turfworks.operators.ordered import in_order
 from turfworks.plans.scratch import materialise
 from turfworks.sources.csv import drop_name, read_csv, stream_csv
-
-# Each request cell and its heading in the sheet template. The cell's own name is accepted too.
-SKILL_HEADINGS = {
-    "territory": "Territory",
-    "employee_add": "EmployeeAdd",
-    "skills_replace": "SkillsReplace",
-    "except_codes": "Except",
-}
-ZIP_HEADINGS = {"zip": "Zip", "town": "Town"}
-REQUEST_CELLS = [*SKILL_HEADINGS, *ZIP_HEADINGS]
-
-# Sheets that a system exports may also number their records in one reading order.
-_HEADINGS = {**SKILL_HEADINGS, **ZIP_HEADINGS, "seq": "Seq"}
+from turfworks.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
 class SheetFormat:
     """How sheets are written.
 
-    A sheet whose request columns lie beyond the first ``width`` is rejected as lacking them.
+    A sheet whose required columns lie beyond the first ``width`` is rejected as lacking them.
     With ``quoted_blank_is_text``, a cell written as "" is an empty text rather than left out.
     """
 
@@ -50,8 +40,8 @@ class SheetFormat:
 class Sheets:
     """Parsed sheets.
 
-    ``rows`` has ``file_name``, ``path``, ``line_no``, the request cells, and ``seq`` (null if the
-    sheet has no such column). ``files`` has a row per file, with any ``reason`` to reject its sheet.
+    ``rows`` has ``file_name``, ``path``, ``line_no`` and the named cells. ``files`` has a row per
+    file, with any ``reason`` to reject its sheet.
     """
 
     rows: DataFrame
@@ -62,16 +52,6 @@ class Sheets:
         return self.files.where(F.col("reason").isNotNull())
 
 
-def is_skill_request() -> Column:
-    """Whether a row holds a skill request."""
-    return F.col("territory").isNotNull()
-
-
-def is_zip_request() -> Column:
-    """Whether a row holds a zip request."""
-    return F.col("zip").isNotNull() & F.col("town").isNotNull()
-
-
 def scan_sheets(spark: SparkSession, folder: str, form: SheetFormat = SheetFormat()) -> DataFrame:
     """Every record of every sheet in the folder, headers included, for :func:`parse_sheets`."""
     return _as_cells(read_csv(spark, folder, form.schema, form.encoding, header=False), form)
@@ -88,11 +68,15 @@ def stream_sheets(
     return _as_cells(scan, form)
 
 
-def parse_sheets(scan: DataFrame, required: Sequence[str] = tuple(REQUEST_CELLS)) -> Sheets:
-    """Name the cells of scanned sheets, leaving out sheets that lack a required column."""
+def parse_sheets(scan: DataFrame, headings: Mapping[str, str], required: Iterable[str]) -> Sheets:
+    """Name the cells of scanned sheets, leaving out the sheets that lack a required column.
+
+    ``headings`` gives each column's heading; the column's own name is accepted as well. A column
+    that is not required is null in the sheets without it.
+    """
     # One task reads a file from top to bottom, so these ids are consecutive within it.
     records = materialise(scan.withColumn("record_id", F.monotonically_increasing_id()))
-    layouts = _file_layouts(records, required)
+    layouts = materialise(_file_layouts(records, headings, required))
     usable = layouts.where(F.col("reason").isNull()).select("path", "header_id", "offset", "at")
     rows = (
         lookup(records, usable, "path", "inner")
@@ -101,23 +85,44 @@ def parse_sheets(scan: DataFrame, required: Sequence[str] = tuple(REQUEST_CELLS)
             "file_name",
             "path",
             (F.col("offset") + F.col("record_id") - F.col("header_id")).alias("line_no"),
-            *(F.get("cells", F.col("at")[cell]).alias(cell) for cell in _HEADINGS),
+            *(F.get("cells", F.col("at")[name]).alias(name) for name in headings),
         )
-        .withColumn("seq", F.col("seq").try_cast("long"))
-    )
-    return Sheets(rows, layouts.select("file_name", "path", "modified_at", "record_count", "reason"))
-
-
-def split_requests(rows: DataFrame) -> DataFrame:
-    """One row per request, with its ``request_kind`` and only the cells of its own block."""
-    kinds = F.array(F.when(is_skill_request(), "skill"), F.when(is_zip_request(), "zip"))
-    is_skill = F.col("request_kind") == "skill"
-    return rows.withColumn("request_kind", F.explode(F.array_compact(kinds))).withColumns(
-        {
-            **{cell: F.when(is_skill, F.col(cell)) for cell in SKILL_HEADINGS},
-            **{cell: F.when(~is_skill, F.col(cell)) for cell in ZIP_HEADINGS},
-        }
     )
+    return Sheets(rows, layouts.drop("header_id", "offset", "at"))
+
+
+def import_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    headings: Mapping[str, str],
+    form: SheetFormat = SheetFormat(),
+) -> DataFrame:
+    """Build an input table from sheets that have headings of their own and no row numbers.
+
+    Nested columns are read from JSON cells. Of the columns without a heading, the table's first
+    numbers the rows by file name and line, ``slate_id`` is one per file, and the others are null.
+    """
+    cells = {f"cell_{column}": heading for column, heading in headings.items()}
+    sheets = parse_sheets(scan_sheets(spark, folder, form), cells, required=cells)
+    if rejected := sheets.rejected().first():
+        raise ValueError(f"{rejected.file_name} {rejected.reason}.")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    implied = {
+        schema.names[0]: F.col("position") + 1,
+        "file_name": F.col("file_name"),
+        "slate_id": F.xxhash64("file_name"),
+    }
+
+    def typed(field: StructField) -> Column:
+        if field.name not in headings:
+            return implied.get(field.name, F.lit(None)).cast(field.dataType)
+        if isinstance(field.dataType, ArrayType | StructType):
+            return F.from_json(f"cell_{field.name}", field.dataType)
+        return F.col(f"cell_{field.name}").try_cast(field.dataType)
+
+    numbered = in_order(sheets.rows, [], ["file_name", "line_no"])
+    return numbered.select(*(typed(field).alias(field.name) for field in schema))
 
 
 def _as_cells(scan: DataFrame, form: SheetFormat) -> DataFrame:
@@ -132,14 +137,17 @@ def _as_cells(scan: DataFrame, form: SheetFormat) -> DataFrame:
     )
 
 
-def _file_layouts(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Per file: where each cell is (``at``), and how many of its sheet's records come before it."""
+def _file_layouts(
+    records: DataFrame, headings: Mapping[str, str], required: Iterable[str]
+) -> DataFrame:
+    """Per file: where each column is (``at``), and how many records its sheet has before it."""
 
-    def index_of(cell: str) -> Column:
-        fits = F.transform("header", lambda text: F.trim(text).isin(cell, _HEADINGS[cell]))
-        return (F.array_position(fits, True) - 1).cast("int").alias(cell)
+    def index_of(name: str) -> Column:
+        fits = F.transform("header", lambda text: F.trim(text).isin(name, headings[name]))
+        return (F.array_position(fits, True) - 1).cast("int").alias(name)
 
-    lacking = F.concat_ws(", ", *(F.when(F.col("at")[c] < 0, _HEADINGS[c]) for c in required))
+    at = F.col("at")
+    lacking = F.concat_ws(", ", *(F.when(at[name] < 0, headings[name]) for name in required))
     sheet = Window.partitionBy("file_name")
     return (
         records.groupBy("file_name", "path", "modified_at")
@@ -148,7 +156,7 @@ def _file_layouts(records: DataFrame, required: Sequence[str]) -> DataFrame:
             F.min_by("cells", "record_id").alias("header"),
             (F.count("*") - 1).alias("record_count"),
         )
-        .withColumn("at", F.struct(*(index_of(cell) for cell in _HEADINGS)))
+        .withColumn("at", F.struct(*map(index_of, headings)))
         .withColumn("reason", F.when(lacking != "", F.concat(F.lit("lacks "), lacking)))
         .withColumns(
             {
@@ -156,4 +164,5 @@ def _file_layouts(records: DataFrame, required: Sequence[str]) -> DataFrame:
                 "offset": F.sum("record_count").over(sheet.orderBy("path")) - F.col("record_count"),
             }
         )
+        .drop("header")
     )

@@ -65,7 +65,7 @@ class Run:
         """The run's time as a zone-less timestamp."""
         return F.lit(self.time.isoformat()).cast("timestamp_ntz")
 
-    def before(self, table: str, default: DataFrame) -> DataFrame:
+    def before(self, table: str, default: DataFrame | None = None) -> DataFrame | None:
         """A snapshot table as this run first found it; ``default`` seeds a new store."""
         return self.store.read(self._earlier(table)[-1:], default)
 

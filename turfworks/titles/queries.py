@@ -58,6 +58,11 @@ def tagger_predict(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tagger_label_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained tagger's precision, recall and F1 for each label on the held-out titles."""
+    return jobs.score_labels(_tagged(spark, folder).where("is_test"))
+
+
 def artist_extraction_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The artists of every title, extracted by a saved tagger as the titles stream in."""
     arriving = stream_table(spark, folder, "event_titles").drop("artists")

@@ -10,22 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfworks.plans.scratch import materialise_and_measure
-from turfworks.titles.features import feature_terms
+from turfworks.titles.features import FEATURE_COLUMNS
 from turfworks.titles.tokens import LABELS, token_rows
 
 WEIGHTS_SCHEMA = "kind STRING, term STRING, label STRING, weight DOUBLE"
 
-# The term that every token has, and the start of the terms that name the previous label.
+# A term is a feature with its value, such as 'pos_tag=NNP'. Every token also has the bias term
+# and, unless it is the first, a term that names the previous label.
 BIAS_TERM = "bias"
 TRANSITION_PREFIX = "prev_label="
 
-_EXAMPLES_PER_PARTITION = 250_000
+# Stands in for the infinite bias of a label that always or never occurs.
+_CERTAIN = 1000.0
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,8 @@ class TaggerSettings:
     l1: float = 0.1
     l2: float = 0.01
     max_iterations: int = 200
-    max_terms: int = 2**18
-    tolerance: float = 1e-6
+    max_terms: int = 2**16
+    tolerance: float = 1e-3
 
 
 def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings()) -> DataFrame:
@@ -50,7 +52,7 @@ def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings())
     )
     if not distinct:
         return _weight_table(titles.sparkSession, [], np.zeros((len(LABELS), 0)))
-    vectoriser = _fit_vocabulary(examples, settings.max_terms)
+    vectoriser = _fit_vocabulary(_with_terms(examples), settings.max_terms)
 
     # MLlib minimises mean loss + strength * (mix * |w| + (1 - mix) * w**2 / 2).
     penalty = settings.l1 + 2 * settings.l2
@@ -62,30 +64,38 @@ def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings())
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
         standardization=False,
-        fitIntercept=False,
     )
     # A layout that depends on the examples alone keeps the order of floating-point sums fixed.
-    partitions = math.ceil(distinct / _EXAMPLES_PER_PARTITION)
-    laid_out = examples.repartition(partitions, "terms").sortWithinPartitions("terms", "label")
-    model = regression.fit(vectoriser.transform(laid_out))
-    weights = model.coefficientMatrix.toArray()
-    return _weight_table(titles.sparkSession, vectoriser.vocabulary, weights)
+    identity = F.xxhash64(*examples.columns)
+    laid_out = examples.repartition(_partition_count(distinct), identity).sortWithinPartitions(identity)
+    model = regression.fit(vectoriser.transform(_with_terms(laid_out)))
+    terms = [BIAS_TERM, *vectoriser.vocabulary]
+    return _weight_table(titles.sparkSession, terms, _weight_matrix(model))
 
 
 def _examples(titles: DataFrame) -> DataFrame:
-    """The distinct ``(terms, label)`` of all tokens, each with its ``count``."""
+    """The distinct combinations of features, ``prev_label`` and ``label``, with their ``count``."""
     previous = F.transform("labels", lambda _, index: F.get("labels", index - 1))
     tokens = token_rows(
         titles.withColumn("previous", previous),
         features="features",
+        prev_label="previous",
         label="labels",
-        previous="previous",
     )
-    context = F.array(F.lit(BIAS_TERM), F.concat(F.lit(TRANSITION_PREFIX), "previous"))
-    return tokens.groupBy(
-        F.concat(feature_terms(F.col("features")), F.array_compact(context)).alias("terms"),
-        (F.array_position(F.lit(LABELS), F.col("label")) - 1).alias("label"),
-    ).count()
+    label_index = F.array_position(F.lit(LABELS), F.col("label")) - 1
+    flat = tokens.select("features.*", "prev_label", label_index.alias("label"))
+    return flat.groupBy(*flat.columns).count()
+
+
+def _with_terms(examples: DataFrame) -> DataFrame:
+    features = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in FEATURE_COLUMNS]
+    terms = F.array(F.concat(F.lit(TRANSITION_PREFIX), "prev_label"), *features)
+    return examples.withColumn("terms", F.array_except(terms, F.array(F.lit(None))))
+
+
+def _partition_count(examples: int) -> int:
+    """Small partitions until eight cores are busy, then large ones: each sends a whole gradient."""
+    return max(min(math.ceil(examples / 25_000), 8), math.ceil(examples / 500_000))
 
 
 def _fit_vocabulary(examples: DataFrame, size: int) -> CountVectorizerModel:
@@ -101,6 +111,15 @@ def _fit_vocabulary(examples: DataFrame, size: int) -> CountVectorizerModel:
     return vectoriser.fit(frequent.select(F.array("term").alias("terms")))
 
 
+def _weight_matrix(model: LogisticRegressionModel) -> np.ndarray:
+    """Labels by terms, the bias first. MLlib omits last labels that never occur; none can win."""
+    weights = np.zeros((len(LABELS), 1 + model.numFeatures))
+    weights[:, 0] = -_CERTAIN
+    weights[: model.numClasses, 0] = model.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)
+    weights[: model.numClasses, 1:] = model.coefficientMatrix.toArray()
+    return weights
+
+
 def _weight_table(spark: SparkSession, terms: list[str], weights: np.ndarray) -> DataFrame:
     """The non-zero feature weights and all transitions, from a matrix of labels by terms."""
     table = {(TRANSITION_PREFIX + before, label): 0.0 for before in LABELS for label in LABELS}
