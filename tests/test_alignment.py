@@ -201,6 +201,8 @@ def test_an_interrupted_run_ends_like_an_undisturbed_one(spark, tmp_path, tables
         with pytest.raises(OSError, match="lost"):
             interrupted.align(MONDAY)
         interrupted.drop("late.csv", "0200-CC01,di,9,,,,,,")
+    with pytest.raises(RuntimeError, match="align_2019-09-02_08-07-26"):
+        interrupted.align(TUESDAY)
     assert interrupted.align(MONDAY) == expected
     assert interrupted.outputs() == undisturbed.outputs()
 

@@ -14,6 +14,7 @@ from turfworks.functions.clock import is_off_peak, run_stamp, stamped_time
 from turfworks.functions.codes import code_number, padded_zip, territory_name
 from turfworks.functions.json import object_members, object_values
 from turfworks.functions.numbers import is_finite, same_decimal
+from turfworks.functions.sketches import approx_distinct, approx_distinct_in, sketch_of
 from turfworks.functions.text import contains_any, hyphen_piece, is_title, is_upper
 
 
@@ -82,6 +83,16 @@ def test_decimals_compare_by_exact_value(spark):
     assert found == {(a, b) for a, b in product(numbers, repeat=2) if Decimal(a) == Decimal(b)}
 
 
+def test_distinct_estimates_are_close_and_ignore_order_repeats_and_grouping(spark):
+    values = spark.range(200_000)
+    doubled = values.union(values).repartition(5)
+    sketches = doubled.groupBy(F.col("id") % 7).agg(sketch_of("id").alias("sketch"))
+    estimate = values.agg(approx_distinct("id")).first()[0]
+    assert estimate == pytest.approx(200_000, rel=0.03)
+    assert doubled.agg(approx_distinct("id")).first()[0] == estimate
+    assert sketches.agg(approx_distinct_in("sketch")).first()[0] == estimate
+
+
 def random_member(draw: random.Random, depth: int) -> tuple[str | None, str]:
     """The kind and the text of a JSON value."""
     gap = draw.choice(["", " ", "\n\t"])

@@ -92,6 +92,12 @@ def test_a_huge_slate_shrinks_to_a_bounded_shortlist(spark):
     assert sum(points for (points,) in rows(pick_rosters(pool, rules), "points")) == 2 * 19_980 + 8
 
 
+def test_players_beaten_by_enough_cheaper_ones_leave_the_shortlist(spark):
+    points = {1: 5.0, 2: 5.0, 3: 5.0, 4: 9.0, 5: 6.0, 6: 6.0, 7: 1.0}
+    pool = frame(spark, POOL, [(1, f"p{salary}", "C", salary, points[salary]) for salary in points])
+    assert rows(shortlist(pool, RosterRules({"C": 2})), "salary") == [(1,), (2,), (4,), (5,)]
+
+
 def test_excluded_players_are_no_candidates(spark):
     listing = {"slate_id": 1, "roster_position": "C", "salary": 5}
     salaries = table(spark, "slate_salaries", [{**listing, "seq": 1, "nickname": n} for n in "ab"])

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import rows, run_sql, table
 from turfworks.migration import jobs
+from turfworks.migration.mapping import with_picklist_sheets
 from turfworks.migration.queries import CAMPAIGN_COLUMNS, migration_distinct_values_approx
 from turfworks.migration.sql import EXACT_DISTINCT_VALUES
 from turfworks.sources.tables import stream_table
@@ -87,6 +88,14 @@ def test_the_object_and_the_cutoff_narrow_the_comparison(records, mappings, stor
     assert jobs.reconcile(records, mappings, store.run("b"), "Note", cutoff=LOADED).isEmpty()
 
 
+def test_picklist_sheets_add_rules_in_line_order(mappings, tmp_path):
+    lines = ["Old Value,Field,New Value", "a,STAGE,q", "x,,y", ",stage,", "1,Nowhere,2", "7,Gone,8"]
+    (tmp_path / "Deal.csv").write_text("\n".join(lines))
+    extended = dict(rows(with_picklist_sheets(mappings, str(tmp_path)), "source_field", "picklist"))
+    assert extended["Stage"][3:] == [("b", "c"), ("a", "q"), (None, None)]
+    assert (extended["Gone"], extended["Text"]) == ([("7", "8")], [])
+
+
 def test_mismatch_counts_grow_by_each_loaded_file_once(spark, records, mappings, store, tmp_path):
     def load_and_track(condition: str | None):
         if condition:

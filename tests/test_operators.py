@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, executed_plan, frame, rows, settings
 from turfworks.operators.changes import apply_deletes, apply_inserts, apply_updates, not_yet_logged
 from turfworks.operators.custom import SlicedRule, expand_rows, map_groups, map_values
-from turfworks.operators.groups import approx_distinct, first_per_key, last_per_key, top_per_key
+from turfworks.operators.groups import first_per_key, last_per_key, top_per_key
 from turfworks.operators.joins import BROADCAST_BYTES, broadcast_if_small, contains_join, lookup
 from turfworks.operators.ordered import GROUP, SLICE, Neighbours, in_order, size_groups
 
@@ -133,16 +133,6 @@ def test_first_and_last_rows_are_taken_whole(spark):
     assert rows(last_per_key(given, ["key"], ["n"])) == [("b", 1, 3)]
 
 
-def test_distinct_estimates_are_close_and_ignore_order_and_repeats(spark):
-    values = spark.range(200_000)
-    estimates = {
-        each.agg(approx_distinct(F.col("id"))).first()[0]
-        for each in (values, values.union(values).repartition(5))
-    }
-    assert len(estimates) == 1
-    assert estimates.pop() == pytest.approx(200_000, rel=0.03)
-
-
 def test_change_sets_update_insert_and_delete_by_key(spark):
     base = frame(spark, "id INT, a STRING, b STRING", [(1, "a1", "b1"), (2, "a2", "b2")])
     changes = frame(spark, "id INT, a STRING", [(1, None), (3, "new")])

@@ -1,5 +1,6 @@
 """Draining the queue folder: routing, ordering, restarts and replays."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,7 @@ def test_a_late_file_does_not_undo_a_newer_change(queue, known, store):
     drop(queue, "assoc_loc_new.csv", "1,bob,2019-09-01,1")
     drain_queue(str(queue), *known, store)
     drop(queue, "assoc_loc_late.csv", "1,cy,2019-08-01,2", "3,cy,2019-08-01,3")
+    os.utime(queue / "assoc_loc_late.csv", (1e9, 1e9))
     expected = [(1, "bob", 1), (2, None, None), (3, "cy", 3)]
     assert owners(drain_queue(str(queue), *known, store)) == expected
     versions = store.entries("locations")

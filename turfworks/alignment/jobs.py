@@ -38,13 +38,17 @@ def run_alignment(
 
     Zips move first, so skill requests may name the territories created for them. Territories are
     realigned once, on the final state, and only if a request selected one of their location skills.
+    A run that stopped halfway holds its sheets, so it must be resumed before another may start.
     """
+    finished = {run.label, *run.store.entries("queued_owner_changes")}
+    if unfinished := run.store.entries("sheet_files").keys() - finished:
+        raise RuntimeError(f"Resume the unfinished run {min(unfinished)} first.")
+
     rows = take_new_sheets(sheet_folder, run, form)
     tables, _ = _move_zips(rows, tables.before(run), run)
     accepted, _ = quarantine_skill_requests(rows, tables, users, run)
     tables = _with_new_managers(tables, skills.new_managers(accepted))
-    tables = replace(tables, skills=skills.assign_skills(accepted, tables).drop("change_kind"))
-    tables = tables.save(run)
+    tables = replace(tables, skills=skills.assign_skills(accepted, tables)).save(run)
 
     triggered = accepted.where(triggers_realignment()).select("territory_id").distinct()
     changes, _ = concurrently(
@@ -52,9 +56,10 @@ def run_alignment(
         lambda: realign(links, tables.only(triggered), run, queue_folder),
         lambda: log_requests(rows, run.moment(), run),
     )
-    return lookup(changes, tables.territories, "territory_id").select(
+    named = lookup(changes, tables.territories, "territory_id").select(
         "territory_name", "location_id", "old_owner_id", "new_owner_id"
     )
+    return run.write("queued_owner_changes", named)
 
 
 def take_new_sheets(folder: str, run: Run, form: SheetFormat = SheetFormat()) -> DataFrame:
@@ -118,9 +123,8 @@ def update_skills(
     """Apply the skill requests, and return every skill with its ``change_kind``."""
     tables = tables.before(run)
     accepted, _ = quarantine_skill_requests(rows, tables, users, run)
-    assigned = run.write("skill_changes", skills.assign_skills(accepted, tables))
-    replace(tables, skills=assigned.drop("change_kind")).save(run, "skills")
-    return assigned.select("territory_id", "skill_code", "owner_id", "skill_status", "change_kind")
+    tables = replace(tables, skills=skills.assign_skills(accepted, tables)).save(run, "skills")
+    return tables.skills.select("territory_id", "skill_code", "owner_id", "skill_status", "change_kind")
 
 
 def change_managers(

@@ -76,7 +76,9 @@ def insert_territories(new_territories: DataFrame, tables: TerritoryTables) -> T
 def _unused_id(position: Column, tables: TerritoryTables) -> Column:
     """Count on from the ids in use, including those that only a dangling mapping names."""
     used = tables.territories.select("territory_id").union(tables.mappings.select("territory_id"))
-    low, high = (bound or 0 for bound in used.agg(F.min("territory_id"), F.max("territory_id")).first())
-    if high < 2**62 or high < -low:
+    bounds = used.agg(F.min("territory_id"), F.max("territory_id")).first()
+    low, high = (bound or 0 for bound in bounds)
+    has_room_above = high < 2**62 or high < -low
+    if has_room_above:
         return F.lit(high) + position + 1
     return F.lit(low) - position - 1

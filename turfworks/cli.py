@@ -18,6 +18,7 @@ from turfworks.hierarchy.roles import TOP_ROLE
 from turfworks.lineup.jobs import forecast_and_pick
 from turfworks.lineup.rosters import QUOTAS, SALARY_CAP, RosterRules
 from turfworks.migration.jobs import reconcile
+from turfworks.migration.mapping import with_picklist_sheets
 from turfworks.migration.records import DEFAULT_CUTOFF
 from turfworks.owner_queue.jobs import drain_queue
 from turfworks.ownership.jobs import realign
@@ -108,6 +109,8 @@ def _renumber(spark: SparkSession, options: Namespace) -> DataFrame:
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compare migrated records with their originals."""
     records, mappings = read_tables(spark, options.tables, "migration_records", "field_mappings")
+    if options.picklists:
+        mappings = with_picklist_sheets(mappings, options.picklists)
     return reconcile(records, mappings, _run(spark, options), options.object, options.cutoff)
 
 
@@ -198,6 +201,7 @@ def _parser() -> ArgumentParser:
 
     option = add("reconcile", _reconcile, "tables", "store")
     option("--object", help="default: all objects")
+    option("--picklists", help="folder of <object>.csv sheets with further translation rules")
     option("--cutoff", type=datetime.fromisoformat, default=DEFAULT_CUTOFF, help="end of trial loads")
 
     option = add("managers", _managers, "tables", "store")

@@ -69,6 +69,8 @@ def write_predictions(
     experiment: Experiment, run: Run, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Write each player's actual and predicted scores, in game order, as ``game_predictions``."""
+    if (written := run.written("game_predictions")) is not None:
+        return written
     predictions = materialise(experiment.both(settings))
     return run.write("game_predictions", predictions.orderBy("player_name", "seq"))
 

@@ -63,12 +63,24 @@ def candidates(
 def shortlist(pool: DataFrame, rules: RosterRules = RosterRules()) -> DataFrame:
     """Drop the candidates that no best roster needs.
 
-    Of those with one position and salary, only the best few can be wanted. That leaves at most
-    ``positions * largest quota * cap`` rows per slate, however many were listed.
+    Of those with one position and salary, only the best few can be wanted. That alone leaves at
+    most ``positions * largest quota * cap`` rows per slate, however many were listed. Of the rest,
+    a player is needless if enough others of their position cost no more and score no less.
     """
+    most = max(rules.quotas.values())
+    best_first = [F.desc("points"), "player_name"]
     affordable = pool.where(F.col("salary") <= rules.cap)
-    order = [F.desc("points"), "player_name"]
-    return top_per_key(affordable, [*_POSITION, "salary"], order, max(rules.quotas.values()))
+    bounded = top_per_key(affordable, [*_POSITION, "salary"], best_first, most)
+
+    by_salary = Window.partitionBy(*_POSITION).orderBy("salary", *best_first)
+    cheaper = by_salary.rowsBetween(Window.unboundedPreceding, -1)
+    best_left = F.max(F.when(~F.col("kept"), F.col("points"))).over(cheaper)
+    marked = bounded.repartition("slate_id").withColumn("kept", F.lit(False))
+    # Each pass keeps the players who outscore everyone cheaper that earlier passes left over.
+    for _ in range(most):
+        outscores = F.coalesce(F.col("points") > best_left, F.lit(True))
+        marked = marked.withColumn("kept", F.col("kept") | outscores)
+    return marked.where("kept").drop("kept")
 
 
 def pick_rosters(pool: DataFrame, rules: RosterRules = RosterRules()) -> DataFrame:

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfworks.functions.arrays import last_where
+from turfworks.functions.text import fold_case
 from turfworks.migration.records import is_readable, is_source
 from turfworks.operators.joins import lookup
 from turfworks.operators.ordered import in_order
+from turfworks.sources.sheets import SheetFormat, parse_sheets, scan_sheets
 
 # The decision that marks a field as migrated.
 MIGRATE = "KEEP"
 
+PICKLIST_HEADINGS = {"field": "Field", "old_value": "Old Value", "new_value": "New Value"}
+
 GAP_COLUMNS = [
     "line_no",
     "object_name",
@@ -22,6 +26,32 @@ GAP_COLUMNS = [
 ]
 
 
+def with_picklist_sheets(
+    mappings: DataFrame, folder: str, form: SheetFormat = SheetFormat()
+) -> DataFrame:
+    """Append the rules of ``<object>.csv`` sheets to the mappings' picklists, so that they win.
+
+    Field names in these sheets match in any case. A rule without a field is skipped.
+    """
+    scan = scan_sheets(mappings.sparkSession, folder, form)
+    rules = (
+        parse_sheets(scan, PICKLIST_HEADINGS, required=PICKLIST_HEADINGS)
+        .all_rows()
+        .groupBy(
+            F.regexp_replace("file_name", r"(?i)\.csv\z", "").alias("target_object"),
+            fold_case("field").alias("field"),
+        )
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "old_value", "new_value"))).alias("rules"))
+    )
+    added = F.transform("rules", lambda rule: rule.dropFields("line_no"))
+    return (
+        mappings.withColumn("field", fold_case("source_field"))
+        .join(rules, ["target_object", "field"], "left")
+        .withColumn("picklist", F.flatten(F.array_compact(F.array("picklist", added))))
+        .select(*mappings.columns)
+    )
+
+
 def mappings_in_scope(mappings: DataFrame) -> DataFrame:
     """The lines that migrate a field to a named target. The target names the object on both sides."""
     kept = mappings.where(F.col("decision") == MIGRATE)

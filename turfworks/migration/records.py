@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turfworks.functions.arrays import bind, last_where
 from turfworks.functions.json import object_members, object_values
 from turfworks.functions.numbers import is_decimal
-from turfworks.operators.groups import approx_distinct
+from turfworks.functions.sketches import approx_distinct
 from turfworks.operators.joins import lookup
 from turfworks.plans.shaping import spread, with_column_once
 

@@ -5,9 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A sketch counts exactly up to 2**14 values, and with a standard error of 0.8% beyond that.
-_SKETCH_LOG_SIZE = 14
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the smallest ``order`` of each key. Nulls sort first."""
@@ -33,12 +30,6 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, rank:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
-def approx_distinct(value: Column) -> Column:
-    """An aggregate estimating the distinct non-null values, whatever their order or repeats."""
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_LOG_SIZE))
-
-
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turfworks.functions.text import differs
 from turfworks.operators.groups import last_per_key
-from turfworks.operators.joins import mark_known
+from turfworks.operators.joins import lookup, mark_known
 from turfworks.owner_queue.folder import file_mode
 
 # The owner a reset parks a location with before it writes the real one.
@@ -34,9 +34,15 @@ def review_lines(lines: DataFrame, locations: DataFrame, users: DataFrame | None
     return marked.select(*lines.columns, reason.alias("reason"))
 
 
-def accepted_lines(lines: DataFrame, locations: DataFrame, users: DataFrame | None) -> DataFrame:
-    """The lines that :func:`review_lines` finds no fault with."""
-    return review_lines(lines, locations, users).where(F.col("reason").isNull()).drop("reason")
+def well_formed(lines: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The lines that :func:`review_lines` accepts provided their location exists.
+
+    Callers that join to the locations anyway can reduce these lines first.
+    """
+    routed = lines.where(file_mode() != "unknown").dropna(subset=["location_id", "owner_id"])
+    if users is None:
+        return routed
+    return lookup(routed, users.select(F.col("user_id").alias("owner_id")), "owner_id", "left_semi")
 
 
 def expand_resets(lines: DataFrame, placeholder: str = PLACEHOLDER_OWNER) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.operators.changes import apply_inserts, not_yet_logged
+from turfworks.operators.joins import lookup
 from turfworks.owner_queue import changes
 from turfworks.owner_queue.folder import batch_lines, stream_queue
 from turfworks.owner_queue.reports import ledger_entries, total_ledger
@@ -71,7 +72,8 @@ def log_owner_writes(
 
     def produce(batch: DataFrame, run: Run) -> DataFrame:
         new = not_yet_logged(batch_lines(batch), run.history_before("owner_writes"), _LINE_KEY)
-        return changes.expand_resets(changes.accepted_lines(new, locations, users))
+        accepted = lookup(changes.well_formed(new, users), locations, "location_id", "left_semi")
+        return changes.expand_resets(accepted)
 
     stream = stream_queue(store.spark, folder, files_per_batch)
     return append_to_log(stream, store, "owner_writes", produce)
@@ -82,7 +84,7 @@ def apply_backlog(
 ) -> DataFrame:
     """Merge a table of queued lines into ``locations`` in one batch; returns the net changes."""
     known = materialise(current_locations(run.before("locations"), locations))
-    winners = materialise(changes.compact(changes.accepted_lines(lines.distinct(), known, users)))
+    winners = materialise(changes.compact(changes.well_formed(lines.distinct(), users)))
     outputs = {
         "net_owner_changes": changes.net_changes(known, winners),
         "locations": changes.apply_owners(known, winners),

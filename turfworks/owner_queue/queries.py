@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turfworks.crm.accounts import location_ids, locations
-from turfworks.owner_queue.changes import accepted_lines
+from turfworks.owner_queue.changes import well_formed
 from turfworks.owner_queue.jobs import apply_backlog, quarantine_lines
 from turfworks.owner_queue.reports import daily_load, owner_history
 from turfworks.sources.store import scratch_run
@@ -28,8 +28,7 @@ def queue_net_changes(spark: SparkSession, folder: str) -> DataFrame:
 def location_owner_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's owners in order, to trace back-and-forth reassignments."""
     lines, links, users = read_tables(spark, folder, *_INPUTS)
-    accepted = accepted_lines(lines.distinct(), location_ids(links), users)
-    return owner_history(accepted, locations(links, "owner_id"))
+    return owner_history(well_formed(lines, users), locations(links, "owner_id"))
 
 
 def queue_off_peak_load(spark: SparkSession, folder: str) -> DataFrame:

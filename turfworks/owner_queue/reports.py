@@ -10,8 +10,8 @@ from turfworks.owner_queue.folder import file_mode
 from turfworks.plans.scratch import materialise
 
 
-def owner_history(accepted: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each accepted line in its location's order, with the owners before and after it."""
+def owner_history(well_formed: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each distinct line of a known location in order, with the owners before and after it."""
 
     def adjacent_owners(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -20,7 +20,8 @@ def owner_history(accepted: DataFrame, locations: DataFrame) -> DataFrame:
         }
 
     first_owners = locations.select("location_id", F.col("owner_id").alias("first_owner_id"))
-    lines = materialise(lookup(accepted.drop("file_name"), first_owners, "location_id"))
+    lines = well_formed.drop("file_name").distinct()
+    lines = materialise(lookup(lines, first_owners, "location_id", "inner"))
     neighbours = Neighbours(adjacent_owners, before=1, after=1)
     return in_order(lines, ["location_id"], ["queued_at", "seq"], neighbours).select(
         "seq",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.crm.territories import GENERAL_REP, TerritoryTables
+from turfworks.functions.sketches import approx_distinct_in, sketch_of
 from turfworks.functions.text import before_hyphen
-from turfworks.operators.groups import approx_distinct
 from turfworks.operators.joins import contains_join, lookup
 
 
@@ -20,14 +20,13 @@ def match_mappings(links: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def in_territories(rows: DataFrame, tables: TerritoryTables) -> DataFrame:
     """Each row with the ``territory_id`` of every territory zip its ``postal_code`` contains."""
-    zips = tables.live_mappings().select(F.col("postal_code").alias("zip"), "territory_id")
-    return contains_join(rows, "postal_code", zips.distinct(), "zip").drop("zip")
+    return contains_join(rows, "postal_code", _territory_zips(tables).distinct(), "zip").drop("zip")
 
 
 def uncovered_codes(links: DataFrame, tables: TerritoryTables) -> DataFrame:
     """The postal codes that fall in no territory, with the links and locations they strand."""
     coded = links.where(F.col("postal_code").isNotNull())
-    zips = tables.live_mappings().select(F.col("postal_code").alias("zip")).distinct()
+    zips = _territory_zips(tables).select("zip").distinct()
     covered = contains_join(coded.select("postal_code").distinct(), "postal_code", zips, "zip")
     return (
         lookup(coded, covered, "postal_code", "left_anti")
@@ -40,11 +39,25 @@ def uncovered_codes(links: DataFrame, tables: TerritoryTables) -> DataFrame:
 
 
 def estimate_reach(links: DataFrame, tables: TerritoryTables) -> DataFrame:
-    """About how many locations and accounts each territory reaches; only sketches are shuffled."""
-    placed = in_territories(links.select("postal_code", "location_id", "account_id"), tables)
-    return placed.groupBy("territory_id").agg(
-        approx_distinct(F.col("location_id")).alias("approx_locations"),
-        approx_distinct(F.col("account_id")).alias("approx_accounts"),
+    """About how many locations and accounts each territory reaches.
+
+    Links are sketched per zip first, so only sketches are shuffled, and the links of a zip that
+    many territories share are not repeated for each of them.
+    """
+    zips = _territory_zips(tables)
+    narrow = links.select("postal_code", "location_id", "account_id")
+    per_zip = (
+        contains_join(narrow, "postal_code", zips.select("zip").distinct(), "zip")
+        .groupBy("zip")
+        .agg(sketch_of("location_id").alias("locations"), sketch_of("account_id").alias("accounts"))
+    )
+    return (
+        lookup(zips, per_zip, "zip", "inner")
+        .groupBy("territory_id")
+        .agg(
+            approx_distinct_in("locations").alias("approx_locations"),
+            approx_distinct_in("accounts").alias("approx_accounts"),
+        )
     )
 
 
@@ -63,3 +76,7 @@ def with_territory_rep(rows: DataFrame, postal_code: str, tables: TerritoryTable
     )
     keyed = rows.withColumn("zip_match", before_hyphen(postal_code))
     return lookup(keyed, lookup(zips, reps, "territory_id"), "zip_match")
+
+
+def _territory_zips(tables: TerritoryTables) -> DataFrame:
+    return tables.live_mappings().select(F.col("postal_code").alias("zip"), "territory_id")

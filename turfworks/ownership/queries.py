@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turfworks.crm.accounts import location_ids, location_table, locations, with_owners
+from turfworks.crm.accounts import location_table, locations, with_owners
 from turfworks.crm.territories import TerritoryTables
-from turfworks.owner_queue.changes import accepted_lines, compact
+from turfworks.owner_queue.changes import compact, well_formed
 from turfworks.ownership import postal, reports
 from turfworks.ownership.jobs import realign, reload_owners
 from turfworks.ownership.realign import blocked_locations, owner_changes, rightful_owners
@@ -33,7 +33,7 @@ def realign_after_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The owner changes that would still be needed once the queue's backlog has been applied."""
     links, tables = _inputs(spark, folder)
     lines, users = read_tables(spark, folder, "owner_queue", "crm_users")
-    winners = compact(accepted_lines(lines, location_ids(links), users))
+    winners = compact(well_formed(lines, users))
     return rightful_owners(with_owners(links, winners), tables).where(owner_changes())
 
 

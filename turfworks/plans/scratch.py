@@ -4,7 +4,6 @@ They outlive the loss of any executor, and they give the optimizer true sizes to
 """
 
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,9 +13,7 @@ from turfworks.sources import files
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that every executor can reach. It goes when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/turfworks-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary(spark, folder)
-    return folder
+    return files.make_temporary(spark, _shared_root(spark), f"turfworks-{purpose}")
 
 
 def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfworks.plans.shaping import task_count
-from turfworks.sources.tables import batch_limit
+from turfworks.sources.tables import stream_options
 
 # Python's names for encodings, and the names Spark accepts for them.
 _CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
@@ -52,7 +52,7 @@ def stream_csv(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read each CSV file under a folder once. Columns go by position, so no file blocks the rest."""
-    options = {**_read_options(encoding, header), **batch_limit(files_per_batch)}
+    options = {**_read_options(encoding, header), **stream_options(files_per_batch)}
     return spark.readStream.schema(schema).options(**options).csv(folder)
 
 

@@ -20,7 +20,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def parent(spark: SparkSession, path: str) -> str:
+def parent_of(spark: SparkSession, path: str) -> str:
     """The folder that holds the path."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).getParent().toString()
@@ -35,12 +35,14 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Make a folder that did not exist and have it removed when the application ends."""
+def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a fresh name and have it removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
-    if system.exists(location) or not system.mkdirs(location):
-        raise FileExistsError(folder)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not make {folder}.")
     system.deleteOnExit(location)
+    return folder
 
 
 @contextmanager

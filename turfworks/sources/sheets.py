@@ -51,6 +51,12 @@ class Sheets:
         """The files of the sheets that lack a required column."""
         return self.files.where(F.col("reason").isNotNull())
 
+    def all_rows(self) -> DataFrame:
+        """``rows``, for callers to whom a rejected sheet is an error."""
+        if rejected := self.rejected().first():
+            raise ValueError(f"{rejected.file_name} {rejected.reason}.")
+        return self.rows
+
 
 def scan_sheets(spark: SparkSession, folder: str, form: SheetFormat = SheetFormat()) -> DataFrame:
     """Every record of every sheet in the folder, headers included, for :func:`parse_sheets`."""
@@ -104,9 +110,7 @@ def import_table(
     numbers the rows by file name and line, ``slate_id`` is one per file, and the others are null.
     """
     cells = {f"cell_{column}": heading for column, heading in headings.items()}
-    sheets = parse_sheets(scan_sheets(spark, folder, form), cells, required=cells)
-    if rejected := sheets.rejected().first():
-        raise ValueError(f"{rejected.file_name} {rejected.reason}.")
+    rows = parse_sheets(scan_sheets(spark, folder, form), cells, required=cells).all_rows()
     schema = StructType.fromDDL(SCHEMAS[name])
     implied = {
         schema.names[0]: F.col("position") + 1,
@@ -121,7 +125,7 @@ def import_table(
             return F.from_json(f"cell_{field.name}", field.dataType)
         return F.col(f"cell_{field.name}").try_cast(field.dataType)
 
-    numbered = in_order(sheets.rows, [], ["file_name", "line_no"])
+    numbered = in_order(rows, [], ["file_name", "line_no"])
     return numbered.select(*(typed(field).alias(field.name) for field in schema))
 
 

@@ -77,11 +77,17 @@ def stream_table(
         # A file stream accepts a folder or a pattern, but not the plain path of a file.
         path = f"{folder}/{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(**batch_limit(files_per_batch)).parquet(path)
+    return reader.options(**stream_options(files_per_batch)).parquet(path)
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, str]:
-    """File stream options that bound a micro-batch, and with it the work that a restart repeats."""
+def stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options for file streams.
+
+    Micro-batches are bounded, and with them the work that a restart repeats. No file is too old: by
+    default Spark skips one that was last changed a week before the newest it has seen.
+    """
     if files_per_batch:
-        return {"maxFilesPerTrigger": str(files_per_batch)}
-    return {"maxBytesPerTrigger": str(256 * 1024**3)}
+        limit = {"maxFilesPerTrigger": str(files_per_batch)}
+    else:
+        limit = {"maxBytesPerTrigger": str(256 * 1024**3)}
+    return {**limit, "maxFileAge": "36500d"}

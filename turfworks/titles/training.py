@@ -54,6 +54,7 @@ def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings())
         return _weight_table(titles.sparkSession, [], np.zeros((len(LABELS), 0)))
     vectoriser = _fit_vocabulary(_with_terms(examples), settings.max_terms)
 
+    partitions = _partition_count(distinct)
     # MLlib minimises mean loss + strength * (mix * |w| + (1 - mix) * w**2 / 2).
     penalty = settings.l1 + 2 * settings.l2
     regression = LogisticRegression(
@@ -64,10 +65,11 @@ def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings())
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
         standardization=False,
+        aggregationDepth=max(math.ceil(math.log(partitions, 32)), 2),
     )
     # A layout that depends on the examples alone keeps the order of floating-point sums fixed.
     identity = F.xxhash64(*examples.columns)
-    laid_out = examples.repartition(_partition_count(distinct), identity).sortWithinPartitions(identity)
+    laid_out = examples.repartition(partitions, identity).sortWithinPartitions(identity)
     model = regression.fit(vectoriser.transform(_with_terms(laid_out)))
     terms = [BIAS_TERM, *vectoriser.vocabulary]
     return _weight_table(titles.sparkSession, terms, _weight_matrix(model))
