@@ -61,6 +61,29 @@ def test_the_audit_commands_write_their_reports(small_folder, store, arguments,
     assert not store.latest(table).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("command", "folder", "tables"),
+    [
+        ("track-requests", "sheets", ["zip_assignments", "skill_requests_rejected"]),
+        ("track-queue", "queue", ["queue_ledger"]),
+        ("track-artists", "model", ["artist_log"]),
+        ("track-form", None, ["player_form"]),
+        ("track-mismatches", None, ["mismatch_counts"]),
+    ],
+)
+def test_the_tracking_commands_fill_their_tables(small_folder, tmp_path, store, command, folder, tables):
+    drops = {
+        "sheets": "Seq,Territory,EmployeeAdd,SkillsReplace,Except,Zip,Town\n1,a,b,ALL,,501,c\n",
+        "queue": "0,1\n1,ann\n",
+    }
+    for name, text in drops.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text(text)
+    watched = [f"--{folder}", str(tmp_path / folder)] if folder else []
+    main([command, "--tables", small_folder, "--store", store.root, *watched])
+    assert not any(store.latest(table).isEmpty() for table in tables)
+
+
 def test_the_model_commands_start_from_csv_files(spark, small_folder, tmp_path, store):
     def exported(name: str) -> str:
         write_csv(read_table(spark, small_folder, name), str(tmp_path / name))

@@ -1,13 +1,23 @@
 """The models against NumPy and a naive baseline, and the running form."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import chain
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, read_records, rows, run_sql
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    read_records,
+    rows,
+    run_sql,
+    write_tables,
+)
 from turfworks.forecast import queries
 from turfworks.forecast.forest import ForestSettings, forest_predictions, grove_sizes
 from turfworks.forecast.games import SCORE, STATISTICS
@@ -68,15 +78,66 @@ def test_degenerate_fits_take_the_smallest_coefficients(spark):
     }
 
 
-def test_the_forest_beats_the_overall_mean_on_held_out_games(spark, medium_folder):
+@pytest.fixture(scope="module")
+def league(spark, tmp_path_factory) -> str:
+    """The awkward game logs, with each player scoring around a level of their own."""
+    games = awkward_tables(seed=8)["game_logs"]
+    levels = {name: 3 * n for n, name in enumerate(dict.fromkeys(game["player_name"] for game in games))}
+    for game in games:
+        if game[SCORE] is not None:
+            game[SCORE] += levels[game["player_name"]]
+    return write_tables(tmp_path_factory.mktemp("league"), game_logs=games)
+
+
+@pytest.fixture(scope="module")
+def tested_games(spark, league) -> dict[str, list]:
+    """Each player's held-out games in order, with both predictions."""
+    by_player = defaultdict(list)
+    for game in sorted(queries.forecast_game_predictions(spark, league).collect()):
+        by_player[game.player_name].append(game)
+    return by_player
+
+
+def test_the_forest_beats_the_overall_mean_on_held_out_games(spark, league, tested_games):
+    training = [row[2] for row in run_sql(league, FORECAST_FEATURES)[1] if not row[-1]]
+    found = rows(queries.player_forest_forecast(spark, league))
+    assert [row[:3] for row in found] == sorted(row[:3] for row in fitted_by_numpy(league))
+    actual, predicted = np.array([row[2:] for row in found]).T
+    assert min(training) <= predicted.min() and predicted.max() <= max(training)
+    assert np.abs(actual - predicted).mean() < 0.5 * np.abs(actual - fmean(training)).mean()
+    assert predicted.tolist() == [game.forest for game in sorted(chain(*tested_games.values()))]
+
+
+def test_the_forest_also_helps_on_ordinary_logs(spark, medium_folder):
     training = [row[2] for row in run_sql(medium_folder, FORECAST_FEATURES)[1] if not row[-1]]
     found = queries.player_forest_forecast(spark, medium_folder).collect()
-    assert sorted(row[:3] for row in found) == sorted(row[:3] for row in fitted_by_numpy(medium_folder))
     actual, predicted = np.array([row[2:] for row in found]).T
-    assert min(training) <= predicted.min() and predicted.max() <= max(training)
     assert np.abs(actual - predicted).mean() < 0.8 * np.abs(actual - fmean(training)).mean()
 
 
+def test_players_are_ranked_by_their_mean_prediction(spark, league, tested_games):
+    means = {player: fmean(game.forest for game in games) for player, games in tested_games.items()}
+    ranks = dict(zip(sorted(means, key=means.get, reverse=True), range(1, 11), strict=False))
+    assert_same_rows(
+        queries.player_forecast_ranking(spark, league).collect(),
+        [(p, len(games), games[0].linear, means[p], ranks.get(p)) for p, games in tested_games.items()],
+    )
+
+
+def test_errors_are_mean_absolute_differences_to_two_places(spark, league, tested_games):
+    def error(games: list, model: str) -> float:
+        return round(fmean(abs(game.actual - game[model]) for game in games), 2)
+
+    history = Counter(row[1] for row in run_sql(league, FORECAST_FEATURES)[1])
+    assert_same_rows(
+        queries.forecast_error_report(spark, league).collect(),
+        [
+            (player, history[player], len(games), error(games, "linear"), error(games, "forest"))
+            for player, games in tested_games.items()
+        ],
+    )
+
+
 def test_the_forest_depends_on_the_seed_but_not_on_layout_or_test_scores(spark, small_folder):
     experiment = Experiment.prepare(read_table(spark, small_folder, "game_logs"))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.support import frame, read_records, rows, run_sql, table
 from turfworks.lineup.knapsack import best_picks
-from turfworks.lineup.queries import best_lineups
+from turfworks.lineup.queries import best_lineups, lineup_picks
 from turfworks.lineup.rosters import (
     QUOTAS,
     SALARY_CAP,
@@ -76,6 +76,16 @@ def test_every_slate_gets_a_best_legal_roster(spark, request, folder):
         assert sum(player[2] for player in roster) == pytest.approx(best) == slate.total_points
 
 
+def test_picks_are_numbered_by_name_within_their_position(spark, awkward_folder):
+    picked = defaultdict(list)
+    for slate, position, pick_no, name, *_ in rows(lineup_picks(spark, awkward_folder)):
+        picked[slate, position].append((pick_no, name))
+    assert picked
+    for (_, position), picks in picked.items():
+        assert picks == [*enumerate(sorted(name for _, name in picks), 1)]
+        assert len(picks) == QUOTAS[position]
+
+
 def test_the_cap_is_inclusive_and_quotas_are_exact(spark):
     players = [("g1", "G", 6, 10.0), ("g2", "G", 4, 8.0), ("c1", "C", 6, 9.0), ("c2", "C", 4, 5.0)]
     pool = frame(spark, POOL, [(1, *player) for player in players] + [(2, *players[0])])

@@ -7,27 +7,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from turfworks.alignment.jobs import run_alignment
+from turfworks.alignment.streams import track_skill_assignments, track_zip_assignments
 from turfworks.catalogue import named_queries
-from turfworks.crm.accounts import current_links, locations
+from turfworks.crm.accounts import current_links, location_ids, locations
 from turfworks.crm.territories import TerritoryTables
 from turfworks.delisting.jobs import delist, realign_delisted
 from turfworks.delisting.scope import Delisting
 from turfworks.forecast.forest import ForestSettings
+from turfworks.forecast.jobs import track_form
 from turfworks.hierarchy.managers import COMPANY_WORDS, audit_managers
 from turfworks.hierarchy.roles import TOP_ROLE
 from turfworks.lineup.jobs import forecast_and_pick
 from turfworks.lineup.rosters import QUOTAS, SALARY_CAP, RosterRules
-from turfworks.migration.jobs import reconcile
+from turfworks.migration.jobs import reconcile, track_mismatches
 from turfworks.migration.mapping import with_picklist_sheets
 from turfworks.migration.records import DEFAULT_CUTOFF
-from turfworks.owner_queue.jobs import drain_queue
+from turfworks.owner_queue.jobs import drain_queue, keep_file_ledger, log_owner_writes
 from turfworks.ownership.jobs import realign
 from turfworks.renumbering.jobs import rename_territories
 from turfworks.session import build_session
 from turfworks.sources.sheets import SheetFormat, import_table
 from turfworks.sources.store import Run, Store
-from turfworks.sources.tables import SCHEMAS, read_table, read_tables
-from turfworks.titles.jobs import extract_artists
+from turfworks.sources.tables import SCHEMAS, read_table, read_tables, stream_table
+from turfworks.titles.jobs import ensure_model, extract_arriving_artists, extract_artists
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -133,6 +135,40 @@ def _artists(spark: SparkSession, options: Namespace) -> DataFrame:
     return extract_artists(options.titles, options.model, _run(spark, options), options.encoding)
 
 
+def _track_requests(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fold new numbered request sheets into the requested state of every zip and skill."""
+    store, tables = Store(spark, options.store), TerritoryTables.read(spark, options.tables)
+    track_skill_assignments(options.sheets, tables, read_table(spark, options.tables, "crm_users"), store)
+    return track_zip_assignments(options.sheets, tables, store)
+
+
+def _track_queue(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add new queue files to the ledger and to the log of owner writes, without applying them."""
+    links, users = read_tables(spark, options.tables, "account_links", "crm_users")
+    store = Store(spark, options.store)
+    log_owner_writes(options.queue, location_ids(links), users, store)
+    return keep_file_ledger(options.queue, store)
+
+
+def _track_mismatches(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add newly exported files of migrated records to the running mismatch counts."""
+    records, mappings = read_tables(spark, options.tables, "migration_records", "field_mappings")
+    loads = stream_table(spark, options.tables, "migration_records")
+    return track_mismatches(loads, records, mappings, Store(spark, options.store), options.cutoff)
+
+
+def _track_form(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add newly exported files of game logs to every player's current form."""
+    return track_form(stream_table(spark, options.tables, "game_logs"), Store(spark, options.store))
+
+
+def _track_artists(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Extract the artist names from newly exported files of event titles."""
+    ensure_model(read_table(spark, options.tables, "event_titles"), options.model)
+    arriving = stream_table(spark, options.tables, "event_titles")
+    return extract_arriving_artists(arriving, options.model, Store(spark, options.store))
+
+
 def _run(spark: SparkSession, options: Namespace) -> Run:
     run = Store(spark, options.store).run(options.job, options.run_time)
     print(f"To resume this run after a failure, add --run-time {run.time.isoformat()}")
@@ -163,20 +199,20 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
-    def add(name: str, command: Command, *folders: str, resumable: bool = True) -> Callable:
+    def add(name: str, command: Command, *folders: str, has_run_time: bool = True) -> Callable:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        if resumable:
+        if has_run_time:
             sub.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; default: now")
         return sub.add_argument
 
-    option = add("query", _query, "tables", resumable=False)
+    option = add("query", _query, "tables", has_run_time=False)
     option("name", choices=sorted(named_queries()), metavar="NAME")
     option("--output", help="new folder to write the result to as Parquet")
 
-    option = add("import", _import, "sheets", "tables", resumable=False)
+    option = add("import", _import, "sheets", "tables", has_run_time=False)
     option("table", choices=sorted(SCHEMAS))
     option("--column", type=_pair, nargs="+", required=True, metavar="COLUMN=HEADING")
     option("--encoding", default="utf-8")
@@ -189,7 +225,7 @@ def _parser() -> ArgumentParser:
     option("--territory", nargs="+", help="names of the territories; default: all")
     option("--all", action="store_true", help="also queue the owners that are already right")
 
-    add("drain", _drain, "tables", "store", "queue", resumable=False)
+    add("drain", _drain, "tables", "store", "queue", has_run_time=False)
 
     option = add("delist", _delist, "tables", "store")
     option("--number", nargs="+", default=[], help="national account numbers")
@@ -217,4 +253,11 @@ def _parser() -> ArgumentParser:
 
     option = add("artists", _artists, "titles", "model", "store")
     option("--encoding", default="utf-8")
+
+    add("track-requests", _track_requests, "tables", "store", "sheets", has_run_time=False)
+    add("track-queue", _track_queue, "tables", "store", "queue", has_run_time=False)
+    add("track-form", _track_form, "tables", "store", has_run_time=False)
+    add("track-artists", _track_artists, "tables", "store", "model", has_run_time=False)
+    option = add("track-mismatches", _track_mismatches, "tables", "store", has_run_time=False)
+    option("--cutoff", type=datetime.fromisoformat, default=DEFAULT_CUTOFF, help="end of trial loads")
     return parser

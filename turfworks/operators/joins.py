@@ -1,8 +1,8 @@
-"""Joins that tolerate hot keys."""
+"""Joins that tolerate hot keys, and broadcast only what has been measured."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfworks.functions.text import fold_case
@@ -15,22 +15,21 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 _ROW_OVERHEAD_BYTES = 32
 
 
-def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join that adaptive execution can always split on a hot key of ``rows``.
 
     Spark splits a skewed join only if both inputs come straight from their own shuffles and nothing
-    after the join relies on its partitioning. A dimension that was just aggregated by the key, or
-    an aggregate by the key that follows, quietly rules that out. Joining on a hash of the key as
-    well gives the join shuffles of its own. Spark still broadcasts a dimension it measures as small.
+    after the join relies on its partitioning. A dimension that was just aggregated by the key, or an
+    aggregate by the key that follows, quietly rules that out. Joining on one bit of the key's hash as
+    well changes no result, but gives the join shuffles of its own. Spark still broadcasts a dimension
+    that it measures as small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_bit = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)) < 0
     return (
-        rows.withColumn("_route", route)
-        .join(dimension.withColumn("_route", route), [*keys, "_route"], how)
-        .drop("_route")
+        rows.withColumn("_key_bit", key_bit)
+        .join(dimension.withColumn("_key_bit", key_bit), [*keys, "_key_bit"], how)
+        .drop("_key_bit")
     )
 
 
@@ -43,7 +42,7 @@ def mark_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> Dat
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialise the rows, and mark them for broadcast if their measured size allows it."""
     table, size = materialise_and_measure(rows, _total_bytes(rows))
-    return F.broadcast(table) if _fits_broadcast(rows, size) else table
+    return F.broadcast(table) if _fits_broadcast(rows.sparkSession, size) else table
 
 
 def contains_join(rows: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
@@ -53,37 +52,40 @@ def contains_join(rows: DataFrame, text: str, patterns: DataFrame, pattern: str)
     pattern occurs. The two tables must not share column names.
 
     Rather than test every pattern on every text, this equi-joins on the text's substrings of the
-    lengths that patterns have. Small pattern tables are broadcast, so the rows never move. For large
-    ones only the distinct texts are cut up, and each row is shuffled once.
+    lengths that patterns have. A small pattern table is broadcast, so the rows never move. With a
+    large one only the distinct texts are cut up, and each row is shuffled once.
     """
     keyed = patterns.where(F.col(pattern) != "").withColumn("_piece", fold_case(pattern))
     lengths, size = keyed.agg(F.collect_set(F.length("_piece")), _total_bytes(keyed)).first()
+    if _fits_broadcast(rows.sparkSession, size):
+        hits = _pieces(rows, text, lengths).join(F.broadcast(keyed), "_piece")
+        return _first_occurrences(hits, fold_case(pattern)).drop("_piece")
+    pieces = _first_occurrences(_pieces(rows.select(text).distinct(), text, lengths), F.col("_piece"))
+    matches = lookup(pieces, keyed, "_piece", "inner").drop("_piece")
+    return lookup(rows, matches, text, "inner")
+
+
+def _pieces(rows: DataFrame, text: str, lengths: list[int]) -> DataFrame:
+    """One row per ``_piece`` of the ``_folded`` text that has one of the lengths, with its ``_start``."""
+    last_start = F.col("_size") - F.col("_length") + 1
+    starts = (
+        with_column_once(rows, "_folded", fold_case(text))
+        .withColumn("_size", F.length("_folded"))
+        .withColumn("_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+        .where(last_start >= 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+    )
+    pieces = with_column_once(starts, "_piece", F.substr("_folded", "_start", "_length"))
+    return pieces.drop("_size", "_length")
 
-    def pieces(texts: DataFrame) -> DataFrame:
-        length, last_start = F.col("_length"), F.col("_size") - F.col("_length") + 1
-        starts = (
-            with_column_once(texts, "_folded", fold_case(text))
-            .withColumn("_size", F.length("_folded"))
-            .withColumn("_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-            .where(last_start >= 1)
-            .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        )
-        return with_column_once(starts, "_piece", F.substr("_folded", "_start", length))
-
-    def first_occurrences(hits: DataFrame) -> DataFrame:
-        first = hits.where(F.position(fold_case(pattern), "_folded") == F.col("_start"))
-        return first.drop("_folded", "_size", "_length", "_start", "_piece")
 
-    if _fits_broadcast(rows, size):
-        return first_occurrences(pieces(rows).join(F.broadcast(keyed), "_piece"))
-    hits = lookup(pieces(rows.select(text).distinct()), keyed, "_piece", "inner")
-    return lookup(rows, first_occurrences(hits), text, "inner")
+def _first_occurrences(pieces: DataFrame, piece: Column) -> DataFrame:
+    return pieces.where(F.position(piece, "_folded") == F.col("_start")).drop("_folded", "_start")
 
 
 def _total_bytes(rows: DataFrame) -> Column:
     return F.sum(F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
 
 
-def _fits_broadcast(rows: DataFrame, size: int | None) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
-    return (size or 0) <= int(limit)
+def _fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    return (size or 0) <= int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
