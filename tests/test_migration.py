@@ -83,6 +83,11 @@ def test_values_are_translated_once_and_compared_as_written(records, mappings, s
     ]
 
 
+def test_null_can_be_told_from_blank(records, mappings, store):
+    strict = jobs.reconcile(records, mappings, store.run("reconcile"), "Deal", null_is_blank=False)
+    assert rows(strict.where("source_id = 1"), "source_value", "target_value") == [(None, "")]
+
+
 def test_the_object_and_the_cutoff_narrow_the_comparison(records, mappings, store):
     assert rows(jobs.reconcile(records, mappings, store.run("a"), "Note"), "source_id") == [(3,)]
     assert jobs.reconcile(records, mappings, store.run("b"), "Note", cutoff=LOADED).isEmpty()

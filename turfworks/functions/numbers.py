@@ -19,8 +19,8 @@ def is_finite(number: Column | str) -> Column:
 
 
 def is_decimal(text: Column) -> Column:
-    """Whether the text is a decimal number, with or without an exponent."""
-    return text.rlike(_DECIMAL)
+    """Whether the text is a decimal number, with or without an exponent; false for null."""
+    return text.isNotNull() & text.rlike(_DECIMAL)
 
 
 def same_decimal(left: Column, right: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turfworks.functions.numbers import same_decimal
 from turfworks.functions.text import blank_if_null
 from turfworks.migration.mapping import translated
-from turfworks.migration.records import is_load, is_readable, is_source
+from turfworks.migration.records import DEFAULT_CUTOFF, is_load, is_readable, is_source
 from turfworks.operators.groups import top_ranked
 from turfworks.operators.joins import lookup
 
@@ -26,55 +26,53 @@ class Comparison:
     """A comparison driven by ``checked``, the output of ``check_mappings``.
 
     Each record is cut down to an array of its mapped values before the two systems are joined, so
-    neither keys nor unmapped fields are shuffled, and all objects are compared in one pass.
+    neither keys nor unmapped fields are shuffled, and all objects are compared in one pass. Unless
+    ``null_is_blank`` is turned off, null and absent values are read as ''.
     """
 
     checked: DataFrame
+    null_is_blank: bool = True
 
-    def source_values(self, parsed: DataFrame) -> DataFrame:
-        """Per readable source record, its mapped values, translated and with '' for null."""
+    def pair_records(
+        self, originals: DataFrame, copies: DataFrame, cutoff: datetime = DEFAULT_CUTOFF
+    ) -> DataFrame:
+        """Join the loads among the parsed ``copies`` to the source records among the ``originals``.
+
+        Each pair has its translated ``source_values`` and its ``target_values``.
+        """
+        fields = F.col("fields")
 
-        def value(pair: Column) -> Column:
-            return blank_if_null(translated(pair.picklist, F.col("fields")[pair.source_field]))
+        def source_value(pair: Column) -> Column:
+            return translated(pair.picklist, fields[pair.source_field])
 
-        return self._with_field_pairs(parsed.where(is_source() & is_readable())).select(
+        sources = self._with_field_pairs(originals.where(is_source() & is_readable())).select(
             "object_name",
             F.col("record_id").alias("source_id"),
-            F.transform("field_pairs", value).alias("source_values"),
+            F.transform("field_pairs", source_value).alias("source_values"),
         )
-
-    def pair_records(self, sources: DataFrame, parsed: DataFrame, cutoff: datetime) -> DataFrame:
-        """Join every readable load after the cutoff to the :meth:`source_values` of its original."""
-
-        def value(pair: Column) -> Column:
-            return blank_if_null(F.col("fields")[pair.target_field])
-
-        loads = self._with_field_pairs(parsed.where(is_load(cutoff) & is_readable())).select(
+        loads = self._with_field_pairs(copies.where(is_load(cutoff) & is_readable())).select(
             "object_name",
             F.col("legacy_id").alias("source_id"),
             F.col("record_id").alias("target_id"),
-            F.transform("field_pairs", value).alias("target_values"),
+            F.transform("field_pairs", lambda pair: fields[pair.target_field]).alias("target_values"),
         )
         return lookup(loads, sources, ["object_name", "source_id"], "inner")
 
     def compare_fields(self, pairs: DataFrame) -> DataFrame:
         """One row per record pair and field pair, with both values and whether they ``agree``."""
-        cells = F.inline(F.arrays_zip("field_pairs", "source_values", "target_values"))
-        source, target = F.col("source_value"), F.col("target_value")
-        is_number = F.col("pair.source_type").eqNullSafe("number")
-        ids = ["object_name", "source_id", "target_id"]
-        return (
-            self._with_field_pairs(pairs)
-            .select(*ids, cells.alias("pair", "source_value", "target_value"))
-            .where(F.col("pair.source_field") != ID_FIELD)
-            .select(
-                *ids,
-                "pair.source_field",
-                "pair.target_field",
-                source,
-                target,
-                ((source == target) | (is_number & same_decimal(source, target))).alias("agree"),
-            )
+        places = self._field_pairs().select("object_name", F.posexplode("field_pairs").alias("at", "pair"))
+        compared = places.select("object_name", "at", "pair.*").where(F.col("source_field") != ID_FIELD)
+        source, target = (self._value(side, F.col("at")) for side in ("source", "target"))
+        is_number = F.col("source_type").eqNullSafe("number")
+        return lookup(pairs, compared, "object_name", "inner").select(
+            "object_name",
+            "source_id",
+            "target_id",
+            "source_field",
+            "target_field",
+            source.alias("source_value"),
+            target.alias("target_value"),
+            (source.eqNullSafe(target) | (is_number & same_decimal(source, target))).alias("agree"),
         )
 
     def mismatches(self, pairs: DataFrame) -> DataFrame:
@@ -86,12 +84,12 @@ class Comparison:
     ) -> DataFrame:
         """One object's pairs with ``<label>_source`` and ``<label>_target`` per source field.
 
-        Both are '' for a field without a comparable mapping.
+        Both are blank for a field without a comparable mapping.
         """
 
         def cell(field: str, side: str) -> Column:
             index = F.array_position("field_pairs.source_field", field).cast("int") - 1
-            return blank_if_null(F.get(f"{side}_values", index)).alias(f"{labels[field]}_{side}")
+            return self._value(side, index).alias(f"{labels[field]}_{side}")
 
         cells = [cell(field, side) for field in labels for side in ("source", "target")]
         chosen = pairs.where(F.col("object_name") == object_name)
@@ -111,6 +109,10 @@ class Comparison:
             }
         return labels
 
+    def _value(self, side: str, index: Column) -> Column:
+        value = F.get(f"{side}_values", index)
+        return blank_if_null(value) if self.null_is_blank else value
+
     def _field_pairs(self) -> DataFrame:
         """One row per object. Its size is bounded by the mapping document, not by the records."""
         pair = F.struct("line_no", "source_field", "target_field", "source_type", "picklist")

@@ -1,6 +1,7 @@
 """Jobs that check a migration and write their findings to a store."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from urllib.parse import quote
 
@@ -47,6 +48,7 @@ def reconcile(
     run: Run,
     object_name: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
+    null_is_blank: bool = True,
 ) -> DataFrame:
     """Compare one object, or all, and return every mismatching value.
 
@@ -54,7 +56,9 @@ def reconcile(
     a ``side_by_side_<object>`` table for each object.
     """
     parsed, comparison = prepare(records, mappings, object_name)
-    pairs = materialise(comparison.pair_records(comparison.source_values(parsed), parsed, cutoff))
+    comparison = replace(comparison, null_is_blank=null_is_blank)
+    # Sorted by object, so that each object's table can skip the row groups of the others.
+    pairs = materialise(comparison.pair_records(parsed, parsed, cutoff).sortWithinPartitions("object_name"))
     mismatches = run.write("field_mismatches", comparison.mismatches(pairs))
     reports = {
         "worst_field_pairs": worst_field_pairs(mismatches),
@@ -79,12 +83,11 @@ def track_mismatches(
     The static ``records`` supply the originals and decide which field pairs are comparable.
     """
     parsed, comparison = prepare(records, mappings)
-    sources = comparison.source_values(parsed)
 
     def summarise(batch: DataFrame, run: Run) -> DataFrame:
         arrived = materialise(parse_records(batch))
         run.write("unreadable_records", _unreadable(arrived))
-        pairs = comparison.pair_records(sources, arrived, cutoff)
+        pairs = comparison.pair_records(parsed, arrived, cutoff)
         return count_mismatches(comparison.compare_fields(pairs))
 
     def total(counts: DataFrame) -> DataFrame:
@@ -114,13 +117,13 @@ def flatten(
     records: DataFrame, columns: Mapping[str, tuple[Sequence[str], str]], run: Run
 ) -> DataFrame:
     """Return all records as typed columns. ``flat_records_rejected`` keeps unreadable payloads."""
-    unreadable_payload = F.when(~F.col("readable"), F.col("payload")).alias("payload")
+    unreadable_payload = F.when(~is_readable(), F.col("payload")).alias("payload")
     flat = flatten_records(records, columns).select(
         "record_id", "readable", *columns, unreadable_payload
     )
-    accepted, rejected = run.write_apart("flat_records", flat, F.col("readable"))
+    accepted, rejected = run.write_apart("flat_records", flat, is_readable())
     return accepted.union(rejected).drop("payload")
 
 
 def _unreadable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~is_readable()).drop("fields")
+    return parsed.where(~is_readable()).drop("fields", "readable")

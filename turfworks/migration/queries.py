@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from turfworks.migration import jobs, mapping, records
 from turfworks.migration.compare import worst_field_pairs
-from turfworks.migration.records import DEFAULT_CUTOFF
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import scratch_run, scratch_store
 from turfworks.sources.tables import read_table, read_tables, stream_table
@@ -37,14 +36,14 @@ def migration_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def migration_top_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten field pairs with the most mismatches."""
     parsed, comparison = jobs.prepare(*_inputs(spark, folder))
-    pairs = comparison.pair_records(comparison.source_values(parsed), parsed, DEFAULT_CUTOFF)
+    pairs = comparison.pair_records(parsed, parsed)
     return worst_field_pairs(comparison.mismatches(pairs))
 
 
 def migration_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """The old and migrated status and money fields of campaigns, next to each other."""
     parsed, comparison = jobs.prepare(*_inputs(spark, folder), "Campaign")
-    pairs = comparison.pair_records(comparison.source_values(parsed), parsed, DEFAULT_CUTOFF)
+    pairs = comparison.pair_records(parsed, parsed)
     return comparison.side_by_side(pairs, "Campaign", CAMPAIGN_LABELS)
 
 

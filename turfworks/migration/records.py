@@ -37,14 +37,17 @@ def is_load(cutoff: datetime = DEFAULT_CUTOFF) -> Column:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add the map ``fields``. It is null if the payload is no JSON object, which is then kept."""
-    parsed = with_column_once(spread(records), "fields", object_values(F.col("payload")))
-    return parsed.withColumn("payload", F.when(~is_readable(), F.col("payload")))
+    """Add the map ``fields`` and the flag ``readable``. Only unreadable payloads are kept."""
+    return (
+        with_column_once(spread(records), "fields", object_values(F.col("payload")))
+        .withColumn("readable", F.col("fields").isNotNull())
+        .withColumn("payload", F.when(~is_readable(), F.col("payload")))
+    )
 
 
 def is_readable() -> Column:
-    """Whether a parsed record's payload was a JSON object."""
-    return F.col("fields").isNotNull()
+    """Whether a parsed or flattened record's payload was a JSON object."""
+    return F.col("readable")
 
 
 def flatten_records(

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turfworks.operators.ordered import SLICE, size_groups
+from turfworks.plans.shaping import task_count
 
 Record = dict[str, Any]
 GroupRule = Callable[[Iterator[Record]], Iterable[tuple]]
@@ -92,8 +93,9 @@ def _each_group(
             for out in rule(group):
                 yield (*key, *out)
 
+    # A stated count keeps Spark from merging partitions that are small in bytes but slow in Python.
     return (
-        rows.repartition(*keys)
+        rows.repartition(task_count(rows.sparkSession), *keys)
         .sortWithinPartitions(*keys, *order)
         .mapInArrow(lambda batches: _to_batches(outputs(batches), arrow_schema), result)
     )

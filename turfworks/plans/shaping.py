@@ -24,9 +24,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores. A scan with a split per core is left alone."""
+    """Deal a small scan out to all cores; its few splits may hold even fewer row groups.
+
+    A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 

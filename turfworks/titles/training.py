@@ -90,9 +90,10 @@ def _examples(titles: DataFrame) -> DataFrame:
 
 
 def _with_terms(examples: DataFrame) -> DataFrame:
+    """Add the array ``terms``. A null feature gives a null term, which no vocabulary holds."""
     features = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in FEATURE_COLUMNS]
     terms = F.array(F.concat(F.lit(TRANSITION_PREFIX), "prev_label"), *features)
-    return examples.withColumn("terms", F.array_except(terms, F.array(F.lit(None))))
+    return examples.withColumn("terms", terms)
 
 
 def _partition_count(examples: int) -> int:
@@ -104,6 +105,7 @@ def _fit_vocabulary(examples: DataFrame, size: int) -> CountVectorizerModel:
     """Index the most frequent terms. Choosing them here makes ties fall the same way every time."""
     frequent = (
         examples.select(F.explode("terms").alias("term"), "count")
+        .dropna()
         .groupBy("term")
         .agg(F.sum("count").alias("count"))
         .orderBy(F.desc("count"), "term")
