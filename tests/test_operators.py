@@ -11,7 +11,7 @@ from turfworks.operators.changes import apply_deletes, apply_inserts, apply_upda
 from turfworks.operators.custom import SlicedRule, expand_rows, map_groups, map_values
 from turfworks.operators.groups import first_per_key, last_per_key, top_per_key
 from turfworks.operators.joins import BROADCAST_BYTES, broadcast_if_small, contains_join, lookup
-from turfworks.operators.ordered import GROUP, SLICE, Neighbours, in_order, size_groups
+from turfworks.operators.ordered import SLICE, Neighbours, in_order, size_groups
 
 both_paths = pytest.mark.parametrize("path", [{}, LARGE_DATA_SETTINGS], ids=["small", "large"])
 
@@ -112,13 +112,16 @@ def test_in_order_equals_sorting_each_group(spark, path, keys):
         given = frame(spark, "key STRING, tier STRING, n BIGINT", records)
         found = in_order(given, keys, ["tier", "n"], Neighbours(columns, before=40, after=2))
         assert_same_rows(found.collect(), expected)
+        plan = executed_plan(found)
+    assert (SLICE in plan) == bool(path)
+    assert "NestedLoop" not in plan
 
 
 def test_a_hot_group_is_cut_into_slices_of_a_fair_size(spark, as_if_large):
     groups = size_groups(skewed(spark, 48_000), ["key"], ["id"])
-    sizes = [row["count"] for row in groups.sliced.groupBy(GROUP, SLICE).count().collect()]
+    sizes = [row["count"] for row in groups.sliced.groupBy("key", SLICE).count().collect()]
     assert (groups.whole.count(), sum(sizes)) == (32_000, 16_000)
-    assert max(sizes) <= 48_000 / 8
+    assert max(sizes) <= 48_000 / 8 / 2
 
 
 def test_top_per_key_cuts_groups_before_the_shuffle(spark):

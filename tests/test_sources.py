@@ -1,5 +1,6 @@
 """CSV files, sheets, the store and the scratch folder."""
 
+import gzip
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -32,6 +33,12 @@ def test_csv_text_survives_unchanged(spark, tmp_path, encoding, extra):
     assert rows(read_csv(spark, str(tmp_path / "out"), schema, encoding)) == rows(given)
 
 
+def test_compressed_csv_files_are_read_too(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"n\n1\n"))
+    (tmp_path / "b.csv").write_text("n\n2\n")
+    assert rows(read_csv(spark, str(tmp_path), "n INT")) == [(1,), (2,)]
+
+
 def test_swapped_csv_columns_are_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header"):

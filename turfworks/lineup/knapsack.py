@@ -1,53 +1,41 @@
-"""The exact best roster of one slate's shortlist, by dynamic programming over the budget."""
+"""The exact best roster of one slate's shortlist, by the method of Nemhauser and Ullmann (1969).
+
+Rosters are built up player by player. A partial roster is dropped once another with the same places
+filled costs no more and scores no less, so at most one survives per total salary. Memory therefore
+depends on the cap and the quotas but not on the number of players.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
 
+# A partial roster is one row of a matrix: its salary, its points, then the player in each place.
+_SALARY, _POINTS, _PLACES = 0, 1, 2
+
 
 def best_picks(
     positions: np.ndarray, salaries: np.ndarray, points: np.ndarray, quotas: Sequence[int], cap: int
 ) -> list[int]:
-    """The indices of a best roster, or none if no roster is legal.
-
-    ``positions`` index into ``quotas``. Budgets are counted in units of the salaries' greatest
-    common divisor, and memory depends on the cap and the quotas but not on the number of players.
-    """
-    unit = int(np.gcd.reduce(salaries)) or 1
-    costs = salaries // unit
-    budget = min(cap // unit, int(np.sort(costs)[::-1][: sum(quotas)].sum()))
-
-    best = np.zeros(budget + 1)
-    choices = []
+    """The indices of a best roster, or none if no roster is legal. ``positions`` index ``quotas``."""
+    rosters = np.zeros((1, _PLACES + sum(quotas)))
+    first_place = _PLACES
     for position, quota in enumerate(quotas):
-        players = np.flatnonzero((positions == position) & (costs <= budget))
-        best, chosen = _fill_position(best, players, costs, points, quota)
-        choices.append(chosen)
-    if best[budget] == -np.inf:
-        return []
-
-    picks = []
-    for chosen in reversed(choices):
-        picks.extend(chosen[budget].tolist())
-        budget -= costs[chosen[budget]].sum()
-    return picks
-
-
-def _fill_position(
-    before: np.ndarray, players: np.ndarray, costs: np.ndarray, points: np.ndarray, quota: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every budget, the best score after adding exactly ``quota`` players, and who they are."""
-    size = len(before)
-    scores = np.full((quota + 1, size), -np.inf)
-    scores[0] = before
-    chosen = np.zeros((quota + 1, size, quota), dtype=np.int32)
-    for player in players:
-        cost = costs[player]
-        # Fuller rosters first, so that none of them builds on a roster that has this player.
-        for filled in range(quota, 0, -1):
-            offered = scores[filled - 1, : size - cost] + points[player]
-            better = np.flatnonzero(offered > scores[filled, cost:])
-            scores[filled, better + cost] = offered[better]
-            chosen[filled, better + cost] = chosen[filled - 1, better]
-            chosen[filled, better + cost, filled - 1] = player
-    return scores[quota], chosen[quota]
+        holding = [rosters] + [rosters[:0]] * quota
+        for player in np.flatnonzero(positions == position):
+            # Fuller rosters first, so that none of them builds on a roster that has this player.
+            for held in reversed(range(quota)):
+                grown = holding[held][holding[held][:, _SALARY] + salaries[player] <= cap]
+                grown[:, _SALARY] += salaries[player]
+                grown[:, _POINTS] += points[player]
+                grown[:, first_place + held] = player
+                holding[held + 1] = _unbeaten(np.concatenate([holding[held + 1], grown]))
+        rosters = holding[quota]
+        first_place += quota
+    return rosters[-1:, _PLACES:].astype(int).ravel().tolist()
+
+
+def _unbeaten(rosters: np.ndarray) -> np.ndarray:
+    """The rosters that outscore all that cost no more, from the cheapest to the best."""
+    ordered = rosters[np.lexsort((-rosters[:, _POINTS], rosters[:, _SALARY]))]
+    best_before = np.maximum.accumulate(np.append(-np.inf, ordered[:, _POINTS]))[:-1]
+    return ordered[ordered[:, _POINTS] > best_before]

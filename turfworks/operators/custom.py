@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turfworks.operators.ordered import SLICE, size_groups
-from turfworks.plans.shaping import task_count
+from turfworks.plans.shaping import deal_out
 
 Record = dict[str, Any]
 GroupRule = Callable[[Iterator[Record]], Iterable[tuple]]
@@ -77,8 +77,7 @@ def map_groups(
     result = _each_group(groups.whole, keys, order, rule, schema)
     if groups.sliced is None:
         return result
-    slices = groups.sliced.select(*rows.columns, SLICE)
-    parts = _each_group(slices, [*keys, SLICE], order, sliced_rule.summarise, sliced_rule.schema)
+    parts = _each_group(groups.sliced, [*keys, SLICE], order, sliced_rule.summarise, sliced_rule.schema)
     return result.unionByName(_each_group(parts, keys, [SLICE], sliced_rule.combine, schema))
 
 
@@ -93,9 +92,8 @@ def _each_group(
             for out in rule(group):
                 yield (*key, *out)
 
-    # A stated count keeps Spark from merging partitions that are small in bytes but slow in Python.
     return (
-        rows.repartition(task_count(rows.sparkSession), *keys)
+        deal_out(rows, *keys)
         .sortWithinPartitions(*keys, *order)
         .mapInArrow(lambda batches: _to_batches(outputs(batches), arrow_schema), result)
     )

@@ -2,6 +2,9 @@
 
 A Spark window hands each group to one task. Here groups are measured first, and one that is more
 than a task's fair share is cut into ordered slices that are processed side by side.
+
+As in Spark's own range partitioning, sizes and cuts are estimated from a few probe rows. They only
+decide how the work is divided: every row is processed, and results are the same for any cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,16 +14,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turfworks.plans.scratch import materialise_and_measure
-from turfworks.plans.shaping import task_count
+from turfworks.plans.shaping import deal_out, task_count, with_column_once
 
-# Session setting: groups of up to this many rows are never cut.
+# Session setting: groups of up to about this many rows are never cut.
 WHOLE_GROUP_ROWS = "spark.turfworks.wholeGroupRows"
 _DEFAULT_WHOLE_GROUP_ROWS = 100_000
 
-# Slices vary in size, so on average they are this many times smaller than a fair share.
-_SLICES_PER_SHARE = 4
+# There is one fair share per shuffle partition however large the data is, so these two numbers
+# bound the probe lists, the cuts and the slice offsets, and with them every broadcast below.
+_PROBES_PER_SHARE = 64
+_SLICES_PER_SHARE = 8
 
-GROUP = "_group"
 SLICE = "_slice"
 
 
@@ -37,26 +41,27 @@ class Neighbours:
 class SizedGroups:
     """Rows divided by the size of their group.
 
-    ``sliced`` holds the rows of oversized groups, if there are any, with two more columns:
-    ``GROUP`` is the key as one value and ``SLICE`` ascends with the order.
+    ``sliced`` holds the rows of oversized groups, if there are any, with a ``SLICE`` number that
+    ascends with the order. A slice has about ``slice_rows`` rows.
     """
 
     whole: DataFrame
-    sliced: DataFrame | None
-    slice_rows: int
+    sliced: DataFrame | None = None
+    slice_rows: int = 0
 
 
 def in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    neighbours: Neighbours | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbours: Neighbours | None = None
 ) -> DataFrame:
     """Add ``position`` (from 0), ``group_size`` and any neighbour columns to each row.
 
     ``order`` ascends and must tell the rows of a group apart. Without keys all rows are one group.
     ``rows`` is read more than once, so materialise it first if it is expensive.
     """
+    if not keys:
+        as_one = with_column_once(rows, "_all", F.lit(True))
+        return in_order(as_one, ["_all"], order, neighbours).drop("_all")
+
     groups = size_groups(rows, keys, order)
     window = Window.partitionBy(*keys).orderBy(*order)
     everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,75 +74,89 @@ def in_order(
     )
     if groups.sliced is None:
         return result
-    large = _number_slices(groups.sliced, order)
+    large = _number_slices(groups.sliced, keys, order)
     if neighbours:
-        large = _look_across_slices(large, neighbours, groups.slice_rows)
+        large = _look_across_slices(large, keys, neighbours, groups.slice_rows)
     return result.unionByName(large.select(*result.columns))
 
 
 def size_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SizedGroups:
     """Find the groups that exceed a shuffle partition's share of the rows, and slice them."""
     spark = rows.sparkSession
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     never_cut = int(spark.conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS)))
-    share = max(never_cut, (total or 0) // task_count(spark))
+    keyed = rows.withColumns({"_key_hash": F.xxhash64(*keys), "_place": F.struct(*order)})
+
+    probes, spacing = _probes(keyed, order, never_cut)
+    counts = probes.groupBy("_key_hash").count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = (spacing * (count or 0) for count in counts)
+    share = max(never_cut, total // task_count(spark))
+    if largest <= share:
+        return SizedGroups(rows)
+
     slice_rows = max(share // _SLICES_PER_SHARE, 1)
-    if (largest or 0) <= share:
-        return SizedGroups(rows, None, slice_rows)
-
-    # A hash makes one row in `slice_rows` a cut. There are only a few cuts per shuffle partition
-    # however large the data is, which bounds the broadcasts here and in `_number_slices`.
-    grouped = rows.withColumn(GROUP, F.struct(*keys) if keys else F.lit(True))
-    place = F.struct(*order)
-    is_cut = F.pmod(F.xxhash64(GROUP, place), F.lit(slice_rows)) == 0
-    cuts, most_cuts = materialise_and_measure(
-        grouped.groupBy(GROUP)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.sort_array(F.collect_set(F.when(is_cut, place))).alias("_cuts"),
-        )
-        .where(F.col("_rows") > share)
-        .drop("_rows"),
-        F.max(F.size("_cuts")),
-    )
-    whole = grouped.join(F.broadcast(cuts), GROUP, "left_anti").drop(GROUP)
-    sliced = grouped.join(F.broadcast(cuts), GROUP).withColumn(SLICE, F.lit(0))
+    cuts, most_cuts = materialise_and_measure(_cuts(keyed, order, share, slice_rows), F.max(F.size("_cuts")))
+    sliced = keyed.join(F.broadcast(cuts), "_key_hash").withColumn(SLICE, F.lit(0))
     # A binary search for the number of cuts at or before each row.
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range((most_cuts or 0).bit_length())):
         further = F.col(SLICE) + 2**bit
-        is_past = F.try_element_at("_cuts", further) <= place
+        is_past = F.try_element_at("_cuts", further) <= F.col("_place")
         sliced = sliced.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-    return SizedGroups(whole, sliced.drop("_cuts"), slice_rows)
+    whole = keyed.join(F.broadcast(cuts), "_key_hash", "left_anti")
+    return SizedGroups(whole.select(*rows.columns), sliced.select(*rows.columns, SLICE), slice_rows)
+
+
+def _probes(keyed: DataFrame, order: Sequence[str], share: int) -> tuple[DataFrame, int]:
+    """Rows picked by hash, enough to recognise a share; and how many rows each one stands for."""
+    spacing = max(share // _PROBES_PER_SHARE, 1)
+    return keyed.where(F.pmod(F.xxhash64("_key_hash", *order), F.lit(spacing)) == 0), spacing
 
 
-def _number_slices(sliced: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cuts(keyed: DataFrame, order: Sequence[str], share: int, slice_rows: int) -> DataFrame:
+    """Per oversized group, the ascending places at which its slices start."""
+    probes, spacing = _probes(keyed, order, share)
+    per_slice = max(slice_rows // spacing, 1)
+    return (
+        probes.groupBy("_key_hash")
+        .agg(F.sort_array(F.collect_list("_place")).alias("_places"))
+        .where(F.size("_places") > share // spacing)
+        .select("_key_hash", F.filter("_places", lambda _, i: i % per_slice == 0).alias("_cuts"))
+    )
+
+
+def _number_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each slice on its own and shift it by the sizes of the slices before it."""
-    group = Window.partitionBy(GROUP)
+    group = Window.partitionBy(*keys)
+    slice_id = F.struct(*keys, SLICE)
     offsets = (
-        sliced.groupBy(GROUP, SLICE)
-        .count()
+        sliced.groupBy(*keys, SLICE)
+        .agg(F.count("*").alias("_rows"))
         .select(
-            GROUP,
-            SLICE,
-            (F.sum("count").over(group.orderBy(SLICE)) - F.col("count")).alias("_offset"),
-            F.sum("count").over(group).alias("group_size"),
+            slice_id.alias("_slice_id"),
+            (F.sum("_rows").over(group.orderBy(SLICE)) - F.col("_rows")).alias("_offset"),
+            F.sum("_rows").over(group).alias("group_size"),
         )
     )
-    within = F.row_number().over(Window.partitionBy(GROUP, SLICE).orderBy(*order))
-    shifted = sliced.join(F.broadcast(offsets), [GROUP, SLICE])
-    return shifted.withColumn("position", F.col("_offset") + within - 1)
+    within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    return (
+        deal_out(sliced, *keys, SLICE)
+        .withColumns({"_slice_id": slice_id, "_within": within})
+        .join(F.broadcast(offsets), "_slice_id")
+        .withColumn("position", F.col("_offset") + F.col("_within") - 1)
+    )
 
 
-def _look_across_slices(numbered: DataFrame, neighbours: Neighbours, block_rows: int) -> DataFrame:
+def _look_across_slices(
+    numbered: DataFrame, keys: Sequence[str], neighbours: Neighbours, block_rows: int
+) -> DataFrame:
     """Run the window over even blocks, each lent the rows it needs from the blocks beside it."""
 
     def block_at(shift: int) -> Column:
         return F.expr(f"greatest(position + {shift}, 0) div {block_rows}")
 
     blocks = F.sequence(block_at(-neighbours.after), block_at(neighbours.before))
-    window = Window.partitionBy(GROUP, "_block").orderBy("position")
+    window = Window.partitionBy(*keys, "_block").orderBy("position")
     return (
-        numbered.withColumn("_block", F.explode(blocks))
+        deal_out(numbered.withColumn("_block", F.explode(blocks)), *keys, "_block")
         .withColumns(neighbours.columns(window))
         .where(F.col("_block") == block_at(0))
     )

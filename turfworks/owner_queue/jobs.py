@@ -13,7 +13,7 @@ from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import append_to_log, maintain_table, merge_by
 
 # Lines that agree on these columns are one line, delivered more than once.
-_LINE_KEY = ["queued_at", "seq", "file_name", "location_id"]
+_LINE_KEY = ["queued_at", "seq", "file_name", "location_id", "owner_id"]
 
 
 def current_locations(stored: DataFrame | None, exported: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key over all tasks. Left to itself, Spark merges partitions that compress well."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores; its few splits may hold even fewer row groups.
 

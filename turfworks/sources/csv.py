@@ -35,7 +35,7 @@ _SUFFIX = ".csv"
 def read_csv(
     spark: SparkSession, path: str, schema: str, encoding: str = "utf-8", header: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or all of them under a folder. Empty files are passed over.
+    """Read a ``.csv`` file, or all of them under a folder, compressed or not. Empty files are passed over.
 
     A header that disagrees with the schema is an error rather than a silent swap of columns.
     """
@@ -104,7 +104,7 @@ def _read_options(encoding: str, header: bool) -> dict[str, str]:
         "multiLine": "true",
         "nullValue": _NULL_SPELLING,
         "recursiveFileLookup": "true",
-        "pathGlobFilter": "*.[cC][sS][vV]",
+        "pathGlobFilter": "*.{csv,CSV,Csv,csv.gz,csv.bz2}",
     }
 
 
