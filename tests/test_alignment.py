@@ -9,6 +9,7 @@ import pytest
 from tests.support import link, rows, table, territory, territory_tables, users
 from turfworks.alignment import jobs
 from turfworks.alignment.audit import log_requests, logged_requests
+from turfworks.alignment.intake import take_new_sheets
 from turfworks.alignment.selectors import expand_selectors
 from turfworks.alignment.streams import track_skill_assignments, track_zip_assignments
 from turfworks.owner_queue.folder import QUEUE_SCHEMA
@@ -183,6 +184,28 @@ def test_a_run_applies_zips_then_skills_and_takes_each_sheet_once(spark, tmp_pat
     ]
 
 
+def test_a_run_without_new_sheets_rewrites_no_table(spark, tmp_path, tables, staff):
+    office = Office(spark, tmp_path, tables, staff)
+    office.sheets = tmp_path / "nothing handed in"
+    office.sheets.mkdir()
+    assert office.align(MONDAY) == office.align(TUESDAY) == []
+    assert office.store.latest("territories") is None
+
+
+def test_a_sheet_is_new_however_long_ago_it_was_saved(tmp_path, store):
+    def hand_in(name: str, saved: float) -> list[tuple]:
+        sheet = tmp_path / "sheets" / name
+        sheet.parent.mkdir(exist_ok=True)
+        sheet.write_text(f"{HEADER}\n,,,,,,,501,x\n")
+        os.utime(sheet, (saved, saved))
+        return rows(take_new_sheets(str(sheet.parent), store.run("intake")), "seq", "file_name")
+
+    assert hand_in("a b.csv", saved=1.5e9) == [(1, "a b.csv")]
+    assert hand_in("older.csv", saved=1e9) == [(2, "older.csv")]
+    assert hand_in("newer.csv", saved=1.6e9 + 0.123) == [(3, "newer.csv")]
+    assert hand_in("a b.csv", saved=1.5e9) == []
+
+
 def test_an_interrupted_run_ends_like_an_undisturbed_one(spark, tmp_path, tables, staff, monkeypatch):
     undisturbed = Office(spark, tmp_path / "undisturbed", tables, staff)
     interrupted = Office(spark, tmp_path / "interrupted", tables, staff)

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from turfworks.alignment import skills
 from turfworks.alignment.audit import log_requests
+from turfworks.alignment.intake import take_new_sheets
 from turfworks.alignment.provisioning import copy_templates, insert_territories
-from turfworks.alignment.requests import REQUEST_CELLS, request_sheets
 from turfworks.alignment.selectors import triggers_realignment
 from turfworks.alignment.zips import REJECTED_OUTCOMES, ZipPlan
 from turfworks.crm.territories import TerritoryTables
 from turfworks.operators.changes import apply_updates
 from turfworks.operators.joins import lookup
-from turfworks.operators.ordered import in_order
 from turfworks.ownership.jobs import realign
 from turfworks.plans.shaping import concurrently
-from turfworks.sources.sheets import SheetFormat, scan_sheets
+from turfworks.sources.sheets import SheetFormat
 from turfworks.sources.store import Run
 
+_QUEUED_CHANGES = "territory_name STRING, location_id BIGINT, old_owner_id STRING, new_owner_id STRING"
+
 
 def run_alignment(
     sheet_folder: str,
@@ -45,6 +46,8 @@ def run_alignment(
         raise RuntimeError(f"Resume the unfinished run {min(unfinished)} first.")
 
     rows = take_new_sheets(sheet_folder, run, form)
+    if rows.isEmpty():
+        return run.write("queued_owner_changes", run.store.spark.createDataFrame([], _QUEUED_CHANGES))
     tables, _ = _move_zips(rows, tables.before(run), run)
     accepted, _ = quarantine_skill_requests(rows, tables, users, run)
     tables = _with_new_managers(tables, skills.new_managers(accepted))
@@ -62,30 +65,6 @@ def run_alignment(
     return run.write("queued_owner_changes", named)
 
 
-def take_new_sheets(folder: str, run: Run, form: SheetFormat = SheetFormat()) -> DataFrame:
-    """The request rows of the sheets that no earlier run took, numbered on from those runs.
-
-    ``sheet_files`` lists each file a run took and why it was rejected, if it was. Sheets stay in
-    the folder and may be archived at any time after the run; one that is saved again counts as new.
-    Rows are read in the order of their own ``seq``, else of file name and line.
-    """
-    taken = run.written("request_rows")
-    if taken is not None:
-        return taken
-    sheets = request_sheets(scan_sheets(run.store.spark, folder, form))
-    files, earlier_files = sheets.files, run.history_before("sheet_files")
-    rows_so_far = F.lit(0)
-    if earlier_files is not None:
-        files = files.join(earlier_files, ["path", "modified_at"], "left_anti")
-        rows_so_far = earlier_files.select(F.coalesce(F.sum("record_count"), F.lit(0))).scalar()
-    claimed = run.write("sheet_files", files.select(*sheets.files.columns))
-    rows = lookup(sheets.rows, claimed, "path", "left_semi")
-    numbered = in_order(rows, [], ["seq", "file_name", "line_no"]).select(
-        (rows_so_far + F.col("position") + 1).alias("seq"), "file_name", "line_no", *REQUEST_CELLS
-    )
-    return run.write("request_rows", numbered)
-
-
 def align_zips(rows: DataFrame, tables: TerritoryTables, run: Run) -> DataFrame:
     """Apply the zip requests, and return every mapping with its territory before and after."""
     tables, moves = _move_zips(rows, tables.before(run), run)

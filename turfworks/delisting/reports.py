@@ -13,33 +13,20 @@ MANAGER_TITLE = "National Account Manager"
 
 def profile_accounts(links: DataFrame) -> DataFrame:
     """Per national number: its size, its business types and the owner of most of its links."""
-    distinct_links = (
-        _national(links)
-        .select(
-            "national_number",
-            "link_id",
-            "location_id",
-            "billing_id",
-            "business_type",
-            "site.owner_id",
-        )
-        .distinct()
-    )
-    sizes = distinct_links.groupBy("national_number").agg(
+    national = _national(links)
+    sizes = national.groupBy("national_number").agg(
         F.count_distinct("location_id").alias("location_count"),
         F.count_distinct("billing_id").alias("billing_count"),
     )
     standing = F.when(F.col("owner_id").isNotNull(), F.struct(-F.col("links"), "owner_id"))
     holdings = (
-        distinct_links.groupBy("national_number", "owner_id")
-        .agg(F.count("*").alias("links"))
+        national.groupBy("national_number", "site.owner_id")
+        .agg(F.count_distinct("link_id").alias("links"))
         .groupBy("national_number")
         .agg(F.sum("links").alias("link_count"), F.min(standing).owner_id.alias("main_owner_id"))
     )
-    types = (
-        _national(links)
-        .groupBy("national_number")
-        .agg(sorted_text(F.collect_set("business_type"), "|").alias("business_types"))
+    types = national.groupBy("national_number").agg(
+        sorted_text(F.collect_set("business_type"), "|").alias("business_types")
     )
     return (
         holdings.join(sizes, "national_number")

@@ -56,7 +56,8 @@ def contains_join(rows: DataFrame, text: str, patterns: DataFrame, pattern: str)
     large one only the distinct texts are cut up, and each row is shuffled once.
     """
     keyed = patterns.where(F.col(pattern) != "").withColumn("_piece", fold_case(pattern))
-    lengths, size = keyed.agg(F.collect_set(F.length("_piece")), _total_bytes(keyed)).first()
+    measures = F.struct(F.collect_set(F.length("_piece")), _total_bytes(keyed))
+    keyed, (lengths, size) = materialise_and_measure(keyed, measures)
     if _fits_broadcast(rows.sparkSession, size):
         hits = _pieces(rows, text, lengths).join(F.broadcast(keyed), "_piece")
         return _first_occurrences(hits, fold_case(pattern)).drop("_piece")

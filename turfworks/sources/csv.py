@@ -28,6 +28,8 @@ _WRITE_OPTIONS = {**_DIALECT, "header": "true", "timestampNTZFormat": "yyyy-MM-d
 # code points are reserved as non-characters.
 _NULL_SPELLING = "\ufdd0\ufdd1"
 
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,Csv,csv.gz,csv.bz2}"}
+
 _DROP_COLUMN = "drop_name"
 _SUFFIX = ".csv"
 
@@ -56,6 +58,12 @@ def stream_csv(
     return spark.readStream.schema(schema).options(**options).csv(folder)
 
 
+def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`file_version` of each non-empty CSV file under a folder, without opening any."""
+    listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
+    return listing.where(F.col("length") > 0).select(*file_version())
+
+
 def write_csv(rows: DataFrame, folder: str, encoding: str = "utf-8") -> None:
     """Write the rows to a new folder as headed CSV parts."""
     rows.write.options(**_WRITE_OPTIONS).csv(folder, encoding=_charset(encoding))
@@ -78,6 +86,12 @@ def write_drops(rows: DataFrame, folder: str, name: str, order: str, columns: li
     )
 
 
+def file_version() -> list[Column]:
+    """The ``path`` of the file that a scanned row comes from, and when it was ``modified_at``."""
+    metadata = F.col("_metadata")
+    return [metadata.file_path.alias("path"), metadata.file_modification_time.alias("modified_at")]
+
+
 def drop_name() -> Column:
     """The drop a scanned row belongs to: its folder if that is named ``*.csv``, else its file."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
@@ -99,12 +113,11 @@ def _unescape(path: Column) -> Column:
 def _read_options(encoding: str, header: bool) -> dict[str, str]:
     return {
         **_DIALECT,
+        **_CSV_FILES,
         "header": str(header),
         "encoding": _charset(encoding),
         "multiLine": "true",
         "nullValue": _NULL_SPELLING,
-        "recursiveFileLookup": "true",
-        "pathGlobFilter": "*.{csv,CSV,Csv,csv.gz,csv.bz2}",
     }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from turfworks.operators.joins import lookup
 from turfworks.operators.ordered import in_order
 from turfworks.plans.scratch import materialise
-from turfworks.sources.csv import drop_name, read_csv, stream_csv
+from turfworks.sources.csv import drop_name, file_version, read_csv, stream_csv
 from turfworks.sources.tables import SCHEMAS
 
 
@@ -133,12 +133,7 @@ def _as_cells(scan: DataFrame, form: SheetFormat) -> DataFrame:
     cells = F.array(*scan.columns)
     if not form.quoted_blank_is_text:
         cells = F.transform(cells, lambda cell: F.when(cell != "", cell))
-    return scan.select(
-        drop_name().alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        cells.alias("cells"),
-    )
+    return scan.select(drop_name().alias("file_name"), *file_version(), cells.alias("cells"))
 
 
 def _file_layouts(
