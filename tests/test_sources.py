@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from turfworks.plans.scratch import materialise, scratch_folder
-from turfworks.sources.csv import read_csv, write_csv, write_drops
+from turfworks.sources.csv import read_csv, write_csv
 from turfworks.sources.sheets import SheetFormat, import_table, parse_sheets, scan_sheets
 
 NOON = datetime(2019, 8, 1, 12)
@@ -63,12 +63,13 @@ def test_each_sheet_has_its_own_column_order(spark, tmp_path):
     assert rows(sheets.rejected(), "file_name", "reason") == [("lacking.csv", "lacks Town")]
 
 
-def test_a_large_drop_is_cut_into_parts_that_keep_their_line_numbers(spark, tmp_path):
+def test_line_numbers_run_on_through_the_parts_of_a_drop(spark, tmp_path):
     records = [("big/é.csv", n) for n in range(1, 900)] + [("_small", 1), ("", 1)]
     folder = str(tmp_path / "drops")
-    write_drops(frame(spark, "name STRING, n INT", records[::-1]), folder, "name", "n", ["n"])
+    parts = frame(spark, "file_name STRING, n INT", records).coalesce(4)
+    write_csv(parts, folder, partition_by=["file_name"])
     sheets = parse_sheets(scan_sheets(spark, folder), {"n": "n"}, ["n"])
-    assert sheets.files.count() > 4
+    assert sheets.files.count() > 3
     assert rows(sheets.rows.drop("path")) == sorted((name, n, str(n)) for name, n in records)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -58,18 +59,13 @@ def forest_predictions(
     sizes = grove_sizes(settings.trees, count)
     shares = min(len(sizes), max(count // _MIN_ROWS_PER_SHARE, 1))
     partitions = math.ceil(count / shares / _ROWS_PER_PARTITION)
-
-    means = training.groupBy("player_name").agg(F.round(F.avg("actual"), 6).alias("player_mean"))
-    dealt = F.pmod(F.xxhash64("seq", F.lit(settings.seed)), F.lit(shares))
-    share = F.when(F.col("is_test"), _HELD_OUT).otherwise(dealt)
-    rows = lookup(table, means, "player_name", "inner").withColumn("share", share)
-    rows = materialise(rows, partition_by="share")
-    assembler = VectorAssembler(inputCols=[*features, "player_mean"], outputCol="features")
+    rows = _deal_into_shares(table, shares, settings.seed)
+    inputs = [*features, "player_mean"]
 
     def grow(grove: int) -> RandomForestRegressionModel:
         # MLlib draws its samples by position, so the layout must depend on the rows alone.
-        own = rows.where(F.col("share") == grove % shares)
-        laid_out = own.repartition(partitions, "seq").sortWithinPartitions("seq")
+        share = rows.where(F.col("share") == grove % shares)
+        laid_out = share.repartition(partitions, "seq").sortWithinPartitions("seq")
         return RandomForestRegressor(
             labelCol="actual",
             predictionCol=f"grove_{grove}",
@@ -77,14 +73,25 @@ def forest_predictions(
             maxDepth=settings.depth,
             featureSubsetStrategy="sqrt",
             seed=settings.seed * len(sizes) + grove,
-        ).fit(assembler.copy().transform(laid_out))
+        ).fit(_with_vector(laid_out, inputs))
 
     groves = concurrently(table.sparkSession, *(partial(grow, i) for i in range(len(sizes))))
-    tested = assembler.transform(spread(rows.where(F.col("share") == _HELD_OUT)))
-    total = F.lit(0.0)
-    for grove, trees in zip(groves, sizes, strict=True):
-        tested = grove.transform(tested)
-        total += F.col(grove.getPredictionCol()) * trees
+    tested = _with_vector(spread(rows.where(F.col("share") == _HELD_OUT)), inputs)
+    votes = (F.col(grove.getPredictionCol()) * trees for grove, trees in zip(groves, sizes, strict=True))
     # The bounds only take off floating-point error; a mean of leaves cannot leave their range.
-    predicted = F.least(F.greatest(total / settings.trees, F.lit(lowest)), F.lit(highest))
-    return tested.select(*table.columns, predicted.alias("predicted"))
+    predicted = F.least(F.greatest(sum(votes) / settings.trees, F.lit(lowest)), F.lit(highest))
+    return PipelineModel(groves).transform(tested).select(*table.columns, predicted.alias("predicted"))
+
+
+def _deal_into_shares(table: DataFrame, shares: int, seed: int) -> DataFrame:
+    """Add ``player_mean`` and ``share``, and store the rows so that each grove reads only its own."""
+    training = table.where(~F.col("is_test"))
+    means = training.groupBy("player_name").agg(F.round(F.avg("actual"), 6).alias("player_mean"))
+    dealt = F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(shares))
+    share = F.when(F.col("is_test"), _HELD_OUT).otherwise(dealt)
+    rows = lookup(table, means, "player_name", "inner").withColumn("share", share)
+    return materialise(rows, partition_by="share")
+
+
+def _with_vector(rows: DataFrame, inputs: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)

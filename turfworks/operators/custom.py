@@ -4,6 +4,7 @@ Rows reach the rules in Arrow batches. A rule may run again after a lost executo
 depend on its arguments alone.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -99,9 +100,10 @@ def _each_group(
     )
 
 
-def _group_key(keys: Sequence[str], row: Record, nan: float = float("nan")) -> list:
+def _group_key(keys: Sequence[str], row: Record) -> list:
     """The row's key. Every NaN becomes the same object, since Spark groups them together."""
-    return [row[key] if row[key] == row[key] else nan for key in keys]
+    values = (row[key] for key in keys)
+    return [math.nan if isinstance(value, float) and math.isnan(value) else value for value in values]
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:

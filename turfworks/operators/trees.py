@@ -160,31 +160,42 @@ def _double_until_rooted(jumps: DataFrame, root: str) -> list[DataFrame]:
 def _point_at_root(edges: DataFrame, root: str) -> tuple[DataFrame, _Tie | None]:
     """``(node, ancestor, hops)`` with each node's next node towards the root, and the root itself.
 
-    Only edges on the root's own trail of parents can point the wrong way. Up to the middle of the
-    cycle that the trail may end in, they are reversed; one edge in the middle is left out.
+    Only edges on the root's own trail of parents can point away from the root. Those before the gap
+    are reversed, the one at the gap is left out, and all others stay as they are.
     """
     marked, length = _mark_trail(edges, root)
-    last = marked.where(F.col("step") == length - 1).select(
-        F.col("node").alias("last_node"), F.col("parent").alias("node")
+    gap, tie = _find_gap(marked.where(F.col("step").isNotNull()), length)
+
+    step, one_hop = F.col("step"), F.lit(1)
+    kept = marked.where(step.isNull() | (step > gap)).select("node", "parent", one_hop)
+    reversed_edges = marked.where(step < gap).select("parent", "node", one_hop)
+    origin = (
+        marked.where((F.col("node") == root) | (F.col("parent") == root))
+        .select(F.lit(root).alias("node"), F.lit(root).alias("ancestor"), F.lit(0).alias("hops"))
+        .distinct()
     )
-    entry = marked.where(F.col("step").isNotNull()).join(last, "node").first()
-    gap, tie = length, None
-    if entry:
-        cycle = length - entry.step
-        gap = entry.step + cycle // 2
-        if cycle > 2 and cycle % 2 == 0:
-            forwards_first = entry.parent < entry.last_node
-            depth, gap = gap, gap if forwards_first else gap - 1
-            spare = marked.where(F.col("step") == gap).first()
-            far, near = (spare.node, spare.parent) if forwards_first else (spare.parent, spare.node)
-            tie = _Tie(far, depth, near)
-
-    step = F.col("step")
-    kept = marked.where(step.isNull() | (step > gap)).select("node", "parent", F.lit(1))
-    turned = marked.where(step < gap).select("parent", "node", F.lit(1))
-    mentions_root = marked.where((F.col("node") == root) | (F.col("parent") == root))
-    origin = mentions_root.select(F.lit(root), F.lit(root), F.lit(0)).toDF("a", "b", "c").distinct()
-    return kept.union(turned).union(origin).toDF("node", "ancestor", "hops"), tie
+    return origin.union(kept).union(reversed_edges), tie
+
+
+def _find_gap(trail: DataFrame, length: int) -> tuple[int, _Tie | None]:
+    """The step of the one trail edge that no chosen path uses; past the end if there is no cycle.
+
+    Paths enter a cycle at one node and go both ways, meeting opposite it. On an even cycle they meet
+    in a node, which takes the way whose first name is smaller and has the other as a tie.
+    """
+    closing = trail.where(F.col("step") == length - 1).select("parent", "node").toDF("node", "child")
+    entry = trail.join(closing, "node").first()
+    if entry is None:
+        return length, None
+    cycle = length - entry.step
+    opposite = entry.step + cycle // 2
+    if cycle % 2 == 1 or cycle == 2:
+        return opposite, None
+    if entry.parent < entry.child:
+        unused = trail.where(F.col("step") == opposite).first()
+        return opposite, _Tie(unused.node, opposite, other_parent=unused.parent)
+    unused = trail.where(F.col("step") == opposite - 1).first()
+    return opposite - 1, _Tie(unused.parent, opposite, other_parent=unused.node)
 
 
 def _mark_trail(edges: DataFrame, root: str) -> tuple[DataFrame, int]:

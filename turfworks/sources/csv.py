@@ -1,15 +1,16 @@
 """Headed CSV files whose text survives unchanged: quotes, commas, line feeds and outer spaces.
 
 A *drop* is what someone hands in to a watched folder: one CSV file or, for large deliveries, a
-folder of headed parts that Spark reads in parallel. Either way it has one name.
+folder of headed parts that Spark reads in parallel. Such a folder is named ``<name>.csv``, or
+``file_name=<name>`` as when a table is written partitioned by that column.
 """
 
 import codecs
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfworks.plans.shaping import task_count
 from turfworks.sources.tables import stream_options
 
 # Python's names for encodings, and the names Spark accepts for them.
@@ -30,8 +31,9 @@ _NULL_SPELLING = "\ufdd0\ufdd1"
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,Csv,csv.gz,csv.bz2}"}
 
-_DROP_COLUMN = "drop_name"
-_SUFFIX = ".csv"
+# How Spark names the folder of a partition, and the value it writes there for an empty name.
+_PARTITION_PREFIX = "file_name="
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_csv(
@@ -64,26 +66,11 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.where(F.col("length") > 0).select(*file_version())
 
 
-def write_csv(rows: DataFrame, folder: str, encoding: str = "utf-8") -> None:
+def write_csv(
+    rows: DataFrame, folder: str, encoding: str = "utf-8", partition_by: Sequence[str] = ()
+) -> None:
     """Write the rows to a new folder as headed CSV parts."""
-    rows.write.options(**_WRITE_OPTIONS).csv(folder, encoding=_charset(encoding))
-
-
-def write_drops(rows: DataFrame, folder: str, name: str, order: str, columns: list[str]) -> None:
-    """Write one drop per value of the ``name`` column to a new folder, records in ``order``.
-
-    A large drop is cut into parts whose file names follow the order of their records.
-    """
-    encoded = F.concat(F.url_encode(name), F.lit(_SUFFIX))
-    (
-        rows.withColumn(_DROP_COLUMN, encoded)
-        .repartitionByRange(task_count(rows.sparkSession), _DROP_COLUMN, order)
-        .sortWithinPartitions(_DROP_COLUMN, order)
-        .select(*columns, _DROP_COLUMN)
-        .write.partitionBy(_DROP_COLUMN)
-        .options(**_WRITE_OPTIONS)
-        .csv(folder)
-    )
+    rows.write.partitionBy(*partition_by).options(**_WRITE_OPTIONS).csv(folder, encoding=_charset(encoding))
 
 
 def file_version() -> list[Column]:
@@ -93,15 +80,16 @@ def file_version() -> list[Column]:
 
 
 def drop_name() -> Column:
-    """The drop a scanned row belongs to: its folder if that is named ``*.csv``, else its file."""
+    """The name of the drop that a scanned row belongs to."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     file = F.substring_index("_metadata.file_path", "/", -1)
-    prefix = f"{_DROP_COLUMN}="
-    encoded = folder.substr(F.lit(len(prefix) + 1), F.length(folder) - len(prefix + _SUFFIX))
+    # A partition value is escaped once in its folder's name and once more in the path.
+    partition_value = _unescape(_unescape(F.substr(folder, F.lit(len(_PARTITION_PREFIX) + 1))))
     return (
-        F.when(~folder.endswith(_SUFFIX), _unescape(file))
-        .when(~folder.startswith(prefix), _unescape(folder))
-        .otherwise(F.try_url_decode(_unescape(_unescape(encoded))))
+        F.when(folder == _PARTITION_PREFIX + _EMPTY_PARTITION, "")
+        .when(folder.startswith(_PARTITION_PREFIX), partition_value)
+        .when(folder.endswith(".csv"), _unescape(folder))
+        .otherwise(_unescape(file))
     )
 
 
