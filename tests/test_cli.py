@@ -42,13 +42,25 @@ def test_the_territory_commands_build_on_each_others_results(tmp_path, store):
     queued = [*common, "--queue", str(tmp_path / "queue")]
     main(["renumber", *common])
     main(["align", *queued, "--sheets", str(tmp_path / "sheets")])
-    main(["delist", *queued, "--number", "N1", "--manager", "boss"])
+    main(["delist", *common, "--number", "N1", "--manager", "boss", "--realign-into", queued[-1]])
     main(["drain", *queued])
     assert rows(store.latest("locations"), "location_id", "owner_id") == [(11, "bob"), (12, "bob")]
     main(["realign", *queued])
     assert store.latest("realignments_accepted").isEmpty()
 
 
+def test_verticals_can_be_routed_from_the_command_line(tmp_path, store):
+    tables = write_tables(
+        tmp_path,
+        territories=[territory(1, "North", {6: "banker", 9: "ann"})],
+        postal_mappings=mappings([("00501", 1)]),
+        account_links=[link(1, 11, "00501", "x", "Credit Union"), link(2, 12, "00501", "x", "Army")],
+    )
+    folders = ["--tables", tables, "--store", store.root, "--queue", str(tmp_path / "queue")]
+    main(["realign", *folders, "--vertical", "Credit Union=6", "Army="])
+    assert rows(store.latest("realignments_accepted"), "location_id", "new_owner_id") == [(11, "banker")]
+
+
 @pytest.mark.parametrize(
     ("arguments", "table"),
     [

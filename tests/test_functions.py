@@ -134,4 +134,6 @@ def test_only_one_complete_object_is_readable(spark):
 
 def test_long_payloads_are_read_whole(spark):
     record = {"text": 'a"\\' * 100_000, **{f"k{n}": "v" for n in range(2_000)}}
-    assert evaluate(spark, object_values, [json.dumps(record)]) == [record]
+    deep = "[" * 50 + "1, " * 5_000 + "1.50" + "]" * 50
+    payloads = [json.dumps(record), f'{json.dumps(record)[:-1]}, "deep": {deep}}}']
+    assert evaluate(spark, object_values, payloads) == [record, {**record, "deep": deep}]

@@ -19,6 +19,7 @@ from turfworks.crm.territories import TerritoryTables
 from turfworks.operators.changes import apply_updates
 from turfworks.operators.joins import lookup
 from turfworks.ownership.jobs import realign
+from turfworks.ownership.realign import VERTICAL_SKILLS, VerticalSkills
 from turfworks.plans.shaping import concurrently
 from turfworks.sources.sheets import SheetFormat
 from turfworks.sources.store import Run
@@ -34,6 +35,7 @@ def run_alignment(
     users: DataFrame,
     run: Run,
     form: SheetFormat = SheetFormat(),
+    verticals: VerticalSkills = VERTICAL_SKILLS,
 ) -> DataFrame:
     """Process all new request sheets and return the owner changes that were queued.
 
@@ -56,7 +58,7 @@ def run_alignment(
     triggered = accepted.where(triggers_realignment()).select("territory_id").distinct()
     changes, _ = concurrently(
         run.store.spark,
-        lambda: realign(links, tables.only(triggered), run, queue_folder),
+        lambda: realign(links, tables.only(triggered), run, queue_folder, verticals=verticals),
         lambda: log_requests(rows, run.moment(), run),
     )
     named = lookup(changes, tables.territories, "territory_id").select(

@@ -24,6 +24,7 @@ from turfworks.migration.mapping import with_picklist_sheets
 from turfworks.migration.records import DEFAULT_CUTOFF
 from turfworks.owner_queue.jobs import drain_queue, keep_file_ledger, log_owner_writes
 from turfworks.ownership.jobs import realign
+from turfworks.ownership.realign import VERTICAL_SKILLS
 from turfworks.renumbering.jobs import rename_territories
 from turfworks.session import build_session
 from turfworks.sources.sheets import SheetFormat, import_table
@@ -33,17 +34,6 @@ from turfworks.titles.jobs import ensure_model, extract_arriving_artists, extrac
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
-_FOLDERS = {
-    "tables": "folder of exported <table>.parquet",
-    "store": "folder that the job keeps its tables, logs and quarantines in",
-    "sheets": "folder of CSV sheets",
-    "queue": "folder of queued owner changes",
-    "games": "CSV game logs",
-    "salaries": "CSV salary lists",
-    "titles": "CSV event titles",
-    "model": "folder of the tagger, which is trained if it does not exist",
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
@@ -73,15 +63,16 @@ def _align(spark: SparkSession, options: Namespace) -> DataFrame:
     run = _run(spark, options)
     links, tables = _current_state(run, options)
     users = read_table(spark, options.tables, "crm_users")
-    form = SheetFormat(options.encoding)
-    return run_alignment(options.sheets, options.queue, tables, links, users, run, form)
+    form, verticals = SheetFormat(options.encoding), dict(options.vertical)
+    return run_alignment(options.sheets, options.queue, tables, links, users, run, form, verticals)
 
 
 def _realign(spark: SparkSession, options: Namespace) -> DataFrame:
     """Queue the rightful owner of every location that has another one."""
     run = _run(spark, options)
     links, tables = _current_state(run, options)
-    return realign(links, tables, run, options.queue, options.territory, not options.all)
+    changed_only, verticals = not options.all, dict(options.vertical)
+    return realign(links, tables, run, options.queue, options.territory, changed_only, verticals)
 
 
 def _drain(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -98,7 +89,7 @@ def _delist(spark: SparkSession, options: Namespace) -> DataFrame:
     delisting = Delisting(options.number, options.manager, options.site_name)
     scope = delist(delisting, links, read_table(spark, options.tables, "crm_users"), tables, run)
     if options.queue:
-        realign_delisted(delisting, links, tables, run, options.queue)
+        realign_delisted(delisting, links, tables, run, options.queue, dict(options.vertical))
     return scope
 
 
@@ -124,8 +115,7 @@ def _managers(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _lineups(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast players and pick the best roster of every slate."""
-    quotas = {position: int(count) for position, count in options.quota}
-    rules = RosterRules(quotas, options.cap, options.exclude)
+    rules = RosterRules(dict(options.quota), options.cap, options.exclude)
     forest = ForestSettings(trees=options.trees, seed=options.seed)
     return forecast_and_pick(options.games, options.salaries, _run(spark, options), rules, forest)
 
@@ -193,71 +183,88 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _vertical_skill(text: str) -> tuple[str, int | None]:
+    vertical, code = _pair(text)
+    return vertical, int(code) if code else None
+
+
+def _quota(text: str) -> tuple[str, int]:
+    position, count = _pair(text)
+    return position, int(count)
+
+
+_ARGUMENTS = {
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a name that `list` shows"},
+    "table": {"choices": sorted(SCHEMAS)},
+    "--tables": {"required": True, "help": "folder of exported <table>.parquet"},
+    "--store": {"required": True, "help": "folder for the job's tables, logs and quarantines"},
+    "--sheets": {"required": True, "help": "folder of CSV sheets"},
+    "--queue": {"required": True, "help": "folder of queued owner changes"},
+    "--games": {"required": True, "help": "CSV game logs"},
+    "--salaries": {"required": True, "help": "CSV salary lists"},
+    "--titles": {"required": True, "help": "CSV event titles"},
+    "--model": {"required": True, "help": "folder of the tagger, which is trained if it does not exist"},
+    "--output": {"help": "new folder to write the result to as Parquet"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "UTC time of the run; default: now"},
+    "--encoding": {"default": "utf-8"},
+    "--column": {"type": _pair, "nargs": "+", "required": True, "metavar": "COLUMN=HEADING"},
+    "--width": {"type": int, "default": 100, "help": "how many columns of a sheet are looked at"},
+    "--vertical": {
+        "type": _vertical_skill,
+        "nargs": "+",
+        "default": VERTICAL_SKILLS.items(),
+        "metavar": "VERTICAL=SKILL",
+        "help": "the skill code that serves each vertical; without a code it is never realigned",
+    },
+    "--territory": {"nargs": "+", "help": "names of the territories; default: all"},
+    "--all": {"action": "store_true", "help": "also queue the owners that are already right"},
+    "--number": {"nargs": "+", "default": [], "help": "national account numbers"},
+    "--manager": {"required": True, "help": "user id of the account's manager"},
+    "--site-name": {"nargs": "+", "default": [], "help": "names that the manager's sites go by"},
+    "--realign-into": {"dest": "queue", "help": "realign the touched territories into this queue folder"},
+    "--object": {"help": "default: all objects"},
+    "--picklists": {"help": "folder of <object>.csv sheets with further translation rules"},
+    "--cutoff": {"type": datetime.fromisoformat, "default": DEFAULT_CUTOFF, "help": "end of trial loads"},
+    "--root": {"default": TOP_ROLE, "help": "the top role"},
+    "--company-word": {"nargs": "+", "default": COMPANY_WORDS, "help": "words that choose the companies"},
+    "--quota": {"type": _quota, "nargs": "+", "default": QUOTAS.items(), "metavar": "POSITION=COUNT"},
+    "--cap": {"type": int, "default": SALARY_CAP, "help": "salary cap"},
+    "--exclude": {"nargs": "+", "default": [], "help": "players never to pick"},
+    "--trees": {"type": int, "default": ForestSettings.trees},
+    "--seed": {"type": int, "default": ForestSettings.seed},
+}
+
+_COMMANDS: dict[str, tuple[Command, str]] = {
+    "query": (_query, "name --tables --output"),
+    "import": (_import, "table --sheets --tables --column --encoding --width"),
+    "align": (_align, "--tables --store --sheets --queue --encoding --vertical --run-time"),
+    "realign": (_realign, "--tables --store --queue --territory --all --vertical --run-time"),
+    "drain": (_drain, "--tables --store --queue"),
+    "delist": (
+        _delist,
+        "--tables --store --number --manager --site-name --realign-into --vertical --run-time",
+    ),
+    "renumber": (_renumber, "--tables --store --run-time"),
+    "reconcile": (_reconcile, "--tables --store --object --picklists --cutoff --run-time"),
+    "managers": (_managers, "--tables --store --root --company-word --run-time"),
+    "lineups": (_lineups, "--games --salaries --store --quota --cap --exclude --trees --seed --run-time"),
+    "artists": (_artists, "--titles --model --store --encoding --run-time"),
+    "track-requests": (_track_requests, "--tables --store --sheets"),
+    "track-queue": (_track_queue, "--tables --store --queue"),
+    "track-mismatches": (_track_mismatches, "--tables --store --cutoff"),
+    "track-form": (_track_form, "--tables --store"),
+    "track-artists": (_track_artists, "--tables --store --model"),
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="turfworks")
     parser.add_argument("--master", help="Spark master, unless the launcher sets it")
-    commands = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-
-    def add(name: str, command: Command, *folders: str, has_run_time: bool = True) -> Callable:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        for folder in folders:
-            sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        if has_run_time:
-            sub.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; default: now")
-        return sub.add_argument
-
-    option = add("query", _query, "tables", has_run_time=False)
-    option("name", choices=sorted(named_queries()), metavar="NAME")
-    option("--output", help="new folder to write the result to as Parquet")
-
-    option = add("import", _import, "sheets", "tables", has_run_time=False)
-    option("table", choices=sorted(SCHEMAS))
-    option("--column", type=_pair, nargs="+", required=True, metavar="COLUMN=HEADING")
-    option("--encoding", default="utf-8")
-    option("--width", type=int, default=100, help="how many columns of a sheet are looked at")
-
-    option = add("align", _align, "tables", "store", "sheets", "queue")
-    option("--encoding", default="utf-8")
-
-    option = add("realign", _realign, "tables", "store", "queue")
-    option("--territory", nargs="+", help="names of the territories; default: all")
-    option("--all", action="store_true", help="also queue the owners that are already right")
-
-    add("drain", _drain, "tables", "store", "queue", has_run_time=False)
-
-    option = add("delist", _delist, "tables", "store")
-    option("--number", nargs="+", default=[], help="national account numbers")
-    option("--manager", required=True, help="user id of the account's manager")
-    option("--site-name", nargs="+", default=[], help="names that the manager's sites go by")
-    option("--queue", help="also realign the touched territories and queue the changes here")
-
-    add("renumber", _renumber, "tables", "store")
-
-    option = add("reconcile", _reconcile, "tables", "store")
-    option("--object", help="default: all objects")
-    option("--picklists", help="folder of <object>.csv sheets with further translation rules")
-    option("--cutoff", type=datetime.fromisoformat, default=DEFAULT_CUTOFF, help="end of trial loads")
-
-    option = add("managers", _managers, "tables", "store")
-    option("--root", default=TOP_ROLE)
-    option("--company-word", nargs="+", default=COMPANY_WORDS)
-
-    option = add("lineups", _lineups, "games", "salaries", "store")
-    option("--quota", type=_pair, nargs="+", default=QUOTAS.items(), metavar="POSITION=COUNT")
-    option("--cap", type=int, default=SALARY_CAP)
-    option("--exclude", nargs="+", default=[], help="players never to pick")
-    option("--trees", type=int, default=ForestSettings.trees)
-    option("--seed", type=int, default=ForestSettings.seed)
-
-    option = add("artists", _artists, "titles", "model", "store")
-    option("--encoding", default="utf-8")
-
-    add("track-requests", _track_requests, "tables", "store", "sheets", has_run_time=False)
-    add("track-queue", _track_queue, "tables", "store", "queue", has_run_time=False)
-    add("track-form", _track_form, "tables", "store", has_run_time=False)
-    add("track-artists", _track_artists, "tables", "store", "model", has_run_time=False)
-    option = add("track-mismatches", _track_mismatches, "tables", "store", has_run_time=False)
-    option("--cutoff", type=datetime.fromisoformat, default=DEFAULT_CUTOFF, help="end of trial loads")
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments.split():
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

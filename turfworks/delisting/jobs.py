@@ -14,6 +14,7 @@ from turfworks.delisting.scope import (
 from turfworks.operators.changes import apply_deletes, apply_inserts
 from turfworks.ownership.jobs import realign
 from turfworks.ownership.postal import with_territory_rep
+from turfworks.ownership.realign import VERTICAL_SKILLS, VerticalSkills
 from turfworks.plans.scratch import materialise
 from turfworks.plans.shaping import concurrently
 from turfworks.sources.store import Run
@@ -70,9 +71,10 @@ def realign_delisted(
     tables: TerritoryTables,
     run: Run,
     queue_folder: str | None = None,
+    verticals: VerticalSkills = VERTICAL_SKILLS,
 ) -> DataFrame:
     """Realign every territory the delisting touches, counting its accounts as commercial."""
     scope = delisting.scope(links)
     touched = materialise(touched_territories(scope, tables))
     delisted = make_commercial(links, national_billing_ids(scope))
-    return realign(delisted, tables.only(touched), run, queue_folder)
+    return realign(delisted, tables.only(touched), run, queue_folder, verticals=verticals)

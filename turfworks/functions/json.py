@@ -84,22 +84,35 @@ def _value_texts(payload: Column, decoded: Column) -> Column:
 
 
 def _value_texts_at_any_depth(payload: Column) -> Column:
-    """Cut the payload at its top-level colons and commas; null if anything follows the object."""
+    """What stands between each top-level colon and the end of its member."""
 
-    def state(depth: Column, text: Column, texts: Column) -> Column:
-        return F.struct(depth.alias("depth"), text.alias("text"), texts.alias("texts"))
+    def texts(pieces: Column) -> Column:
+        def between(colon: Column, end: Column) -> Column:
+            text = F.array_join(F.slice(pieces, colon + 1, end - colon - 1), "")
+            return F.trim(text, F.lit(_WHITE_SPACE))
+
+        return bind(_top_level_marks(pieces), lambda marks: F.zip_with(marks.colons, marks.ends, between))
+
+    body = F.substr(F.trim(payload, F.lit(_WHITE_SPACE)), F.lit(2))
+    return bind(F.regexp_extract_all(body, F.lit(_PIECE), 0), texts)
+
+
+def _top_level_marks(pieces: Column) -> Column:
+    """The places, from 1, of each member's colon and end; null if anything follows the object."""
+
+    def marks(place: Column, depth: Column, colons: Column, ends: Column) -> Column:
+        return F.struct(
+            place.alias("place"), depth.alias("depth"), colons.alias("colons"), ends.alias("ends")
+        )
 
     def take(seen: Column, piece: Column) -> Column:
+        def noting(places: Column, found: Column) -> Column:
+            return F.when((seen.depth == 1) & found, F.array_append(places, seen.place)).otherwise(places)
+
         change = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
-        cuts = (seen.depth == 1) & piece.isin(":", ",", "}")
-        text = F.trim(seen.text, F.lit(_WHITE_SPACE))
-        texts = F.when(cuts & (piece != ":") & (text != ""), F.array_append(seen.texts, text))
-        return state(
-            seen.depth + change,
-            F.when(cuts, "").otherwise(F.concat(seen.text, piece)),
-            texts.when(seen.depth > 0, seen.texts),
-        )
+        colons = noting(seen.colons, piece == ":")
+        ends = noting(seen.ends, piece.isin(",", "}") & (F.size(seen.colons) > 0))
+        return F.when(seen.depth > 0, marks(seen.place + 1, seen.depth + change, colons, ends))
 
-    body = F.substr(F.trim(payload, F.lit(_WHITE_SPACE)), F.lit(2))
-    start = state(F.lit(1), F.lit(""), F.array().cast("array<string>"))
-    return F.aggregate(F.regexp_extract_all(body, F.lit(_PIECE), 0), start, take).texts
+    none = F.array().cast("array<int>")
+    return F.aggregate(pieces, marks(F.lit(1), F.lit(1), none, none), take)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turfworks.operators.joins import lookup
+
 
 def apply_updates(table: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set the other columns of ``updates``, nulls included, on the rows with the same key.
@@ -26,7 +28,7 @@ def apply_inserts(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
 
 def apply_deletes(table: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the rows whose key is in ``doomed``."""
-    return table.join(doomed, list(keys), "left_anti").select(*table.columns)
+    return lookup(table, doomed, keys, "left_anti").select(*table.columns)
 
 
 def not_yet_logged(rows: DataFrame, log: DataFrame | None, keys: Sequence[str]) -> DataFrame:

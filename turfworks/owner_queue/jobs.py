@@ -67,13 +67,14 @@ def log_owner_writes(
     users: DataFrame | None,
     store: Store,
     files_per_batch: int | None = None,
+    placeholder: str = changes.PLACEHOLDER_OWNER,
 ) -> DataFrame:
     """Append the writes that the waiting files call for to ``owner_writes``, and return that log."""
 
     def produce(batch: DataFrame, run: Run) -> DataFrame:
         new = not_yet_logged(batch_lines(batch), run.history_before("owner_writes"), _LINE_KEY)
         accepted = lookup(changes.well_formed(new, users), locations, "location_id", "left_semi")
-        return changes.expand_resets(accepted)
+        return changes.expand_resets(accepted, placeholder)
 
     stream = stream_queue(store.spark, folder, files_per_batch)
     return append_to_log(stream, store, "owner_writes", produce)
