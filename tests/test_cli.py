@@ -25,6 +25,16 @@ def test_an_imported_sheet_can_be_queried(spark, tmp_path):
     assert rows(spark.read.parquet(output)) == [("a", "new", 2, 2)]
 
 
+def test_imported_titles_can_be_tagged(tmp_path, store):
+    (tmp_path / "parses.csv").write_text("Title,Names\n" + 'Zoë w/ Al,"Zoë, Al"\n' * 9, "latin-1")
+    source = ["--sheets", str(tmp_path / "parses.csv"), "--encoding", "latin-1"]
+    columns = ["--column", "event_title=Title", "artists=Names"]
+    main(["import", "event_titles", *source, "--tables", str(tmp_path), *columns])
+    titles, model = str(tmp_path / "event_titles.parquet"), str(tmp_path / "model")
+    main(["artists", "--titles", titles, "--model", model, "--store", store.root])
+    assert rows(store.latest("extracted_artists"), "predicted_artists") == [("Zoë, Al",)] * 9
+
+
 def test_the_territory_commands_build_on_each_others_results(tmp_path, store):
     national = {"business_type": "National Account", "national_number": "N1", "billing_id": 5}
     tables = write_tables(

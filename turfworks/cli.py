@@ -200,9 +200,9 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "folder for the job's tables, logs and quarantines"},
     "--sheets": {"required": True, "help": "folder of CSV sheets"},
     "--queue": {"required": True, "help": "folder of queued owner changes"},
-    "--games": {"required": True, "help": "CSV game logs"},
-    "--salaries": {"required": True, "help": "CSV salary lists"},
-    "--titles": {"required": True, "help": "CSV event titles"},
+    "--games": {"required": True, "help": "game logs, as CSV or as an imported .parquet"},
+    "--salaries": {"required": True, "help": "salary lists, as CSV or as an imported .parquet"},
+    "--titles": {"required": True, "help": "event titles, as CSV or as an imported .parquet"},
     "--model": {"required": True, "help": "folder of the tagger, which is trained if it does not exist"},
     "--output": {"help": "new folder to write the result to as Parquet"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time of the run; default: now"},

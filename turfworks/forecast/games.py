@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from turfworks.functions.numbers import is_finite
 from turfworks.operators.groups import top_per_key
 from turfworks.operators.ordered import Neighbours, in_order
-from turfworks.sources.csv import read_csv
-from turfworks.sources.tables import SCHEMAS
+from turfworks.sources.csv import read_input
 
 # The score to forecast, and the box-score statistics that may help.
 SCORE = "fantasy_pts"
@@ -35,8 +34,8 @@ TRAINING_PERCENT = 80
 
 
 def read_game_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Game logs from headed UTF-8 CSV files."""
-    return read_csv(spark, path, SCHEMAS["game_logs"])
+    """Game logs from headed UTF-8 CSV files, or from an imported table."""
+    return read_input(spark, path, "game_logs")
 
 
 def scored_games(games: DataFrame) -> DataFrame:

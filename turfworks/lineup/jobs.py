@@ -8,9 +8,8 @@ from turfworks.forecast.games import read_game_logs
 from turfworks.forecast.jobs import forecast_players
 from turfworks.lineup.rosters import RosterRules, candidates, pick_rosters, summarise_slates
 from turfworks.plans.scratch import materialise
-from turfworks.sources.csv import read_csv
+from turfworks.sources.csv import read_input
 from turfworks.sources.store import Run
-from turfworks.sources.tables import SCHEMAS
 
 
 def forecast_and_pick(
@@ -26,7 +25,7 @@ def forecast_and_pick(
     """
     spark = run.store.spark
     games = materialise(read_game_logs(spark, game_logs_path))
-    salaries = read_csv(spark, salaries_path, SCHEMAS["slate_salaries"])
+    salaries = read_input(spark, salaries_path, "slate_salaries")
     forecasts = forecast_players(games, run, forest)
 
     points = forecasts.select("player_name", F.col("forecast").alias("points"))

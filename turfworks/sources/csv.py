@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfworks.sources.tables import stream_options
+from turfworks.sources.tables import SCHEMAS, stream_options
 
 # Python's names for encodings, and the names Spark accepts for them.
 _CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
@@ -47,6 +47,13 @@ def read_csv(
     return reader.csv(path, enforceSchema=False)
 
 
+def read_input(spark: SparkSession, path: str, table: str, encoding: str = "utf-8") -> DataFrame:
+    """An input table from CSV files headed with its column names, or from a ``.parquet`` path."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return read_csv(spark, path, SCHEMAS[table], encoding)
+
+
 def stream_csv(
     spark: SparkSession,
     folder: str,
