@@ -9,7 +9,7 @@ from turfworks.forecast import reports
 from turfworks.forecast.features import feature_names, feature_table, screen_statistics
 from turfworks.forecast.forest import ForestSettings, forest_predictions
 from turfworks.forecast.games import SCORE, SPANS, latest_games, scored_games
-from turfworks.forecast.linear import linear_predictions
+from turfworks.forecast.linear import fit_linear, predict_linear
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
@@ -32,7 +32,7 @@ class Experiment:
 
     def linear(self) -> DataFrame:
         """``(seq, player_name, actual, predicted)`` for the test games, by each player's own fit."""
-        return _narrow(linear_predictions(self.table, self.features))
+        return _narrow(self._with_linear(self.table.where("is_test")))
 
     def forest(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
         """``(seq, player_name, actual, predicted)`` for the test games, by the shared forest."""
@@ -40,8 +40,14 @@ class Experiment:
 
     def both(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
         """The test games with the ``linear`` and the ``forest`` prediction."""
-        forest = self.forest(settings).select("seq", F.col("predicted").alias("forest"))
-        return self.linear().withColumnRenamed("predicted", "linear").join(forest, "seq")
+        tested = forest_predictions(self.table, self.features, settings)
+        return self._with_linear(tested.withColumnRenamed("predicted", "forest")).select(
+            "seq", "player_name", "actual", F.col("predicted").alias("linear"), "forest"
+        )
+
+    def _with_linear(self, tested: DataFrame) -> DataFrame:
+        models = fit_linear(self.table.where(~F.col("is_test")), self.features)
+        return predict_linear(tested, models, self.features)
 
 
 def forecast_players(

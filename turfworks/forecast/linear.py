@@ -41,13 +41,12 @@ def fit_linear(training: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def linear_predictions(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The test rows of a feature table, ``predicted`` by their player's own model if there is one."""
-    models = fit_linear(table.where(~F.col("is_test")), features)
+def predict_linear(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows whose player has a model, with what it ``predicted``."""
     weights = F.col("coefficients")
     predicted = sum((weights[i] * F.col(name) for i, name in enumerate(features, 1)), weights[0])
-    tested = lookup(table.where("is_test"), models, "player_name", "inner")
-    return tested.select(*table.columns, predicted.alias("predicted"))
+    modelled = lookup(rows, models, "player_name", "inner")
+    return modelled.select(*rows.columns, predicted.alias("predicted"))
 
 
 def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
