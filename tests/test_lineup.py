@@ -1,5 +1,7 @@
 """Roster selection against trying every roster."""
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import chain, combinations, product
 
@@ -7,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.support import frame, read_records, rows, run_sql, table
 from turfworks.lineup.knapsack import best_picks
@@ -113,3 +116,15 @@ def test_excluded_players_are_no_candidates(spark):
     salaries = table(spark, "slate_salaries", [{**listing, "seq": 1, "nickname": n} for n in "ab"])
     points = frame(spark, "player_name STRING, points DOUBLE", [("a", 1.0), ("b", 2.0)])
     assert rows(candidates(salaries, points, RosterRules(excluded=["b"])), "player_name") == [("a",)]
+
+
+def test_the_solver_runs_where_the_package_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys; sys.modules['turfworks'] = None; "
+        "solve, arguments = pickle.load(sys.stdin.buffer); print(solve(*arguments))"
+    )
+    task = best_picks, (np.array([0, 0]), np.array([5, 4]), np.array([1.0, 2.0]), [1], 9)
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script], input=cloudpickle.dumps(task), cwd=tmp_path
+    )
+    assert printed.strip() == b"[1]"

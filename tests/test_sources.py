@@ -73,6 +73,14 @@ def test_line_numbers_run_on_through_the_parts_of_a_drop(spark, tmp_path):
     assert rows(sheets.rows.drop("path")) == sorted((name, n, str(n)) for name, n in records)
 
 
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    (tmp_path / "big.csv").mkdir()
+    for number in (9, 10):
+        (tmp_path / "big.csv" / f"part-{number}.csv").write_text(f"n\n{number}\n")
+    sheets = parse_sheets(scan_sheets(spark, str(tmp_path)), {"n": "n"}, ["n"])
+    assert rows(sheets.rows.drop("path")) == [("big.csv", 1, "9"), ("big.csv", 2, "10")]
+
+
 def test_sheets_become_an_input_table_in_reading_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Pay,Name\nmuch,Zoë\n", "latin-1")
     (tmp_path / "a.csv").write_text("Name,Pay\nAl,3500\nBo,4000\n")

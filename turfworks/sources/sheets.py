@@ -148,6 +148,8 @@ def _file_layouts(
     at = F.col("at")
     lacking = F.concat_ws(", ", *(F.when(at[name] < 0, headings[name]) for name in required))
     sheet = Window.partitionBy("file_name")
+    # Shorter paths first, so that part-9 comes before part-10.
+    parts_so_far = sheet.orderBy(F.length("path"), "path")
     return (
         records.groupBy("file_name", "path", "modified_at")
         .agg(
@@ -160,7 +162,7 @@ def _file_layouts(
         .withColumns(
             {
                 "reason": F.max("reason").over(sheet),
-                "offset": F.sum("record_count").over(sheet.orderBy("path")) - F.col("record_count"),
+                "offset": F.sum("record_count").over(parts_so_far) - F.col("record_count"),
             }
         )
         .drop("header")
