@@ -1,24 +1,66 @@
 """The corpus operators as named queries. Each takes a session and a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfworks.llm.bpe import BytePairEncoding
 from turfworks.llm.decontamination import BenchmarkWindows, find_contamination
 from turfworks.llm.exact_dedup import find_copies
+from turfworks.llm.jaccard import JaccardJoin
+from turfworks.llm.language import LanguageModel
+from turfworks.llm.licenses import scan_licenses
+from turfworks.llm.ppm import PpmModel
+from turfworks.llm.quality import QualityModel
+from turfworks.llm.rows import ROW_KEY, is_held_out
+from turfworks.llm.surrogates import replace_entities
 from turfworks.llm.tables import read_corpus_table, read_documents
+from turfworks.llm.unigrams import UnigramModel
 
 VOCABULARY = "word_bpe_49k.json"
+LEAST_QUALITY = 0.3
+WATCHED_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+# Session setting: the key from which surrogates are drawn. The default is public, and fit for trials only.
+SURROGATE_SECRET = "spark.turfworks.surrogateSecret"
+_TRIAL_SECRET = "trial"
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text they decode to."""
-    encoding = BytePairEncoding.load(spark, VOCABULARY)
-    return encoding.round_trip(read_documents(spark, folder)).select(
+    return encode_with_digests(read_documents(spark, folder)).drop("packed_ids")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and the places of the watched phrases."""
+    return scan_licenses(read_documents(spark, folder), WATCHED_PHRASES).select(
         "doc_id",
-        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_words",
+        F.size("watched").cast("long").alias("n_base"),
+        F.array_min("watched.start").alias("first_word"),
+        F.array_max("watched.start").alias("last_word"),
+        _listed(F.col("watched.label")).alias("base_labels"),
+        _listed(F.concat("watched.label", "findings.label")).alias("labels"),
+        F.coalesce(F.array_max(F.concat("watched.confidence", "findings.confidence")), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under PPM and under word unigrams, trained on nine tenths."""
+    docs, held_out = read_documents(spark, folder), is_held_out(10, 0)
+    unigrams = UnigramModel.train(docs.where(~held_out))
+    row = F.struct(*ROW_KEY).alias("row")
+    base = unigrams.score(docs).dropDuplicates(ROW_KEY)
+    base = base.select(row, "n_tokens", "n_known", F.col("log10_probability").alias("base_score"))
+    scores = PpmModel.train(docs.where(~held_out)).score(docs)
+    return scores.withColumn("row", row).join(base, "row").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.total).cast("long").alias("train_tokens"),
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_symbol",
     )
 
 
@@ -29,6 +71,25 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component under links of at least 85% shared four-word shingles."""
+    components = JaccardJoin(width=4, similarity=0.85).components(read_documents(spark, folder))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, learned from three quarters of them."""
+    docs, held_out = read_documents(spark, folder), is_held_out(4, 2)
+    predictions = LanguageModel.train(docs.where(~held_out)).predict(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with its personal data and secrets replaced by surrogates."""
+    key = spark.conf.get(SURROGATE_SECRET, _TRIAL_SECRET).encode()
+    return replace_entities(read_documents(spark, folder), key).withColumn("kinds", _listed(F.col("kinds")))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of the benchmark, and of which items."""
     windows = BenchmarkWindows.of(read_corpus_table(spark, folder, "benchmark"))
@@ -40,3 +101,35 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being of good quality, learned from four fifths of the labels."""
+    docs = read_documents(spark, folder)
+    return train_quality_model(docs, folder).score(docs).select(
+        "doc_id",
+        is_held_out(5, 0).alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def train_quality_model(docs: DataFrame, folder: str) -> QualityModel:
+    """A classifier for these documents, from the folder's labels that are not held out."""
+    labels = read_corpus_table(docs.sparkSession, folder, "labels")
+    return QualityModel.train(docs, labels.where(~is_held_out(5, 0)))
+
+
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """Each text's packed token ids and their number, with digests of them and of their decoding."""
+    return BytePairEncoding.load(docs.sparkSession, VOCABULARY).round_trip(docs).select(
+        "doc_id",
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
+    )
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -54,6 +54,19 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return untouched.union(singled_out.select("row.*"))
 
 
-def fold_of(folds: int) -> Column:
-    """A document's fold: the CRC-32 of its id as text, modulo ``folds``. A null id has none."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def per_copy(parts: DataFrame, copies: Column, **terms: Column) -> DataFrame:
+    """Sum the ``terms`` of each input row's parts. ``copies`` must sum to 1 over one row's parts.
+
+    The parts of repeated rows share a key and meet in one sum, which is divided among them again.
+    """
+    sums = parts.groupBy(*ROW_KEY).agg(
+        F.sum(copies).alias("copies"), *(F.sum(term).alias(name) for name, term in terms.items())
+    )
+    shares = ((F.col(name) / F.col("copies")).cast(sums.schema[name].dataType).alias(name) for name in terms)
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*ROW_KEY, *shares)
+
+
+def is_held_out(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves that remainder. Rows without an id are held out."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.coalesce(remainder == fold, F.lit(True))
