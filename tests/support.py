@@ -154,9 +154,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of exported tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
