@@ -95,13 +95,14 @@ def drop_contaminated(docs: DataFrame, windows: BenchmarkWindows, min_percent: i
 def remove_passages(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
     """The input with every hit word, and the separators that follow it, cut out of its text."""
     hits = broadcast_if_small(find_contamination(docs, windows).where("n_hit > 0").select(*ROW_KEY, "spans"))
-    text, spans = docs["text"], hits["spans"]
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    text, spans = F.col("text"), F.col("spans")
     lead = F.regexp_extract(text, f"^[{ASCII_SEPARATORS}]*", 0)
     words = F.regexp_extract_all(text, F.lit(f"[^{ASCII_SEPARATORS}]+[{ASCII_SEPARATORS}]*"), 0)
     clean = F.filter(words, lambda _, at: ~F.exists(spans, lambda span: (span.start <= at) & (at < span.end)))
     cut = F.when(spans.isNull(), text).otherwise(F.concat(lead, F.array_join(clean, "")))
-    columns = [cut.alias(name) if name == "text" else docs[at] for at, name in enumerate(docs.columns)]
-    return docs.join(hits, same_row(docs, hits), "left").select(*columns)
+    joined = packed.join(hits, same_row(packed, hits), "left")
+    return joined.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 
 def _probe(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:

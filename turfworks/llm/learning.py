@@ -26,7 +26,7 @@ def bounded_sample(rows: DataFrame, bound: int, strata: Column | None = None) ->
         left -= share
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
     rate = F.create_map(*rates)[stratum] if rates else F.lit(0.0)
-    return rows.where(draw < rate).orderBy(draw / rate, *rows.columns).limit(bound)
+    return rows.where(draw < rate).orderBy(rate < 1, draw / rate, *rows.columns).limit(bound)
 
 
 def split_for_validation(count: int) -> tuple[np.ndarray, np.ndarray]:
