@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with a published ``tokenizer.json`` vocabulary.
 
-Merges are chosen with a segment tree over the ranks of adjacent pairs, so a word of n bytes costs
-O(n log n) even when it is a megabyte without a space. Only normalisation and the cutting into words
-are left to the ``tokenizers`` package, whose Unicode tables the vocabulary was built with.
+Each distinct word of a batch is merged once, by the segment trees of :mod:`turfworks.llm.merging`.
+Only normalisation and the cutting into words are left to the ``tokenizers`` package, whose Unicode
+tables the vocabulary was built with.
 
 Nothing is shuffled. A null or empty text has no tokens and decodes to the empty string.
 """
@@ -10,11 +10,9 @@ Nothing is shuffled. A null or empty text has no tokens and decodes to the empty
 import json
 import os
 import re
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,81 +23,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from turfworks.llm.batches import list_array, map_texts
+from turfworks.llm.merging import Merger
 
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-_NO_MERGE = 1 << 62
-_CACHED_WORDS = 1 << 17
-_PIECE_BYTES = 1024**2
+_PIECE_BYTES = 6 * 1024**2
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 
-class PairRanks:
-    """A segment tree whose root is the leftmost pair of lowest rank.
-
-    A leaf holds ``rank * width + position``, so that a plain minimum also breaks ties to the left.
-    """
-
-    def __init__(self, ranks: Sequence[int | None]):
-        width = self._width = len(ranks)
-        leaves = [_NO_MERGE if rank is None else rank * width + at for at, rank in enumerate(ranks)]
-        nodes = self._nodes = [_NO_MERGE] * width + leaves
-        for node in range(width - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-
-    def best(self) -> int | None:
-        """The position of the next merge, if any pair can merge."""
-        root = self._nodes[1]
-        return None if root == _NO_MERGE else root % self._width
-
-    def update(self, position: int, rank: int | None) -> None:
-        """Set one pair's rank, and repair its ancestors as far up as they change."""
-        nodes, node = self._nodes, self._width + position
-        value = _NO_MERGE if rank is None else rank * self._width + position
-        while node and nodes[node] != value:
-            nodes[node] = value
-            value = min(value, nodes[node ^ 1])
-            node >>= 1
-
-
-def merge_symbols(symbols: Sequence[int], merges: Merges) -> list[int]:
-    """Apply ``merges``, which gives a pair's rank and result, until no adjacent pair has one."""
-    end = len(symbols)
-    if end < 2:
-        return list(symbols)
-    # One empty slot after the last symbol also stands, as index -1, before the first.
-    slots = [*symbols, None]
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-
-    def rank(pair: tuple[int | None, int | None]) -> int | None:
-        return merges[pair][0] if pair in merges else None
-
-    tree = PairRanks([rank(pair) for pair in pairwise(slots)])
-    while (left := tree.best()) is not None:
-        right = after[left]
-        slots[left], slots[right] = merges[slots[left], slots[right]][1], None
-        after[left], before[after[right]] = after[right], left
-        tree.update(right, None)
-        tree.update(left, rank((slots[left], slots[after[left]])))
-        if left:
-            tree.update(before[left], rank((slots[before[left]], slots[left])))
-    return [symbol for symbol in slots if symbol is not None]
-
-
 class Codec:
-    """One vocabulary's tables, with bounded caches of the words that a task has already merged."""
+    """One vocabulary's tables."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model = spec["model"]
         _require_supported(spec)
-        self._ids: dict[str, int] = model["vocab"]
+        ids = self._ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        self._merger = Merger([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -109,36 +49,52 @@ class Codec:
         self._normalise: Callable[[str], str] = rules.normalizer.normalize_str if rules.normalizer else str
         self._cut = rules.pre_tokenizer.pre_tokenize_str
         self._drops_spaces = not self._cut(" ")
-        self._cached_chunk = lru_cache(_CACHED_WORDS)(self._encode_chunk)
-        self._cached_word = lru_cache(_CACHED_WORDS)(self._encode_word)
-
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian 32-bit integers."""
-        packed = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                packed.append(pack("<I", self._added[part]))
-            else:
-                chunks = part.replace("\n", " ").split(" ") if self._drops_spaces else _BEFORE_SPACE.split(part)
-                packed.extend(map(self._cached_chunk, chunks))
-        return b"".join(packed)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text. A special token that a text spells out is encoded as itself."""
+        split = [self._added_pattern.split(text) for text in texts.to_pylist()]
+        stretches = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        encoded = [
+            np.concatenate([[self._added[part]] if at % 2 else next(stretches).values for at, part in enumerate(parts)])
+            for parts in split
+        ]
+        return list_array(np.concatenate(encoded).astype(np.int32), [len(ids) for ids in encoded])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null ids and ids outside the vocabulary are skipped."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         known = (ids >= 0) & (ids < len(self._spellings))
-        owners = pc.list_parent_indices(token_ids).to_numpy()[known]
-        spelled = list_array(self._spellings.take(ids[known]), np.bincount(owners, minlength=len(token_ids)))
+        spelled = list_array(self._spellings.take(ids[known]), _sums_by_list(known, token_ids))
         joined = pc.binary_join(spelled, b"" if self._byte_level else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([self._cached_word(word) for word, _ in self._cut(self._normalise(chunk))])
-
-    def _encode_word(self, word: str) -> bytes:
-        letters = [*word[:-1], word[-1] + self._word_end]
-        ids = merge_symbols([self._ids[letter] for letter in letters if letter in self._ids], self._merges)
-        return pack(f"<{len(ids)}I", *ids)
+    def _encode_plain(self, texts: list[str]) -> pa.ListArray:
+        """No word reaches across the start of a space, so texts are first cut there into chunks."""
+        if self._drops_spaces:
+            chunks = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        else:
+            chunks = pa.array(map(_BEFORE_SPACE.split, texts), pa.list_(pa.string()))
+        return _expand_distinct(chunks, self._encode_chunks)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        words, sizes = [], []
+        for cut in map(self._cut, map(self._normalise, chunks.to_numpy(zero_copy_only=False))):
+            words += [word for word, _ in cut]
+            sizes.append(len(cut))
+        return _expand_distinct(list_array(pa.array(words, pa.string()), sizes), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        sizes = pc.utf8_length(words).to_numpy()
+        points = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+        letters = pa.array(points).dictionary_encode()
+        spellings = ((chr(point), chr(point) + self._word_end) for point in letters.dictionary.to_pylist())
+        ids = np.array([self._ids.get(spelling, -1) for both in spellings for spelling in both], np.int32)
+        choices = 2 * letters.indices.to_numpy()
+        choices[np.cumsum(sizes) - 1] += 1
+        symbols = ids[choices]
+        known = symbols >= 0
+        merged, merged_sizes = self._merger.merge(symbols[known], _sums_by_list(known, list_array(symbols, sizes)))
+        return list_array(merged.astype(np.int32), merged_sizes)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -166,9 +122,8 @@ class BytePairEncoding:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``token_ids`` of each text. No special tokens are added."""
-        return map_texts(
-            docs, lambda texts: [_unpack(self._pack(texts))], "token_ids ARRAY<INT>", piece_bytes=_PIECE_BYTES
-        )
+        columns = "token_ids ARRAY<INT>"
+        return map_texts(docs, lambda texts: [self._codec.encode(texts)], columns, piece_bytes=_PIECE_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and the ``text`` of each row's ``token_ids``, special tokens included.
@@ -189,21 +144,28 @@ class BytePairEncoding:
         """
 
         def there_and_back(texts: pa.Array) -> list[pa.Array]:
-            packed = self._pack(texts)
-            return [pa.array(packed, pa.binary()), self._codec.decode(_unpack(packed))]
+            token_ids = self._codec.encode(texts)
+            packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in token_ids]
+            return [pa.array(packed, pa.binary()), self._codec.decode(token_ids)]
 
         return map_texts(docs, there_and_back, "packed_ids BINARY, decoded STRING", piece_bytes=_PIECE_BYTES)
 
-    def _pack(self, texts: pa.Array) -> list[bytes]:
-        return [self._codec.encode(text) for text in texts.to_pylist()]
-
     @cached_property
     def _codec(self) -> Codec:
         return Codec(self._definition.value)
 
 
-def _unpack(packed: list[bytes]) -> pa.ListArray:
-    return list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
+def _expand_distinct(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Encode the distinct members of the lists, and give each list the ids of its members in turn."""
+    members = lists.flatten().dictionary_encode()
+    encoded = encode(members.dictionary).take(members.indices)
+    return list_array(encoded.flatten(), _sums_by_list(encoded.value_lengths().to_numpy(), lists))
+
+
+def _sums_by_list(values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Given a value for every member of the lists, the sum for each list."""
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return np.diff(np.cumulative_sum(values, dtype=np.int32, include_initial=True)[ends], prepend=0)
 
 
 def _bytes_by_letter() -> dict[str, int]:
