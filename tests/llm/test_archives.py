@@ -24,7 +24,9 @@ def arc(version: int, *captures: tuple[str, str, bytes]) -> list[bytes]:
     """The records of a file, from the address, date and block of each capture."""
     described = [("filedesc://x.arc", "19960923142103", f"{version} 0 maker\nfield names\n".encode()), *captures]
     more = " 200 c0ffee - 0 x.arc" if version == 2 else ""
-    return [f"{url} 192.0.2.1 {date} text/html{more} {len(body)}\n".encode() + body + b"\n" for url, date, body in described]
+    return [
+        f"{url} 192.0.2.1 {date} text/html{more} {len(body)}\n".encode() + body + b"\n" for url, date, body in described
+    ]
 
 
 @pytest.fixture

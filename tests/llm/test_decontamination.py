@@ -6,7 +6,15 @@ import re
 import pytest
 
 from tests.llm.support import ODD_ROWS, cluttered, corpus, plain_words
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, assert_same_rows, executed_plan, frame, rows, settings
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    rows,
+    settings,
+)
 from turfworks.llm.decontamination import BenchmarkWindows, drop_contaminated, find_contamination, remove_passages
 from turfworks.llm.queries import benchmark_contamination
 from turfworks.llm.sql import BENCHMARK_CONTAMINATION
@@ -34,7 +42,8 @@ def test_hits_of_long_short_and_odd_items(spark, path):
     def babble(size: int) -> str:
         return "".join(draw.choice("aAbé") + draw.choice([" ", ", ", "\n", "_"]) for _ in range(size))
 
-    items = [*enumerate(map(babble, [3, 4, 5, 6, 7, 12]), 7), (20, None), (21, "?!"), (22, "WORD4"), (None, "same order")]
+    items = [*enumerate(map(babble, [3, 4, 5, 6, 7, 12]), 7)]
+    items += [(20, None), (21, "?!"), (22, "WORD4"), (None, "same order")]
     records = [*ODD_ROWS, *enumerate(map(babble, range(80)), 10)]
     with settings(spark, path):
         found = find_contamination(cluttered(spark, records), windows_of(spark, items * 2, 6))

@@ -46,8 +46,8 @@ def test_surrogates_keep_format_and_check_digits_and_follow_the_key(spark):
 
 
 def test_mentions_of_one_entity_agree_across_formats_and_documents(spark, as_if_large):
-    texts = ["212-555-0147 al@example.org", "+1 (212) 555-0147 AL@EXAMPLE.ORG", "Mrs. Ada Quill met Ms Quill. Ada left."]
-    first, second, story = rewritten(spark, texts)
+    texts = ["212-555-0147 al@example.org", "+1 (212) 555-0147 AL@EXAMPLE.ORG"]
+    first, second, story = rewritten(spark, [*texts, "Mrs. Ada Quill met Ms Quill. Ada left."])
     area, exchange, line, address = re.split("[- ]", first)
     assert second == f"+1 ({area}) {exchange}-{line} {address.upper()}"
     assert re.fullmatch(r"Mrs\. (\w+) (\w+) met Ms \2\. \1 left\.", story) and not re.search("Ada|Quill", story)
@@ -88,7 +88,8 @@ def test_clean_and_odd_rows_stay_as_they_are(spark):
 
 def test_the_hmac_is_the_standard_one(spark):
     for key in (KEY, KEY * 9):
-        assert rows(spark.range(1).select(hmac_sha256(key, F.lit("é")))) == [(hmac.digest(key, "é".encode(), "sha256").hex(),)]
+        (digest,) = spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()
+        assert digest == hmac.digest(key, "é".encode(), "sha256").hex()
 
 
 def test_the_query_leaves_no_address_number_or_token(spark, medium_folder):

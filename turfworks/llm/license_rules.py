@@ -91,7 +91,7 @@ postgresql       fee              for any purpose without fee and without a writ
 hpnd             fee              and its documentation for any purpose and without fee is hereby granted
 openssl          openssl          this product includes software developed by the openssl project
 apache-1.1       apache           this product includes software developed by the apache software foundation
-bsd-4-clause     redistribution   redistribution and use in source( \S+){1,120} all advertising materials mentioning( \S+){0,80}
+bsd-4-clause     redistribution   redistribution and use( \S+){1,120} all advertising materials( \S+){0,80}
 bsd-3-clause     redistribution   redistribution and use in source( \S+){1,160} to endorse or promote products
 bsd-2-clause     redistribution   redistribution and use in source( \S+){1,80} in binary form must reproduce
 zlib             misrepresented   the origin of this software must not be misrepresented
@@ -102,7 +102,7 @@ mpl-1.1          mozilla          this file are subject to the mozilla public li
 cddl             distribution     this file are subject to the terms of the common development and distribution license
 agpl-3           affero           the gnu affero general public license is a free copyleft license
 gpl-3            copyleft         the gnu general public license is a free copyleft license
-lgpl-3           lesser           gnu lesser general public license incorporates the terms and conditions of version 3( \S+){0,6}
+lgpl-3           lesser           gnu lesser general public license incorporates the terms( \S+){0,11}
 gfdl             invariant        with (no|the) invariant sections( \S+){0,20} front cover texts
 classpath        independent      give you permission to link this library with independent modules
 cc0              waived           has waived all copyright and related or neighbou?ring rights
@@ -152,18 +152,23 @@ cc-by-nc         namensnennung    (creative commons )?namensnennung nicht ?komme
 cc-by-nd         namensnennung    (creative commons )?namensnennung keine bearbeitung(en)?
 cc-by-sa         namensnennung    (creative commons )?namensnennung weitergabe unter gleichen bedingungen
 cc-by            namensnennung    creative commons (lizenz )?namensnennung
-cc-by-nc-nd      commerciale      (creative commons )?attribution pas d(’| )utilisation commerciale pas de modifications?
+cc-by-nc-nd      commerciale      (creative commons )?attribution pas d(’| )utilisation commerciale pas de modif\S+
 cc-by-nc-sa      commerciale      (creative commons )?attribution pas d(’| )utilisation commerciale partage
 cc-by-nc         commerciale      (creative commons )?attribution pas d(’| )utilisation commerciale
 cc-by-nd         attribution      (creative commons )?attribution pas de modifications?
 cc-by-sa         partage          (creative commons )?attribution partage dans les mêmes conditions
-cc-by-nc-nd      atribución,reconocimiento  (creative commons )?(atribución|reconocimiento) no ?comercial sin ?(obra ?)?derivadas?
-cc-by-nc-sa      atribución,reconocimiento  (creative commons )?(atribución|reconocimiento) no ?comercial compartir ?igual
-cc-by-nc         atribución,reconocimiento  (creative commons )?(atribución|reconocimiento) no ?comercial
-cc-by-nd         atribución,reconocimiento  (creative commons )?(atribución|reconocimiento) sin ?(obra ?)?derivadas?
-cc-by-sa         atribución,reconocimiento  (creative commons )?(atribución|reconocimiento) compartir ?igual
-cc-by            atribución,reconocimiento  creative commons (atribución|reconocimiento)
-cc-by            attribution      creative commons attribution
+cc-by-nc-nd      atribución       (creative commons )?atribución no ?comercial sin ?derivadas
+cc-by-nc-sa      atribución       (creative commons )?atribución no ?comercial compartir ?igual
+cc-by-nc         atribución       (creative commons )?atribución no ?comercial
+cc-by-nd         atribución       (creative commons )?atribución sin ?derivadas
+cc-by-sa         atribución       (creative commons )?atribución compartir ?igual
+cc-by            atribución       creative commons atribución
+cc-by-nc-nd      reconocimiento   (creative commons )?reconocimiento no ?comercial sin ?obra ?derivada
+cc-by-nc-sa      reconocimiento   (creative commons )?reconocimiento no ?comercial compartir ?igual
+cc-by-nc         reconocimiento   (creative commons )?reconocimiento no ?comercial
+cc-by-nd         reconocimiento   (creative commons )?reconocimiento sin ?obra ?derivada
+cc-by-sa         reconocimiento   (creative commons )?reconocimiento compartir ?igual
+cc-by            reconocimiento   creative commons reconocimiento
 cc0              commons          creative commons (zero|cc0|public domain dedication)
 mit-0            mit              mit no attribution( licen[sc]e)?
 mit              mit,expat        (mit|expat)( x11| style)? licen[sc]ed?
