@@ -26,6 +26,11 @@ def apply_inserts(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return table.unionByName(new_rows, allowMissingColumns=True).select(*table.columns)
 
 
+def follow_export(stored: DataFrame | None, exported: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table as it stands: the stored rows, if there are any yet, and the exported rows with new keys."""
+    return exported if stored is None else apply_inserts(stored, exported, keys)
+
+
 def apply_deletes(table: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the rows whose key is in ``doomed``."""
     return lookup(table, doomed, keys, "left_anti").select(*table.columns)

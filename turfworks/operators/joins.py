@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     that it measures as small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_bit = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)) < 0
+    key_bit = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)) < 0
     return (
         rows.withColumn("_key_bit", key_bit)
         .join(dimension.withColumn("_key_bit", key_bit), [*keys, "_key_bit"], how)
@@ -45,6 +45,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(table) if _fits_broadcast(rows.sparkSession, size) else table
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether the rows may be collected and broadcast."""
+    return _fits_broadcast(rows.sparkSession, rows.agg(_total_bytes(rows)).first()[0])
+
+
 def contains_join(rows: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Pair each row with every pattern row whose pattern its text contains, ignoring case.
 

@@ -4,24 +4,51 @@ They outlive the loss of any executor, and they give the optimizer true sizes to
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from turfworks.sources import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder that every executor can reach. It goes when the application ends."""
-    return files.make_temporary(spark, _shared_root(spark), f"turfworks-{purpose}")
+    """Make a new, empty folder that every executor can reach.
+
+    It goes at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
+    """
+    return files.make_temporary(spark, _scope_folder.get() or _shared_root(spark), f"turfworks-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends. Its tables must not be read after that."""
+    with files.staging(spark, _shared_root(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def on_first_use[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """Put work off until it is needed, and do it once. Its scratch outlives the scope that asks first."""
+    context = copy_context()
+    return cache(lambda: context.run(compute))
 
 
-def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute the rows once and return them as a table without lineage."""
+def materialise(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute the rows once and return them as a table without lineage, in their own types by default."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(read_as or rows.schema).parquet(folder)
 
 
 def materialise_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
