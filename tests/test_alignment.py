@@ -1,17 +1,19 @@
 """Request sheets from the folder to the queue, including reruns and interrupted runs."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import link, rows, table, territory, territory_tables, users
+from tests.support import frame, link, rows, table, territory, territory_tables, users
 from turfworks.alignment import jobs
 from turfworks.alignment.audit import log_requests, logged_requests
 from turfworks.alignment.intake import take_new_sheets
 from turfworks.alignment.selectors import expand_selectors
 from turfworks.alignment.streams import track_skill_assignments, track_zip_assignments
+from turfworks.crm.territories import SkillCatalogue
 from turfworks.owner_queue.folder import QUEUE_SCHEMA
 from turfworks.sources import files
 from turfworks.sources.csv import read_csv
@@ -242,12 +244,72 @@ def test_a_late_sheet_never_overrides_a_newer_request(tmp_path, tables, staff, s
         )
 
     drop_and_track("new.csv", "8,0100-CC01,cy,9,,,,,501,0200-CC01")
-    (folder / "unnumbered.csv").write_text(f"{HEADER}\n0100-CC01,ann,9,,,,,501,x\n")
+    (folder / "misnumbered.csv").write_text(f"Seq,{HEADER}\n9x,0100-CC01,ann,9,,,,,501,x\n,,,,,,,,222,B\n")
     late = drop_and_track("old.csv", '2,0100-CC01,di,"6,9",,,,,501,x', "3,nowhere,di,1,,,,,7,x")
     assert late == (
         [("00007", "x", 3, None, 1), ("00501", "0200-CC01", 8, 2, 2)],
         [(1, 6, "di", 2), (1, 9, "cy", 8)],
     )
     assert rows(track_zip_assignments(str(folder), tables, store)) == late[0]
-    assert rows(store.history("skill_requests_rejected"), "outcome") == [("unknown_territory",)]
-    assert set(rows(store.history("sheets_rejected"), "reason")) == {("lacks Seq",)}
+    assert rows(store.history("tracked_skill_requests_rejected"), "outcome") == [("unknown_territory",)]
+    assert set(rows(store.history("misnumbered_requests"), "line_no", "seq")) == {(1, "9x"), (2, None)}
+
+
+def test_wide_template_sheets_stream_in_the_order_they_were_saved(tmp_path, tables, staff, store):
+    folder, filler = tmp_path / "sheets", "," * 291
+    folder.mkdir()
+
+    def drop_and_track(name: str, saved: float, *lines: str):
+        (folder / name).write_text("\n".join(filler + line for line in [HEADER, *lines]))
+        os.utime(folder / name, (saved, saved))
+        return (
+            rows(track_zip_assignments(str(folder), tables, store)),
+            rows(track_skill_assignments(str(folder), tables, staff, store)),
+        )
+
+    drop_and_track("a.csv", 1.6e9, "0100-CC01,cy,9,,,,,501,0200-CC01")
+    assert drop_and_track("b.csv", 1.5e9, "0100-CC01,bob,6,,,,,7,y", '0100-CC01,di,"6,9",,,,,501,x') == (
+        [("00007", "y", 1, None, 1), ("00501", "0200-CC01", 1, 2, 2)],
+        [(1, 6, "di", 2), (1, 9, "cy", 1)],
+    )
+
+
+def test_a_touched_sheet_gives_no_requests_but_an_edited_one_does(tmp_path, store):
+    sheet, filler = tmp_path / "sheets" / "a.csv", "," * 291
+    sheet.parent.mkdir()
+
+    def save(town: str, saved: float) -> list[tuple]:
+        sheet.write_text(f"{filler}{HEADER}\n{filler},,,,,,,501,{town}\n")
+        os.utime(sheet, (saved, saved))
+        return rows(take_new_sheets(str(sheet.parent), store.run("intake")), "seq", "town")
+
+    assert save("x", 1.1e9) == [(1, "x")]
+    assert save("x", 1.2e9) == []
+    assert save("y", 1.3e9) == [(2, "y")]
+    assert save("x", 1.4e9) == []
+
+
+def test_a_run_of_manager_requests_rewrites_only_the_territories(spark, tmp_path, tables, staff):
+    office = Office(spark, tmp_path, tables, staff)
+    office.sheets = tmp_path / "managers only"
+    office.sheets.mkdir()
+    office.drop("a.csv", "0100-CC01,di,10,,,,,,")
+    office.align(MONDAY)
+    written = [bool(office.store.entries(name)) for name in ("territories", "territory_skills", "postal_mappings")]
+    assert written == [True, False, False]
+
+
+def test_a_later_export_adds_its_new_rows_and_undoes_nothing(spark, tables, staff, store):
+    jobs.change_managers(requests(spark, skill("0200-CC01", "cy", "10")), tables, staff, store.run("first"))
+    later = territory_tables(spark, [territory(2, "0200-CC01"), territory(3, "0300-CC01")])
+    jobs.change_managers(requests(spark, skill("0300-CC01", "di", "10")), later, staff, store.run("second"))
+    assert rows(store.latest("territories"), "territory_id", "owner_id") == [(1, "boss"), (2, "cy"), (3, "di")]
+
+
+def test_a_catalogue_code_may_select_several_skills(spark, tables, staff, store):
+    legend = frame(spark, "selector_code INT, skill_code INT", [(1, 21), (1, 22), (12, 9)])
+    tables = replace(tables, catalogue=SkillCatalogue.from_table(legend))
+    wanted = [skill("0200-CC01", "cy", "ALL", "1"), skill("0200-CC01", "di", "1"), skill("0200-CC01", "di", "9")]
+    updated = jobs.update_skills(requests(spark, *wanted), tables, staff, store.run("skills"))
+    assert rows(updated.where("territory_id = 2"), "skill_code", "owner_id") == [(9, "cy"), (21, "di"), (22, "di")]
+    assert rows(store.latest("skill_requests_rejected"), "outcome") == [("bad_selector",)]

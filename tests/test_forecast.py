@@ -6,6 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
@@ -20,8 +21,8 @@ from tests.support import (
 )
 from turfworks.forecast import queries
 from turfworks.forecast.forest import ForestSettings, forest_predictions, grove_sizes
-from turfworks.forecast.games import SCORE, STATISTICS
-from turfworks.forecast.jobs import Experiment, forecast_players, track_form
+from turfworks.forecast.games import SCORE, STATISTICS, read_game_logs
+from turfworks.forecast.jobs import Design, Experiment, forecast_players, track_form
 from turfworks.forecast.linear import fit_linear
 from turfworks.forecast.sql import FEATURE_SCREEN, FORECAST_FEATURES, PLAYER_FORM
 from turfworks.sources.tables import read_table, stream_table
@@ -152,10 +153,34 @@ def test_the_forest_depends_on_the_seed_but_not_on_layout_or_test_scores(spark,
     assert predictions(experiment.table, seed=2) != first
 
 
-@pytest.mark.parametrize("training_rows", [1, 10**6, 10**12])
+def test_every_grove_is_fitted_on_all_training_rows(spark, medium_folder, monkeypatch):
+    experiment, fitted = Experiment.prepare(read_table(spark, medium_folder, "game_logs")), []
+    fit = RandomForestRegressor.fit
+
+    def counting_fit(estimator, training):
+        fitted.append(training.count())
+        return fit(estimator, training)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting_fit)
+    experiment.forest(ForestSettings(trees=300, depth=1))
+    training_rows = experiment.table.where("NOT is_test").count()
+    assert training_rows > 4_000 and fitted == [training_rows] * 3
+
+
+def test_any_numeric_column_can_be_screened_and_the_splits_may_overlap(spark, tmp_path):
+    lines = (f"{n},Al,{n % 7 + 1},{(-1) ** n},{2 * (n % 7 + 1)}" for n in range(20))
+    (tmp_path / "log.csv").write_text("\n".join(["seq,player_name,touches,luck,fantasy_pts", *lines]))
+    games = read_game_logs(spark, str(tmp_path))
+    experiment = Experiment.prepare(games, Design(overlapping=True))
+    assert rows(experiment.screen, "feature", "selected") == [("luck", False), ("touches", True)]
+    assert rows(experiment.table.where("is_train"), "seq") == [(n,) for n in range(12, 20)]
+    assert rows(experiment.linear(), "seq") == [(n,) for n in range(10, 18)]
+    assert Experiment.prepare(games, Design(["luck"], threshold=0)).features[4:] == ["prev_luck"]
+
+
 @pytest.mark.parametrize("trees", [1, 7, 1000])
-def test_groves_add_up_to_the_forest(trees, training_rows):
-    sizes = grove_sizes(trees, training_rows)
+def test_groves_add_up_to_the_forest(trees):
+    sizes = grove_sizes(trees)
     assert sum(sizes) == trees and min(sizes) >= max(max(sizes) - 1, 1)
 
 

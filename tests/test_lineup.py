@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tests.support import frame, read_records, rows, run_sql, table
-from turfworks.lineup.knapsack import best_picks
+from turfworks.lineup.knapsack import best_roster, position_frontier
 from turfworks.lineup.queries import best_lineups, lineup_picks
 from turfworks.lineup.rosters import (
     QUOTAS,
@@ -49,8 +50,11 @@ def best_total(players: list[tuple], quotas: dict, cap: int) -> float | None:
 )
 def test_the_knapsack_finds_a_best_roster(players, quotas, cap, unit):
     players = [(position, salary * unit, points) for position, salary, points in players]
-    picks = best_picks(*map(np.array, zip(*players, strict=True)), quotas, cap)
-    roster = [players[pick] for pick in set(picks)]
+    groups = [[player for player in players if player[0] == position] for position in range(len(quotas))]
+    frontiers = [
+        position_frontier(*np.array(group).reshape(-1, 3).T[1:], quota, cap) for group, quota in zip(groups, quotas)
+    ]
+    roster = [group[pick] for group, picks in zip(groups, best_roster(frontiers, quotas, cap)) for pick in set(picks)]
     total = sum(player[2] for player in roster) if roster else None
     assert total == best_total(players, dict(enumerate(quotas)), cap)
     if roster:
@@ -105,6 +109,17 @@ def test_a_huge_slate_shrinks_to_a_bounded_shortlist(spark):
     assert sum(points for (points,) in rows(pick_rosters(pool, rules), "points")) == 2 * 19_980 + 8
 
 
+def test_a_slate_that_cannot_be_pruned_is_solved_exactly(spark):
+    """Points rise with salaries, so a best roster is one that spends the whole cap."""
+    salaries = np.random.default_rng(3).choice(range(3_500, 12_000), 5_000, replace=False).tolist()
+    players = [(1, f"p{n}", [*QUOTAS][n % 5], salary, salary / 128) for n, salary in enumerate(salaries)]
+    pool = frame(spark, POOL, players)
+    assert shortlist(pool).select(F.spark_partition_id()).distinct().count() > 1
+    picks = pick_rosters(pool).collect()
+    assert Counter(pick.roster_position for pick in set(picks)) == QUOTAS
+    assert sum(pick.salary for pick in picks) == SALARY_CAP
+
+
 def test_players_beaten_by_enough_cheaper_ones_leave_the_shortlist(spark):
     points = {1: 5.0, 2: 5.0, 3: 5.0, 4: 9.0, 5: 6.0, 6: 6.0, 7: 1.0}
     pool = frame(spark, POOL, [(1, f"p{salary}", "C", salary, points[salary]) for salary in points])
@@ -123,8 +138,8 @@ def test_the_solver_runs_where_the_package_is_not_installed(tmp_path):
         "import pickle, sys; sys.modules['turfworks'] = None; "
         "solve, arguments = pickle.load(sys.stdin.buffer); print(solve(*arguments))"
     )
-    task = best_picks, (np.array([0, 0]), np.array([5, 4]), np.array([1.0, 2.0]), [1], 9)
+    task = best_roster, ([position_frontier(np.array([5, 4]), np.array([1.0, 2.0]), 1, 9)], [1], 9)
     printed = subprocess.check_output(
         [sys.executable, "-c", script], input=cloudpickle.dumps(task), cwd=tmp_path
     )
-    assert printed.strip() == b"[1]"
+    assert printed.strip() == b"[[1]]"

@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows, users
 from turfworks.owner_queue.jobs import drain_queue, keep_file_ledger, log_owner_writes
 from turfworks.sources import files
+from turfworks.sources.store import Store
 
 
 @pytest.fixture
@@ -45,6 +47,38 @@ def test_files_are_routed_by_name_and_bad_lines_are_quarantined(queue, known, st
         (5, "malformed"),
         (6, "unknown_file"),
     ]
+    unreadable = store.history("queue_lines_rejected").where("seq = 3")
+    assert rows(unreadable, "line_no", "line_text") == [(3, "x,bob,2019-08-01,3")]
+    assert rows(store.history("applied_writes"), "seq", "step_no", "owner_id") == [
+        (1, 1, "bob"),
+        (4, 1, "PLACEHOLDER"),
+        (4, 2, "cy"),
+    ]
+
+
+def test_two_column_files_of_one_stamp_do_not_depend_on_batching(spark, queue, known, tmp_path):
+    stamp = "2019-09-05_14-07-31"
+    (queue / f"assoc_loc_b_{stamp}.csv").write_text("0,1\n1,cy\n")
+    (queue / f"assoc_loc_a_{stamp}.csv").write_text("0,1\n2,cy\n2,bob\n1,bob\n")
+    outcomes = []
+    for size in (1, 2):
+        store = Store(spark, str(tmp_path / f"store{size}"))
+        drained = drain_queue(str(queue), *known, store, size)
+        ledger, log = keep_file_ledger(str(queue), store, size), log_owner_writes(str(queue), *known, store, size)
+        outcomes.append((owners(drained), rows(ledger), rows(log)))
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[0][0] == [(1, "cy", 1), (2, "bob", 2), (3, "ann", None)]
+
+
+def test_the_locations_are_computed_once_and_only_if_a_file_waits(spark, queue, known, store):
+    sites, staff = known
+    reads = spark.sparkContext.accumulator(0)
+    counted = sites.where(F.udf(lambda _: reads.add(1) is None, "boolean")("location_id"))
+    for number in (1, 2):
+        drop(queue, f"assoc_loc_{number}.csv", f"1,bob,2019-08-01,{number}")
+    for _ in range(2):
+        drain_queue(str(queue), counted, staff, store, files_per_batch=1)
+        assert reads.value == 3
 
 
 def test_a_late_file_does_not_undo_a_newer_change(queue, known, store):

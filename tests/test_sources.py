@@ -9,10 +9,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
-from turfworks.plans.scratch import materialise, scratch_folder
-from turfworks.sources.csv import read_csv, write_csv
-from turfworks.sources.sheets import SheetFormat, import_table, parse_sheets, scan_sheets
+from tests.support import frame, rows, settings
+from turfworks.plans.scratch import materialise, on_first_use, scratch_folder
+from turfworks.plans.shaping import concurrently
+from turfworks.sources import files
+from turfworks.sources.csv import CsvFormat, read_csv, write_csv
+from turfworks.sources.inputs import read_input
+from turfworks.sources.sheets import SheetFormat, import_table, parse_sheets, scan_sheets, stream_sheets
+from turfworks.streaming.batches import drain
 
 NOON = datetime(2019, 8, 1, 12)
 
@@ -30,7 +34,11 @@ def test_csv_text_survives_unchanged(spark, tmp_path, encoding, extra):
     given = frame(spark, schema, [(text, n, text) for n, text in enumerate(awkward_texts(extra))])
     write_csv(given, str(tmp_path / "out"), encoding)
     (tmp_path / "out" / "empty.csv").touch()
-    assert rows(read_csv(spark, str(tmp_path / "out"), schema, encoding)) == rows(given)
+    assert rows(read_csv(spark, str(tmp_path / "out"), schema, CsvFormat(encoding))) == rows(given)
+
+    scan = scan_sheets(spark, str(tmp_path / "out"), SheetFormat(encoding, quoted_blank_is_text=True))
+    sheets = parse_sheets(scan, {name: name for name in given.columns}, given.columns)
+    assert rows(sheets.rows.withColumn("n", F.col("n").cast("int")), *given.columns) == rows(given)
 
 
 def test_compressed_csv_files_are_read_too(spark, tmp_path):
@@ -63,6 +71,56 @@ def test_each_sheet_has_its_own_column_order(spark, tmp_path):
     assert rows(sheets.rejected(), "file_name", "reason") == [("lacking.csv", "lacks Town")]
 
 
+def test_a_sheet_may_have_any_width(spark, tmp_path):
+    filler = ",".join(f"c{n}" for n in range(298))
+    (tmp_path / "wide.csv").write_text(f'{filler},Child,Parent\n{filler},a,"b,c"\n\nshort\n{filler},5" disk,d,e\n')
+    imported, _ = import_table(spark, str(tmp_path), "role_edges", {"child_role": "Child", "parent_role": "Parent"})
+    assert rows(imported) == [(1, "a", "b,c"), (2, None, None), (3, '5" disk', "d")]
+
+
+def test_long_sheets_and_long_cells_are_read_whole(spark, tmp_path):
+    records = [(str(n), "x,\n" * (500_000 if n == 7 else n % 50 + 1)) for n in range(40_000)]
+    (tmp_path / "a.csv").write_text("n,text\r\n" + "".join(f'{n},"{text}"\r\n' for n, text in records))
+    sheets = parse_sheets(scan_sheets(spark, str(tmp_path)), {"n": "n", "text": "text"}, ["n"])
+    assert rows(sheets.rows, "n", "text") == sorted(records)
+
+
+def test_a_file_without_line_breaks_is_shared_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(5_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        whole, split = (
+            read_csv(spark, str(tmp_path), "n INT, text STRING", CsvFormat(line_breaks=breaks))
+            for breaks in (True, False)
+        )
+        assert rows(whole) == rows(split)
+        assert split.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_an_unreadable_cell_is_quarantined_or_else_an_error(spark, tmp_path, store):
+    path = tmp_path / "a.csv"
+    path.write_text("seq,slate_id,nickname,roster_position,salary,team,injury\n1,1,Al,C,lots,,\n2,1,Bo,C, ,,\n")
+    salaries = read_input(spark, str(path), "slate_salaries", run=store.run("load"))
+    assert rows(salaries, "nickname", "salary") == [("Al", None), ("Bo", None)]
+    assert rows(store.latest("slate_salaries_unreadable_cells"), "seq", "column", "cell") == [(1, "salary", "lots")]
+    with pytest.raises(Exception, match="lots"):
+        read_input(spark, str(path), "slate_salaries").collect()
+
+
+def test_a_batch_frees_its_scratch_but_not_what_the_drain_shares(spark, tmp_path, store):
+    (tmp_path / "sheets").mkdir()
+    for name in "ab":
+        (tmp_path / "sheets" / f"{name}.csv").write_text("n\n1\n")
+    shared, written = on_first_use(lambda: materialise(spark.range(3))), []
+
+    def handle(batch, _):
+        assert shared().count() == 3
+        written.extend(concurrently(spark, lambda: materialise(batch))[0].inputFiles())
+
+    drain(stream_sheets(spark, str(tmp_path / "sheets"), files_per_batch=1), store, "trial", handle)
+    assert len(written) == 2 and not any(files.exists(spark, path) for path in written)
+    assert shared().count() == 3
+
+
 def test_line_numbers_run_on_through_the_parts_of_a_drop(spark, tmp_path):
     records = [("big/é.csv", n) for n in range(1, 900)] + [("_small", 1), ("", 1)]
     folder = str(tmp_path / "drops")
@@ -85,7 +143,8 @@ def test_sheets_become_an_input_table_in_reading_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Pay,Name\nmuch,Zoë\n", "latin-1")
     (tmp_path / "a.csv").write_text("Name,Pay\nAl,3500\nBo,4000\n")
     headings = {"nickname": "Name", "salary": "Pay"}
-    imported = import_table(spark, str(tmp_path), "slate_salaries", headings, SheetFormat("latin-1"))
+    imported, unreadable = import_table(spark, str(tmp_path), "slate_salaries", headings, SheetFormat("latin-1"))
+    assert rows(unreadable) == [("b.csv", 1, "Pay", "much", "not of type int")]
     assert rows(imported, "seq", "nickname", "salary", "team") == [
         (1, "Al", 3500, None),
         (2, "Bo", 4000, None),

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.alignment.requests import REQUEST_CELLS, request_sheets
+from turfworks.alignment.requests import REQUEST_CELLS, quarantine_misnumbered, request_sheets
+from turfworks.operators.changes import apply_updates
 from turfworks.operators.joins import lookup
 from turfworks.operators.ordered import in_order
+from turfworks.plans.shaping import concurrently
 from turfworks.sources.csv import list_csv_files
 from turfworks.sources.sheets import SheetFormat, scan_sheets
 from turfworks.sources.store import Run
@@ -17,7 +19,8 @@ def take_new_sheets(folder: str, run: Run, form: SheetFormat = SheetFormat()) ->
     """The request rows of the sheets that no earlier run took, numbered on from those runs.
 
     ``sheet_files`` lists each file a run took and why it was rejected, if it was. Sheets stay in
-    the folder and may be archived at any time after the run; one that is saved again counts as new.
+    the folder and may be archived at any time after the run. One that is saved again counts as new
+    only if its requests differ from all that it held before, so copying a folder back replays nothing.
     Rows are read in the order of their own ``seq``, else of file name and line.
     """
     if (taken := run.written("request_rows")) is not None:
@@ -29,16 +32,32 @@ def take_new_sheets(folder: str, run: Run, form: SheetFormat = SheetFormat()) ->
         new_files, rows_so_far = sheets.files, F.lit(0)
     else:
         sheets = request_sheets(_from_oldest_new_file(scan, folder, earlier))
-        new_files = sheets.files.join(earlier, _FILE_VERSION, "left_anti").select(*earlier.columns)
+        new_files = sheets.files.join(earlier, _FILE_VERSION, "left_anti")
+        new_files = _pass_over_unchanged(new_files, sheets.digests(), run).select(*earlier.columns)
         rows_so_far = F.coalesce(earlier.select(F.sum("record_count")).scalar(), F.lit(0))
 
-    claimed = lookup(sheets.rows, run.write("sheet_files", new_files), "path", "left_semi")
+    taken = run.write("sheet_files", new_files).where(F.col("reason").isNull())
+    claimed, _ = concurrently(
+        run.store.spark,
+        lambda: quarantine_misnumbered(lookup(sheets.with_layout(), taken, "path", "left_semi"), run),
+        lambda: run.write("sheet_digests", sheets.digests().join(taken, "path", "left_semi")),
+    )
     numbered = in_order(claimed, [], ["seq", "file_name", "line_no"]).select(
         (rows_so_far + F.col("position") + 1).alias("seq"), "file_name", "line_no", *REQUEST_CELLS
     )
     return run.write("request_rows", numbered)
 
 
+def _pass_over_unchanged(new_files: DataFrame, digests: DataFrame, run: Run) -> DataFrame:
+    """Give a reason, and no records, to the files whose content an earlier run took from that path."""
+    if (seen := run.history_before("sheet_digests")) is None:
+        return new_files
+    unchanged = digests.join(seen, ["path", "digest"], "left_semi").select(
+        "path", F.lit("unchanged").alias("reason"), F.lit(0).cast("long").alias("record_count")
+    )
+    return apply_updates(new_files, unchanged, ["path"])
+
+
 def _from_oldest_new_file(scan: DataFrame, folder: str, earlier: DataFrame) -> DataFrame:
     """Leave out the files older than every new one. Spark applies this before it opens any."""
     new_files = list_csv_files(scan.sparkSession, folder).join(earlier, _FILE_VERSION, "left_anti")

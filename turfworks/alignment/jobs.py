@@ -1,6 +1,6 @@
 """Jobs that apply requests to the territory tables in a store.
 
-``tables`` seeds a new store; once a table has been written, runs continue from the stored one.
+Runs continue from the stored tables, and take from ``tables`` only the rows that those lack.
 Calling a job again with the same run finishes whatever is missing and repeats nothing.
 """
 
@@ -42,6 +42,7 @@ def run_alignment(
     Zips move first, so skill requests may name the territories created for them. Territories are
     realigned once, on the final state, and only if a request selected one of their location skills.
     A run that stopped halfway holds its sheets, so it must be resumed before another may start.
+    Only the tables that the requests change are written again.
     """
     finished = {run.label, *run.store.entries("queued_owner_changes")}
     if unfinished := run.store.entries("sheet_files").keys() - finished:
@@ -50,10 +51,16 @@ def run_alignment(
     rows = take_new_sheets(sheet_folder, run, form)
     if rows.isEmpty():
         return run.write("queued_owner_changes", run.store.spark.createDataFrame([], _QUEUED_CHANGES))
-    tables, _ = _move_zips(rows, tables.before(run), run)
+    tables, _, changed = _move_zips(rows, tables.before(run), run)
     accepted, _ = quarantine_skill_requests(rows, tables, users, run)
-    tables = _with_new_managers(tables, skills.new_managers(accepted))
-    tables = replace(tables, skills=skills.assign_skills(accepted, tables)).save(run)
+    (outcomes,) = accepted.agg(F.collect_set("outcome")).first()
+    if "manager_change" in outcomes:
+        tables = _with_new_managers(tables, skills.new_managers(accepted))
+        changed.add("territories")
+    if "skill_change" in outcomes:
+        tables = replace(tables, skills=skills.assign_skills(accepted, tables))
+        changed.add("skills")
+    tables = tables.save(run, *changed)
 
     triggered = accepted.where(triggers_realignment()).select("territory_id").distinct()
     changes, _ = concurrently(
@@ -69,8 +76,8 @@ def run_alignment(
 
 def align_zips(rows: DataFrame, tables: TerritoryTables, run: Run) -> DataFrame:
     """Apply the zip requests, and return every mapping with its territory before and after."""
-    tables, moves = _move_zips(rows, tables.before(run), run)
-    tables = tables.save(run)
+    tables, moves, changed = _move_zips(rows, tables.before(run), run)
+    tables = tables.save(run, *changed)
     names = tables.territories.select("territory_id", "territory_name")
     return (
         lookup(tables.mappings, names, "territory_id")
@@ -142,8 +149,8 @@ def quarantine_zip_requests(plan: ZipPlan, run: Run) -> tuple[DataFrame, DataFra
 
 def _move_zips(
     rows: DataFrame, tables: TerritoryTables, run: Run
-) -> tuple[TerritoryTables, DataFrame]:
-    """Record what the zip requests do; returns the unsaved new state and the moves."""
+) -> tuple[TerritoryTables, DataFrame, set[str]]:
+    """Record what the zip requests do; returns the unsaved new state, the moves and the tables changed."""
     plan = ZipPlan.make(rows, tables)
     created, _ = concurrently(
         run.store.spark,
@@ -151,9 +158,15 @@ def _move_zips(
         lambda: quarantine_zip_requests(plan, run),
     )
     moves = run.write("zip_moves", plan.moves(created))
-    updates = moves.select("mapping_id", "territory_id")
-    moved = replace(tables, mappings=apply_updates(tables.mappings, updates, ["mapping_id"]))
-    return insert_territories(created, moved), moves
+    changed = set()
+    if not moves.isEmpty():
+        updates = moves.select("mapping_id", "territory_id")
+        tables = replace(tables, mappings=apply_updates(tables.mappings, updates, ["mapping_id"]))
+        changed.add("mappings")
+    if not created.isEmpty():
+        tables = insert_territories(created, tables)
+        changed |= {"territories", "skills"}
+    return tables, moves, changed
 
 
 def _create_territories(plan: ZipPlan, tables: TerritoryTables, run: Run) -> DataFrame:

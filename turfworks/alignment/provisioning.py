@@ -1,14 +1,11 @@
 """Creating requested territories that do not exist from a similar territory of the same town."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.crm.territories import (
-    LOCATION_TERRITORY,
-    SKILL_CODES,
-    TerritoryTables,
-    new_skill_columns,
-)
+from turfworks.crm.territories import LOCATION_TERRITORY, TerritoryTables, new_skill_columns
 from turfworks.functions.text import before_hyphen
 from turfworks.operators.changes import apply_inserts
 from turfworks.operators.joins import contains_join, lookup
@@ -64,12 +61,12 @@ def copy_templates(templated: DataFrame, tables: TerritoryTables) -> DataFrame:
 def insert_territories(new_territories: DataFrame, tables: TerritoryTables) -> TerritoryTables:
     """The state with the new territories added, each with all skills active and unowned."""
     skills = new_territories.select(
-        "territory_id", F.explode(F.lit(SKILL_CODES)).alias("skill_code")
+        "territory_id", F.explode(F.lit(tables.catalogue.skill_codes)).alias("skill_code")
     ).withColumns(new_skill_columns())
-    return TerritoryTables(
-        apply_inserts(tables.territories, new_territories, ["territory_id"]),
-        apply_inserts(tables.skills, skills, ["territory_id", "skill_code"]),
-        tables.mappings,
+    return replace(
+        tables,
+        territories=apply_inserts(tables.territories, new_territories, ["territory_id"]),
+        skills=apply_inserts(tables.skills, skills, ["territory_id", "skill_code"]),
     )
 
 

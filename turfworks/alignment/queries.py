@@ -7,7 +7,7 @@ from turfworks.alignment import audit, jobs, reports
 from turfworks.alignment.requests import is_skill_request
 from turfworks.alignment.selectors import expand_selectors, triggers_realignment
 from turfworks.alignment.zips import ZipPlan
-from turfworks.crm.territories import TerritoryTables
+from turfworks.crm.territories import SkillCatalogue, TerritoryTables
 from turfworks.functions.arrays import sorted_text
 from turfworks.sources.store import scratch_run
 from turfworks.sources.tables import read_table
@@ -55,7 +55,7 @@ def skill_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def skill_selector_expansion(spark: SparkSession, folder: str) -> DataFrame:
     """The skill codes that each request's hand-typed selector means."""
     requests = read_table(spark, folder, "request_rows").where(is_skill_request())
-    return expand_selectors(requests).select(
+    return expand_selectors(requests, SkillCatalogue.read(spark, folder)).select(
         "seq",
         "selector_kind",
         sorted_text("skill_codes", ",").alias("skill_codes"),

@@ -1,11 +1,10 @@
 """The request sheet, in which a block of skill requests stands beside a block of zip requests."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.sources.sheets import Sheets, parse_sheets
+from turfworks.sources.store import Run
 
 # Each request cell and its heading in the sheet template.
 SKILL_HEADINGS = {
@@ -18,11 +17,23 @@ ZIP_HEADINGS = {"zip": "Zip", "town": "Town"}
 REQUEST_CELLS = [*SKILL_HEADINGS, *ZIP_HEADINGS]
 
 
-def request_sheets(scan: DataFrame, require_seq: bool = False) -> Sheets:
+def request_sheets(scan: DataFrame) -> Sheets:
     """Parse scanned request sheets. They may number their records in a column headed ``Seq``."""
-    headings = {**SKILL_HEADINGS, **ZIP_HEADINGS, "seq": "Seq"}
-    sheets = parse_sheets(scan, headings, required=headings if require_seq else REQUEST_CELLS)
-    return replace(sheets, rows=sheets.rows.withColumn("seq", F.col("seq").try_cast("long")))
+    return parse_sheets(scan, {**SKILL_HEADINGS, **ZIP_HEADINGS, "seq": "Seq"}, required=REQUEST_CELLS)
+
+
+def quarantine_misnumbered(rows: DataFrame, run: Run) -> DataFrame:
+    """Read the ``seq`` of rows that come with their layout, and return those that can be put in order.
+
+    In a sheet that has a ``Seq`` column, a request without a whole number there goes to
+    ``misnumbered_requests``. In a sheet without that column, every ``seq`` is null.
+    """
+    number = F.col("seq").try_cast("long")
+    misnumbered = (F.col("at.seq") >= 0) & number.isNull() & (is_skill_request() | is_zip_request())
+    reason = F.lit("unreadable Seq").alias("reason")
+    rejected = rows.where(misnumbered).select("file_name", "line_no", "seq", *REQUEST_CELLS, reason)
+    run.write("misnumbered_requests", rejected)
+    return rows.where(~misnumbered).withColumn("seq", number)
 
 
 def is_skill_request() -> Column:

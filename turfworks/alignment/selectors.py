@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.crm.territories import LOCATION_SKILLS, SKILL_CODES
+from turfworks.crm.territories import LOCATION_SKILLS, SkillCatalogue
 
 # The selector for every skill, and the code that asks for a new manager instead of a skill.
 EVERY_SKILL = "ALL"
@@ -12,12 +12,12 @@ MANAGER_CODE = 10
 _NUMBER_LIST = r"\A *+[0-9]++ *+(?:, *+[0-9]++ *+)*+\z"
 
 
-def expand_selectors(requests: DataFrame) -> DataFrame:
+def expand_selectors(requests: DataFrame, catalogue: SkillCatalogue = SkillCatalogue()) -> DataFrame:
     """Add ``selector_kind`` ('skills', 'manager' or 'invalid') and the ascending ``skill_codes``.
 
     Exceptions count only beside 'ALL', and exclude nothing unless they are a list of numbers.
     """
-    known = F.lit(SKILL_CODES)
+    known = F.lit(sorted(catalogue.skills_by_selector.keys() - {MANAGER_CODE}))
     none = F.array().cast("array<int>")
     listed = _numbers(F.col("skills_replace"))
     selects_all = F.upper("skills_replace") == EVERY_SKILL
@@ -32,7 +32,7 @@ def expand_selectors(requests: DataFrame) -> DataFrame:
         .when(lists_skills, F.array_intersect(known, listed))
         .otherwise(none)
     )
-    return requests.withColumns({"selector_kind": kind, "skill_codes": codes})
+    return requests.withColumns({"selector_kind": kind, "skill_codes": catalogue.selected_by(codes)})
 
 
 def triggers_realignment() -> Column:

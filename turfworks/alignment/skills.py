@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turfworks.alignment.requests import SKILL_HEADINGS, is_skill_request
 from turfworks.alignment.selectors import expand_selectors
-from turfworks.crm.territories import SKILL_CODES, TerritoryTables, new_skill_columns
+from turfworks.crm.territories import TerritoryTables, new_skill_columns
 from turfworks.functions.text import differs
 from turfworks.operators.joins import lookup, mark_known
 
@@ -22,7 +22,7 @@ def review_skill_requests(rows: DataFrame, tables: TerritoryTables, users: DataF
         .when(F.col("selector_kind") == "manager", "manager_change")
         .otherwise("skill_change")
     )
-    return expand_selectors(resolved).select(
+    return expand_selectors(resolved, tables.catalogue).select(
         *requests.columns, "territory_id", "skill_codes", outcome.alias("outcome")
     )
 
@@ -42,7 +42,7 @@ def assign_skills(reviewed: DataFrame, tables: TerritoryTables) -> DataFrame:
     selected_at = F.when(F.array_contains("skill_codes", F.col("skill_code")), F.col("seq"))
     requested = (
         reviewed.where(F.col("outcome") == "skill_change")
-        .withColumn("skill_code", F.explode(F.lit(SKILL_CODES)))
+        .withColumn("skill_code", F.explode(F.lit(tables.catalogue.skill_codes)))
         .groupBy("territory_id", "skill_code")
         .agg(
             F.min_by("employee_add", "seq").alias("first_employee"),

@@ -1,21 +1,26 @@
 """Streams that keep the requested state up to date as sheets are dropped.
 
-These sheets need a ``Seq`` column: it is what keeps a late sheet from overriding a newer request.
+A late sheet never overrides a newer request. Requests go by their ``Seq`` if their sheet has that
+column. Those of a plain template sheet come after all numbered ones, by the sheet's time (the run stamp
+in its name, else its last change), its name and their line, which is then their ``last_seq``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.alignment.jobs import quarantine_skill_requests
-from turfworks.alignment.requests import request_sheets
+from turfworks.alignment.requests import quarantine_misnumbered, request_sheets
+from turfworks.alignment.skills import is_accepted, review_skill_requests
 from turfworks.alignment.zips import zip_requests
 from turfworks.crm.territories import TerritoryTables
+from turfworks.functions.clock import stamped_time
 from turfworks.operators.groups import last_per_key
 from turfworks.operators.joins import lookup
 from turfworks.sources.sheets import SheetFormat, stream_sheets
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
 
+_ORDER = ["last_sheet", "last_seq"]
+
 
 def track_zip_assignments(
     folder: str,
@@ -27,23 +32,21 @@ def track_zip_assignments(
     """Fold new sheets into ``zip_assignments``, each zip's latest wanted territory, and return it."""
 
     def latest(requests: DataFrame) -> DataFrame:
-        return requests.groupBy("padded_zip").agg(
-            F.max_by("town", "last_seq").alias("town"),
-            F.max("last_seq").alias("last_seq"),
-            F.sum("request_count").alias("request_count"),
-        )
+        last, count = F.max(F.struct(*_ORDER, "town")).alias("last"), F.sum("request_count")
+        totals = requests.groupBy("padded_zip").agg(last, count.alias("request_count"))
+        return totals.select("padded_zip", "last.*", "request_count")
 
     def summarise(batch: DataFrame, run: Run) -> DataFrame:
-        requests = zip_requests(_request_rows(batch, run)).withColumnRenamed("seq", "last_seq")
-        return latest(requests.withColumn("request_count", F.lit(1)))
+        requests = zip_requests(_request_rows(batch, run))
+        return latest(requests.select("padded_zip", "town", "seq.*", F.lit(1).alias("request_count")))
 
     def combine(summaries: DataFrame) -> DataFrame:
         return lookup(latest(summaries), tables.ids_by_name("town"), "town").select(
-            "padded_zip", "town", "last_seq", "territory_id", "request_count"
+            "padded_zip", "town", *_ORDER, "territory_id", "request_count"
         )
 
     stream = stream_sheets(store.spark, folder, form, files_per_batch)
-    return maintain_table(stream, store, "zip_assignments", summarise, merge_by(combine))
+    return maintain_table(stream, store, "zip_assignments", summarise, merge_by(combine)).drop("last_sheet")
 
 
 def track_skill_assignments(
@@ -57,23 +60,30 @@ def track_skill_assignments(
     """Fold new sheets into ``skill_assignments``, each skill's latest wanted owner, and return it."""
 
     def latest(assignments: DataFrame) -> DataFrame:
-        return last_per_key(assignments, ["territory_id", "skill_code"], ["last_seq"])
+        return last_per_key(assignments, ["territory_id", "skill_code"], _ORDER)
 
     def summarise(batch: DataFrame, run: Run) -> DataFrame:
-        accepted, _ = quarantine_skill_requests(_request_rows(batch, run), tables, users, run)
+        reviewed = review_skill_requests(_request_rows(batch, run), tables, users)
+        accepted, _ = run.write_apart("tracked_skill_requests", reviewed, is_accepted())
         assignments = accepted.select(
             "territory_id",
             F.explode("skill_codes").alias("skill_code"),
             F.col("employee_add").alias("owner_id"),
-            F.col("seq").alias("last_seq"),
+            "seq.*",
         )
         return latest(assignments)
 
     stream = stream_sheets(store.spark, folder, form, files_per_batch)
-    return maintain_table(stream, store, "skill_assignments", summarise, merge_by(latest))
+    return maintain_table(stream, store, "skill_assignments", summarise, merge_by(latest)).drop("last_sheet")
 
 
 def _request_rows(batch: DataFrame, run: Run) -> DataFrame:
-    sheets = request_sheets(batch, require_seq=True)
+    """The rows of a micro-batch, each with its whole place in the order as ``seq``."""
+    sheets = request_sheets(batch)
     run.write("sheets_rejected", sheets.rejected())
-    return sheets.rows
+    saved_at = F.coalesce(stamped_time("file_name"), F.convert_timezone(None, F.lit("UTC"), "modified_at"))
+    sheet = F.struct(saved_at.alias("saved_at"), "file_name", F.length("path").alias("path_length"), "path")
+    place = F.struct(
+        F.when(F.col("seq").isNull(), sheet).alias("last_sheet"), F.coalesce("seq", "file_line").alias("last_seq")
+    )
+    return quarantine_misnumbered(sheets.with_layout(), run).withColumn("seq", place)

@@ -14,7 +14,7 @@ from turfworks.crm.territories import TerritoryTables
 from turfworks.delisting.jobs import delist, realign_delisted
 from turfworks.delisting.scope import Delisting
 from turfworks.forecast.forest import ForestSettings
-from turfworks.forecast.jobs import track_form
+from turfworks.forecast.jobs import Design, track_form
 from turfworks.hierarchy.managers import COMPANY_WORDS, audit_managers
 from turfworks.hierarchy.roles import TOP_ROLE
 from turfworks.lineup.jobs import forecast_and_pick
@@ -27,9 +27,10 @@ from turfworks.ownership.jobs import realign
 from turfworks.ownership.realign import VERTICAL_SKILLS
 from turfworks.renumbering.jobs import rename_territories
 from turfworks.session import build_session
+from turfworks.sources.csv import CsvFormat
 from turfworks.sources.sheets import SheetFormat, import_table
 from turfworks.sources.store import Run, Store
-from turfworks.sources.tables import SCHEMAS, read_table, read_tables, stream_table
+from turfworks.sources.tables import ALL_SCHEMAS, read_table, read_tables, stream_table
 from turfworks.titles.jobs import ensure_model, extract_arriving_artists, extract_artists
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -53,9 +54,13 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn CSV sheets with headings of their own into one of the input tables."""
-    form = SheetFormat(options.encoding, options.width)
-    rows = import_table(spark, options.sheets, options.table, dict(options.column), form)
-    return _saved(rows, f"{options.tables}/{options.table}.parquet")
+    form = SheetFormat(options.encoding)
+    rows, unreadable = import_table(spark, options.sheets, options.table, dict(options.column), form)
+    table = _saved(rows, f"{options.tables}/{options.table}.parquet")
+    quarantine = f"{options.tables}/{options.table}_unreadable_cells.parquet"
+    if count := _saved(unreadable, quarantine).count():
+        print(f"{count} cells could not be read and are null; see {quarantine}")
+    return table
 
 
 def _align(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -116,18 +121,22 @@ def _managers(spark: SparkSession, options: Namespace) -> DataFrame:
 def _lineups(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast players and pick the best roster of every slate."""
     rules = RosterRules(dict(options.quota), options.cap, options.exclude)
-    forest = ForestSettings(trees=options.trees, seed=options.seed)
-    return forecast_and_pick(options.games, options.salaries, _run(spark, options), rules, forest)
+    forest = ForestSettings(options.trees, options.depth, options.seed)
+    design = Design(options.statistic, options.threshold, options.overlapping_split)
+    form, run = CsvFormat(options.encoding, options.line_breaks), _run(spark, options)
+    return forecast_and_pick(options.games, options.salaries, run, rules, forest, design, form)
 
 
 def _artists(spark: SparkSession, options: Namespace) -> DataFrame:
     """Extract the artist names of event titles."""
-    return extract_artists(options.titles, options.model, _run(spark, options), options.encoding)
+    form = CsvFormat(options.encoding, options.line_breaks)
+    return extract_artists(options.titles, options.model, _run(spark, options), form)
 
 
 def _track_requests(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fold new numbered request sheets into the requested state of every zip and skill."""
-    store, tables = Store(spark, options.store), TerritoryTables.read(spark, options.tables)
+    """Fold new request sheets into the requested state of every zip and skill."""
+    store = Store(spark, options.store)
+    tables = TerritoryTables.read(spark, options.tables).before(store.run(options.job))
     track_skill_assignments(options.sheets, tables, read_table(spark, options.tables, "crm_users"), store)
     return track_zip_assignments(options.sheets, tables, store)
 
@@ -195,7 +204,7 @@ def _quota(text: str) -> tuple[str, int]:
 
 _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a name that `list` shows"},
-    "table": {"choices": sorted(SCHEMAS)},
+    "table": {"choices": sorted(ALL_SCHEMAS)},
     "--tables": {"required": True, "help": "folder of exported <table>.parquet"},
     "--store": {"required": True, "help": "folder for the job's tables, logs and quarantines"},
     "--sheets": {"required": True, "help": "folder of CSV sheets"},
@@ -208,7 +217,11 @@ _ARGUMENTS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time of the run; default: now"},
     "--encoding": {"default": "utf-8"},
     "--column": {"type": _pair, "nargs": "+", "required": True, "metavar": "COLUMN=HEADING"},
-    "--width": {"type": int, "default": 100, "help": "how many columns of a sheet are looked at"},
+    "--no-line-breaks": {
+        "dest": "line_breaks",
+        "action": "store_false",
+        "help": "no cell holds a line break, so several tasks may share a large file",
+    },
     "--vertical": {
         "type": _vertical_skill,
         "nargs": "+",
@@ -231,12 +244,16 @@ _ARGUMENTS = {
     "--cap": {"type": int, "default": SALARY_CAP, "help": "salary cap"},
     "--exclude": {"nargs": "+", "default": [], "help": "players never to pick"},
     "--trees": {"type": int, "default": ForestSettings.trees},
+    "--depth": {"type": int, "default": ForestSettings.depth, "help": "of the trees; at most 30"},
+    "--statistic": {"nargs": "+", "help": "the columns to screen; default: all numeric ones"},
+    "--threshold": {"type": float, "default": Design.threshold, "help": "share that a statistic must explain"},
+    "--overlapping-split": {"action": "store_true", "help": "train on the last games and test on the first"},
     "--seed": {"type": int, "default": ForestSettings.seed},
 }
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "query": (_query, "name --tables --output"),
-    "import": (_import, "table --sheets --tables --column --encoding --width"),
+    "import": (_import, "table --sheets --tables --column --encoding"),
     "align": (_align, "--tables --store --sheets --queue --encoding --vertical --run-time"),
     "realign": (_realign, "--tables --store --queue --territory --all --vertical --run-time"),
     "drain": (_drain, "--tables --store --queue"),
@@ -247,8 +264,12 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "renumber": (_renumber, "--tables --store --run-time"),
     "reconcile": (_reconcile, "--tables --store --object --picklists --cutoff --run-time"),
     "managers": (_managers, "--tables --store --root --company-word --run-time"),
-    "lineups": (_lineups, "--games --salaries --store --quota --cap --exclude --trees --seed --run-time"),
-    "artists": (_artists, "--titles --model --store --encoding --run-time"),
+    "lineups": (
+        _lineups,
+        """--games --salaries --store --encoding --no-line-breaks --statistic --threshold --overlapping-split
+        --trees --depth --seed --quota --cap --exclude --run-time""",
+    ),
+    "artists": (_artists, "--titles --model --store --encoding --no-line-breaks --run-time"),
     "track-requests": (_track_requests, "--tables --store --sheets"),
     "track-queue": (_track_queue, "--tables --store --queue"),
     "track-mismatches": (_track_mismatches, "--tables --store --cutoff"),

@@ -1,28 +1,68 @@
 """Territories, who serves each of their skills, and the zips they cover."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turfworks.operators.changes import follow_export
 from turfworks.operators.groups import last_per_key
 from turfworks.operators.joins import lookup
+from turfworks.sources import files
 from turfworks.sources.store import Run
-from turfworks.sources.tables import read_table
+from turfworks.sources.tables import read_table, read_tables
 
 # The CRM's object lists: of a territory that owns locations, and of a skill that does.
 LOCATION_TERRITORY = "Account Location;Lead"
 LOCATION_OBJECT = "Account Location"
 
-# Every territory should have nine skills. The last four decide who owns a location.
+# Unless a catalogue says otherwise there are nine skills. The last four decide who owns a location.
 SKILL_CODES = [1, 2, 3, 4, 5, 6, 7, 8, 9]
 BANKING, EDUCATION, GOVERNMENT, GENERAL_REP = LOCATION_SKILLS = [6, 7, 8, 9]
 
-_STORED_AS = {
-    "territories": "territories",
-    "skills": "territory_skills",
-    "mappings": "postal_mappings",
-}
+_STORED_AS = {"territories": "territories", "skills": "territory_skills", "mappings": "postal_mappings"}
+_KEYS = {"territories": ["territory_id"], "skills": ["territory_id", "skill_code"], "mappings": ["mapping_id"]}
+
+_MOST_CATALOGUE_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class SkillCatalogue:
+    """The skills that each code of a request selects. By default a code selects the skill of its number."""
+
+    skills_by_selector: Mapping[int, Sequence[int]] = field(
+        default_factory=lambda: {code: [code] for code in SKILL_CODES}
+    )
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> "SkillCatalogue":
+        """From rows of ``selector_code`` and ``skill_code``. The legend of a sheet is never long."""
+        pairs = rows.select("selector_code", "skill_code").dropna().distinct().take(_MOST_CATALOGUE_ROWS + 1)
+        if not 0 < len(pairs) <= _MOST_CATALOGUE_ROWS:
+            raise ValueError(f"A skill catalogue has 1 to {_MOST_CATALOGUE_ROWS} rows.")
+        grouped: dict[int, list[int]] = {}
+        for selector, skill in sorted(pairs):
+            grouped.setdefault(selector, []).append(skill)
+        return cls(grouped)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "SkillCatalogue":
+        """The ``skill_catalogue`` of a folder of exported tables, or the default if it has none."""
+        if not files.exists(spark, f"{folder}/skill_catalogue.parquet"):
+            return cls()
+        return cls.from_table(read_table(spark, folder, "skill_catalogue"))
+
+    @property
+    def skill_codes(self) -> list[int]:
+        """The skills that every territory should have."""
+        return sorted({skill for skills in self.skills_by_selector.values() for skill in skills})
+
+    def selected_by(self, selectors: Column) -> Column:
+        """The ascending skills that a list of known selector codes stands for."""
+        entries = (F.lit(part) for code, skills in self.skills_by_selector.items() for part in (code, [*skills]))
+        legend = F.create_map(*entries)
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(selectors, lambda code: legend[code]))))
 
 
 @dataclass(frozen=True)
@@ -36,6 +76,7 @@ class TerritoryTables:
     territories: DataFrame
     skills: DataFrame
     mappings: DataFrame
+    catalogue: SkillCatalogue = field(default_factory=SkillCatalogue)
 
     @classmethod
     def from_export(cls, territories: DataFrame, mappings: DataFrame) -> "TerritoryTables":
@@ -50,22 +91,20 @@ class TerritoryTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "TerritoryTables":
         """The state held by a folder of exported tables."""
-        return cls.from_export(
-            read_table(spark, folder, "territories"), read_table(spark, folder, "postal_mappings")
-        )
+        tables = cls.from_export(*read_tables(spark, folder, "territories", "postal_mappings"))
+        return replace(tables, catalogue=SkillCatalogue.read(spark, folder))
 
     def before(self, run: Run) -> "TerritoryTables":
-        """The state a run starts from: the store's tables where it has them, else these."""
+        """The state a run starts from: the store's rows, and those of these tables that it lacks."""
 
         def stored(name: str) -> DataFrame:
-            seed = getattr(self, name)
-            return run.before(_STORED_AS[name], seed).select(*seed.columns)
+            exported = getattr(self, name)
+            return follow_export(run.before(_STORED_AS[name]), exported, _KEYS[name]).select(*exported.columns)
 
         return replace(self, **{name: stored(name) for name in _STORED_AS})
 
     def save(self, run: Run, *names: str) -> "TerritoryTables":
-        """Write the named tables, or all three, and return the state as stored."""
-        names = names or tuple(_STORED_AS)
+        """Write the named tables, and return the state as stored."""
         written = run.write_all({_STORED_AS[name]: getattr(self, name) for name in names})
         return replace(self, **{name: written[_STORED_AS[name]] for name in names})
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from turfworks.forecast.games import SCORE, SPANS, STATISTICS, TRAINING_PERCENT, percent_of
+from turfworks.forecast.games import SCORE, SPANS, STATISTICS, split_flags
 from turfworks.functions.numbers import is_finite
 from turfworks.operators.ordered import Neighbours, in_order
 
@@ -50,11 +50,16 @@ def feature_names(statistics: Sequence[str] = ()) -> list[str]:
     return [f"prev{span}" for span in SPANS] + [f"prev_{name}" for name in statistics]
 
 
-def feature_table(games: DataFrame, statistics: Sequence[str] = ()) -> DataFrame:
-    """Each complete game with ten before it: its ``actual`` score, its features and ``is_test``.
+def feature_table(
+    games: DataFrame,
+    statistics: Sequence[str] = (),
+    required: Sequence[str] = STATISTICS,
+    overlapping: bool = False,
+) -> DataFrame:
+    """Each complete game with ten before it: its ``actual`` score, features, ``is_train`` and ``is_test``.
 
-    Features come from earlier games only, so no model sees the score it is asked for. They are the
-    trailing mean scores and the previous game's value of each given statistic.
+    A game is complete if its score and ``required`` statistics are finite. Features come from earlier
+    games only: they are the trailing mean scores and the previous game's value of each of ``statistics``.
     """
     warm_up = max(SPANS)
     names = feature_names(statistics)
@@ -65,10 +70,11 @@ def feature_table(games: DataFrame, statistics: Sequence[str] = ()) -> DataFrame
         return dict(zip(names, means + previous, strict=True))
 
     complete = F.col("player_name").isNotNull()
-    for name in (*STATISTICS, SCORE):
+    for name in (*required, SCORE):
         complete &= is_finite(name)
     usable = games.where(complete).select("seq", "player_name", SCORE, *statistics)
     index, size = F.col("position") - warm_up, F.col("group_size") - warm_up
+    is_train, is_test = split_flags(index, size, overlapping)
     return (
         in_order(usable, ["player_name"], ["seq"], Neighbours(earlier, before=warm_up))
         .where(index >= 0)
@@ -77,6 +83,7 @@ def feature_table(games: DataFrame, statistics: Sequence[str] = ()) -> DataFrame
             "player_name",
             F.col(SCORE).alias("actual"),
             *names,
-            (index >= percent_of(size, TRAINING_PERCENT)).alias("is_test"),
+            is_train.alias("is_train"),
+            is_test.alias("is_test"),
         )
     )

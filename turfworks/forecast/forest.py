@@ -1,15 +1,15 @@
 """One random forest shared by all players, trained with MLlib.
 
-MLlib keeps a counter per row and tree and walks every row down every tree at each level, so a
-thousand trees make the training data dozens of times larger. The forest is therefore grown as
-several groves that are averaged. Once there are enough rows, they are dealt out among the groves:
-every row is still learned from, but by one grove's trees instead of by all of them.
+MLlib keeps a counter per row and tree, so a thousand trees at once would make the training data dozens
+of times larger. The forest is therefore grown as groves of a fixed number of trees, which are averaged.
+Groves divide only the trees: every tree draws its bootstrap sample from all training rows.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -18,54 +18,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.operators.joins import lookup
-from turfworks.plans.scratch import materialise
 from turfworks.plans.shaping import concurrently, spread
 
-_MIN_GROVES, _MAX_GROVES = 8, 50
-_ROWS_PER_GROVE = 50_000
-_MIN_ROWS_PER_SHARE = 2_000
+_TREES_PER_GROVE = 125
 _ROWS_PER_PARTITION = 250_000
 
-# The share that holds the test rows.
-_HELD_OUT = -1
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest, and the seed that makes it repeatable."""
+    """The size of the forest, and the seed that makes it repeatable. MLlib allows depths up to 30."""
 
     trees: int = 1000
-    depth: int = 5
+    depth: int = 7
     seed: int = 0
 
 
-def grove_sizes(trees: int, training_rows: int) -> list[int]:
+def grove_sizes(trees: int) -> list[int]:
     """How the trees are divided into groves."""
-    groves = min(max(training_rows // _ROWS_PER_GROVE, _MIN_GROVES), _MAX_GROVES, trees)
+    groves = math.ceil(trees / _TREES_PER_GROVE)
     return [len(range(grove, trees, groves)) for grove in range(groves)]
 
 
+def with_player_means(table: DataFrame) -> DataFrame:
+    """The rows of the players who have training rows, with the ``player_mean`` of those rows' scores."""
+    mean = F.round(F.avg("actual"), 6).alias("player_mean")
+    return lookup(table, table.where("is_train").groupBy("player_name").agg(mean), "player_name", "inner")
+
+
 def forest_predictions(
     table: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """The test rows of players with training rows, ``predicted`` by the forest.
-
-    Besides the features, the forest sees each player's mean training score.
-    """
-    training = table.where(~F.col("is_test"))
+    """The test rows, ``predicted`` by a forest that sees the features and ``player_mean``."""
+    training = table.where("is_train")
     count, lowest, highest = training.agg(F.count("*"), F.min("actual"), F.max("actual")).first()
     if not count:
         return table.limit(0).withColumn("predicted", F.lit(None).cast("double"))
-    sizes = grove_sizes(settings.trees, count)
-    shares = min(len(sizes), max(count // _MIN_ROWS_PER_SHARE, 1))
-    partitions = math.ceil(count / shares / _ROWS_PER_PARTITION)
-    rows = _deal_into_shares(table, shares, settings.seed)
-    inputs = [*features, "player_mean"]
+    spark, sizes = table.sparkSession, grove_sizes(settings.trees)
+    partitions = math.ceil(count / _ROWS_PER_PARTITION)
+    assembler = VectorAssembler(inputCols=[*features, "player_mean"], outputCol="features")
+    # MLlib draws its samples by position, so the layout must depend on the rows alone.
+    laid_out = assembler.transform(training.repartition(partitions, "seq").sortWithinPartitions("seq"))
 
     def grow(grove: int) -> RandomForestRegressionModel:
-        # MLlib draws its samples by position, so the layout must depend on the rows alone.
-        share = rows.where(F.col("share") == grove % shares)
-        laid_out = share.repartition(partitions, "seq").sortWithinPartitions("seq")
         return RandomForestRegressor(
             labelCol="actual",
             predictionCol=f"grove_{grove}",
@@ -73,25 +67,13 @@ def forest_predictions(
             maxDepth=settings.depth,
             featureSubsetStrategy="sqrt",
             seed=settings.seed * len(sizes) + grove,
-        ).fit(_with_vector(laid_out, inputs))
+        ).fit(laid_out)
 
-    groves = concurrently(table.sparkSession, *(partial(grow, i) for i in range(len(sizes))))
-    tested = _with_vector(spread(rows.where(F.col("share") == _HELD_OUT)), inputs)
+    # Groves grow side by side only while one alone would leave cores idle.
+    waves = batched(range(len(sizes)), max(spark.sparkContext.defaultParallelism // partitions, 1))
+    groves = [grove for wave in waves for grove in concurrently(spark, *(partial(grow, i) for i in wave))]
+    tested = assembler.transform(spread(table.where("is_test")))
     votes = (F.col(grove.getPredictionCol()) * trees for grove, trees in zip(groves, sizes, strict=True))
     # The bounds only take off floating-point error; a mean of leaves cannot leave their range.
     predicted = F.least(F.greatest(sum(votes) / settings.trees, F.lit(lowest)), F.lit(highest))
     return PipelineModel(groves).transform(tested).select(*table.columns, predicted.alias("predicted"))
-
-
-def _deal_into_shares(table: DataFrame, shares: int, seed: int) -> DataFrame:
-    """Add ``player_mean`` and ``share``, and store the rows so that each grove reads only its own."""
-    training = table.where(~F.col("is_test"))
-    means = training.groupBy("player_name").agg(F.round(F.avg("actual"), 6).alias("player_mean"))
-    dealt = F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(shares))
-    share = F.when(F.col("is_test"), _HELD_OUT).otherwise(dealt)
-    rows = lookup(table, means, "player_name", "inner").withColumn("share", share)
-    return materialise(rows, partition_by="share")
-
-
-def _with_vector(rows: DataFrame, inputs: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)

@@ -2,11 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from turfworks.functions.numbers import is_finite
 from turfworks.operators.groups import top_per_key
 from turfworks.operators.ordered import Neighbours, in_order
-from turfworks.sources.csv import read_input
+from turfworks.sources.csv import CsvFormat
+from turfworks.sources.inputs import read_input
+from turfworks.sources.store import Run
 
 # The score to forecast, and the box-score statistics that may help.
 SCORE = "fantasy_pts"
@@ -33,9 +36,17 @@ SPANS = [1, 3, 5, 10]
 TRAINING_PERCENT = 80
 
 
-def read_game_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Game logs from headed UTF-8 CSV files, or from an imported table."""
-    return read_input(spark, path, "game_logs")
+def read_game_logs(
+    spark: SparkSession, path: str, form: CsvFormat = CsvFormat(), run: Run | None = None
+) -> DataFrame:
+    """Game logs from headed CSV files or an imported table. Further CSV columns must hold numbers."""
+    return read_input(spark, path, "game_logs", form, run, other_columns="DOUBLE")
+
+
+def numeric_statistics(games: DataFrame) -> list[str]:
+    """Every numeric column of a log but its order and its score."""
+    numeric = (field.name for field in games.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in ("seq", SCORE)]
 
 
 def scored_games(games: DataFrame) -> DataFrame:
@@ -85,20 +96,27 @@ def rolling_means(games: DataFrame) -> DataFrame:
     return ordered.select("seq", "player_name", *(f"roll{span}" for span in SPANS))
 
 
-def positional_split(games: DataFrame) -> DataFrame:
-    """Flag each scored game for two ways of splitting its player's history.
+def split_flags(index: Column, size: Column, overlapping: bool) -> tuple[Column, Column]:
+    """Whether the game at ``index`` of a history of ``size`` is for training, and whether for testing.
 
     The overlapping split trains on the last 80% and tests on the first 80%. The chronological one
     tests on the last 20% and trains on the rest, so it is the one that models are judged by.
     """
-    index, size = F.col("position"), F.col("group_size")
     most, least = percent_of(size, TRAINING_PERCENT), percent_of(size, 100 - TRAINING_PERCENT)
+    return (index >= size - most, index < size - least) if overlapping else (index < most, index >= most)
+
+
+def positional_split(games: DataFrame) -> DataFrame:
+    """Flag each scored game for both ways of splitting its player's history; see :func:`split_flags`."""
+    index, size = F.col("position"), F.col("group_size")
+    overlap_train, overlap_test = split_flags(index, size, overlapping=True)
+    _, chrono_test = split_flags(index, size, overlapping=False)
     return in_order(scored_games(games).drop(SCORE), ["player_name"], ["seq"]).select(
         "seq",
         "player_name",
         index.alias("game_index"),
         size.alias("history_size"),
-        (index >= size - most).alias("overlap_train"),
-        (index < size - least).alias("overlap_test"),
-        (index >= most).alias("chrono_test"),
+        overlap_train.alias("overlap_train"),
+        overlap_test.alias("overlap_test"),
+        chrono_test.alias("chrono_test"),
     )

@@ -1,20 +1,35 @@
 """Jobs that forecast players and keep their current form."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.forecast import reports
-from turfworks.forecast.features import feature_names, feature_table, screen_statistics
-from turfworks.forecast.forest import ForestSettings, forest_predictions
-from turfworks.forecast.games import SCORE, SPANS, latest_games, scored_games
+from turfworks.forecast.features import MIN_R_SQUARED, feature_names, feature_table, screen_statistics
+from turfworks.forecast.forest import ForestSettings, forest_predictions, with_player_means
+from turfworks.forecast.games import SCORE, SPANS, latest_games, numeric_statistics, scored_games
 from turfworks.forecast.linear import fit_linear, predict_linear
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
 
 
+@dataclass(frozen=True)
+class Design:
+    """What the models may learn from.
+
+    Of ``statistics``, by default all numeric columns of the log, those are used that explain more than
+    ``threshold`` of the score. An ``overlapping`` split tests on many of the games it trained on, and
+    so understates the errors.
+    """
+
+    statistics: Sequence[str] | None = None
+    threshold: float = MIN_R_SQUARED
+    overlapping: bool = False
+
+
 @dataclass(frozen=True)
 class Experiment:
     """The screened statistics and the feature table that both models are fitted on."""
@@ -24,11 +39,13 @@ class Experiment:
     features: list[str]
 
     @classmethod
-    def prepare(cls, games: DataFrame) -> "Experiment":
+    def prepare(cls, games: DataFrame, design: Design = Design()) -> "Experiment":
         """Screen the statistics and build the feature table once."""
-        screen = materialise(screen_statistics(games))
+        statistics = design.statistics or numeric_statistics(games)
+        screen = materialise(screen_statistics(games, statistics, design.threshold))
         selected = sorted(row.feature for row in screen.where("selected").collect())
-        return cls(screen, materialise(feature_table(games, selected)), feature_names(selected))
+        table = feature_table(games, selected, statistics, design.overlapping)
+        return cls(screen, materialise(with_player_means(table)), feature_names(selected))
 
     def linear(self) -> DataFrame:
         """``(seq, player_name, actual, predicted)`` for the test games, by each player's own fit."""
@@ -46,19 +63,19 @@ class Experiment:
         )
 
     def _with_linear(self, tested: DataFrame) -> DataFrame:
-        models = fit_linear(self.table.where(~F.col("is_test")), self.features)
+        models = fit_linear(self.table.where("is_train"), self.features)
         return predict_linear(tested, models, self.features)
 
 
 def forecast_players(
-    games: DataFrame, run: Run, settings: ForestSettings = ForestSettings()
+    games: DataFrame, run: Run, settings: ForestSettings = ForestSettings(), design: Design = Design()
 ) -> DataFrame:
     """Fit both models and return one forecast per player with a long enough history.
 
     Writes ``statistic_screen``, ``game_predictions`` (by player, in game order), ``model_errors``,
     ``forecasts`` and ``top_forecasts``.
     """
-    experiment = Experiment.prepare(games)
+    experiment = Experiment.prepare(games, design)
     predictions = write_predictions(experiment, run, settings)
     forecasts = run.write("forecasts", reports.player_forecasts(predictions))
     run.write_all(

@@ -28,7 +28,7 @@ def player_positional_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's score with the trailing means of earlier games, split in time order."""
-    return feature_table(_games(spark, folder))
+    return feature_table(_games(spark, folder)).drop("is_train")
 
 
 def player_linear_forecast(spark: SparkSession, folder: str) -> DataFrame:

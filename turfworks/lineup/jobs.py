@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from turfworks.forecast.forest import ForestSettings
 from turfworks.forecast.games import read_game_logs
-from turfworks.forecast.jobs import forecast_players
+from turfworks.forecast.jobs import Design, forecast_players
 from turfworks.lineup.rosters import RosterRules, candidates, pick_rosters, summarise_slates
-from turfworks.plans.scratch import materialise
-from turfworks.sources.csv import read_input
+from turfworks.sources.csv import CsvFormat
+from turfworks.sources.inputs import read_input
 from turfworks.sources.store import Run
 
 
@@ -18,15 +18,18 @@ def forecast_and_pick(
     run: Run,
     rules: RosterRules = RosterRules(),
     forest: ForestSettings = ForestSettings(),
+    design: Design = Design(),
+    form: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Forecast every player from CSV game logs and return the best roster of each listed slate.
 
-    Besides the forecast tables this writes ``rosters``, ``slate_totals`` and ``unfillable_slates``.
+    Besides the forecast tables this writes ``rosters``, ``slate_totals`` and ``unfillable_slates``,
+    and quarantines the cells of both inputs that cannot be read.
     """
     spark = run.store.spark
-    games = materialise(read_game_logs(spark, game_logs_path))
-    salaries = read_input(spark, salaries_path, "slate_salaries")
-    forecasts = forecast_players(games, run, forest)
+    games = read_game_logs(spark, game_logs_path, form, run)
+    salaries = read_input(spark, salaries_path, "slate_salaries", form, run)
+    forecasts = forecast_players(games, run, forest, design)
 
     points = forecasts.select("player_name", F.col("forecast").alias("points"))
     picks = run.write("rosters", pick_rosters(candidates(salaries, points, rules), rules))

@@ -1,41 +1,74 @@
-"""The exact best roster of one slate's shortlist, by the method of Nemhauser and Ullmann (1969).
+"""Exact best rosters from frontiers of partial ones, after Nemhauser and Ullmann (1969).
 
-Rosters are built up player by player. A partial roster is dropped once another with the same places
-filled costs no more and scores no less, so at most one survives per total salary. Memory therefore
-depends on the cap and the quotas but not on the number of players.
+A frontier holds the partial rosters that outscore all that cost no more, from the cheapest to the best.
+It has at most one per total salary, so its size depends on the cap but not on the number of players.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 
 # A partial roster is one row of a matrix: its salary, its points, then the player in each place.
 _SALARY, _POINTS, _PLACES = 0, 1, 2
 
+_NOBODY = np.zeros((1, _PLACES))
+_PAIRS_PER_BLOCK = 1 << 18
 
-def best_picks(
-    positions: np.ndarray, salaries: np.ndarray, points: np.ndarray, quotas: Sequence[int], cap: int
-) -> list[int]:
-    """The indices of a best roster, or none if no roster is legal. ``positions`` index ``quotas``."""
-    rosters = np.zeros((1, _PLACES + sum(quotas)))
-    first_place = _PLACES
-    for position, quota in enumerate(quotas):
-        holding = [rosters] + [rosters[:0]] * quota
-        for player in np.flatnonzero(positions == position):
-            # Fuller rosters first, so that none of them builds on a roster that has this player.
-            for held in reversed(range(quota)):
-                grown = holding[held][holding[held][:, _SALARY] + salaries[player] <= cap]
-                grown[:, _SALARY] += salaries[player]
-                grown[:, _POINTS] += points[player]
-                grown[:, first_place + held] = player
-                holding[held + 1] = _unbeaten(np.concatenate([holding[held + 1], grown]))
-        rosters = holding[quota]
-        first_place += quota
-    return rosters[-1:, _PLACES:].astype(int).ravel().tolist()
+
+def position_frontier(salaries: np.ndarray, points: np.ndarray, quota: int, cap: int) -> np.ndarray:
+    """The frontier of the ways to pick ``quota`` of one position's players, flattened."""
+    players = np.column_stack([salaries, points, np.arange(len(salaries))]).astype(float)
+    return _frontiers_by_size(players[players[:, _SALARY] <= cap], quota, cap)[quota].ravel()
+
+
+def best_roster(frontiers: Sequence[np.ndarray], quotas: Sequence[int], cap: int) -> list[list[int]]:
+    """Per position, the players of a best roster; nobody at all if no roster is legal.
+
+    Half of the positions are combined on either side. Each partial roster of one half then needs only
+    the dearest of the other that it can afford.
+    """
+    matrices = [flat.reshape(-1, _PLACES + quota) for flat, quota in zip(frontiers, quotas, strict=True)]
+    half = len(matrices) // 2
+    left, right = (reduce(partial(_combined, cap=cap), side, _NOBODY) for side in (matrices[:half], matrices[half:]))
+    partners = np.searchsorted(right[:, _SALARY], cap - left[:, _SALARY], "right") - 1
+    rosters = _joined(left[partners >= 0], right[partners[partners >= 0]])
+    if not len(rosters):
+        return [[] for _ in quotas]
+    picks = rosters[rosters[:, _POINTS].argmax(), _PLACES:].astype(int)
+    return [own.tolist() for own in np.split(picks, np.cumsum(quotas)[:-1])]
+
+
+def _frontiers_by_size(players: np.ndarray, quota: int, cap: int) -> list[np.ndarray]:
+    """The frontiers of 0 to ``quota`` players, from those of both halves of them."""
+    if len(players) <= 1:
+        return [_NOBODY, players, *(np.empty((0, _PLACES + size)) for size in range(2, quota + 1))]
+    left, right = (_frontiers_by_size(half, quota, cap) for half in np.array_split(players, 2))
+
+    def of_size(size: int) -> np.ndarray:
+        mixed = (_combined(left[taken], right[size - taken], cap) for taken in range(1, size))
+        return _unbeaten(np.concatenate([left[size], *mixed, right[size]]))
+
+    return [_NOBODY, *map(of_size, range(1, quota + 1))]
+
+
+def _combined(left: np.ndarray, right: np.ndarray, cap: int) -> np.ndarray:
+    """The frontier of one roster from each. Only the pairs that beat it so far are built and sorted."""
+    frontier = _joined(left[:0], right[:0])
+    blocks = -(-len(left) * len(right) // _PAIRS_PER_BLOCK)
+    for block in (left[first::blocks] for first in range(blocks)):
+        salaries, points = (np.add.outer(block[:, column], right[:, column]) for column in (_SALARY, _POINTS))
+        to_beat = np.append(-np.inf, frontier[:, _POINTS])[np.searchsorted(frontier[:, _SALARY], salaries, "right")]
+        from_left, from_right = np.nonzero((salaries <= cap) & (points > to_beat))
+        frontier = _unbeaten(np.concatenate([frontier, _joined(block[from_left], right[from_right])]))
+    return frontier
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.hstack([left[:, :_PLACES] + right[:, :_PLACES], left[:, _PLACES:], right[:, _PLACES:]])
 
 
 def _unbeaten(rosters: np.ndarray) -> np.ndarray:
-    """The rosters that outscore all that cost no more, from the cheapest to the best."""
     ordered = rosters[np.lexsort((-rosters[:, _POINTS], rosters[:, _SALARY]))]
     best_before = np.maximum.accumulate(np.append(-np.inf, ordered[:, _POINTS]))[:-1]
     return ordered[ordered[:, _POINTS] > best_before]

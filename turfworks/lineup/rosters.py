@@ -4,15 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfworks.forecast.games import SCORE, latest_games, scored_games
 from turfworks.functions.arrays import sorted_text
 from turfworks.functions.text import differs
-from turfworks.lineup.knapsack import best_picks
+from turfworks.lineup.knapsack import best_roster, position_frontier
 from turfworks.operators.groups import last_per_key, top_per_key
 from turfworks.operators.joins import lookup
+from turfworks.plans.shaping import deal_out
 
 # The players a roster needs at each position, its salary cap, and the injury mark for "out".
 QUOTAS = {"PG": 2, "SG": 2, "SF": 2, "PF": 2, "C": 1}
@@ -75,7 +76,7 @@ def shortlist(pool: DataFrame, rules: RosterRules = RosterRules()) -> DataFrame:
     by_salary = Window.partitionBy(*_POSITION).orderBy("salary", *best_first)
     cheaper = by_salary.rowsBetween(Window.unboundedPreceding, -1)
     best_left = F.max(F.when(~F.col("kept"), F.col("points"))).over(cheaper)
-    marked = bounded.repartition("slate_id").withColumn("kept", F.lit(False))
+    marked = deal_out(bounded, *_POSITION).withColumn("kept", F.lit(False))
     # Each pass keeps the players who outscore everyone cheaper that earlier passes left over.
     for _ in range(most):
         outscores = F.coalesce(F.col("points") > best_left, F.lit(True))
@@ -84,27 +85,40 @@ def shortlist(pool: DataFrame, rules: RosterRules = RosterRules()) -> DataFrame:
 
 
 def pick_rosters(pool: DataFrame, rules: RosterRules = RosterRules()) -> DataFrame:
-    """One row per player of each slate's best roster. A slate that cannot be filled has none."""
-    quotas, cap = list(rules.quotas.values()), rules.cap
+    """One row per player of each slate's best roster. A slate that cannot be filled has none.
 
-    @F.pandas_udf("array<int>")
-    def solve(positions: pd.Series, salaries: pd.Series, points: pd.Series) -> pd.Series:
-        slates = zip(positions, salaries, points, strict=True)
-        return pd.Series([best_picks(*slate, quotas, cap) for slate in slates])
+    The positions of a slate are reduced to their frontiers in separate tasks. Only those frontiers,
+    whose size the cap bounds, meet in one.
+    """
+    quotas, cap = {position: quota for position, quota in rules.quotas.items() if quota}, rules.cap
+
+    @F.pandas_udf("array<double>")
+    def reduce_position(positions: pd.Series, salaries: pd.Series, points: pd.Series) -> pd.Series:
+        groups = zip(salaries, points, positions.map(quotas), strict=True)
+        return pd.Series([position_frontier(*group, cap) for group in groups])
 
-    def position_index(player: Column) -> Column:
-        return F.array_position(F.lit(list(rules.quotas)), player.roster_position) - 1
+    @F.pandas_udf("array<array<int>>")
+    def solve(positions: pd.Series, frontiers: pd.Series) -> pd.Series:
+        slates = zip(positions, frontiers, strict=True)
+        return pd.Series([best_roster(own, [quotas[name] for name in names], cap) for names, own in slates])
 
-    player = F.struct("roster_position", "player_name", "salary", "points")
-    players = F.col("players")
-    picks = solve(F.transform(players, position_index), players.salary, players.points)
+    players = F.sort_array(F.collect_list(F.struct("roster_position", "player_name", "salary", "points")))
+    positions = F.sort_array(F.collect_list(F.struct("roster_position", "players", "frontier")))
+    picked = F.zip_with("positions", "picks", lambda own, picks: F.transform(picks, lambda at: own.players[at]))
     pick_no = F.row_number().over(Window.partitionBy(*_POSITION).orderBy("player_name"))
+    frontiers = (
+        shortlist(pool.where(F.col("roster_position").isin(list(quotas))), rules)
+        .groupBy(*_POSITION)
+        .agg(players.alias("players"))
+        .withColumn("frontier", reduce_position("roster_position", "players.salary", "players.points"))
+    )
     return (
-        shortlist(pool, rules)
+        deal_out(frontiers, "slate_id")
         .groupBy("slate_id")
-        .agg(F.sort_array(F.collect_list(player)).alias("players"))
-        .withColumn("picks", picks)
-        .select("slate_id", F.inline(F.transform("picks", lambda pick: players[pick])))
+        .agg(positions.alias("positions"))
+        .where(F.size("positions") == len(quotas))
+        .withColumn("picks", solve("positions.roster_position", "positions.frontier"))
+        .select("slate_id", F.inline(F.flatten(picked)))
         .select(*_POSITION, pick_no.alias("pick_no"), "player_name", "salary", "points")
     )
 

@@ -1,7 +1,7 @@
 """Checking queued lines and applying them to the location table.
 
-A line has ``seq``, ``file_name``, ``queued_at``, ``location_id`` and ``owner_id``. The latest
-``(queued_at, seq)`` of a location wins, whenever it arrives.
+A line has ``seq``, ``file_name``, ``queued_at``, ``location_id`` and ``owner_id``. A location's
+last line in ``LINE_ORDER`` wins, whenever it arrives.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turfworks.functions.text import differs
 from turfworks.operators.groups import last_per_key
 from turfworks.operators.joins import lookup, mark_known
-from turfworks.owner_queue.folder import file_mode
+from turfworks.owner_queue.folder import LINE_ORDER, file_mode
 
 # The owner a reset parks a location with before it writes the real one.
 PLACEHOLDER_OWNER = "PLACEHOLDER"
@@ -55,7 +55,7 @@ def expand_resets(lines: DataFrame, placeholder: str = PLACEHOLDER_OWNER) -> Dat
 
 def final_writes(writes: DataFrame) -> DataFrame:
     """The write that each location ends with."""
-    order = ["queued_at", "seq", "step_no"]
+    order = [*LINE_ORDER, "step_no"]
     return last_per_key(writes.select("location_id", "owner_id", *order), ["location_id"], order)
 
 
@@ -89,10 +89,10 @@ def net_changes(locations: DataFrame, compacted: DataFrame) -> DataFrame:
 def apply_owners(locations: DataFrame, winners: DataFrame) -> DataFrame:
     """Merge one winning line per location into the location table.
 
-    The table remembers the place of each owner's line in ``last_queued_at`` and ``last_seq``, so a
+    The table remembers the place of each owner's line in ``last_seq`` and its like, so a
     file that arrives late never undoes a newer change.
     """
-    sources = {"owner_id": "owner_id", "last_queued_at": "queued_at", "last_seq": "seq"}
+    sources = {"owner_id": "owner_id", **{f"last_{name}": name for name in LINE_ORDER}}
     merged = {
         name: F.when(_winner_is_later(), F.col("winner")[source]).otherwise(F.col(name))
         for name, source in sources.items()
@@ -101,15 +101,16 @@ def apply_owners(locations: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _with_winners(locations: DataFrame, winners: DataFrame) -> DataFrame:
-    if "last_seq" not in locations.columns:
-        never = F.lit(None)
-        locations = locations.withColumns(
-            {"last_queued_at": never.cast("timestamp_ntz"), "last_seq": never.cast("long")}
-        )
-    packed = winners.select("location_id", F.struct("*").alias("winner"))
-    return locations.join(packed, "location_id", "left")
+    packed = _with_order(winners, "").select("location_id", F.struct("*").alias("winner"))
+    return _with_order(locations, "last_").join(packed, "location_id", "left")
+
+
+def _with_order(rows: DataFrame, prefix: str) -> DataFrame:
+    """Add the columns of ``LINE_ORDER`` that the rows lack, as nulls."""
+    nulls = {prefix + name: F.lit(None).cast(kind) for name, kind in LINE_ORDER.items()}
+    return rows.select("*", *(null.alias(name) for name, null in nulls.items() if name not in rows.columns))
 
 
 def _winner_is_later() -> Column:
-    applied = F.struct(F.col("last_queued_at").alias("queued_at"), F.col("last_seq").alias("seq"))
-    return F.struct("winner.queued_at", "winner.seq") > applied
+    applied = F.struct(*(F.col(f"last_{name}").alias(name) for name in LINE_ORDER))
+    return F.struct(*(f"winner.{name}" for name in LINE_ORDER)) > applied

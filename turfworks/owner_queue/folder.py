@@ -2,19 +2,30 @@
 
 A queue file is headed CSV with a location and its new owner in the first two columns. Two optional
 columns order the changes: the time they were queued, and ``seq`` among those of the same time.
+Lines without a ``seq`` come after those that have one, in the order of their file's name and their
+place in it. So the order never depends on which files are read together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turfworks.functions.clock import stamped_time
 from turfworks.functions.text import contains_any
 from turfworks.sources import files
-from turfworks.sources.csv import drop_name, stream_csv, write_csv
+from turfworks.sources.cells import UNREADABLE, with_types
+from turfworks.sources.csv import drop_name, record_cells, record_text, stream_records, write_csv
 from turfworks.sources.store import Run
 
 QUEUE_SCHEMA = "location_id BIGINT, owner_id STRING, queued_at TIMESTAMP_NTZ, seq BIGINT"
 
+# What orders the lines. ``numbered_by`` is the file whose line number stands in for a missing ``seq``.
+LINE_ORDER = {
+    "queued_at": "TIMESTAMP_NTZ",
+    "numbered_by": "STRUCT<file_name: STRING, part_length: INT, part: STRING>",
+    "seq": "BIGINT",
+}
+
 # Words in a file's name that choose how it is applied. Plain words take precedence.
 PLAIN_WORDS = ("assoc_loc", "SFDC")
 RESET_WORDS = ("reset",)
@@ -45,15 +56,40 @@ def enqueue(changes: DataFrame, folder: str, run: Run) -> None:
 
 
 def stream_queue(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The queue as a stream. A file without times is dated by its run stamp, or its last change."""
-    modified = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
-    return (
-        stream_csv(spark, folder, QUEUE_SCHEMA, files_per_batch=files_per_batch)
-        .withColumn("file_name", drop_name())
-        .withColumn("queued_at", F.coalesce("queued_at", stamped_time("file_name"), modified))
+    """The records of the queue's files as a stream, for :func:`batch_lines`."""
+    return stream_records(spark, folder, files_per_batch=files_per_batch).select(
+        drop_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("modified_at"),
+        record_text().alias("line_text"),
+        record_cells().alias("cells"),
     )
 
 
 def batch_lines(batch: DataFrame) -> DataFrame:
-    """The distinct lines of a micro-batch. Lines without a ``seq`` keep the order of their file."""
-    return batch.withColumn("seq", F.coalesce("seq", F.monotonically_increasing_id())).distinct()
+    """The distinct lines of a micro-batch in the declared types, each with its ``line_no``.
+
+    A line without a time is dated by its file's run stamp, or last change. One with an unreadable cell
+    keeps its ``line_text`` and gets no location, so it is rejected as malformed and can be repaired.
+    """
+    schema = StructType.fromDDL(QUEUE_SCHEMA)
+    # One task reads a file from top to bottom, so these ids ascend within it.
+    records = batch.withColumn("record_id", F.monotonically_increasing_id())
+    line_no = F.row_number().over(Window.partitionBy("path").orderBy("record_id")).cast("long") - 1
+    cells = {name: F.get("cells", place) for place, name in enumerate(schema.names)}
+    lines = with_types(records.withColumns({"line_no": line_no, **cells}).where("line_no > 0"), schema)
+
+    part = F.substring_index("path", "/", -1)
+    file = F.struct("file_name", F.length(part).alias("part_length"), part.alias("part"))
+    return (
+        lines.groupBy(
+            F.when(F.size(UNREADABLE) == 0, F.col("location_id")).alias("location_id"),
+            "owner_id",
+            F.coalesce("queued_at", stamped_time("file_name"), "modified_at").alias("queued_at"),
+            F.when(F.col("seq").isNull(), file).alias("numbered_by"),
+            F.coalesce("seq", "line_no").alias("seq"),
+            "file_name",
+            F.when(F.size(UNREADABLE) > 0, F.col("line_text")).alias("line_text"),
+        )
+        .agg(F.min("line_no").alias("line_no"))
+    )

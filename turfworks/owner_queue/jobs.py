@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.operators.changes import apply_inserts, not_yet_logged
+from turfworks.operators.changes import follow_export, not_yet_logged
 from turfworks.operators.joins import lookup
 from turfworks.owner_queue import changes
-from turfworks.owner_queue.folder import batch_lines, stream_queue
+from turfworks.owner_queue.folder import LINE_ORDER, batch_lines, stream_queue
 from turfworks.owner_queue.reports import ledger_entries, total_ledger
-from turfworks.plans.scratch import materialise
+from turfworks.plans.scratch import materialise, on_first_use
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import append_to_log, maintain_table, merge_by
 
 # Lines that agree on these columns are one line, delivered more than once.
-_LINE_KEY = ["queued_at", "seq", "file_name", "location_id", "owner_id"]
+_LINE_KEY = [*LINE_ORDER, "file_name", "location_id", "owner_id"]
 
 
 def current_locations(stored: DataFrame | None, exported: DataFrame) -> DataFrame:
     """The stored location table, if there is one, plus the exported locations it does not know."""
-    return exported if stored is None else apply_inserts(stored, exported, ["location_id"])
+    return follow_export(stored, exported, ["location_id"])
 
 
 def quarantine_lines(
@@ -35,15 +35,21 @@ def drain_queue(
     users: DataFrame | None,
     store: Store,
     files_per_batch: int | None = None,
+    placeholder: str = changes.PLACEHOLDER_OWNER,
 ) -> DataFrame:
-    """Apply each waiting file to the store's ``locations`` table once, and return that table."""
+    """Apply each waiting file to the store's ``locations`` table once, and return that table.
+
+    The log ``applied_writes`` gets every write in its order, so a reset shows there as the placeholder
+    and then the real owner. The table is merged from that log.
+    """
+    exported = on_first_use(lambda: materialise(locations))
 
     def summarise(batch: DataFrame, run: Run) -> DataFrame:
-        accepted, _ = quarantine_lines(batch_lines(batch), locations, users, run)
-        return changes.final_writes(changes.expand_resets(accepted))
+        accepted, _ = quarantine_lines(batch_lines(batch), exported(), users, run)
+        return changes.final_writes(run.write("applied_writes", changes.expand_resets(accepted, placeholder)))
 
     def merge(stored: DataFrame | None, writes: DataFrame) -> DataFrame:
-        known = current_locations(stored, locations)
+        known = current_locations(stored, exported())
         return changes.apply_owners(known, changes.final_writes(writes))
 
     stream = stream_queue(store.spark, folder, files_per_batch)
@@ -70,10 +76,11 @@ def log_owner_writes(
     placeholder: str = changes.PLACEHOLDER_OWNER,
 ) -> DataFrame:
     """Append the writes that the waiting files call for to ``owner_writes``, and return that log."""
+    exported = on_first_use(lambda: materialise(locations))
 
     def produce(batch: DataFrame, run: Run) -> DataFrame:
         new = not_yet_logged(batch_lines(batch), run.history_before("owner_writes"), _LINE_KEY)
-        accepted = lookup(changes.well_formed(new, users), locations, "location_id", "left_semi")
+        accepted = lookup(changes.well_formed(new, users), exported(), "location_id", "left_semi")
         return changes.expand_resets(accepted, placeholder)
 
     stream = stream_queue(store.spark, folder, files_per_batch)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turfworks.crm.accounts import location_table, locations, with_owners
-from turfworks.crm.territories import TerritoryTables
+from turfworks.crm.territories import SkillCatalogue, TerritoryTables
 from turfworks.owner_queue.changes import compact, well_formed
 from turfworks.ownership import postal, reports
 from turfworks.ownership.jobs import realign, reload_owners
@@ -83,7 +83,7 @@ def territory_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def territory_skill_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Who holds each territory's location skills, and which skills are missing or unowned."""
-    return reports.skill_coverage(read_table(spark, folder, "territories"))
+    return reports.skill_coverage(read_table(spark, folder, "territories"), SkillCatalogue.read(spark, folder))
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, TerritoryTables]:

@@ -3,24 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.crm.territories import (
-    BANKING,
-    EDUCATION,
-    GENERAL_REP,
-    GOVERNMENT,
-    SKILL_CODES,
-)
+from turfworks.crm.territories import BANKING, EDUCATION, GENERAL_REP, GOVERNMENT, SkillCatalogue
 from turfworks.functions.arrays import last_where, sorted_text
 from turfworks.functions.text import differs
 
 
-def skill_coverage(territories: DataFrame) -> DataFrame:
+def skill_coverage(territories: DataFrame, catalogue: SkillCatalogue = SkillCatalogue()) -> DataFrame:
     """Per exported territory, the holders of its location skills and its gaps. No shuffle."""
 
     def entry(code: Column | int) -> Column:
         return last_where("skills", lambda skill: skill.skill_code == code)
 
-    codes = F.lit(SKILL_CODES)
+    codes = F.lit(catalogue.skill_codes)
     missing = F.array_except(codes, F.coalesce("skills.skill_code", F.array()))
     ownerless = F.filter(codes, lambda code: entry(code).owner_id.isNull())
     return territories.select(

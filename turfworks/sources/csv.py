@@ -7,11 +7,14 @@ folder of headed parts that Spark reads in parallel. Such a folder is named ``<n
 
 import codecs
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from turfworks.sources.tables import SCHEMAS, stream_options
+from turfworks.sources.cells import require_readable, with_types
+from turfworks.sources.tables import stream_options
 
 # Python's names for encodings, and the names Spark accepts for them.
 _CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
@@ -35,36 +38,74 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,Csv,c
 _PARTITION_PREFIX = "file_name="
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark fills a column of this name with the text of each record that does not fit the schema.
+_RECORD = "_corrupt_record"
+_RECORD_SCHEMA = f"only_cell STRING, {_RECORD} STRING"
+_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How files are written.
+
+    A file whose cells may hold ``line_breaks`` is read by one task. Without them it splits like any other.
+    """
+
+    encoding: str = "utf-8"
+    line_breaks: bool = True
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, encoding: str = "utf-8", header: bool = True
+    spark: SparkSession, path: str, schema: str | StructType, form: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Read a ``.csv`` file, or all of them under a folder, compressed or not. Empty files are passed over.
 
-    A header that disagrees with the schema is an error rather than a silent swap of columns.
+    A header that disagrees with the schema is an error rather than a silent swap of columns, and so is
+    a cell that is not of its column's type.
     """
-    reader = spark.read.schema(schema).options(**_read_options(encoding, header))
-    return reader.csv(path, enforceSchema=False)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return require_readable(with_types(read_text_cells(spark, path, schema.names, form), schema))
+
+
+def read_text_cells(spark: SparkSession, path: str, names: Sequence[str], form: CsvFormat) -> DataFrame:
+    """The cells of files with these headings, as text."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.schema(schema).options(**_read_options(form, header=True)).csv(path, enforceSchema=False)
 
 
-def read_input(spark: SparkSession, path: str, table: str, encoding: str = "utf-8") -> DataFrame:
-    """An input table from CSV files headed with its column names, or from a ``.parquet`` path."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
-    return read_csv(spark, path, SCHEMAS[table], encoding)
+def read_headings(spark: SparkSession, path: str, form: CsvFormat) -> list[str]:
+    """The headings of one of the files; none if all are empty."""
+    first = scan_records(spark, path, form.encoding).select(record_cells()).first()
+    return first[0] if first else []
 
 
-def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: str,
-    encoding: str = "utf-8",
-    header: bool = True,
-    files_per_batch: int | None = None,
+def scan_records(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """Every record of the files, headers included and however wide, for :func:`record_cells`."""
+    return spark.read.schema(_RECORD_SCHEMA).options(**_read_options(CsvFormat(encoding), False)).csv(path)
+
+
+def stream_records(
+    spark: SparkSession, folder: str, encoding: str = "utf-8", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read each CSV file under a folder once. Columns go by position, so no file blocks the rest."""
-    options = {**_read_options(encoding, header), **stream_options(files_per_batch)}
-    return spark.readStream.schema(schema).options(**options).csv(folder)
+    """:func:`scan_records` as a stream that reads each file once. No file can block the rest."""
+    options = {**_read_options(CsvFormat(encoding), header=False), **stream_options(files_per_batch)}
+    return spark.readStream.schema(_RECORD_SCHEMA).options(**options).csv(folder)
+
+
+def record_text() -> Column:
+    """A scanned record as it was written."""
+    return F.coalesce(F.regexp_replace(_RECORD, r"\A[\r\n\ufeff]+|[\r\n]+\z", ""), "only_cell")
+
+
+def record_cells() -> Column:
+    """All cells of a scanned record. One with nothing in it is null, and one written as "" is empty."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.rlike(rf"\A{_QUOTED_CELL}\z"), inner).when(cell != "", cell)
+
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record_text()), F.lit(rf",({_QUOTED_CELL}(?=,|\z)|[^,]*+)"), 1)
+    return F.when(F.col(_RECORD).isNull(), F.array("only_cell")).otherwise(F.transform(cells, unquoted))
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +146,14 @@ def _unescape(path: Column) -> Column:
     return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _read_options(encoding: str, header: bool) -> dict[str, str]:
+def _read_options(form: CsvFormat, header: bool) -> dict[str, str]:
     return {
         **_DIALECT,
         **_CSV_FILES,
         "header": str(header),
-        "encoding": _charset(encoding),
-        "multiLine": "true",
+        "encoding": _charset(form.encoding),
+        "multiLine": str(form.line_breaks),
+        "columnNameOfCorruptRecord": _RECORD,
         "nullValue": _NULL_SPELLING,
     }
 

@@ -1,7 +1,7 @@
 """Reading hand-made CSV sheets by column name, with the line number of every record.
 
 Spark's CSV source applies one column order to all files, but every sheet may have its own. So
-sheets are scanned as numbered cells, and each file's first record says which cell is which.
+sheets are scanned as lists of cells, of any length, and each file's first record says which is which.
 """
 
 from collections.abc import Iterable, Mapping
@@ -9,43 +9,50 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from turfworks.operators.joins import lookup
 from turfworks.operators.ordered import in_order
 from turfworks.plans.scratch import materialise
-from turfworks.sources.csv import drop_name, file_version, read_csv, stream_csv
-from turfworks.sources.tables import SCHEMAS
+from turfworks.sources.cells import UNREADABLE, unreadable_cells, with_types
+from turfworks.sources.csv import drop_name, file_version, record_cells, scan_records, stream_records
+from turfworks.sources.tables import ALL_SCHEMAS
 
 
 @dataclass(frozen=True)
 class SheetFormat:
-    """How sheets are written.
-
-    A sheet whose required columns lie beyond the first ``width`` is rejected as lacking them.
-    With ``quoted_blank_is_text``, a cell written as "" is an empty text rather than left out.
-    """
+    """How sheets are written. With ``quoted_blank_is_text``, "" is an empty text rather than left out."""
 
     encoding: str = "utf-8"
-    width: int = 26
     quoted_blank_is_text: bool = False
 
-    @property
-    def schema(self) -> str:
-        """The declared schema: ``width`` text cells."""
-        return ", ".join(f"cell_{i} STRING" for i in range(self.width))
-
 
 @dataclass(frozen=True)
 class Sheets:
-    """Parsed sheets.
+    """Parsed sheets. ``rows`` has ``file_name``, ``path``, ``line_no`` and the named cells.
 
-    ``rows`` has ``file_name``, ``path``, ``line_no`` and the named cells. ``files`` has a row per
-    file, with any ``reason`` to reject its sheet.
+    Line numbers run on through the parts of a sheet. ``layouts`` has a row per file with the place of
+    each column (``at``, negative if it has none) and the ``offset`` of its line numbers.
     """
 
     rows: DataFrame
-    files: DataFrame
+    layouts: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """A row per file, with its ``record_count`` and any ``reason`` to reject its sheet."""
+        return self.layouts.drop("header_id", "offset", "at")
+
+    def with_layout(self) -> DataFrame:
+        """``rows`` with their file's ``at`` and ``modified_at``, and their ``file_line`` within it."""
+        rows = lookup(self.rows, self.layouts.select("path", "at", "modified_at", "offset"), "path")
+        return rows.withColumn("file_line", F.col("line_no") - F.col("offset")).drop("offset")
+
+    def digests(self) -> DataFrame:
+        """Per ``path`` that has rows, a ``digest`` of its named cells and their lines."""
+        cells = self.layouts.schema["at"].dataType.names
+        line = F.xxhash64("file_line", F.to_json(F.struct(*cells)))
+        return self.with_layout().groupBy("path").agg(F.bit_xor(line).alias("digest"))
 
     def rejected(self) -> DataFrame:
         """The files of the sheets that lack a required column."""
@@ -60,7 +67,7 @@ class Sheets:
 
 def scan_sheets(spark: SparkSession, folder: str, form: SheetFormat = SheetFormat()) -> DataFrame:
     """Every record of every sheet in the folder, headers included, for :func:`parse_sheets`."""
-    return _as_cells(read_csv(spark, folder, form.schema, form.encoding, header=False), form)
+    return _as_cells(scan_records(spark, folder, form.encoding), form)
 
 
 def stream_sheets(
@@ -70,8 +77,7 @@ def stream_sheets(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """:func:`scan_sheets` as a stream. Each micro-batch holds whole files."""
-    scan = stream_csv(spark, folder, form.schema, form.encoding, False, files_per_batch)
-    return _as_cells(scan, form)
+    return _as_cells(stream_records(spark, folder, form.encoding, files_per_batch), form)
 
 
 def parse_sheets(scan: DataFrame, headings: Mapping[str, str], required: Iterable[str]) -> Sheets:
@@ -94,7 +100,7 @@ def parse_sheets(scan: DataFrame, headings: Mapping[str, str], required: Iterabl
             *(F.get("cells", F.col("at")[name]).alias(name) for name in headings),
         )
     )
-    return Sheets(rows, layouts.drop("header_id", "offset", "at"))
+    return Sheets(rows, layouts)
 
 
 def import_table(
@@ -103,34 +109,31 @@ def import_table(
     name: str,
     headings: Mapping[str, str],
     form: SheetFormat = SheetFormat(),
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Build an input table from sheets that have headings of their own and no row numbers.
 
     Nested columns are read from JSON cells. Of the columns without a heading, the table's first
     numbers the rows by file name and line, ``slate_id`` is one per file, and the others are null.
+
+    Returns the table, and the cells that are null in it because they are not of their column's type.
     """
     cells = {f"cell_{column}": heading for column, heading in headings.items()}
     rows = parse_sheets(scan_sheets(spark, folder, form), cells, required=cells).all_rows()
-    schema = StructType.fromDDL(SCHEMAS[name])
-    implied = {
+    schema = StructType.fromDDL(ALL_SCHEMAS[name])
+    rows = with_types(rows, StructType([StructField(f"cell_{c}", schema[c].dataType) for c in headings]))
+    sources = {
         schema.names[0]: F.col("position") + 1,
         "file_name": F.col("file_name"),
         "slate_id": F.xxhash64("file_name"),
+        **{column: F.col(f"cell_{column}") for column in headings},
     }
-
-    def typed(field: StructField) -> Column:
-        if field.name not in headings:
-            return implied.get(field.name, F.lit(None)).cast(field.dataType)
-        if isinstance(field.dataType, ArrayType | StructType):
-            return F.from_json(f"cell_{field.name}", field.dataType)
-        return F.col(f"cell_{field.name}").try_cast(field.dataType)
-
-    numbered = in_order(rows, [], ["file_name", "line_no"])
-    return numbered.select(*(typed(field).alias(field.name) for field in schema))
+    columns = (sources.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
+    numbered = in_order(rows.drop(UNREADABLE), [], ["file_name", "line_no"])
+    return numbered.select(*columns), unreadable_cells(rows, "file_name", "line_no").replace(cells, subset="column")
 
 
 def _as_cells(scan: DataFrame, form: SheetFormat) -> DataFrame:
-    cells = F.array(*scan.columns)
+    cells = record_cells()
     if not form.quoted_blank_is_text:
         cells = F.transform(cells, lambda cell: F.when(cell != "", cell))
     return scan.select(drop_name().alias("file_name"), *file_version(), cells.alias("cells"))

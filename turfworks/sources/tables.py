@@ -57,10 +57,13 @@ SCHEMAS = {
     "event_titles": "title_id BIGINT, event_title STRING, artists STRING",
 }
 
+# All tables that a folder may hold: those above, and those that have a default if it lacks them.
+ALL_SCHEMAS = {**SCHEMAS, "skill_catalogue": "selector_code INT, skill_code INT"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one exported table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(ALL_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

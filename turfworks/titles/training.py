@@ -3,6 +3,9 @@
 The tagger is a maximum-entropy Markov model (McCallum, Freitag and Pereira, 2000): a multinomial
 logistic regression of each token's label on its features and on the label before it. The model is
 just its table of weights, so it is saved, loaded and inspected like any other table.
+
+Every term of the training titles takes part, and the L1 penalty decides which keep a weight. The terms
+stay in a table; MLlib sees only their numbers.
 """
 
 import math
@@ -11,11 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from turfworks.plans.scratch import materialise_and_measure
+from turfworks.operators.joins import broadcast_if_small, lookup
+from turfworks.operators.ordered import in_order
+from turfworks.plans.scratch import materialise, materialise_and_measure
 from turfworks.titles.features import FEATURE_COLUMNS
 from turfworks.titles.tokens import LABELS, token_rows
 
@@ -32,17 +38,12 @@ _CERTAIN = 1000.0
 
 @dataclass(frozen=True)
 class TaggerSettings:
-    """Training settings. The penalties apply to the summed log loss of all training tokens.
-
-    ``max_terms`` bounds the model, and with it what each iteration and each tagging task receives:
-    only that many of the most frequent terms get weights.
-    """
+    """Training settings. The penalties apply to the summed log loss of all training tokens."""
 
     l1: float = 0.1
     l2: float = 0.01
     max_iterations: int = 200
-    max_terms: int = 2**16
-    tolerance: float = 1e-3
+    tolerance: float = 1e-6
 
 
 def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings()) -> DataFrame:
@@ -50,9 +51,12 @@ def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings())
     examples, (distinct, tokens) = materialise_and_measure(
         _examples(titles), F.struct(F.count("*"), F.sum("count"))
     )
+    occurrences = _term_occurrences(examples)
+    terms, term_count = materialise_and_measure(occurrences.select("term").distinct(), F.count("*"))
+    vocabulary = broadcast_if_small(in_order(terms, [], ["term"]).select("term", "position"))
     if not distinct:
-        return _weight_table(titles.sparkSession, [], np.zeros((len(LABELS), 0)))
-    vectoriser = _fit_vocabulary(_with_terms(examples), settings.max_terms)
+        return _weight_table(vocabulary, np.zeros((len(LABELS), 0)))
+    vectors = _as_vectors(lookup(occurrences, vocabulary, "term"), term_count)
 
     partitions = _partition_count(distinct)
     # MLlib minimises mean loss + strength * (mix * |w| + (1 - mix) * w**2 / 2).
@@ -68,11 +72,14 @@ def train_tagger(titles: DataFrame, settings: TaggerSettings = TaggerSettings())
         aggregationDepth=max(math.ceil(math.log(partitions, 32)), 2),
     )
     # A layout that depends on the examples alone keeps the order of floating-point sums fixed.
-    identity = F.xxhash64(*examples.columns)
-    laid_out = examples.repartition(partitions, identity).sortWithinPartitions(identity)
-    model = regression.fit(vectoriser.transform(_with_terms(laid_out)))
-    terms = [BIAS_TERM, *vectoriser.vocabulary]
-    return _weight_table(titles.sparkSession, terms, _weight_matrix(model))
+    identity = F.xxhash64(*vectors.columns)
+    model = regression.fit(vectors.repartition(partitions, identity).sortWithinPartitions(identity))
+    return _weight_table(vocabulary, _weight_matrix(model))
+
+
+def feature_terms(features: Column) -> list[Column]:
+    """The terms of a token's features. A null feature gives a null term."""
+    return [F.concat(F.lit(f"{name}="), features[name].cast("string")) for name in FEATURE_COLUMNS]
 
 
 def _examples(titles: DataFrame) -> DataFrame:
@@ -86,14 +93,24 @@ def _examples(titles: DataFrame) -> DataFrame:
     )
     label_index = F.array_position(F.lit(LABELS), F.col("label")) - 1
     flat = tokens.select("features.*", "prev_label", label_index.alias("label"))
-    return flat.groupBy(*flat.columns).count()
+    return flat.groupBy(*flat.columns).count().withColumn("example", F.monotonically_increasing_id())
+
 
+def _term_occurrences(examples: DataFrame) -> DataFrame:
+    terms = F.array(F.concat(F.lit(TRANSITION_PREFIX), "prev_label"), *feature_terms(F.struct(*FEATURE_COLUMNS)))
+    return examples.select("example", "label", "count", F.explode(terms).alias("term")).dropna(subset="term")
 
-def _with_terms(examples: DataFrame) -> DataFrame:
-    """Add the array ``terms``. A null feature gives a null term, which no vocabulary holds."""
-    features = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in FEATURE_COLUMNS]
-    terms = F.array(F.concat(F.lit(TRANSITION_PREFIX), "prev_label"), *features)
-    return examples.withColumn("terms", terms)
+
+def _as_vectors(occurrences: DataFrame, term_count: int) -> DataFrame:
+    """Each example's terms as a sparse vector: written as the struct that MLlib stores, and read as one."""
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(term_count).cast("int").alias("size"),
+        F.sort_array(F.collect_list(F.col("position").cast("int"))).alias("indices"),
+        F.array_repeat(F.lit(1.0), F.count("*").cast("int")).alias("values"),
+    )
+    rows = occurrences.groupBy("example", "label", "count").agg(vector.alias("features")).drop("example")
+    return materialise(rows, StructType(rows.schema.fields[:-1]).add("features", VectorUDT()))
 
 
 def _partition_count(examples: int) -> int:
@@ -101,20 +118,6 @@ def _partition_count(examples: int) -> int:
     return max(min(math.ceil(examples / 25_000), 8), math.ceil(examples / 500_000))
 
 
-def _fit_vocabulary(examples: DataFrame, size: int) -> CountVectorizerModel:
-    """Index the most frequent terms. Choosing them here makes ties fall the same way every time."""
-    frequent = (
-        examples.select(F.explode("terms").alias("term"), "count")
-        .dropna()
-        .groupBy("term")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "term")
-        .limit(size)
-    )
-    vectoriser = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size)
-    return vectoriser.fit(frequent.select(F.array("term").alias("terms")))
-
-
 def _weight_matrix(model: LogisticRegressionModel) -> np.ndarray:
     """Labels by terms, the bias first. MLlib omits last labels that never occur; none can win."""
     weights = np.zeros((len(LABELS), 1 + model.numFeatures))
@@ -124,12 +127,17 @@ def _weight_matrix(model: LogisticRegressionModel) -> np.ndarray:
     return weights
 
 
-def _weight_table(spark: SparkSession, terms: list[str], weights: np.ndarray) -> DataFrame:
-    """The non-zero feature weights and all transitions, from a matrix of labels by terms."""
-    table = {(TRANSITION_PREFIX + before, label): 0.0 for before in LABELS for label in LABELS}
-    for label, term in zip(*np.nonzero(weights), strict=True):
-        table[terms[term], LABELS[label]] = weights[label, term]
-    names, labels = zip(*table, strict=True)
-    kinds = ["transition" if name.startswith(TRANSITION_PREFIX) else "feature" for name in names]
-    columns = {"kind": kinds, "term": names, "label": labels, "weight": list(table.values())}
-    return spark.createDataFrame(pa.table(columns))
+def _weight_table(vocabulary: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The non-zero feature weights and all transitions, from a matrix of labels by the bias and terms."""
+    spark = vocabulary.sparkSession
+    labels, columns = np.nonzero(weights)
+    kept = {"position": columns - 1, "label": pa.array(LABELS).take(labels), "weight": weights[labels, columns]}
+    named = spark.createDataFrame(pa.table(kept)).join(vocabulary, "position", "left").fillna({"term": BIAS_TERM})
+    pairs = [{"term": TRANSITION_PREFIX + a, "label": b, "weight": 0.0} for a in LABELS for b in LABELS]
+    kind = F.when(F.col("term").startswith(TRANSITION_PREFIX), "transition").otherwise("feature")
+    return (
+        named.drop("position")
+        .unionByName(spark.createDataFrame(pa.Table.from_pylist(pairs)))
+        .groupBy(kind.alias("kind"), "term", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
