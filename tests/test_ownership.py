@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import (
     executed_plan,
+    frame,
     link,
     rows,
     run_sql,
@@ -13,7 +14,7 @@ from tests.support import (
 )
 from turfworks.crm.accounts import current_links, locations
 from turfworks.crm.territories import TerritoryTables
-from turfworks.delisting.jobs import delist
+from turfworks.delisting.jobs import delist, remove_from_teams
 from turfworks.delisting.scope import Delisting
 from turfworks.owner_queue.jobs import drain_queue
 from turfworks.ownership.jobs import realign
@@ -151,3 +152,14 @@ def test_towns_keep_their_order_when_a_district_is_renumbered(spark, store):
     assert rows(store.latest("renumbering_rejected"), "territory_name") == [("0300-CCx",)]
     after = store.latest("territories")
     assert rows(after.drop("territory_name")) == rows(before.drop("territory_name"))
+
+
+def test_a_later_export_adds_memberships_but_brings_no_removed_one_back(spark, store):
+    def remove(account: str, *exported: str) -> list[tuple]:
+        staff = table(spark, "crm_users", [{"user_id": "boss", "team_accounts": exported}])
+        scope = frame(spark, "account_id STRING", [(account,)])
+        return rows(remove_from_teams(scope, "boss", staff, store.run("delist")), "account_id")
+
+    assert remove("A1", "A1", "A2") == [("A2",)]
+    assert remove("A9", "A1", "A2", "A3") == [("A2",), ("A3",)]
+    assert remove("A2", "A1", "A2", "A3", "A9") == [("A3",), ("A9",)]

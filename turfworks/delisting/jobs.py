@@ -11,7 +11,8 @@ from turfworks.delisting.scope import (
     national_billing_ids,
     touched_territories,
 )
-from turfworks.operators.changes import apply_deletes, apply_inserts
+from turfworks.operators.changes import apply_deletes, follow_export
+from turfworks.operators.joins import lookup
 from turfworks.ownership.jobs import realign
 from turfworks.ownership.postal import with_territory_rep
 from turfworks.ownership.realign import VERTICAL_SKILLS, VerticalSkills
@@ -48,8 +49,7 @@ def reclassify_billing(scope: DataFrame, links: DataFrame, run: Run) -> DataFram
         "business_type",
         F.lit(False).alias("reclassified"),
     )
-    stored = run.before("billing_accounts")
-    before = exported if stored is None else apply_inserts(stored, exported, ["billing_id"])
+    before = follow_export(run.before("billing_accounts"), exported, ["billing_id"])
     after = (
         make_commercial(before.withColumnRenamed("reclassified", "earlier"), national_billing_ids(scope))
         .withColumn("reclassified", F.col("reclassified") | F.col("earlier"))
@@ -59,10 +59,17 @@ def reclassify_billing(scope: DataFrame, links: DataFrame, run: Run) -> DataFram
 
 
 def remove_from_teams(scope: DataFrame, manager_id: str, users: DataFrame, run: Run) -> DataFrame:
-    """Write and return ``team_members`` without the manager on the accounts in scope."""
-    before = run.before("team_members", team_members(users))
-    ended = ended_memberships(scope, manager_id)
-    return run.write("team_members", apply_deletes(before, ended, ["user_id", "account_id"]))
+    """Write and return ``team_members`` without the manager on the accounts in scope.
+
+    The log ``ended_memberships`` keeps a later export from bringing a removed membership back.
+    """
+    key = ["user_id", "account_id"]
+    before = follow_export(run.before("team_members"), team_members(users), key)
+    if (earlier := run.history_before("ended_memberships")) is not None:
+        before = apply_deletes(before, earlier, key)
+    held = before.where(F.col("user_id") == manager_id)
+    ending = lookup(held, ended_memberships(scope, manager_id), key, "left_semi")
+    return run.write("team_members", apply_deletes(before, run.write("ended_memberships", ending), key))
 
 
 def realign_delisted(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turfworks.functions.codes import code_number
 from turfworks.functions.text import differs
-from turfworks.operators.changes import apply_updates
+from turfworks.operators.changes import apply_updates, follow_export
 from turfworks.renumbering.names import flag_shared_names, misnamed_territories, new_names
 from turfworks.sources.store import Run
 
@@ -19,7 +19,7 @@ def propose_names(territories: DataFrame, run: Run) -> DataFrame:
 
 def rename_territories(territories: DataFrame, run: Run) -> DataFrame:
     """Merge the new names into ``territories``; returns every final name and whether it is shared."""
-    before = run.before("territories", territories)
+    before = follow_export(run.before("territories"), territories, ["territory_id"])
     renames = run.write("territory_renames", propose_names(before, run))
     updates = renames.select("territory_id", F.col("new_name").alias("territory_name"))
     after = run.write("territories", apply_updates(before, updates, ["territory_id"]))
