@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows, run_sql, table
 from turfworks.migration import jobs
-from turfworks.migration.mapping import with_picklist_sheets
+from turfworks.migration.mapping import allowed_values, with_picklist_sheets
 from turfworks.migration.queries import CAMPAIGN_COLUMNS, migration_distinct_values_approx
 from turfworks.migration.sql import EXACT_DISTINCT_VALUES
 from turfworks.sources.tables import stream_table
@@ -83,6 +83,32 @@ def test_values_are_translated_once_and_compared_as_written(records, mappings, s
     ]
 
 
+def test_only_mapped_objects_and_fields_reach_scratch(spark, mappings):
+    given = [source(1, '{"Sum":1,"Secret":"x"}'), source(2, '{"Sum":1}', "Unmapped"), copy_of(1, '{"Stage":"a"}')]
+    parsed, _ = jobs.prepare(table(spark, "migration_records", given), mappings)
+    assert rows(spark.read.parquet(*parsed.inputFiles()), "record_id", "fields") == [(1, {"Sum": "1"}), (101, {})]
+
+
+def test_an_idle_stream_reads_no_record(spark, records, mappings, store, tmp_path):
+    (tmp_path / "migration_records.parquet").mkdir()
+    unreadable = records.repartition(2).where("raise_error(CAST(spark_partition_id() AS STRING)) IS NULL")
+    for _ in range(2):
+        loads = stream_table(spark, str(tmp_path), "migration_records")
+        assert jobs.track_mismatches(loads, unreadable, mappings, store).isEmpty()
+
+
+def test_allowed_values_come_from_the_rules_and_counts_from_the_records(records, mappings):
+    assert rows(allowed_values(records, mappings).drop("object_name")) == [
+        ("source", "Stage", "a", True, 1),
+        ("source", "Stage", "b", True, 0),
+        ("source", "Stage", "z", False, 1),
+        ("target", "Phase", "b", True, 1),
+        ("target", "Phase", "c", True, 0),
+        ("target", "Phase", "n/a", True, 1),
+        ("target", "Phase", "x", True, 0),
+    ]
+
+
 def test_null_can_be_told_from_blank(records, mappings, store):
     strict = jobs.reconcile(records, mappings, store.run("reconcile"), "Deal", null_is_blank=False)
     assert rows(strict.where("source_id = 1"), "source_value", "target_value") == [(None, "")]

@@ -2,7 +2,10 @@
 
 ``from_json`` checks the syntax and decodes keys and strings, but it respells other values (1.50
 becomes 1.5, 10000000.0 becomes 1.0E7), forgets their kind and ignores text after the object. A
-migration check has to see all three, so each value's own text is cut from the payload as well.
+migration check has to see all three, so each value's own text is cut from the payload.
+
+Most payloads have no escapes and nest at most one flat object. One pass of a pattern both checks and
+cuts those, and only the others go through ``from_json`` as well.
 """
 
 from pyspark.sql import Column
@@ -29,6 +32,12 @@ _MEMBER = (
 )
 _PIECE = rf'(?s)(?:{_STRING}|[^"\[\]{{}},:]++)++|.'
 
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_SCALAR = rf"(?:{_PLAIN_STRING}|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null)"
+_PLAIN_KEY = f"{_GAP}{_PLAIN_STRING}{_GAP}:{_GAP}"
+_FLAT_OBJECT = rf"\{{{_PLAIN_KEY}{_PLAIN_SCALAR}{_GAP}(?:,{_PLAIN_KEY}{_PLAIN_SCALAR}{_GAP})*+\}}"
+_PLAIN_MEMBER_OR_REST = rf"(?s)(?:\A{_GAP}\{{|(?!\A),){_PLAIN_KEY}(?:{_PLAIN_SCALAR}|{_FLAT_OBJECT}){_GAP}|.++"
+
 
 def object_members(payload: Column) -> Column:
     """An array of (name, kind, value), one per distinct key; null unless the payload is an object.
@@ -37,11 +46,25 @@ def object_members(payload: Column) -> Column:
     are decoded and other values keep their text. Of a repeated key the last member counts.
     """
 
-    def members(decoded: Column) -> Column:
-        triples = F.zip_with(F.map_entries(decoded), _value_texts(payload, decoded), _member)
-        return F.when(decoded.isNotNull(), bind(triples, _last_of_each_name))
+    def plain_member(piece: Column) -> Column:
+        text = F.trim(F.split(piece, '"', 3)[2], F.lit(f":{_WHITE_SPACE}"))
+        name = F.substring_index(F.substring_index(piece, '"', 2), '"', -1)
+        return bind(text, lambda own: _member(name, own, F.trim(own, F.lit('"'))))
+
+    def any_members(decoded: Column) -> Column:
+        entries, texts = F.map_entries(decoded), _value_texts(payload, decoded)
+        triples = F.zip_with(entries, texts, lambda entry, text: _member(entry["key"], text, entry["value"]))
+        return F.when(decoded.isNotNull(), triples)
+
+    def members(pieces: Column) -> Column:
+        count = F.size(pieces) - 1
+        is_plain = (count > 0) & (F.rtrim(F.get(pieces, count), F.lit(_WHITE_SPACE)) == "}")
+        return F.when(is_plain, F.transform(F.slice(pieces, 1, count), plain_member)).otherwise(
+            bind(F.from_json(payload, "map<string,string>", _STRICT), any_members)
+        )
 
-    return bind(F.from_json(payload, "map<string,string>", _STRICT), members)
+    pieces = F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER_OR_REST), 0)
+    return bind(bind(pieces, members), _last_of_each_name)
 
 
 def object_values(payload: Column) -> Column:
@@ -52,7 +75,7 @@ def object_values(payload: Column) -> Column:
     )
 
 
-def _member(entry: Column, text: Column) -> Column:
+def _member(name: Column, text: Column, decoded: Column) -> Column:
     kind = (
         F.when(text.startswith('"'), "string")
         .when(text.startswith("{"), "object")
@@ -60,8 +83,8 @@ def _member(entry: Column, text: Column) -> Column:
         .when(text.isin("true", "false"), "boolean")
         .when(text != "null", "number")
     )
-    value = F.when(text.startswith('"'), entry["value"]).when(text != "null", text)
-    return F.struct(entry["key"].alias("name"), kind.alias("kind"), value.alias("value"))
+    value = F.when(text.startswith('"'), decoded).when(text != "null", text)
+    return F.struct(name.alias("name"), kind.alias("kind"), value.alias("value"))
 
 
 def _last_of_each_name(members: Column) -> Column:

@@ -4,13 +4,14 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from turfworks.functions.numbers import same_decimal
 from turfworks.functions.text import blank_if_null
-from turfworks.migration.mapping import translated
+from turfworks.migration.mapping import has_rules, picklist_rules, translate
 from turfworks.migration.records import DEFAULT_CUTOFF, is_load, is_readable, is_source
 from turfworks.operators.groups import top_ranked
 from turfworks.operators.joins import lookup
@@ -38,17 +39,13 @@ class Comparison:
     ) -> DataFrame:
         """Join the loads among the parsed ``copies`` to the source records among the ``originals``.
 
-        Each pair has its translated ``source_values`` and its ``target_values``.
+        Each pair has its ``source_values``, not yet translated, and its ``target_values``.
         """
         fields = F.col("fields")
-
-        def source_value(pair: Column) -> Column:
-            return translated(pair.picklist, fields[pair.source_field])
-
         sources = self._with_field_pairs(originals.where(is_source() & is_readable())).select(
             "object_name",
             F.col("record_id").alias("source_id"),
-            F.transform("field_pairs", source_value).alias("source_values"),
+            F.transform("field_pairs", lambda pair: fields[pair.source_field]).alias("source_values"),
         )
         loads = self._with_field_pairs(copies.where(is_load(cutoff) & is_readable())).select(
             "object_name",
@@ -60,11 +57,13 @@ class Comparison:
 
     def compare_fields(self, pairs: DataFrame) -> DataFrame:
         """One row per record pair and field pair, with both values and whether they ``agree``."""
-        places = self._field_pairs().select("object_name", F.posexplode("field_pairs").alias("at", "pair"))
-        compared = places.select("object_name", "at", "pair.*").where(F.col("source_field") != ID_FIELD)
-        source, target = (self._value(side, F.col("at")) for side in ("source", "target"))
+        compared = self._places().where(F.col("source_field") != ID_FIELD)
+        values = lookup(pairs, compared, "object_name", "inner")
+        values = values.withColumns({side: F.get(f"{side}_values", "at") for side in ("source", "target")})
+        values = translate(values, self._rules, F.col("line_no"), F.col("source"), "source")
+        source, target = self._shown(F.col("source")), self._shown(F.col("target"))
         is_number = F.col("source_type").eqNullSafe("number")
-        return lookup(pairs, compared, "object_name", "inner").select(
+        return values.select(
             "object_name",
             "source_id",
             "target_id",
@@ -86,36 +85,49 @@ class Comparison:
 
         Both are blank for a field without a comparable mapping.
         """
-
-        def cell(field: str, side: str) -> Column:
-            index = F.array_position("field_pairs.source_field", field).cast("int") - 1
-            return self._value(side, index).alias(f"{labels[field]}_{side}")
-
-        cells = [cell(field, side) for field in labels for side in ("source", "target")]
-        chosen = pairs.where(F.col("object_name") == object_name)
-        return self._with_field_pairs(chosen).select("source_id", "target_id", *cells)
+        places = {place.source_field: place for place in self._field_names if place.object_name == object_name}
+        rows, cells = pairs.where(F.col("object_name") == object_name), []
+        for field, label in labels.items():
+            source = target = F.lit(None).cast("string")
+            if place := places.get(field):
+                source, target = F.get("source_values", place.at), F.get("target_values", place.at)
+                if place.has_rules:
+                    rows = translate(rows, self._rules, F.lit(place.line_no), source, f"translated_{place.at}")
+                    source = F.col(f"translated_{place.at}")
+            cells += [self._shown(source).alias(f"{label}_source"), self._shown(target).alias(f"{label}_target")]
+        return rows.select("source_id", "target_id", *cells)
 
     def column_labels(self) -> dict[str, dict[str, str]]:
         """Per object, :meth:`side_by_side` labels for all its comparable fields.
 
         A label is the field's name, plus its line number if it differs from another only in case.
         """
-        labels = {}
-        for name, pairs in self._field_pairs().collect():
-            spellings = Counter(pair.source_field.lower() for pair in pairs)
-            labels[name] = {
-                field: field if spellings[field.lower()] == 1 else f"{field}_{line_no}"
-                for line_no, field, *_ in pairs
-            }
+        spellings = Counter((place.object_name, place.source_field.lower()) for place in self._field_names)
+        labels: dict[str, dict[str, str]] = {}
+        for name, _, line_no, field, _ in self._field_names:
+            labels.setdefault(name, {})[field] = field if spellings[name, field.lower()] == 1 else f"{field}_{line_no}"
         return labels
 
-    def _value(self, side: str, index: Column) -> Column:
-        value = F.get(f"{side}_values", index)
+    def _shown(self, value: Column) -> Column:
         return blank_if_null(value) if self.null_is_blank else value
 
+    @cached_property
+    def _rules(self) -> DataFrame:
+        return picklist_rules(self.checked)
+
+    @cached_property
+    def _field_names(self) -> list[Row]:
+        """Just what it takes to name and fill the columns of the side-by-side tables."""
+        return sorted(self._places().select("object_name", "at", "line_no", "source_field", "has_rules").collect())
+
+    def _places(self) -> DataFrame:
+        """Each comparable line, and the place ``at`` which its values stand in a record's array."""
+        places = self._field_pairs().select("object_name", F.posexplode("field_pairs").alias("at", "pair"))
+        return places.select("object_name", "at", "pair.*")
+
     def _field_pairs(self) -> DataFrame:
         """One row per object. Its size is bounded by the mapping document, not by the records."""
-        pair = F.struct("line_no", "source_field", "target_field", "source_type", "picklist")
+        pair = F.struct("line_no", "source_field", "target_field", "source_type", has_rules().alias("has_rules"))
         by_object = self.checked.where("comparable").groupBy("object_name")
         return by_object.agg(F.sort_array(F.collect_list(pair)).alias("field_pairs"))
 

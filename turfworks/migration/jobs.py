@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfworks.migration.compare import (
@@ -14,16 +14,10 @@ from turfworks.migration.compare import (
     count_mismatches,
     worst_field_pairs,
 )
-from turfworks.migration.mapping import check_mappings, mappings_in_scope
-from turfworks.migration.records import (
-    DEFAULT_CUTOFF,
-    flatten_records,
-    is_load,
-    is_readable,
-    parse_records,
-)
+from turfworks.migration.mapping import check_mappings, mappings_in_scope, parse_in_scope
+from turfworks.migration.records import DEFAULT_CUTOFF, flatten_records, is_load, is_readable
 from turfworks.operators.joins import broadcast_if_small
-from turfworks.plans.scratch import materialise
+from turfworks.plans.scratch import materialise, on_first_use
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
 
@@ -31,14 +25,17 @@ EXTRACT_COLUMNS = ("record_id", "object_name", "legacy_id", "load_date", "payloa
 
 
 def prepare(
-    records: DataFrame, mappings: DataFrame, object_name: str | None = None
+    records: DataFrame, mappings: DataFrame, object_name: str | None = None, valued: Column | None = None
 ) -> tuple[DataFrame, Comparison]:
-    """Parse the records of one object, or all, exactly once and check the mappings against them."""
+    """Parse the mapped fields of one object, or all, exactly once and check the mappings against them.
+
+    ``valued`` narrows the fields whose values are kept, as in ``parse_in_scope``.
+    """
     scope = mappings_in_scope(mappings)
     if object_name is not None:
         records = records.where(F.col("object_name") == object_name)
         scope = scope.where(F.col("object_name") == object_name)
-    parsed = materialise(parse_records(records))
+    parsed = materialise(parse_in_scope(records, scope, valued))
     return parsed, Comparison(broadcast_if_small(check_mappings(scope, parsed)))
 
 
@@ -80,12 +77,14 @@ def track_mismatches(
 ) -> DataFrame:
     """Check a stream of loaded records, add them to ``mismatch_counts`` and return that table.
 
-    The static ``records`` supply the originals and decide which field pairs are comparable.
+    The static ``records`` supply the originals and decide which field pairs are comparable. They are
+    parsed only once a load has arrived.
     """
-    parsed, comparison = prepare(records, mappings)
+    prepared = on_first_use(lambda: prepare(records, mappings))
 
     def summarise(batch: DataFrame, run: Run) -> DataFrame:
-        arrived = materialise(parse_records(batch))
+        arrived = materialise(parse_in_scope(batch, mappings_in_scope(mappings)))
+        parsed, comparison = prepare(records.limit(0), mappings) if arrived.isEmpty() else prepared()
         run.write("unreadable_records", _unreadable(arrived))
         pairs = comparison.pair_records(parsed, arrived, cutoff)
         return count_mismatches(comparison.compare_fields(pairs))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turfworks.functions.arrays import last_where
 from turfworks.functions.text import fold_case
-from turfworks.migration.records import is_readable, is_source
-from turfworks.operators.joins import lookup
+from turfworks.migration.records import is_readable, is_source, parse_records
+from turfworks.operators.joins import broadcast_if_small, lookup
 from turfworks.operators.ordered import in_order
+from turfworks.plans.shaping import spread
 from turfworks.sources.sheets import SheetFormat, parse_sheets, scan_sheets
 
 # The decision that marks a field as migrated.
@@ -65,6 +65,23 @@ def mappings_in_scope(mappings: DataFrame) -> DataFrame:
     )
 
 
+def parse_in_scope(records: DataFrame, scope: DataFrame, valued: Column | None = None) -> DataFrame:
+    """Parse only the records of the objects in scope, and keep only their mapped fields.
+
+    ``valued`` is a condition on a line and a ``crm_side``. The fields that fail it keep just their key.
+    """
+    needed = F.lit(True) if valued is None else valued
+    wanted = (
+        _fields_by_side(scope)
+        .groupBy("object_name", "crm_side")
+        .agg(F.collect_set("field").alias("mapped"), F.collect_set(F.when(needed, F.col("field"))).alias("valued"))
+    )
+    mapped = F.map_filter("fields", lambda name, _: F.array_contains("mapped", name))
+    pruned = F.transform_values(mapped, lambda name, value: F.when(F.array_contains("valued", name), value))
+    chosen = lookup(spread(records), broadcast_if_small(wanted), ["object_name", "crm_side"], "inner")
+    return parse_records(chosen).withColumn("fields", pruned).drop("mapped", "valued")
+
+
 def check_mappings(scope: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add whether each system has the line's field, and whether the line is ``comparable``.
 
@@ -75,7 +92,6 @@ def check_mappings(scope: DataFrame, parsed: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("present", F.lit(True))
     )
-    sides = F.create_map(F.lit("source"), "source_field", F.lit("target"), "target_field")
     found = [
         (F.count(F.when(F.col("crm_side") == side, F.col("present"))) > 0).alias(f"in_{side}")
         for side in ("source", "target")
@@ -84,7 +100,7 @@ def check_mappings(scope: DataFrame, parsed: DataFrame) -> DataFrame:
     same_field = Window.partitionBy("object_name", "source_field")
     last_line = F.max(F.when(in_both, F.col("line_no"))).over(same_field)
     return (
-        scope.select("*", F.explode(sides).alias("crm_side", "field"))
+        _fields_by_side(scope)
         .join(present, ["object_name", "crm_side", "field"], "left")
         .groupBy(*scope.columns)
         .agg(*found)
@@ -92,29 +108,54 @@ def check_mappings(scope: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def matching_rule(picklist: Column, value: Column) -> Column:
-    """The last picklist rule for a value, null included; null if there is none."""
-    return last_where(picklist, lambda rule: rule.isNotNull() & rule.old_value.eqNullSafe(value))
+def picklist_rules(checked: DataFrame) -> DataFrame:
+    """The last ``rule`` for each ``old`` value, null included, of each comparable line."""
+    rules = checked.where("comparable").select("line_no", F.posexplode("picklist").alias("place", "rule"))
+    return broadcast_if_small(
+        rules.where(F.col("rule").isNotNull())
+        .groupBy(_rule_key(F.col("line_no"), F.col("rule.old_value")).alias("old"))
+        .agg(F.max_by("rule", "place").alias("rule"))
+    )
 
 
-def translated(picklist: Column, value: Column) -> Column:
-    """The value after at most one picklist rule. Rules do not chain."""
-    unchanged = F.struct(value.alias("old_value"), value.alias("new_value"))
-    return F.coalesce(matching_rule(picklist, value), unchanged).new_value
+def translate(rows: DataFrame, rules: DataFrame, line_no: Column, value: Column, name: str) -> DataFrame:
+    """Add ``name``, the value after at most one rule of its line, and whether a ``rule_applied``."""
+    rule = F.col("rule")
+    joined = lookup(rows.withColumn("old", _rule_key(line_no, value)), rules, "old")
+    translated = F.when(rule.isNotNull(), rule.new_value).otherwise(value)
+    return joined.withColumns({name: translated, "rule_applied": rule.isNotNull()}).drop("old", "rule")
 
 
 def translate_picklists(parsed: DataFrame, checked: DataFrame) -> DataFrame:
     """Every source record's value in each comparable picklist field, before and after its rules."""
-    picklists = checked.where(F.col("comparable") & (F.size("picklist") > 0))
-    sources = parsed.where(is_source() & is_readable())
-    rules, value = F.col("picklist"), F.col("fields")[F.col("source_field")]
-    return lookup(sources, picklists, "object_name", "inner").select(
-        "record_id",
-        "object_name",
-        "source_field",
-        value.alias("old_value"),
-        translated(rules, value).alias("new_value"),
-        matching_rule(rules, value).isNotNull().alias("rule_applied"),
+    lines = checked.where(F.col("comparable") & has_rules()).select("line_no", "object_name", "source_field")
+    values = lookup(parsed.where(is_source() & is_readable()), lines, "object_name", "inner").select(
+        "record_id", "object_name", "source_field", "line_no", F.col("fields")[F.col("source_field")].alias("old_value")
+    )
+    return translate(values, picklist_rules(checked), F.col("line_no"), F.col("old_value"), "new_value").drop("line_no")
+
+
+def has_rules() -> Column:
+    """Whether a mapping line translates any value."""
+    return F.coalesce(F.size("picklist") > 0, F.lit(False))
+
+
+def allowed_values(records: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Per system and migrated picklist field: each value that its rules name or that its records hold.
+
+    A value is ``allowed`` if a rule starts from it in the old system, or leads to it in the new one.
+    """
+    scope = mappings_in_scope(mappings).where(has_rules())
+    place = ["crm_side", "object_name", "field", "value"]
+    named = F.when(is_source(), F.col("picklist.old_value")).otherwise(F.col("picklist.new_value"))
+    declared = _fields_by_side(scope).withColumn("value", F.explode(named)).select(*place, F.lit(0).alias("held"))
+    held = parse_in_scope(records, scope).select("crm_side", "object_name", F.explode("fields"), F.lit(1))
+    return (
+        declared.union(held)
+        .dropna(subset=["field", "value"])
+        .groupBy(*place)
+        .agg((F.min("held") == 0).alias("allowed"), F.sum("held").alias("record_count"))
+        .withColumnRenamed("field", "field_name")
     )
 
 
@@ -132,3 +173,13 @@ def rank_picklist_values(counts: DataFrame) -> DataFrame:
     keyed = counts.withColumn("commonest_first", -F.col("record_count"))
     ranked = in_order(keyed, ["object_name", "source_field"], ["commonest_first", "old_value"])
     return ranked.select(*counts.columns, (F.col("position") + 1).alias("frequency_rank"))
+
+
+def _fields_by_side(scope: DataFrame) -> DataFrame:
+    sides = F.create_map(F.lit("source"), "source_field", F.lit("target"), "target_field")
+    return scope.select("*", F.explode(sides).alias("crm_side", "field"))
+
+
+def _rule_key(line_no: Column, value: Column) -> Column:
+    """Structs are equal also where both hold a null."""
+    return F.struct(line_no.cast("long").alias("line_no"), value.alias("value"))

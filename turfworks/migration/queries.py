@@ -56,13 +56,13 @@ def migration_mismatch_stream(spark: SparkSession, folder: str) -> DataFrame:
 def migration_schema_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The mapping lines in scope, and whether each system really has their fields."""
     raw, mappings = _inputs(spark, folder)
-    checked = mapping.check_mappings(mapping.mappings_in_scope(mappings), records.parse_records(raw))
-    return checked.select(*mapping.GAP_COLUMNS)
+    scope = mapping.mappings_in_scope(mappings)
+    return mapping.check_mappings(scope, mapping.parse_in_scope(raw, scope, F.lit(False))).select(*mapping.GAP_COLUMNS)
 
 
 def picklist_translation(spark: SparkSession, folder: str) -> DataFrame:
     """The old system's picklist values, rewritten as the new system should hold them."""
-    parsed, comparison = jobs.prepare(*_inputs(spark, folder))
+    parsed, comparison = jobs.prepare(*_inputs(spark, folder), valued=records.is_source() & mapping.has_rules())
     return mapping.translate_picklists(parsed, comparison.checked)
 
 
@@ -90,6 +90,11 @@ def migration_schema_describe(spark: SparkSession, folder: str) -> DataFrame:
     return records.describe_fields(_records(spark, folder))
 
 
+def migration_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that each system's picklist fields allow or hold, and how many records hold each."""
+    return mapping.allowed_values(*_inputs(spark, folder))
+
+
 def migration_distinct_values_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values per field, a cheap check for collapsed or truncated fields."""
     return records.estimate_distinct_values(_records(spark, folder))

@@ -39,7 +39,7 @@ def is_load(cutoff: datetime = DEFAULT_CUTOFF) -> Column:
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the map ``fields`` and the flag ``readable``. Only unreadable payloads are kept."""
     return (
-        with_column_once(spread(records), "fields", object_values(F.col("payload")))
+        with_column_once(records, "fields", object_values(F.col("payload")))
         .withColumn("readable", F.col("fields").isNotNull())
         .withColumn("payload", F.when(~is_readable(), F.col("payload")))
     )
