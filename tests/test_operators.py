@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, executed_plan, frame, rows, settings
+from turfworks.extensions.rules import list_artists, pad_punctuation
 from turfworks.operators.changes import apply_deletes, apply_inserts, apply_updates, not_yet_logged
-from turfworks.operators.custom import SlicedRule, expand_rows, map_groups, map_values
+from turfworks.operators.custom import SlicedRule, expand_rows, map_groups, map_values, records_of
 from turfworks.operators.groups import first_per_key, last_per_key, top_per_key
 from turfworks.operators.joins import BROADCAST_BYTES, broadcast_if_small, contains_join, lookup
 from turfworks.operators.ordered import SLICE, Neighbours, in_order, size_groups
@@ -165,17 +166,34 @@ def test_a_row_may_expand_to_none_or_to_very_many(spark):
 
 
 @both_paths
-def test_a_group_rule_reads_each_whole_group_in_order(spark, path):
+@pytest.mark.parametrize(("sliced", "vectorised"), [(False, False), (True, False), (True, True)])
+def test_a_group_rule_reads_each_whole_group_in_order(spark, path, sliced, vectorised):
     def join_letters(group):
-        yield ("".join(row["letters"] for row in group),)
+        yield ("".join(row["letters"] for row in (records_of(group) if vectorised else group)),)
 
     keys = [0.5, 0.5, None, float("nan")]
     records = [(keys[n % 4], n, chr(0x100 + n)) for n in range(200)]
     with settings(spark, path):
         given = frame(spark, "key DOUBLE, n INT, letters STRING", records[::-1])
-        in_slices = SlicedRule(join_letters, "letters STRING", join_letters)
-        found = map_groups(given, ["key"], ["n"], join_letters, "letters STRING", in_slices).collect()
+        rule = SlicedRule(join_letters, "letters STRING", join_letters) if sliced else join_letters
+        found = map_groups(given, ["key"], ["n"], rule, "letters STRING", vectorised).collect()
     assert sorted((str(key), letters) for key, letters in found) == sorted(
         (name, "".join(letter for key, _, letter in records if str(key) == name))
         for name in ("0.5", "None", "nan")
     )
+
+
+def test_vectorised_rules_give_what_their_plain_forms_do(spark):
+    def pad(text):
+        return text and "".join(f" {mark} " if mark in ",()" else mark for mark in text)
+
+    def listed(row):
+        names = filter(None, (name.strip(" ") for name in (row["artists"] or "").split(",")))
+        return [(row["title_id"], number, name) for number, name in enumerate(names, 1)]
+
+    given = frame(spark, "title_id BIGINT, artists STRING", enumerate(["a, (é),,a", None, "", " ,", "\tb "]))
+    given, schema = given.coalesce(1), "title_id BIGINT, item_no INT, name STRING"
+    padded = map_values(given, pad_punctuation, ["artists"], "padded", "string", vectorised=True)
+    assert rows(padded) == rows(map_values(given, pad, ["artists"], "padded", "string"))
+    expanded = expand_rows(given, list_artists, schema, vectorised=True)
+    assert rows(expanded) == rows(expand_rows(given, listed, schema))

@@ -1,4 +1,4 @@
-"""Queries that each run a plain Python rule over a folder of exported tables."""
+"""Queries that each run a caller's vectorised rule over a folder of exported tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +17,14 @@ from turfworks.sources.tables import read_table
 def user_value_function(spark: SparkSession, folder: str) -> DataFrame:
     """A rule per value: each title with spaces around its commas and parentheses."""
     titles = read_table(spark, folder, "event_titles")
-    padded = map_values(titles, pad_punctuation, ["event_title"], "padded_title", "string")
+    padded = map_values(titles, pad_punctuation, ["event_title"], "padded_title", "string", vectorised=True)
     return padded.select("title_id", "padded_title")
 
 
 def user_expanding_function(spark: SparkSession, folder: str) -> DataFrame:
     """A rule from one row to many: the names on each title's hand-parsed artist list."""
     titles = read_table(spark, folder, "event_titles").select("title_id", "artists")
-    return expand_rows(titles, list_artists, "title_id BIGINT, item_no INT, artist_name STRING")
+    return expand_rows(titles, list_artists, "title_id BIGINT, item_no INT, artist_name STRING", vectorised=True)
 
 
 def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,11 +33,11 @@ def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
         scored_games(read_table(spark, folder, "game_logs")),
         keys=["player_name"],
         order=["seq"],
-        rule=lambda games: [Stretch.of_games(games).highlights()],
-        schema=HIGHLIGHTS_SCHEMA,
-        sliced_rule=SlicedRule(
+        rule=SlicedRule(
             summarise=lambda games: [Stretch.of_games(games)],
             schema=STRETCH_SCHEMA,
             combine=lambda stretches: [Stretch.of_stretches(stretches).highlights()],
         ),
+        schema=HIGHLIGHTS_SCHEMA,
+        vectorised=True,
     )

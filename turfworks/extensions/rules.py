@@ -1,12 +1,15 @@
-"""Rules as a caller would write them: plain Python that knows nothing of Spark."""
+"""Rules as a caller would write them: vectorised Python that knows nothing of Spark."""
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from turfworks.forecast.games import SCORE
-from turfworks.operators.custom import Record
+from turfworks.operators.custom import records_of
 
 HIGHLIGHTS_SCHEMA = "game_count BIGINT, best_points DOUBLE, best_seq BIGINT, longest_rise BIGINT"
 STRETCH_SCHEMA = (
@@ -15,16 +18,19 @@ STRETCH_SCHEMA = (
 )
 
 
-def pad_punctuation(title: str | None) -> str | None:
+def pad_punctuation(titles: pa.Array) -> pa.Array:
     """Put a space on both sides of every comma and parenthesis."""
-    return title and re.sub(r"[,()]", r" \g<0> ", title)
+    return pc.replace_substring_regex(titles, "[,()]", r" \0 ")
 
 
-def list_artists(title: Record) -> Iterator[tuple[int, int, str]]:
-    """Number the non-empty names of a comma-separated artist list."""
-    names = (piece.strip(" ") for piece in (title["artists"] or "").split(","))
-    for item_no, name in enumerate(filter(None, names), 1):
-        yield title["title_id"], item_no, name
+def list_artists(titles: pa.RecordBatch) -> list[pa.Array]:
+    """Number the non-empty names of each comma-separated artist list."""
+    lists = pc.split_pattern(titles["artists"], ",")
+    names = pc.utf8_trim(lists.flatten(), " ")
+    filled = pc.not_equal(names, "")
+    rows = pc.list_parent_indices(lists).filter(filled).to_numpy()
+    numbers = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    return [titles["title_id"].take(rows), pa.array(numbers, pa.int32()), names.filter(filled)]
 
 
 class Stretch(NamedTuple):
@@ -40,15 +46,22 @@ class Stretch(NamedTuple):
     closing_rise: int
 
     @classmethod
-    def of_games(cls, games: Iterable[Record]) -> "Stretch":
+    def of_games(cls, games: Iterable[pa.RecordBatch]) -> "Stretch":
         """The stretch of some games, given in order."""
-        singles = (cls(1, g[SCORE], g["seq"], 1, g[SCORE], g[SCORE], 1, 1) for g in games)
-        return reduce(cls.then, singles)
+        return reduce(cls.then, map(cls._of_batch, games))
 
     @classmethod
-    def of_stretches(cls, rows: Iterable[Record]) -> "Stretch":
+    def of_stretches(cls, stretches: Iterable[pa.RecordBatch]) -> "Stretch":
         """The stretch made of shorter ones, given in order."""
-        return reduce(cls.then, (cls(*(row[name] for name in cls._fields)) for row in rows))
+        return reduce(cls.then, (cls(*(row[name] for name in cls._fields)) for row in records_of(stretches)))
+
+    @classmethod
+    def _of_batch(cls, games: pa.RecordBatch) -> "Stretch":
+        scores = games[SCORE].to_numpy()
+        rises = np.diff([0, *np.flatnonzero(scores[1:] <= scores[:-1]) + 1, len(scores)]).tolist()
+        best = scores.argmax()
+        best_points, first, last = scores[[best, 0, -1]].tolist()
+        return cls(len(scores), best_points, games["seq"][best].as_py(), max(rises), first, last, rises[0], rises[-1])
 
     def then(self, later: "Stretch") -> "Stretch":
         """This stretch followed directly by a later one."""

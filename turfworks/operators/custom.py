@@ -1,27 +1,32 @@
 """Extension points that run a caller's own Python rule per value, per row or per group.
 
-Rows reach the rules in Arrow batches. A rule may run again after a lost executor, so it should
-depend on its arguments alone.
+Each takes its rule in one of two forms. A plain rule sees one value or one row, as a dict, at a time.
+With ``vectorised=True`` it sees whole Arrow arrays or record batches, which is many times faster.
+
+A rule may run again after a lost executor, so it should depend on its arguments alone.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from turfworks.operators.ordered import SLICE, size_groups
 from turfworks.plans.shaping import deal_out
 
 Record = dict[str, Any]
-GroupRule = Callable[[Iterator[Record]], Iterable[tuple]]
+RowRule = Callable[[Record], Iterable[tuple]]
+BatchRule = Callable[[pa.RecordBatch], Sequence[pa.Array]]
+GroupRule = Callable[[Iterator[Record]], Iterable[tuple]] | Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
 
 _OUTPUT_BATCH_ROWS = 10_000
 
@@ -30,8 +35,8 @@ _OUTPUT_BATCH_ROWS = 10_000
 class SlicedRule:
     """A group rule in two halves, so that several tasks can share an oversized group.
 
-    ``summarise`` turns one ordered slice of a group into one row of ``schema``. ``combine`` gets
-    those rows in order and returns what the whole-group rule would.
+    ``summarise`` turns one ordered slice of a group into one row of ``schema``, and ``combine`` turns a
+    group's summaries, in order, into its result. A group of ordinary size is a single slice.
     """
 
     summarise: GroupRule
@@ -40,21 +45,31 @@ class SlicedRule:
 
 
 def map_values(
-    rows: DataFrame, rule: Callable[..., Any], inputs: Sequence[str], name: str, result_type: str
+    rows: DataFrame,
+    rule: Callable[..., Any],
+    inputs: Sequence[str],
+    name: str,
+    result_type: str,
+    vectorised: bool = False,
 ) -> DataFrame:
-    """Add the column ``name``, holding ``rule(*inputs)``. A null input arrives as ``None``."""
-    return rows.withColumn(name, F.udf(rule, result_type, useArrow=True)(*inputs))
+    """Add the column ``name``, holding ``rule(*inputs)``. A plain rule gets ``None`` for a null."""
 
+    def on_arrays(*columns: pa.Array) -> pa.Array:
+        return rule(*columns)
 
-def expand_rows(
-    rows: DataFrame, rule: Callable[[Record], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Replace each row, handed over as a dict, with the tuples of ``schema`` the rule gives."""
+    function = F.arrow_udf(on_arrays, result_type) if vectorised else F.udf(rule, result_type, useArrow=True)
+    return rows.withColumn(name, function(*inputs))
+
+
+def expand_rows(rows: DataFrame, rule: RowRule | BatchRule, schema: str, vectorised: bool = False) -> DataFrame:
+    """Replace each row with the tuples of ``schema`` that the rule gives, or each batch with its columns."""
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_batches((out for row in _records(batches) for out in rule(row)), arrow_schema)
+        if vectorised:
+            return (pa.record_batch(list(rule(batch)), schema=arrow_schema) for batch in batches)
+        return _to_batches((out for row in records_of(batches) for out in rule(row)), arrow_schema)
 
     return rows.mapInArrow(expand, result)
 
@@ -63,52 +78,64 @@ def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    rule: GroupRule,
+    rule: GroupRule | SlicedRule,
     schema: str,
-    sliced_rule: SlicedRule | None = None,
+    vectorised: bool = False,
 ) -> DataFrame:
     """Run the rule once per group and return the keys followed by its tuples of ``schema``.
 
-    The rule reads its group as an iterator of dicts in ``order``, so no group has to fit in
-    memory. One task still reads a whole group unless ``sliced_rule`` says how to share it out.
+    The rule reads its group in ``order``, as an iterator of rows or batches, so no group has to fit in
+    memory. One task still reads a whole group, unless the rule is a :class:`SlicedRule`.
     """
-    if sliced_rule is None:
-        return _each_group(rows, keys, order, rule, schema)
+    each_group = partial(_each_group, vectorised=vectorised)
+    if not isinstance(rule, SlicedRule):
+        return each_group(rows, keys, order, rule, schema)
     groups = size_groups(rows, keys, order)
-    result = _each_group(groups.whole, keys, order, rule, schema)
-    if groups.sliced is None:
-        return result
-    parts = _each_group(groups.sliced, [*keys, SLICE], order, sliced_rule.summarise, sliced_rule.schema)
-    return result.unionByName(_each_group(parts, keys, [SLICE], sliced_rule.combine, schema))
+    slices = groups.whole.withColumn(SLICE, F.lit(0))
+    if groups.sliced is not None:
+        slices = slices.unionByName(groups.sliced)
+    summaries = each_group(slices, [*keys, SLICE], order, rule.summarise, rule.schema)
+    return each_group(summaries, keys, [SLICE], rule.combine, schema)
+
+
+def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
+    """The rows of some batches, as dicts."""
+    for batch in batches:
+        yield from batch.to_pylist()
 
 
 def _each_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: GroupRule, schema: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: GroupRule, schema: str, vectorised: bool
 ) -> DataFrame:
-    result = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
+    key_fields = [rows.schema[key] for key in keys]
+    result = StructType([*key_fields, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
 
     def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, group in groupby(_records(batches), partial(_group_key, keys)):
-            for out in rule(group):
+        for _, runs in groupby(_runs(batches), itemgetter(0)):
+            pieces = (piece for _, piece in runs)
+            first = next(pieces)
+            key, group = [first[name][0].as_py() for name in keys], chain([first], pieces)
+            for out in rule(group if vectorised else records_of(group)):
                 yield (*key, *out)
 
+    # As text, nulls and NaNs equal their like, as they do for Spark. Adding zero takes the sign off -0.0.
+    spelled = (F.col(f.name) + 0 if isinstance(f.dataType, FloatType | DoubleType) else f.name for f in key_fields)
+    exact = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return (
         deal_out(rows, *keys)
         .sortWithinPartitions(*keys, *order)
+        .withColumn("_key", F.to_json(F.struct(*spelled), {**exact, "timeZone": "UTC"}))
         .mapInArrow(lambda batches: _to_batches(outputs(batches), arrow_schema), result)
     )
 
 
-def _group_key(keys: Sequence[str], row: Record) -> list:
-    """The row's key. Every NaN becomes the same object, since Spark groups them together."""
-    values = (row[key] for key in keys)
-    return [math.nan if isinstance(value, float) and math.isnan(value) else value for value in values]
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut batches wherever their ``_key`` changes."""
     for batch in batches:
-        yield from batch.to_pylist()
+        runs, rows = pc.run_end_encode(batch["_key"]), batch.drop_columns("_key")
+        for key, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield key, rows.slice(start, end - start)
 
 
 def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
