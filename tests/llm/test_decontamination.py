@@ -66,6 +66,11 @@ def test_passages_are_cut_out_and_the_rest_stays_as_written(spark):
     assert rows(cleaned, "doc_id", "text") == [(0, "- Keep! Keep É"), (1, "one two"), (2, None)]
 
 
+def test_a_text_with_very_many_separate_hits(spark):
+    cleaned = remove_passages(corpus(spark, ["leak x " * 200_000]), windows_of(spark, [(1, "leak")]))
+    assert rows(cleaned, "text") == [("x " * 200_000,)]
+
+
 def test_either_table_may_be_empty(spark):
     assert rows(find_contamination(corpus(spark, ["a b"]), windows_of(spark, [])), "n_words", "n_hit") == [(2, 0)]
     assert drop_contaminated(corpus(spark, []), windows_of(spark, [(1, "a")])).collect() == []

@@ -15,13 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turfworks.functions.arrays import bind
 from turfworks.llm.rows import ROW_KEY, drop_rows, keyed_texts, same_row
 from turfworks.llm.words import ASCII_SEPARATORS, plain_words
 from turfworks.operators.joins import broadcast_if_small
 from turfworks.plans.shaping import with_column_once
 
-_SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
-
 
 @dataclass(frozen=True)
 class BenchmarkWindows:
@@ -72,7 +71,7 @@ def find_contamination(docs: DataFrame, windows: BenchmarkWindows, min_percent:
             F.collect_set(F.when(~is_header, span)).alias("spans"),
             F.collect_set("items").alias("items"),
         )
-        .withColumn("spans", _merged(F.sort_array("spans")))
+        .withColumn("spans", _merged(F.col("spans")))
         .withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start))
     )
     copies = (F.col("headers") / len(windows.probe_lengths)).cast("int")
@@ -99,7 +98,8 @@ def remove_passages(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
     text, spans = F.col("text"), F.col("spans")
     lead = F.regexp_extract(text, f"^[{ASCII_SEPARATORS}]*", 0)
     words = F.regexp_extract_all(text, F.lit(f"[^{ASCII_SEPARATORS}]+[{ASCII_SEPARATORS}]*"), 0)
-    clean = F.filter(words, lambda _, at: ~F.exists(spans, lambda span: (span.start <= at) & (at < span.end)))
+    firsts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
+    clean = bind(words, lambda own: F.flatten(F.zip_with(firsts, ends, lambda a, b: F.slice(own, a + 1, b - a))))
     cut = F.when(spans.isNull(), text).otherwise(F.concat(lead, F.array_join(clean, "")))
     joined = packed.join(hits, same_row(packed, hits), "left")
     return joined.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
@@ -128,18 +128,19 @@ def _probe(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
     return probes.join(windows.table, (F.col("probe") == F.col("fingerprint")) & verified, "left")
 
 
-def _merged(ordered_spans: Column) -> Column:
-    """Join the spans that overlap or touch."""
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap or touch.
 
-    def absorb(state: Column, span: Column) -> Column:
-        last = state["last"]
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        return F.when(span.start <= last.end, state.withField("last", longer)).otherwise(
-            F.struct(close(state).alias("closed"), span.alias("last"))
-        )
+    With starts and ends sorted apart, there is a gap wherever the next start lies beyond the end before it.
+    """
+
+    def between_gaps(starts: Column, ends: Column) -> Column:
+        def gap_before(place: Column) -> Column:
+            return F.coalesce(F.get(starts, place) > F.get(ends, place - 1), F.lit(True))
 
-    def close(state: Column) -> Column:
-        return F.when(state["last"].isNull(), state.closed).otherwise(F.array_append(state.closed, state["last"]))
+        opening = F.filter(starts, lambda _, place: gap_before(place))
+        closing = F.filter(ends, lambda _, place: gap_before(place + 1))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    none = F.array().cast(_SPANS)
-    return F.aggregate(ordered_spans, F.struct(none.alias("closed"), F.get(none, 0).alias("last")), absorb, close)
+    edges = F.struct(*(F.sort_array(spans[edge]).alias(edge) for edge in ("start", "end")))
+    return bind(edges, lambda own: between_gaps(own["start"], own["end"]))
