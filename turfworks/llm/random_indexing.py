@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from turfworks.llm.batches import Words, hash_strings, list_array, mix, pieces, select_texts
 
-_SPREAD_FEATURES = 5
+_SPREAD_FEATURES = 6
 
 
 @dataclass(frozen=True)
@@ -120,5 +120,5 @@ def _add_contexts(sums: np.ndarray, words: Words) -> None:
 def _spread(codes: np.ndarray, shares: np.ndarray) -> list[float]:
     count = len(codes)
     pairs = np.sort(codes[:-1].astype(np.int64) << 32 | codes[1:])
-    repeated_pairs = np.count_nonzero(pairs[1:] == pairs[:-1])
-    return [np.log(count), count**-0.5, len(shares) / count, repeated_pairs / count, shares.max()]
+    repeated_pairs, doubled_words = (np.count_nonzero(run[1:] == run[:-1]) / count for run in (pairs, codes))
+    return [np.log(count), count**-0.5, len(shares) / count, repeated_pairs, doubled_words, shares.max()]
