@@ -130,9 +130,9 @@ def test_picklist_sheets_add_rules_in_line_order(mappings, tmp_path):
 def test_mismatch_counts_grow_by_each_loaded_file_once(spark, records, mappings, store, tmp_path):
     def load_and_track(condition: str | None):
         if condition:
-            arrived = records.where(condition).coalesce(1)
-            arrived.write.mode("append").parquet(str(tmp_path / "migration_records.parquet"))
-        loads = stream_table(spark, str(tmp_path), "migration_records")
+            arrived = records.where(condition).write.option("maxRecordsPerFile", 1)
+            arrived.mode("append").parquet(str(tmp_path / "migration_records.parquet"))
+        loads = stream_table(spark, str(tmp_path), "migration_records", files_per_batch=1)
         return rows(jobs.track_mismatches(loads, records, mappings, store).drop("target_field"))
 
     assert load_and_track("record_id = 101")[1] == ("Deal", "Sum", 1, 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turfworks.functions.numbers import same_decimal
 from turfworks.functions.text import blank_if_null
-from turfworks.migration.mapping import has_rules, picklist_rules, translate
+from turfworks.migration.mapping import has_rules, translate
 from turfworks.migration.records import DEFAULT_CUTOFF, is_load, is_readable, is_source
 from turfworks.operators.groups import top_ranked
 from turfworks.operators.joins import lookup
@@ -24,7 +24,7 @@ FIELD_PAIR = ["object_name", "source_field", "target_field"]
 
 @dataclass(frozen=True)
 class Comparison:
-    """A comparison driven by ``checked``, the output of ``check_mappings``.
+    """A comparison driven by ``checked``, the output of ``check_mappings``, and its picklist ``rules``.
 
     Each record is cut down to an array of its mapped values before the two systems are joined, so
     neither keys nor unmapped fields are shuffled, and all objects are compared in one pass. Unless
@@ -32,6 +32,7 @@ class Comparison:
     """
 
     checked: DataFrame
+    rules: DataFrame
     null_is_blank: bool = True
 
     def pair_records(
@@ -60,7 +61,7 @@ class Comparison:
         compared = self._places().where(F.col("source_field") != ID_FIELD)
         values = lookup(pairs, compared, "object_name", "inner")
         values = values.withColumns({side: F.get(f"{side}_values", "at") for side in ("source", "target")})
-        values = translate(values, self._rules, F.col("line_no"), F.col("source"), "source")
+        values = translate(values, self.rules, F.col("line_no"), F.col("source"), "source")
         source, target = self._shown(F.col("source")), self._shown(F.col("target"))
         is_number = F.col("source_type").eqNullSafe("number")
         return values.select(
@@ -92,7 +93,7 @@ class Comparison:
             if place := places.get(field):
                 source, target = F.get("source_values", place.at), F.get("target_values", place.at)
                 if place.has_rules:
-                    rows = translate(rows, self._rules, F.lit(place.line_no), source, f"translated_{place.at}")
+                    rows = translate(rows, self.rules, F.lit(place.line_no), source, f"translated_{place.at}")
                     source = F.col(f"translated_{place.at}")
             cells += [self._shown(source).alias(f"{label}_source"), self._shown(target).alias(f"{label}_target")]
         return rows.select("source_id", "target_id", *cells)
@@ -111,10 +112,6 @@ class Comparison:
     def _shown(self, value: Column) -> Column:
         return blank_if_null(value) if self.null_is_blank else value
 
-    @cached_property
-    def _rules(self) -> DataFrame:
-        return picklist_rules(self.checked)
-
     @cached_property
     def _field_names(self) -> list[Row]:
         """Just what it takes to name and fill the columns of the side-by-side tables."""

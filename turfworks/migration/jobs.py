@@ -14,10 +14,11 @@ from turfworks.migration.compare import (
     count_mismatches,
     worst_field_pairs,
 )
-from turfworks.migration.mapping import check_mappings, mappings_in_scope, parse_in_scope
+from turfworks.migration.mapping import check_mappings, mappings_in_scope, parse_in_scope, picklist_rules
 from turfworks.migration.records import DEFAULT_CUTOFF, flatten_records, is_load, is_readable
 from turfworks.operators.joins import broadcast_if_small
 from turfworks.plans.scratch import materialise, on_first_use
+from turfworks.plans.shaping import concurrently
 from turfworks.sources.store import Run, Store
 from turfworks.streaming.batches import maintain_table, merge_by
 
@@ -35,8 +36,10 @@ def prepare(
     if object_name is not None:
         records = records.where(F.col("object_name") == object_name)
         scope = scope.where(F.col("object_name") == object_name)
-    parsed = materialise(parse_in_scope(records, scope, valued))
-    return parsed, Comparison(broadcast_if_small(check_mappings(scope, parsed)))
+    parsed, rules = concurrently(
+        records.sparkSession, lambda: materialise(parse_in_scope(records, scope, valued)), lambda: picklist_rules(scope)
+    )
+    return parsed, Comparison(broadcast_if_small(check_mappings(scope, parsed)), rules)
 
 
 def reconcile(

@@ -108,9 +108,9 @@ def check_mappings(scope: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def picklist_rules(checked: DataFrame) -> DataFrame:
-    """The last ``rule`` for each ``old`` value, null included, of each comparable line."""
-    rules = checked.where("comparable").select("line_no", F.posexplode("picklist").alias("place", "rule"))
+def picklist_rules(scope: DataFrame) -> DataFrame:
+    """The last ``rule`` for each ``old`` value, null included, of each mapping line."""
+    rules = scope.select("line_no", F.posexplode("picklist").alias("place", "rule"))
     return broadcast_if_small(
         rules.where(F.col("rule").isNotNull())
         .groupBy(_rule_key(F.col("line_no"), F.col("rule.old_value")).alias("old"))
@@ -126,13 +126,13 @@ def translate(rows: DataFrame, rules: DataFrame, line_no: Column, value: Column,
     return joined.withColumns({name: translated, "rule_applied": rule.isNotNull()}).drop("old", "rule")
 
 
-def translate_picklists(parsed: DataFrame, checked: DataFrame) -> DataFrame:
+def translate_picklists(parsed: DataFrame, checked: DataFrame, rules: DataFrame) -> DataFrame:
     """Every source record's value in each comparable picklist field, before and after its rules."""
     lines = checked.where(F.col("comparable") & has_rules()).select("line_no", "object_name", "source_field")
     values = lookup(parsed.where(is_source() & is_readable()), lines, "object_name", "inner").select(
         "record_id", "object_name", "source_field", "line_no", F.col("fields")[F.col("source_field")].alias("old_value")
     )
-    return translate(values, picklist_rules(checked), F.col("line_no"), F.col("old_value"), "new_value").drop("line_no")
+    return translate(values, rules, F.col("line_no"), F.col("old_value"), "new_value").drop("line_no")
 
 
 def has_rules() -> Column:

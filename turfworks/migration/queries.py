@@ -63,7 +63,7 @@ def migration_schema_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def picklist_translation(spark: SparkSession, folder: str) -> DataFrame:
     """The old system's picklist values, rewritten as the new system should hold them."""
     parsed, comparison = jobs.prepare(*_inputs(spark, folder), valued=records.is_source() & mapping.has_rules())
-    return mapping.translate_picklists(parsed, comparison.checked)
+    return mapping.translate_picklists(parsed, comparison.checked, comparison.rules)
 
 
 def picklist_value_counts(spark: SparkSession, folder: str) -> DataFrame:
