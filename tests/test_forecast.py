@@ -168,7 +168,7 @@ def test_every_grove_is_fitted_on_all_training_rows(spark, medium_folder, monkey
 
 
 def test_any_numeric_column_can_be_screened_and_the_splits_may_overlap(spark, tmp_path):
-    lines = (f"{n},Al,{n % 7 + 1},{(-1) ** n},{2 * (n % 7 + 1)}" for n in range(20))
+    lines = (f"{n},Al,{n % 7 + 1},{(-1) ** n if n % 3 else ''},{2 * (n % 7 + 1)}" for n in range(20))
     (tmp_path / "log.csv").write_text("\n".join(["seq,player_name,touches,luck,fantasy_pts", *lines]))
     games = read_game_logs(spark, str(tmp_path))
     experiment = Experiment.prepare(games, Design(overlapping=True))

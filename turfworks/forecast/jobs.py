@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turfworks.forecast import reports
 from turfworks.forecast.features import MIN_R_SQUARED, feature_names, feature_table, screen_statistics
 from turfworks.forecast.forest import ForestSettings, forest_predictions, with_player_means
-from turfworks.forecast.games import SCORE, SPANS, latest_games, numeric_statistics, scored_games
+from turfworks.forecast.games import SCORE, SPANS, STATISTICS, latest_games, numeric_statistics, scored_games
 from turfworks.forecast.linear import fit_linear, predict_linear
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import Run, Store
@@ -21,8 +21,8 @@ class Design:
     """What the models may learn from.
 
     Of ``statistics``, by default all numeric columns of the log, those are used that explain more than
-    ``threshold`` of the score. An ``overlapping`` split tests on many of the games it trained on, and
-    so understates the errors.
+    ``threshold`` of the score. A game must have those, and the usual box-score figures among the rest.
+    An ``overlapping`` split tests on many of the games it trained on, and so understates the errors.
     """
 
     statistics: Sequence[str] | None = None
@@ -44,7 +44,8 @@ class Experiment:
         statistics = design.statistics or numeric_statistics(games)
         screen = materialise(screen_statistics(games, statistics, design.threshold))
         selected = sorted(row.feature for row in screen.where("selected").collect())
-        table = feature_table(games, selected, statistics, design.overlapping)
+        required = [name for name in statistics if name in STATISTICS or name in selected]
+        table = feature_table(games, selected, required, design.overlapping)
         return cls(screen, materialise(with_player_means(table)), feature_names(selected))
 
     def linear(self) -> DataFrame:
