@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,15 @@ def map_texts(
     return texts.mapInArrow(run, schema)
 
 
+def rate_texts(docs: DataFrame, rate: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The number that ``rate`` makes of each row's text, as an expression to filter on."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([rate(piece["text"]) for piece in pieces([pa.record_batch({"text": texts})])]))
+
+    return F.arrow_udf(run, "double")(F.make_valid_utf8(whole_text(docs)))
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Cut flat values into lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

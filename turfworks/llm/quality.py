@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.llm.batches import list_array, map_texts
+from turfworks.llm.batches import list_array, map_texts, rate_texts
 from turfworks.llm.learning import bounded_sample, fit_temperature, split_for_validation
 from turfworks.llm.random_indexing import WordSpace
-from turfworks.llm.rows import ROW_KEY, drop_rows, keyed_texts
+from turfworks.llm.rows import ROW_KEY, keyed_texts
 
 
 @dataclass(frozen=True)
@@ -121,16 +121,16 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's key and its ``score``: the probability that it would be labelled 1."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
-
-        def rate(texts: pa.Array) -> list[np.ndarray]:
-            pooled = shared.value.space.pool(texts)
-            return [shared.value.network.probabilities(pooled) * pooled.any(axis=1)]
-
-        return map_texts(keyed_texts(docs), rate, "score DOUBLE", ROW_KEY)
+        return map_texts(keyed_texts(docs), lambda texts: [shared.value._rate(texts)], "score DOUBLE", ROW_KEY)
 
     def drop_poor(self, docs: DataFrame, least_score: float) -> DataFrame:
-        """The input without the rows that score below ``least_score``."""
-        return drop_rows(docs, self.score(docs).where(F.col("score") < least_score))
+        """The input without the rows that score below ``least_score``. Nothing is shuffled."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        return docs.where(rate_texts(docs, lambda texts: shared.value._rate(texts)) >= least_score)
+
+    def _rate(self, texts: pa.Array) -> np.ndarray:
+        pooled = self.space.pool(texts)
+        return self.network.probabilities(pooled) * pooled.any(axis=1)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
