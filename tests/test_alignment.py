@@ -11,6 +11,7 @@ from tests.support import frame, link, rows, table, territory, territory_tables,
 from turfworks.alignment import jobs
 from turfworks.alignment.audit import log_requests, logged_requests
 from turfworks.alignment.intake import take_new_sheets
+from turfworks.alignment.provisioning import OWN_IDS_ABOVE
 from turfworks.alignment.selectors import expand_selectors
 from turfworks.alignment.streams import track_skill_assignments, track_zip_assignments
 from turfworks.crm.territories import SkillCatalogue
@@ -81,11 +82,11 @@ def test_only_a_zips_last_request_counts_and_a_rerun_changes_nothing(spark, tabl
         (5, "unmapped"),
     ]
     assert rows(store.latest("towns_without_template")) == [("0999-CC01",)]
-    created = store.latest("territories").where("territory_id = 3")
+    created = store.latest("territories").where(f"territory_id > {OWN_IDS_ABOVE}")
     assert rows(created, "territory_name", "district", "global_region") == [
         ("0100-CC09", "D1-North", "NA")
     ]
-    new_skills = store.latest("territory_skills").where("territory_id = 3")
+    new_skills = store.latest("territory_skills").where(f"territory_id > {OWN_IDS_ABOVE}")
     assert rows(new_skills, "skill_code", "owner_id", "skill_status") == [
         (code, None, "Active") for code in range(1, 10)
     ]

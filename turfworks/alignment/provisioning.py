@@ -26,6 +26,9 @@ COPIED_FIELDS = [
 ]
 NEW_REGION = "NA"
 
+# New ids lie above this, far from those that the CRM will hand out next and a later export will bring.
+OWN_IDS_ABOVE = 10**15
+
 
 def find_templates(towns: DataFrame, territories: DataFrame) -> DataFrame:
     """Add to each ``town`` the ``template_id`` of the first territory whose name has its town code."""
@@ -77,5 +80,5 @@ def _unused_id(position: Column, tables: TerritoryTables) -> Column:
     low, high = (bound or 0 for bound in bounds)
     has_room_above = high < 2**62 or high < -low
     if has_room_above:
-        return F.lit(high) + position + 1
+        return F.lit(max(high, OWN_IDS_ABOVE)) + position + 1
     return F.lit(low) - position - 1

@@ -26,7 +26,8 @@ WITH missing AS (
         ON town_code <> '' AND contains(lower(territory_name), lower(town_code))
     WHERE business_unit = 'Security' AND object_type = 'Account Location;Lead' GROUP BY town
 ), used AS (SELECT territory_id FROM territories UNION SELECT territory_id FROM postal_mappings)
-SELECT (SELECT max(territory_id) FROM used) + row_number() OVER (ORDER BY town) AS territory_id,
+SELECT (SELECT greatest(max(territory_id), 1000000000000000) FROM used)
+        + row_number() OVER (ORDER BY town) AS territory_id,
     town AS territory_name, template_id, object_type, district, area_code, area_name,
     business_unit, sales_channel, country, local_market_code, local_market,
     'NA' AS global_region, 9 AS skill_count
