@@ -14,7 +14,7 @@ from tests.support import rows
 from turfworks.llm.arc import read_arc
 from turfworks.llm.arc_to_warc import convert_archives
 from turfworks.llm.archive_files import ArchiveError
-from turfworks.llm.warc import format_record, parse_records, read_warc
+from turfworks.llm.warc import format_record, parse_records, read_warc, resolve_revisits
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\n"
 TRICKY = b"\r\n\r\nWARC/1.1\nhttp://fake 1.1.1.1 20000101000000 text/html 3\n\xff\x00"
@@ -66,7 +66,10 @@ def test_precedence_and_least_size_are_obeyed_and_a_rerun_writes_the_same_bytes(
         convert_archives(spark, str(source), str(tmp_path / name), F.col("url"), min_revisit_bytes=1)
         written.append({path.name: path.read_bytes() for path in (tmp_path / name).iterdir()})
     assert written[0] == written[1]
-    assert rows(read_warc(spark, str(tmp_path / "one")).where("record_type = 'revisit'"), "url") == [("http://b/",)]
+    resolved = resolve_revisits(read_warc(spark, str(tmp_path / "one")), "url", "payload")
+    assert rows(resolved.where("record_type = 'revisit'"), "url", "original.*") == [
+        ("http://b/", "http://a/x%20y", TRICKY)
+    ]
     for content in written[0].values():
         first_member = zlib.decompressobj(31).decompress(content)
         assert [fields["warc-type"] for fields, _ in parse_records(BytesIO(first_member))] == ["warcinfo"]

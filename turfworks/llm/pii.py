@@ -43,10 +43,10 @@ DETECTORS: list[list[tuple[str | None, str]]] = [
     [("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}")],
     [("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")],
     [("hex_address", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}|\p{XDigit}{2}(?::\p{XDigit}{2}){5}")],
-    [(None, rf"{_SECRET_NAME}[\"']? ?[:=] ?[\"']"), ("secret", r"[^\s\"']{5,255}[\p{L}\p{N}]")],
-    [(None, rf"{_SECRET_NAME} ?[:=] ?|Bearer "), ("secret", r"(?=[\w./+-]{0,63}\d)[\w./+-]{7,2047}[^\W_]")],
-    [(None, r"AKIA|gh[pousr]_|xox[abps]-|sk_(?:live|test)_"), ("secret", r"[^\W_][\w-]{15,255}")],
-    [(None, r"[\"']"), ("secret", r"\p{XDigit}{32,128}"), (None, r"[\"']")],
+    [(None, rf"{_SECRET_NAME}[\"']? ?[:=] ?[\"']"), ("secret", r"[^\s\"']{5,}[\p{L}\p{N}]")],
+    [(None, rf"{_SECRET_NAME} ?[:=] ?|Bearer "), ("secret", r"(?=[\w./+-]{0,63}\d)[\w./+-]{7,}[^\W_]")],
+    [(None, r"AKIA|gh[pousr]_|xox[abps]-|sk_(?:live|test)_"), ("secret", r"[^\W_][\w-]{15,}")],
+    [(None, r"[\"']"), ("secret", r"\p{XDigit}{32,}"), (None, r"[\"']")],
     [(None, _TITLE), ("given_name", _NAME), (None, " "), ("surname", _NAME)],
     [(None, _TITLE), ("surname", _NAME)],
     [("given_name", _GIVEN_NAME), (None, " "), ("surname", _NAME)],

@@ -6,6 +6,7 @@ from hashlib import sha1
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turfworks.llm.archive_files import (
     ArchiveError,
@@ -15,6 +16,8 @@ from turfworks.llm.archive_files import (
     read_declared,
     split_http,
 )
+from turfworks.operators.joins import lookup
+from turfworks.plans.scratch import materialise
 
 _RECORD_END = b"\r\n\r\n"
 _COLUMNS = """
@@ -76,3 +79,14 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
                 }
 
     return map_archives(list_archives(spark, folder, "warc"), read, _COLUMNS)
+
+
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add ``original``: those columns of the record that holds the payload.
+
+    That is the record itself unless it is a revisit. A revisit whose original is absent gets null.
+    """
+    records = materialise(records)
+    holders = records.where("record_type != 'revisit'").groupBy(F.col("record_id").alias("_holder"))
+    referring = records.withColumn("_holder", F.coalesce("refers_to", "record_id"))
+    return lookup(referring, holders.agg(F.min(F.struct(*columns)).alias("original")), "_holder").drop("_holder")
