@@ -137,8 +137,9 @@ def _track_requests(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fold new request sheets into the requested state of every zip and skill."""
     store = Store(spark, options.store)
     tables = TerritoryTables.read(spark, options.tables).before(store.run(options.job))
-    track_skill_assignments(options.sheets, tables, read_table(spark, options.tables, "crm_users"), store)
-    return track_zip_assignments(options.sheets, tables, store)
+    users, form = read_table(spark, options.tables, "crm_users"), SheetFormat(options.encoding)
+    track_skill_assignments(options.sheets, tables, users, store, form)
+    return track_zip_assignments(options.sheets, tables, store, form)
 
 
 def _track_queue(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -270,7 +271,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
         --trees --depth --seed --quota --cap --exclude --run-time""",
     ),
     "artists": (_artists, "--titles --model --store --encoding --no-line-breaks --run-time"),
-    "track-requests": (_track_requests, "--tables --store --sheets"),
+    "track-requests": (_track_requests, "--tables --store --sheets --encoding"),
     "track-queue": (_track_queue, "--tables --store --queue"),
     "track-mismatches": (_track_mismatches, "--tables --store --cutoff"),
     "track-form": (_track_form, "--tables --store"),
