@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,8 +25,12 @@ from turfworks.plans.shaping import task_count
 # A range of hashes holds the shingles of at most about this much text, and must fit in a task.
 _RANGE_TEXT_BYTES = 16 * 1024**2
 
-_TALLY = pa.schema(dict.fromkeys([*ROW_KEY, "n_shingles", "shared"], pa.int64()))
-_PARCEL = pa.schema([*_TALLY, ("range", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary())])
+_TEXT = pa.schema(dict.fromkeys([*ROW_KEY, "n_shingles", "shared"], pa.int64()))
+
+# A row is either one text, or a parcel of packed 32-bit ``values`` with the ``owners`` of the first of them.
+_POST = pa.schema(
+    [*_TEXT, ("owner", pa.int64()), ("range", pa.int32()), ("values", pa.binary()), ("owners", pa.binary())]
+)
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -45,23 +49,26 @@ def screen(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame
 
     A text can reach the threshold with another only if that share of its shingles occurs somewhere
     else. To count those, all shingles meet by ranges of their hash, packed and cut to 32 further
-    bits. Shingles that collide there only let a text through; none is ever screened out wrongly.
+    bits, and the counts travel back to their texts in the same way. Hashes that collide on the way only
+    let a text through; none is ever screened out wrongly.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(task_count(texts.sparkSession), text_bytes // _RANGE_TEXT_BYTES + 1)
 
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            yield from _parcels(piece, width, ranges)
+            yield from _send_shingles(piece, width, ranges)
+
+    def by_range(post: DataFrame) -> GroupedData:
+        return post.repartitionById(ranges, "range").groupBy("range")
 
-    wide_ids = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    parcels = select_texts(wide_ids, ROW_KEY).mapInArrow(post, from_arrow_schema(_PARCEL))
-    by_range = parcels.repartitionById(ranges, F.col("range").cast("int")).groupBy(F.col("range").cast("int"))
-    tallies = materialise(by_range.applyInArrow(_tally, from_arrow_schema(_TALLY)))
-    totals = tallies.groupBy("text_key").agg(F.sum("shared").alias("shared"), F.min("n_shingles").alias("size"))
-    enough = F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator
-    promising = totals.where((F.col("shared") > 0) & enough).select("text_key")
-    return tallies.where(F.col("n_shingles").isNotNull()).drop("shared"), broadcast_if_small(promising)
+    owned = texts.withColumns({"doc_id": F.col("doc_id").cast("long"), "owner": F.xxhash64(*ROW_KEY)})
+    sent = select_texts(owned, [*ROW_KEY, "owner"]).mapInArrow(send, from_arrow_schema(_POST))
+    answered = by_range(sent).applyInArrow(lambda post: _count_shared(post, ranges), from_arrow_schema(_POST))
+    rows = materialise(by_range(answered).applyInArrow(_credit_texts, from_arrow_schema(_TEXT)))
+    enough = F.col("shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    promising = rows.where((F.col("shared") > 0) & enough).select("text_key").distinct()
+    return rows.drop("shared"), broadcast_if_small(promising)
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,45 +104,65 @@ def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated.to_numpy(), pc.is_in(values, repeated).to_numpy(zero_copy_only=False)
 
 
-def _parcels(piece: pa.RecordBatch, width: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """A row per text with what is known of it so far, and a row per range with the shingles for it.
+def _send_shingles(piece: pa.RecordBatch, width: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    """A row per text with what is known of it so far, and a parcel of shingles for each range.
 
     A shingle that repeats within the piece is known to be shared. It is credited here and travels
     once, without an owner, so even a shingle that every text has burdens no range.
     """
     hashes, sizes = hash_shingles(piece["text"], width)
-    keys = piece["text_key"].to_numpy()
-    rows = np.repeat(np.arange(len(sizes)), sizes)
+    owners, rows = piece["owner"].to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
     repeated, is_repeated = _repeats(hashes)
     credits = np.bincount(rows[is_repeated], minlength=len(sizes))
-    yield _filled(_PARCEL, doc_id=piece["doc_id"], text_key=keys, n_shingles=sizes, shared=credits, range=keys % ranges)
-
-    owners = keys[rows[~is_repeated]]
+    keys = {name: piece[name] for name in ROW_KEY}
+    yield _filled(_POST, **keys, n_shingles=sizes, shared=credits, owner=owners, range=_range_of(owners, ranges))
     sent = np.concatenate([hashes[~is_repeated], repeated])
-    routes = np.sort(((sent >> 32) * np.uint64(ranges) >> 32 << 32).view(np.int64) | np.arange(len(sent)))
+    yield _parcels(_range_of(sent, ranges), sent, owners[rows[~is_repeated]])
+
+
+def _count_shared(post: pa.Table, ranges: int) -> pa.Table:
+    """Pass a range's texts on, and tell each owner how many of its shingles someone else sent too."""
+    texts, hashes, is_owned, owners = _opened(post)
+    counted, counts = np.unique(owners[_repeats(hashes)[1][is_owned]], return_counts=True)
+    return pa.concat_tables([texts.cast(_POST), pa.table(_parcels(_range_of(counted, ranges), counts, counted))])
+
+
+def _credit_texts(post: pa.Table) -> pa.Table:
+    """A range's texts, with the counts that came back added to ``shared``."""
+    texts, counts, _, owners = _opened(post)
+    known = pc.unique(texts["owner"])
+    totals = np.bincount(pc.index_in(owners, known).to_numpy(), counts, len(known)).astype(np.int64)
+    shared = pc.add(texts["shared"], pc.take(totals, pc.index_in(texts["owner"], known)))
+    return pa.table([*texts.select(_TEXT.names[:-1]).columns, shared], schema=_TEXT)
+
+
+def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return ((hashes.view(np.uint64) >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+
+
+def _parcels(destinations: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    routes = np.sort(destinations << 32 | np.arange(len(values)))
     starts = np.flatnonzero(np.diff(routes >> 32, prepend=-1))
     places = np.split(routes & 0xFFFFFFFF, starts)[1:]
-    yield _filled(
-        _PARCEL,
+    return _filled(
+        _POST,
         range=routes[starts] >> 32,
-        hashes=[sent[own].astype(np.uint32).tobytes() for own in places],
+        values=[values[own].astype(np.uint32).tobytes() for own in places],
         owners=[owners[own[own < len(owners)]].tobytes() for own in places],
     )
 
 
-def _tally(parcels: pa.Table) -> pa.Table:
-    """Pass a range's text rows on, and count each owner's shingles that someone else sent too."""
-    posted = parcels.filter(pc.is_valid(parcels["hashes"]))
-    hashes, sent = _unpacked(posted["hashes"], np.dtype(np.uint32))
-    owners, owned = _unpacked(posted["owners"], np.dtype(np.int64))
-    shared = pc.value_counts(owners[_repeats(hashes)[1][_leading(owned, sent)]])
-    counted = _filled(_TALLY, text_key=shared.field("values"), shared=shared.field("counts"))
-    texts = parcels.select(_TALLY.names).filter(pc.is_null(parcels["hashes"])).cast(_TALLY)
-    return pa.concat_tables([texts, pa.table(counted)])
+def _opened(post: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The text rows, the values of all parcels, a mask of those that have an owner, and their owners."""
+    parcels = post.filter(pc.is_valid(post["values"]))
+    values, sent = _unpacked(parcels["values"], np.dtype(np.uint32))
+    owners, owned = _unpacked(parcels["owners"], np.dtype(np.int64))
+    return post.filter(pc.is_null(post["values"])), values, _leading(owned, sent), owners
 
 
 def _unpacked(packed: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype), pc.binary_length(packed).to_numpy() // dtype.itemsize
+    counts = pc.binary_length(packed).to_numpy() // dtype.itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype), counts
 
 
 def _filled(schema: pa.Schema, **columns: pa.Array | np.ndarray | list) -> pa.RecordBatch:
