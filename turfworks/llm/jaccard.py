@@ -98,23 +98,26 @@ class JaccardJoin:
         matches = self._cheapest_matches(F.col("ranked.others"))
         return ranked.select("node", "size", F.col("ranked.shingle").alias("shingles"), matches.alias("matches"))
 
-    def _least_overlap(self) -> Column:
-        """How many shingles a set of this ``size`` shares with any partner, at least."""
-        top, bottom = self._threshold.as_integer_ratio()
-        return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
+    def _least_overlap(self, as_smaller: bool = False) -> Column:
+        """How many shingles a set of this ``size`` shares with any partner, or with any that is no smaller."""
+        share = 2 * self._threshold / (1 + self._threshold) if as_smaller else self._threshold
+        return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
 
-    def _prefix(self, shared: Column, matches: Column | int) -> Column:
+    def _prefix(self, shared: Column, matches: Column | int, as_smaller: bool = False) -> Column:
         """The prefix, less the set's own shingles: they come first in the order, and match nothing."""
-        return F.slice(shared, 1, (F.size(shared) - self._least_overlap() + matches).cast("int"))
+        length = F.size(shared) - self._least_overlap(as_smaller) + matches
+        return F.slice(shared, 1, F.greatest(length, F.lit(0)).cast("int"))
 
     def _cheapest_matches(self, others: Column) -> Column:
         """Weigh the postings that each prefix length reads against the candidates it would leave.
 
-        A candidate uses up ``k`` of the postings read, and one of them lies in the shortest prefix.
+        It is the smaller set of a pair that reads postings. A candidate uses up ``k`` of them, and one
+        of those lies in the shortest prefix.
         """
 
         def postings(matches: int) -> Column:
-            return F.aggregate(self._prefix(others, matches), F.lit(0.0), lambda total, more: total + more)
+            read = self._prefix(others, matches, as_smaller=True)
+            return F.aggregate(read, F.lit(0.0), lambda total, more: total + more)
 
         def option(matches: int) -> Column:
             candidates = F.least(postings(1), postings(matches) / matches)
