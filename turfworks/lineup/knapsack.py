@@ -55,15 +55,26 @@ def _frontiers_by_size(players: np.ndarray, quota: int, cap: int) -> list[np.nda
 def _combined(left: np.ndarray, right: np.ndarray, cap: int) -> np.ndarray:
     """The frontier of one roster from each. Only the pairs that beat it so far are built and sorted."""
     frontier = _joined(left[:0], right[:0])
+    right_totals = np.ascontiguousarray(right.T[:_PLACES])
     blocks = -(-len(left) * len(right) // _PAIRS_PER_BLOCK)
-    for block in (left[first::blocks] for first in range(blocks)):
-        salaries, points = (np.add.outer(block[:, column], right[:, column]) for column in (_SALARY, _POINTS))
-        to_beat = np.append(-np.inf, frontier[:, _POINTS])[np.searchsorted(frontier[:, _SALARY], salaries, "right")]
-        from_left, from_right = np.nonzero((salaries <= cap) & (points > to_beat))
-        frontier = _unbeaten(np.concatenate([frontier, _joined(block[from_left], right[from_right])]))
+    # Blocks from all over the range of salaries soon make the frontier hard to beat everywhere.
+    for block in (left[first::blocks] for first in sorted(range(blocks), key=lambda n: f"{n:032b}"[::-1])):
+        salaries, points = map(np.add.outer, block.T, right_totals)
+        from_left, from_right = np.nonzero((salaries <= cap) & (points > _best_within(frontier, salaries)))
+        if len(from_left):
+            frontier = _unbeaten(np.concatenate([frontier, _joined(block[from_left], right[from_right])]))
     return frontier
 
 
+def _best_within(frontier: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """The frontier's top score for each budget. Many budgets in a narrow span share their searches."""
+    scores, lowest, highest = np.append(-np.inf, frontier[:, _POINTS]), budgets.flat[0], budgets.flat[-1]
+    if budgets.size <= highest - lowest:
+        return scores[np.searchsorted(frontier[:, _SALARY], budgets, "right")]
+    by_budget = scores[np.searchsorted(frontier[:, _SALARY], np.arange(lowest, highest + 1), "right")]
+    return by_budget[(budgets - lowest).astype(np.intp)]
+
+
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.hstack([left[:, :_PLACES] + right[:, :_PLACES], left[:, _PLACES:], right[:, _PLACES:]])
 
