@@ -86,7 +86,7 @@ def test_the_audit_commands_write_their_reports(small_folder, store, arguments,
 @pytest.mark.parametrize(
     ("command", "folder", "tables"),
     [
-        ("track-requests", "sheets", ["zip_assignments", "skill_requests_rejected"]),
+        ("track-requests", "sheets", ["zip_assignments", "tracked_skill_requests_rejected"]),
         ("track-queue", "queue", ["queue_ledger"]),
         ("track-artists", "model", ["artist_log"]),
         ("track-form", None, ["player_form"]),
