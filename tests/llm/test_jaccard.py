@@ -64,8 +64,9 @@ def test_odd_rows_without_any_broadcast(spark, as_if_large):
 
 def test_a_large_group_of_near_copies_costs_few_comparisons_each(spark, monkeypatch):
     draw, compared, verified = random.Random(0), [], JaccardJoin._verified
-    edits = ({draw.randrange(200): f"own{n}"} for n in range(1500))
-    texts = [" ".join(edit.get(at, f"w{at}") for at in range(200)) for edit in edits]
+    # Made-up copies of one text. Those with three edits are similar enough to nothing but that text itself.
+    edits = [{at: f"own{n}" for at in draw.sample(range(10, 140, 5), n % 3 + 1)} for n in range(1500)]
+    texts = [" ".join(edit.get(at, f"w{at}") for at in range(150)) for edit in [*edits, {}]]
 
     def counting(join, pairs, sets):
         compared.append(pairs.count())

@@ -47,7 +47,7 @@ class JaccardJoin:
     width: int = 5
     similarity: float = 0.8
     max_matches: int = 4
-    pairs_per_posting: float = 4.0
+    pairs_per_posting: float = 1.0
 
     def __post_init__(self) -> None:
         if not (self.width >= 1 and self.max_matches >= 1 and 0 < self.similarity <= 1):
@@ -86,7 +86,10 @@ class JaccardJoin:
         return Fraction(self.similarity).limit_denominator(10**6)
 
     def _ordered(self, sets: DataFrame) -> DataFrame:
-        """Per ``node``: its ``size``, the ``shingles`` it shares, rarest first, and its ``matches``."""
+        """Per ``node``: its ``size``, the ``shingles`` it shares, rarest first, and its ``matches``.
+
+        Its ``company`` is how many postings of other sets its prefix meets.
+        """
         postings = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
         others = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
         ranked = (
@@ -95,8 +98,13 @@ class JaccardJoin:
             .agg(F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("ranked"))
             .where(F.size("ranked") >= self._least_overlap())
         )
-        matches = self._cheapest_matches(F.col("ranked.others"))
-        return ranked.select("node", "size", F.col("ranked.shingle").alias("shingles"), matches.alias("matches"))
+        return ranked.select(
+            "node",
+            "size",
+            F.col("ranked.shingle").alias("shingles"),
+            self._cheapest_matches(F.col("ranked.others")).alias("matches"),
+            _total(self._prefix(F.col("ranked.others"), 1)).alias("company"),
+        )
 
     def _least_overlap(self, as_smaller: bool = False) -> Column:
         """How many shingles a set of this ``size`` shares with any partner, or with any that is no smaller."""
@@ -116,8 +124,7 @@ class JaccardJoin:
         """
 
         def postings(matches: int) -> Column:
-            read = self._prefix(others, matches, as_smaller=True)
-            return F.aggregate(read, F.lit(0.0), lambda total, more: total + more)
+            return _total(self._prefix(others, matches, as_smaller=True))
 
         def option(matches: int) -> Column:
             candidates = F.least(postings(1), postings(matches) / matches)
@@ -132,9 +139,10 @@ class JaccardJoin:
             "node",
             "size",
             "matches",
+            "company",
             F.size("shingles").alias("shared"),
             F.posexplode(self._prefix(F.col("shingles"), F.col("matches"))).alias("at", "shingle"),
-        ).select("node", "shingle", "size", (F.col("shared") - F.col("at")).alias("rest"), "matches")
+        ).select("node", "shingle", "size", (F.col("shared") - F.col("at")).alias("rest"), "matches", "company")
         prefixes, posting_count = materialise_and_measure(prefixes, F.count("*"))
 
         postings = prefixes.withColumn("component", F.lit(None).cast("long"))
@@ -158,17 +166,18 @@ class JaccardJoin:
     def _leader_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
         """Pair each node with its best leader among the linked nodes, and among the unlinked ones.
 
-        At first a shingle's leader is the set that has it earliest, and so has the least that is
-        rare. Later leaders are drawn by a hash.
+        The original of a group of near copies has no rare shingles, so its prefix has the most company.
+        The first leaders have the most per shingle, the second the most in all, and later ones are drawn.
         """
-        rank = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("size") - F.col("rest")
+        typical = [-F.col("company") / (F.col("size") - self._least_overlap() + 1), -F.col("company")]
+        rank = typical[attempt] if attempt < len(typical) else F.xxhash64("node", F.lit(attempt))
         entry = F.struct(rank.alias("rank"), "node", *_CELL)
         leaders = postings.groupBy("shingle", F.isnull("component").alias("alone")).agg(F.min(entry).alias("b"))
         met = lookup(postings.select("shingle", entry.alias("a")), leaders, "shingle", "inner")
         return (
             met.where((F.col("a.node") != F.col("b.node")) & self._may_link())
             .groupBy(F.col("a.node").alias("src"), "alone")
-            .agg(F.min(F.struct(F.col("b.rank") - (0 if attempt else F.col("a.rank")), "b.node")).node.alias("dst"))
+            .agg(F.min(F.struct("b.rank", "b.node")).node.alias("dst"))
         )
 
     def _cell_pairs(self, postings: DataFrame) -> DataFrame:
@@ -215,3 +224,7 @@ class JaccardJoin:
             pairs = lookup(pairs, whole, end, "inner")
         overlap = F.size(F.array_intersect("a.shingles", "b.shingles"))
         return pairs.where(self._reaches(overlap, F.col("a.size") + F.col("b.size"))).select("src", "dst")
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, more: total + more)

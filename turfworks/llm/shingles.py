@@ -22,7 +22,7 @@ from turfworks.operators.joins import broadcast_if_small
 from turfworks.plans.scratch import materialise
 from turfworks.plans.shaping import task_count
 
-# A range of hashes holds the shingles of at most about this much text, and must fit in a task.
+# A range of hashes holds the shingles of at most about this much text. A task works through its ranges in turn.
 _RANGE_TEXT_BYTES = 16 * 1024**2
 
 _TEXT = pa.schema(dict.fromkeys([*ROW_KEY, "n_shingles", "shared"], pa.int64()))
@@ -53,14 +53,15 @@ def screen(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame
     let a text through; none is ever screened out wrongly.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(task_count(texts.sparkSession), text_bytes // _RANGE_TEXT_BYTES + 1)
+    tasks = task_count(texts.sparkSession)
+    ranges = max(tasks, text_bytes // _RANGE_TEXT_BYTES + 1)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             yield from _send_shingles(piece, width, ranges)
 
     def by_range(post: DataFrame) -> GroupedData:
-        return post.repartitionById(ranges, "range").groupBy("range")
+        return post.repartitionById(tasks, "range").groupBy("range")
 
     owned = texts.withColumns({"doc_id": F.col("doc_id").cast("long"), "owner": F.xxhash64(*ROW_KEY)})
     sent = select_texts(owned, [*ROW_KEY, "owner"]).mapInArrow(send, from_arrow_schema(_POST))
