@@ -16,19 +16,30 @@ from turfworks.llm.rows import whole_text
 
 PIECE_BYTES = 4 * 1024**2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 * 1024**2
+
 
 def select_texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The carried columns and a ``text`` that is never null and always valid UTF-8."""
-    return docs.select(*carry, F.make_valid_utf8(whole_text(docs)).alias("text"))
+    """The carried columns and a ``text`` that is ready to be handed to Python."""
+    return docs.select(*carry, _text_for_python(docs).alias("text"))
 
 
 def pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows that hold at most ``piece_bytes`` of text plus one text."""
+    """Cut batches into even runs of rows that hold at most ``piece_bytes`` of text plus one text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // piece_bytes, return_index=True)
+        share = sizes.sum() // (sizes.sum() // piece_bytes + 1) + 1
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // share, return_index=True)
         for start, end in pairwise([*starts, len(sizes)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -56,7 +67,7 @@ def rate_texts(docs: DataFrame, rate: Callable[[pa.Array], np.ndarray]) -> Colum
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([rate(piece["text"]) for piece in pieces([pa.record_batch({"text": texts})])]))
 
-    return F.arrow_udf(run, "double")(F.make_valid_utf8(whole_text(docs)))
+    return F.arrow_udf(run, "double")(_text_for_python(docs))
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
@@ -97,3 +108,15 @@ class Words:
     def per_text(self) -> list[np.ndarray]:
         """Each text's word codes, in order."""
         return np.split(self.codes, np.cumsum(self.counts)[:-1])
+
+
+def _text_for_python(docs: DataFrame) -> Column:
+    """The text, never null and always valid UTF-8.
+
+    Spark's own Arrow batches run to tens of megabytes, and a task holds several copies of one outside
+    the heap. So they are made smaller for the session, unless its owner has chosen a size.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return F.make_valid_utf8(whole_text(docs))

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from turfworks.llm.batches import list_array, map_texts
 from turfworks.llm.merging import Merger
 
-_PIECE_BYTES = 6 * 1024**2
+_PIECE_BYTES = 8 * 1024**2
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 

@@ -5,18 +5,18 @@ than a shingle has them all as its one shingle. A shingle stands as a 64-bit has
 n shingles mistake one for another with a probability of about n * n / 2**64.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from turfworks.llm.batches import Words, hash_strings, list_array, map_texts, mix, pieces, select_texts
+from turfworks.llm.batches import Words, hash_strings, list_array, map_texts, mix, pieces, release_memory, select_texts
 from turfworks.llm.rows import ROW_KEY
 from turfworks.operators.joins import broadcast_if_small
 from turfworks.plans.scratch import materialise
@@ -60,13 +60,18 @@ def screen(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame
         for piece in pieces(batches):
             yield from _send_shingles(piece, width, ranges)
 
-    def by_range(post: DataFrame) -> GroupedData:
-        return post.repartitionById(tasks, "range").groupBy("range")
+    def by_range(post: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+        def run(own: pa.Table) -> pa.Table:
+            result = handle(own)
+            release_memory()
+            return result
+
+        return post.repartitionById(tasks, "range").groupBy("range").applyInArrow(run, from_arrow_schema(schema))
 
     owned = texts.withColumns({"doc_id": F.col("doc_id").cast("long"), "owner": F.xxhash64(*ROW_KEY)})
     sent = select_texts(owned, [*ROW_KEY, "owner"]).mapInArrow(send, from_arrow_schema(_POST))
-    answered = by_range(sent).applyInArrow(lambda post: _count_shared(post, ranges), from_arrow_schema(_POST))
-    rows = materialise(by_range(answered).applyInArrow(_credit_texts, from_arrow_schema(_TEXT)))
+    answered = by_range(sent, lambda post: _count_shared(post, ranges), _POST)
+    rows = materialise(by_range(answered, _credit_texts, _TEXT))
     enough = F.col("shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     promising = rows.where((F.col("shared") > 0) & enough).select("text_key").distinct()
     return rows.drop("shared"), broadcast_if_small(promising)
