@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from turfworks.llm.rows import whole_text
 
-PIECE_BYTES = 4 * 1024**2
+PIECE_BYTES = 2 * 1024**2
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 6 * 1024**2
+_BATCH_BYTES = 3 * 1024**2
 
 
 def select_texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

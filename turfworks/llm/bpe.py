@@ -25,7 +25,8 @@ from tokenizers import Tokenizer
 from turfworks.llm.batches import list_array, map_texts
 from turfworks.llm.merging import Merger
 
-_PIECE_BYTES = 8 * 1024**2
+_PIECE_BYTES = 1024**2
+_REMEMBERED_CHUNKS = 200_000
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 
@@ -49,6 +50,7 @@ class Codec:
         self._normalise: Callable[[str], str] = rules.normalizer.normalize_str if rules.normalizer else str
         self._cut = rules.pre_tokenizer.pre_tokenize_str
         self._drops_spaces = not self._cut(" ")
+        self._seen, self._seen_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A special token that a text spells out is encoded as itself."""
@@ -77,6 +79,19 @@ class Codec:
         return _expand_distinct(chunks, self._encode_chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Encode distinct chunks. A bounded number of them is remembered, compactly, for the next texts."""
+        places = pc.index_in(chunks, self._seen).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._seen) + np.cumsum(is_new) - 1, places)
+        new = chunks.filter(is_new)
+        self._seen = pa.concat_arrays([self._seen, new])
+        self._seen_ids = pa.concat_arrays([self._seen_ids, self._encode_new_chunks(new)])
+        encoded = self._seen_ids.take(places)
+        if len(self._seen) > _REMEMBERED_CHUNKS:
+            self._seen, self._seen_ids = chunks, encoded
+        return encoded
+
+    def _encode_new_chunks(self, chunks: pa.Array) -> pa.ListArray:
         words, sizes = [], []
         for cut in map(self._cut, map(self._normalise, chunks.to_numpy(zero_copy_only=False))):
             words += [word for word, _ in cut]

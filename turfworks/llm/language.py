@@ -23,7 +23,6 @@ UNDETERMINED = "und"
 
 _SPACE = ord(" ")
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-_PIECE_BYTES = 2 * 1024**2
 
 Example = tuple[np.ndarray, np.ndarray]
 
@@ -77,7 +76,7 @@ class LanguageModel:
         """``doc_id``, the likeliest language ``lang_pred``, its probability ``score``, and ``rejected``."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
         columns = "lang_pred STRING, score DOUBLE, rejected BOOLEAN"
-        return map_texts(docs, lambda texts: shared.value._identify(texts), columns, piece_bytes=_PIECE_BYTES)
+        return map_texts(docs, lambda texts: shared.value._identify(texts), columns)
 
     def _identify(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         words = Words.of(pc.utf8_lower(texts))
