@@ -23,7 +23,7 @@ from turfworks.plans.scratch import materialise
 from turfworks.plans.shaping import task_count
 
 # A range of hashes holds the shingles of at most about this much text. A task works through its ranges in turn.
-_RANGE_TEXT_BYTES = 16 * 1024**2
+_RANGE_TEXT_BYTES = 24 * 1024**2
 
 _TEXT = pa.schema(dict.fromkeys([*ROW_KEY, "n_shingles", "shared"], pa.int64()))
 
@@ -54,7 +54,7 @@ def screen(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = task_count(texts.sparkSession)
-    ranges = max(tasks, text_bytes // _RANGE_TEXT_BYTES + 1)
+    ranges = tasks * (text_bytes // (tasks * _RANGE_TEXT_BYTES) + 1)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
