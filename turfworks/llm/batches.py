@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,18 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 * 1024**2
 
 
+class Shared[T]:
+    """A broadcast that carries its value's classes along, so executors need no copy of this package."""
+
+    def __init__(self, spark: SparkSession, value: T):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> T:
+        """The value, unpacked once per task."""
+        return cloudpickle.loads(self._pickled.value)
+
+
 def select_texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The carried columns and a ``text`` that is ready to be handed to Python."""
     return docs.select(*carry, _text_for_python(docs).alias("text"))

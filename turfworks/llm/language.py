@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.llm.batches import Words, list_array, map_texts
+from turfworks.llm.batches import Shared, Words, list_array, map_texts
 from turfworks.llm.learning import bounded_sample, fit_temperature, softmax, split_for_validation
 
 UNDETERMINED = "und"
@@ -74,7 +74,7 @@ class LanguageModel:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the likeliest language ``lang_pred``, its probability ``score``, and ``rejected``."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, self)
         columns = "lang_pred STRING, score DOUBLE, rejected BOOLEAN"
         return map_texts(docs, lambda texts: shared.value._identify(texts), columns)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.llm.batches import list_array, map_texts, rate_texts
+from turfworks.llm.batches import Shared, list_array, map_texts, rate_texts
 from turfworks.llm.learning import bounded_sample, fit_temperature, split_for_validation
 from turfworks.llm.random_indexing import WordSpace
 from turfworks.llm.rows import ROW_KEY, keyed_texts
@@ -104,7 +104,7 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn from the texts, and from ``labels``: ``doc_id`` with a ``quality`` of 0 or 1."""
         space = WordSpace.learn(docs)
-        shared = docs.sparkSession.sparkContext.broadcast(space)
+        shared = Shared(docs.sparkSession, space)
 
         def describe(texts: pa.Array) -> list[pa.Array]:
             pooled = shared.value.pool(texts)
@@ -120,12 +120,12 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's key and its ``score``: the probability that it would be labelled 1."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, self)
         return map_texts(keyed_texts(docs), lambda texts: [shared.value._rate(texts)], "score DOUBLE", ROW_KEY)
 
     def drop_poor(self, docs: DataFrame, least_score: float) -> DataFrame:
         """The input without the rows that score below ``least_score``. Nothing is shuffled."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, self)
         return docs.where(rate_texts(docs, lambda texts: shared.value._rate(texts)) >= least_score)
 
     def _rate(self, texts: pa.Array) -> np.ndarray:
