@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import rows, run_sql, table
+from tests.support import frame, rows, run_sql, table
 from turfworks.migration import jobs
-from turfworks.migration.mapping import allowed_values, with_picklist_sheets
+from turfworks.migration.allowed import allowed_by_picklists, count_allowed_values
+from turfworks.migration.mapping import with_picklist_sheets
 from turfworks.migration.queries import CAMPAIGN_COLUMNS, migration_distinct_values_approx
 from turfworks.migration.sql import EXACT_DISTINCT_VALUES
-from turfworks.sources.tables import stream_table
+from turfworks.sources.tables import ALL_SCHEMAS, stream_table
 
 LOADED = datetime(2019, 7, 1)
 
@@ -98,7 +99,8 @@ def test_an_idle_stream_reads_no_record(spark, records, mappings, store, tmp_pat
 
 
 def test_allowed_values_come_from_the_rules_and_counts_from_the_records(records, mappings):
-    assert rows(allowed_values(records, mappings).drop("object_name")) == [
+    parsed, comparison = jobs.prepare(records, mappings)
+    assert rows(count_allowed_values(parsed, allowed_by_picklists(comparison.checked)).drop("object_name")) == [
         ("source", "Stage", "a", True, 1),
         ("source", "Stage", "b", True, 0),
         ("source", "Stage", "z", False, 1),
@@ -109,6 +111,18 @@ def test_allowed_values_come_from_the_rules_and_counts_from_the_records(records,
     ]
 
 
+def test_allowed_values_can_be_given_as_a_table(spark, store):
+    values = [("Sum", "1.0"), ("Sum", "1.0"), ("Sum", "2"), ("Stage", ""), ("Stage", None)]
+    allowed = frame(spark, ALL_SCHEMAS["allowed_values"], [("source", "Deal", *value) for value in values])
+    payloads = ['{"Sum":2,"Sum":1.0,"Stage":"a"}', '{"Sum":1}', '{"Sum":""}', '{"sum":2}', "[2]", None]
+    records = table(spark, "migration_records", (source(n, payload) for n, payload in enumerate(payloads)))
+    assert rows(jobs.audit_values(records, allowed, store.run("values"))) == [
+        ("source", "Deal", "Sum", "1", False, 1),
+        ("source", "Deal", "Sum", "1.0", True, 1),
+        ("source", "Deal", "Sum", "2", True, 0),
+    ]
+
+
 def test_null_can_be_told_from_blank(records, mappings, store):
     strict = jobs.reconcile(records, mappings, store.run("reconcile"), "Deal", null_is_blank=False)
     assert rows(strict.where("source_id = 1"), "source_value", "target_value") == [(None, "")]

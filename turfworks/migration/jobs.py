@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turfworks.migration.allowed import count_allowed_values, parse_restricted
 from turfworks.migration.compare import (
     FIELD_PAIR,
     Comparison,
@@ -100,6 +101,11 @@ def track_mismatches(
     return maintain_table(stream, store, "mismatch_counts", summarise, merge_by(total))
 
 
+def audit_values(records: DataFrame, allowed: DataFrame, run: Run) -> DataFrame:
+    """Hold all records against a table of allowed values; writes and returns ``field_value_counts``."""
+    return run.write("field_value_counts", count_allowed_values(parse_restricted(records, allowed), allowed))
+
+
 def extract_loads(
     records: DataFrame,
     run: Run,

@@ -72,7 +72,7 @@ def parse_in_scope(records: DataFrame, scope: DataFrame, valued: Column | None =
     """
     needed = F.lit(True) if valued is None else valued
     wanted = (
-        _fields_by_side(scope)
+        fields_by_side(scope)
         .groupBy("object_name", "crm_side")
         .agg(F.collect_set("field").alias("mapped"), F.collect_set(F.when(needed, F.col("field"))).alias("valued"))
     )
@@ -100,7 +100,7 @@ def check_mappings(scope: DataFrame, parsed: DataFrame) -> DataFrame:
     same_field = Window.partitionBy("object_name", "source_field")
     last_line = F.max(F.when(in_both, F.col("line_no"))).over(same_field)
     return (
-        _fields_by_side(scope)
+        fields_by_side(scope)
         .join(present, ["object_name", "crm_side", "field"], "left")
         .groupBy(*scope.columns)
         .agg(*found)
@@ -140,25 +140,6 @@ def has_rules() -> Column:
     return F.coalesce(F.size("picklist") > 0, F.lit(False))
 
 
-def allowed_values(records: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Per system and migrated picklist field: each value that its rules name or that its records hold.
-
-    A value is ``allowed`` if a rule starts from it in the old system, or leads to it in the new one.
-    """
-    scope = mappings_in_scope(mappings).where(has_rules())
-    place = ["crm_side", "object_name", "field", "value"]
-    named = F.when(is_source(), F.col("picklist.old_value")).otherwise(F.col("picklist.new_value"))
-    declared = _fields_by_side(scope).withColumn("value", F.explode(named)).select(*place, F.lit(0).alias("held"))
-    held = parse_in_scope(records, scope).select("crm_side", "object_name", F.explode("fields"), F.lit(1))
-    return (
-        declared.union(held)
-        .dropna(subset=["field", "value"])
-        .groupBy(*place)
-        .agg((F.min("held") == 0).alias("allowed"), F.sum("held").alias("record_count"))
-        .withColumnRenamed("field", "field_name")
-    )
-
-
 def count_picklist_values(translations: DataFrame) -> DataFrame:
     """Per picklist field and value in use: its ``record_count`` and whether it ``has_rule``."""
     return (
@@ -175,7 +156,8 @@ def rank_picklist_values(counts: DataFrame) -> DataFrame:
     return ranked.select(*counts.columns, (F.col("position") + 1).alias("frequency_rank"))
 
 
-def _fields_by_side(scope: DataFrame) -> DataFrame:
+def fields_by_side(scope: DataFrame) -> DataFrame:
+    """Each mapping line once per ``crm_side``, with the name of its ``field`` there."""
     sides = F.create_map(F.lit("source"), "source_field", F.lit("target"), "target_field")
     return scope.select("*", F.explode(sides).alias("crm_side", "field"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfworks.migration import jobs, mapping, records
+from turfworks.migration import allowed, jobs, mapping, records
 from turfworks.migration.compare import worst_field_pairs
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import scratch_run, scratch_store
@@ -92,7 +92,8 @@ def migration_schema_describe(spark: SparkSession, folder: str) -> DataFrame:
 
 def migration_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
     """The values that each system's picklist fields allow or hold, and how many records hold each."""
-    return mapping.allowed_values(*_inputs(spark, folder))
+    parsed, comparison = jobs.prepare(*_inputs(spark, folder), valued=mapping.has_rules())
+    return allowed.count_allowed_values(parsed, allowed.allowed_by_picklists(comparison.checked))
 
 
 def migration_distinct_values_approx(spark: SparkSession, folder: str) -> DataFrame:

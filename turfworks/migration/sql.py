@@ -62,6 +62,22 @@ SELECT object_name, source_field, old_value, count(*) AS record_count,
 FROM ({PICKLIST_TRANSLATION}) WHERE old_value IS NOT NULL GROUP BY 1, 2, 3
 """
 
+ALLOWED_VALUE_COUNTS = f"""
+WITH rules AS (SELECT *, unnest(picklist) AS rule FROM ({_CHECKED}) WHERE comparable), declared AS (
+    SELECT *, true AS allowed FROM (
+        SELECT 'source' AS crm_side, object_name, source_field AS field_name, rule.old_value AS field_value
+        FROM rules
+        UNION SELECT 'target', object_name, target_field, rule.new_value FROM rules)
+    WHERE field_value <> ''
+), held AS (
+    SELECT crm_side, object_name, field_name, value AS field_value, count(*) AS record_count
+    FROM ({_MEMBERS}) SEMI JOIN declared USING (crm_side, object_name, field_name)
+    WHERE value <> '' GROUP BY ALL)
+SELECT crm_side, object_name, field_name, field_value, coalesce(allowed, false) AS allowed,
+    coalesce(record_count, 0) AS record_count
+FROM declared FULL JOIN held USING (crm_side, object_name, field_name, field_value)
+"""
+
 _COMPARED = f"""
 SELECT *, source_value = target_value OR coalesce(
     source_type = 'number' AND regexp_full_match(source_value || target_value, '[0-9.eE+-]+')

@@ -57,8 +57,13 @@ SCHEMAS = {
     "event_titles": "title_id BIGINT, event_title STRING, artists STRING",
 }
 
-# All tables that a folder may hold: those above, and those that have a default if it lacks them.
-ALL_SCHEMAS = {**SCHEMAS, "skill_catalogue": "selector_code INT, skill_code INT"}
+# All tables that a folder may hold: those above, and those that only some jobs ask for.
+ALL_SCHEMAS = {
+    **SCHEMAS,
+    "skill_catalogue": "selector_code INT, skill_code INT",
+    "sheet_hand_ins": "file_name STRING, handed_in_at TIMESTAMP_NTZ",
+    "allowed_values": "crm_side STRING, object_name STRING, field_name STRING, field_value STRING",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
