@@ -28,7 +28,7 @@ from turfworks.forecast.sql import FEATURE_SCREEN, FORECAST_FEATURES, PLAYER_FOR
 from turfworks.sources.tables import read_table, stream_table
 
 
-def fitted_by_numpy(folder: str) -> list[tuple]:
+def fitted_by_numpy(folder: str, overlapping: bool = False) -> list[tuple]:
     """Each test game's prediction, from the raw logs and one pseudo-inverse per player."""
     selected = [row[0] for row in run_sql(folder, FEATURE_SCREEN)[1] if row[-1]]
     histories = defaultdict(list)
@@ -39,9 +39,11 @@ def fitted_by_numpy(folder: str) -> list[tuple]:
 
     predictions = []
     for player, games in histories.items():
-        cut = int(0.8 * (len(games) - 10))
+        size = len(games) - 10
+        cut = int(0.8 * size)
         if cut < 1:
             continue
+        train, test = (slice(-cut, None), slice(size - size // 5)) if overlapping else (slice(cut), slice(cut, None))
         scores = np.array([game[SCORE] for game in games])
         x = np.array(
             [
@@ -50,9 +52,9 @@ def fitted_by_numpy(folder: str) -> list[tuple]:
                 for i in range(10, len(games))
             ]
         )
-        x, y = x - x[:cut].mean(axis=0), scores[10 : 10 + cut]
-        fitted = x[cut:] @ np.linalg.pinv(x[:cut], rcond=1e-9) @ (y - y.mean()) + y.mean()
-        tested = zip(games[10 + cut :], fitted.tolist(), strict=True)
+        x, y = x - x[train].mean(axis=0), scores[10:][train]
+        fitted = x[test] @ np.linalg.pinv(x[train], rcond=1e-9) @ (y - y.mean()) + y.mean()
+        tested = zip(games[10:][test], fitted.tolist(), strict=True)
         predictions += [(game["seq"], player, game[SCORE], value) for game, value in tested]
     return predictions
 
@@ -116,6 +118,21 @@ def test_the_forest_also_helps_on_ordinary_logs(spark, medium_folder):
     assert np.abs(actual - predicted).mean() < 0.8 * np.abs(actual - fmean(training)).mean()
 
 
+def test_both_models_learn_from_the_overlapping_split(spark, medium_folder):
+    found = queries.forecast_overlap_run(spark, medium_folder).collect()
+    linear = [(*game[:3], game.linear_predicted) for game in found]
+    assert_same_rows(linear, fitted_by_numpy(medium_folder, overlapping=True), tolerance=1e-7)
+    histories = defaultdict(list)
+    for seq, player, actual, *_ in sorted(run_sql(medium_folder, FORECAST_FEATURES)[1]):
+        histories[player].append((seq, actual))
+    training = dict(game for games in histories.values() for game in games[len(games) - len(games) * 4 // 5 :])
+    assert all(game.in_training == (game.seq in training) for game in found)
+    for seen in (False, True):
+        actual, predicted = np.array([(g.actual, g.forest_predicted) for g in found if g.in_training == seen]).T
+        assert min(training.values()) <= predicted.min() and predicted.max() <= max(training.values())
+        assert np.abs(actual - predicted).mean() < 0.9 * np.abs(actual - fmean(training.values())).mean()
+
+
 def test_players_are_ranked_by_their_mean_prediction(spark, league, tested_games):
     means = {player: fmean(game.forest for game in games) for player, games in tested_games.items()}
     ranks = dict(zip(sorted(means, key=means.get, reverse=True), range(1, 11), strict=False))

@@ -5,22 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from turfworks.forecast.games import SCORE, SPANS, STATISTICS, split_flags
+from turfworks.forecast.games import SCORE, SPANS, STATISTICS, figure, split_flags
 from turfworks.functions.numbers import is_finite
 from turfworks.operators.ordered import Neighbours, in_order
 
 # A statistic is selected if on its own it explains more than this share of the score.
 MIN_R_SQUARED = 0.5
 
+_SUMS = "array<struct<feature: string, pair_count: bigint, xx: double, xy: double, yy: double>>"
+
 
 def screen_statistics(
-    games: DataFrame, statistics: Sequence[str] = STATISTICS, threshold: float = MIN_R_SQUARED
+    games: DataFrame, statistics: Sequence[str] = STATISTICS, threshold: float = MIN_R_SQUARED, target: str = SCORE
 ) -> DataFrame:
-    """Regress the score on each statistic alone, through the origin, all in one pass."""
-    y = F.col(SCORE)
+    """Regress the target on each statistic alone, through the origin, all in one pass."""
+    y = figure(target)
 
     def sums(statistic: str) -> Column:
-        x = F.when(is_finite(statistic), F.col(statistic))
+        x = F.when(is_finite(figure(statistic)), figure(statistic))
         return F.struct(
             F.lit(statistic).alias("feature"),
             F.count(x).alias("pair_count"),
@@ -33,7 +35,7 @@ def screen_statistics(
     r_squared = slope * F.try_divide("xy", "yy")
     return (
         games.where(is_finite(y))
-        .agg(F.array(*map(sums, statistics)).alias("sums"))
+        .agg(F.array(*map(sums, statistics)).cast(_SUMS).alias("sums"))
         .select(F.inline("sums"))
         .select(
             "feature",
@@ -46,8 +48,9 @@ def screen_statistics(
 
 
 def feature_names(statistics: Sequence[str] = ()) -> list[str]:
-    """The feature columns of :func:`feature_table`."""
-    return [f"prev{span}" for span in SPANS] + [f"prev_{name}" for name in statistics]
+    """The feature columns of :func:`feature_table`. A statistic such as ``FG%`` goes by its place."""
+    labels = (name if name.isidentifier() else place for place, name in enumerate(statistics))
+    return [f"prev{span}" for span in SPANS] + [f"prev_{label}" for label in labels]
 
 
 def feature_table(
@@ -55,35 +58,31 @@ def feature_table(
     statistics: Sequence[str] = (),
     required: Sequence[str] = STATISTICS,
     overlapping: bool = False,
+    target: str = SCORE,
 ) -> DataFrame:
-    """Each complete game with ten before it: its ``actual`` score, features, ``is_train`` and ``is_test``.
+    """Each complete game with ten before it: its ``actual`` target, features, ``is_train`` and ``is_test``.
 
-    A game is complete if its score and ``required`` statistics are finite. Features come from earlier
-    games only: they are the trailing mean scores and the previous game's value of each of ``statistics``.
+    A game is complete if its target and ``required`` statistics are finite. Features come from earlier
+    games only: they are the target's trailing means and the previous game's value of each of ``statistics``.
     """
     warm_up = max(SPANS)
     names = feature_names(statistics)
+    own = {f"statistic_{place}": figure(name) for place, name in enumerate(statistics)}
 
     def earlier(window: WindowSpec) -> dict[str, Column]:
-        means = [F.avg(SCORE).over(window.rowsBetween(-span, -1)) for span in SPANS]
-        previous = [F.lag(name).over(window) for name in statistics]
+        means = [F.avg("actual").over(window.rowsBetween(-span, -1)) for span in SPANS]
+        previous = [F.lag(name).over(window) for name in own]
         return dict(zip(names, means + previous, strict=True))
 
     complete = F.col("player_name").isNotNull()
-    for name in (*required, SCORE):
-        complete &= is_finite(name)
-    usable = games.where(complete).select("seq", "player_name", SCORE, *statistics)
+    for name in (*required, target):
+        complete &= is_finite(figure(name))
+    usable = games.where(complete).select("seq", "player_name", figure(target), *own.values())
+    usable = usable.toDF("seq", "player_name", "actual", *own)
     index, size = F.col("position") - warm_up, F.col("group_size") - warm_up
     is_train, is_test = split_flags(index, size, overlapping)
     return (
         in_order(usable, ["player_name"], ["seq"], Neighbours(earlier, before=warm_up))
         .where(index >= 0)
-        .select(
-            "seq",
-            "player_name",
-            F.col(SCORE).alias("actual"),
-            *names,
-            is_train.alias("is_train"),
-            is_test.alias("is_test"),
-        )
+        .select("seq", "player_name", "actual", *names, is_train.alias("is_train"), is_test.alias("is_test"))
     )

@@ -1,5 +1,7 @@
 """Game logs, and each player's history in ``seq`` order."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -7,6 +9,7 @@ from pyspark.sql.types import NumericType
 from turfworks.functions.numbers import is_finite
 from turfworks.operators.groups import top_per_key
 from turfworks.operators.ordered import Neighbours, in_order
+from turfworks.sources.cells import headed
 from turfworks.sources.csv import CsvFormat
 from turfworks.sources.inputs import read_input
 from turfworks.sources.store import Run
@@ -39,14 +42,19 @@ TRAINING_PERCENT = 80
 def read_game_logs(
     spark: SparkSession, path: str, form: CsvFormat = CsvFormat(), run: Run | None = None
 ) -> DataFrame:
-    """Game logs from headed CSV files or an imported table. Further CSV columns must hold numbers."""
+    """Game logs from headed CSV files or an imported table. A further CSV column is numeric if any cell is."""
     return read_input(spark, path, "game_logs", form, run, other_columns="DOUBLE")
 
 
-def numeric_statistics(games: DataFrame) -> list[str]:
-    """Every numeric column of a log but its order and its score."""
+def numeric_statistics(games: DataFrame, excluded: Collection[str] = (SCORE,)) -> list[str]:
+    """Every numeric column of a log but its order and the excluded ones."""
     numeric = (field.name for field in games.schema if isinstance(field.dataType, NumericType))
-    return [name for name in numeric if name not in ("seq", SCORE)]
+    return [name for name in numeric if name not in ("seq", *excluded)]
+
+
+def figure(name: str) -> Column:
+    """A numeric column of a log as doubles, whose products do not overflow as those of integers do."""
+    return headed(name).cast("double")
 
 
 def scored_games(games: DataFrame) -> DataFrame:

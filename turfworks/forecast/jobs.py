@@ -18,16 +18,19 @@ from turfworks.streaming.batches import maintain_table, merge_by
 
 @dataclass(frozen=True)
 class Design:
-    """What the models may learn from.
+    """What the models forecast, and what they may learn from.
 
-    Of ``statistics``, by default all numeric columns of the log, those are used that explain more than
-    ``threshold`` of the score. A game must have those, and the usual box-score figures among the rest.
-    An ``overlapping`` split tests on many of the games it trained on, and so understates the errors.
+    Of ``statistics``, by default all numeric columns of the log that are not ``excluded``, those are used
+    that explain more than ``threshold`` of the ``target``. A game must have those, and the usual box-score
+    figures among the rest. An ``overlapping`` split tests on many of the games it trained on, and so
+    understates the errors.
     """
 
     statistics: Sequence[str] | None = None
     threshold: float = MIN_R_SQUARED
     overlapping: bool = False
+    target: str = SCORE
+    excluded: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -41,11 +44,11 @@ class Experiment:
     @classmethod
     def prepare(cls, games: DataFrame, design: Design = Design()) -> "Experiment":
         """Screen the statistics and build the feature table once."""
-        statistics = design.statistics or numeric_statistics(games)
-        screen = materialise(screen_statistics(games, statistics, design.threshold))
+        statistics = design.statistics or numeric_statistics(games, (design.target, *design.excluded))
+        screen = materialise(screen_statistics(games, statistics, design.threshold, design.target))
         selected = sorted(row.feature for row in screen.where("selected").collect())
         required = [name for name in statistics if name in STATISTICS or name in selected]
-        table = feature_table(games, selected, required, design.overlapping)
+        table = feature_table(games, selected, required, design.overlapping, design.target)
         return cls(screen, materialise(with_player_means(table)), feature_names(selected))
 
     def linear(self) -> DataFrame:
@@ -57,10 +60,15 @@ class Experiment:
         return _narrow(forest_predictions(self.table, self.features, settings))
 
     def both(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
-        """The test games with the ``linear`` and the ``forest`` prediction."""
+        """The test games with the ``linear`` and the ``forest`` prediction, and whether each was ``in_training``."""
         tested = forest_predictions(self.table, self.features, settings)
         return self._with_linear(tested.withColumnRenamed("predicted", "forest")).select(
-            "seq", "player_name", "actual", F.col("predicted").alias("linear"), "forest"
+            "seq",
+            "player_name",
+            "actual",
+            F.col("is_train").alias("in_training"),
+            F.col("predicted").alias("linear"),
+            "forest",
         )
 
     def _with_linear(self, tested: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turfworks.forecast import reports
 from turfworks.forecast.features import feature_table, screen_statistics
-from turfworks.forecast.games import positional_split, rolling_means
-from turfworks.forecast.jobs import Experiment, track_form, write_predictions
+from turfworks.forecast.games import positional_split, read_game_logs, rolling_means
+from turfworks.forecast.jobs import Design, Experiment, forecast_players, track_form, write_predictions
 from turfworks.plans.scratch import materialise
 from turfworks.sources.store import scratch_run, scratch_store
 from turfworks.sources.tables import read_table, stream_table
@@ -43,7 +43,15 @@ def player_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_game_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out game's actual score beside both predictions, for plotting them together."""
-    return Experiment.prepare(_games(spark, folder)).both()
+    return Experiment.prepare(_games(spark, folder)).both().drop("in_training")
+
+
+def forecast_overlap_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' predictions for the first 80% of each history, learned from its last 80%."""
+    run = scratch_run(spark)
+    forecast_players(read_game_logs(spark, f"{folder}/game_logs.parquet"), run, design=Design(overlapping=True))
+    labels = {"linear": "linear_predicted", "forest": "forest_predicted"}
+    return run.written("game_predictions").withColumnsRenamed(labels)
 
 
 def forecast_error_report(spark: SparkSession, folder: str) -> DataFrame:

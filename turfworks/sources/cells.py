@@ -7,6 +7,11 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 UNREADABLE = "_unreadable"
 
 
+def headed(name: str) -> Column:
+    """The column with this heading, which is taken literally, dots included."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def with_types(cells: DataFrame, schema: StructType) -> DataFrame:
     """Convert the schema's columns from text, nested ones from JSON. A blank cell is null.
 
@@ -15,7 +20,7 @@ def with_types(cells: DataFrame, schema: StructType) -> DataFrame:
     typed = [field for field in schema if not isinstance(field.dataType, StringType)]
 
     def text(field: StructField) -> Column:
-        return F.col(f"`{field.name.replace('`', '``')}`")
+        return headed(field.name)
 
     def value(field: StructField) -> Column:
         if isinstance(field.dataType, ArrayType | StructType):
