@@ -13,6 +13,7 @@ from turfworks.alignment.audit import log_requests, logged_requests
 from turfworks.alignment.intake import take_new_sheets
 from turfworks.alignment.provisioning import OWN_IDS_ABOVE
 from turfworks.alignment.selectors import expand_selectors
+from turfworks.alignment.standing import track_standing_requests
 from turfworks.alignment.streams import track_skill_assignments, track_zip_assignments
 from turfworks.crm.territories import SkillCatalogue
 from turfworks.owner_queue.folder import QUEUE_SCHEMA
@@ -311,6 +312,64 @@ def test_a_catalogue_code_may_select_several_skills(spark, tables, staff, store)
     legend = frame(spark, "selector_code INT, skill_code INT", [(1, 21), (1, 22), (12, 9)])
     tables = replace(tables, catalogue=SkillCatalogue.from_table(legend))
     wanted = [skill("0200-CC01", "cy", "ALL", "1"), skill("0200-CC01", "di", "1"), skill("0200-CC01", "di", "9")]
+    wanted.append(skill("0200-CC01", "di", "13"))
     updated = jobs.update_skills(requests(spark, *wanted), tables, staff, store.run("skills"))
     assert rows(updated.where("territory_id = 2"), "skill_code", "owner_id") == [(9, "cy"), (21, "di"), (22, "di")]
-    assert rows(store.latest("skill_requests_rejected"), "outcome") == [("bad_selector",)]
+    assert rows(store.latest("skill_requests_rejected"), "skills_replace", "outcome") == [("13", "bad_selector")]
+
+
+def test_new_territories_get_the_catalogues_skills_and_a_rerun_changes_nothing(spark, tables, staff, store):
+    catalogue = frame(spark, "selector_code INT, skill_code INT", [(2, 11), (2, 11), (5, 11), (9, 9), (9, 12)])
+    wanted = requests(
+        spark,
+        skill("0100-CC09", "cy", "5") | {"zip": "502", "town": "0100-CC09"},
+        skill("0100-CC01", "bob", "6"),
+        skill("0100-CC01", "di", "ALL", "2,5"),
+        skill("0200-CC01", "nobody", "ALL"),
+    )
+    first = rows(jobs.staff_territories(wanted, catalogue, tables, staff, store.run("staff", MONDAY)))
+    assert first == [
+        (1, "0100-CC01", 6, "ann", "Active", False),
+        (1, "0100-CC01", 9, "di", "Active", False),
+        (1, "0100-CC01", 11, "bob", "Active", True),
+        (1, "0100-CC01", 12, "di", "Active", True),
+        (1, "0100-CC09", 9, None, "Active", True),
+        (1, "0100-CC09", 11, "cy", "Active", True),
+        (1, "0100-CC09", 12, None, "Active", True),
+        (2, "0200-CC01", 9, "bob", "Active", False),
+    ]
+    assert store.latest("territories").count() == 3
+    assert rows(store.latest("skill_requests_rejected"), "outcome") == [("unknown_employee",)]
+    second = rows(jobs.staff_territories(wanted, catalogue, tables, staff, store.run("staff", TUESDAY)))
+    assert {row[1:] for row in second} == {(*row[1:-1], False) for row in first}
+
+
+def test_an_empty_catalogue_changes_no_skill(spark, tables, staff, store):
+    catalogue = frame(spark, "selector_code INT, skill_code INT", [])
+    wanted = requests(spark, skill("0100-CC01", "di", "ALL") | {"zip": "502", "town": "0100-CC09"})
+    skills = jobs.staff_territories(wanted, catalogue, tables, staff, store.run("staff"))
+    assert rows(skills, "owner_id", "added") == [("ann", False), ("ann", False), ("bob", False)]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_standing_requests_go_by_hand_in_name_and_line(spark, tmp_path, tables, staff, store, files_per_batch):
+    times = [("a.csv", TUESDAY), ("b.csv", TUESDAY), ("c.csv", TUESDAY), ("c.csv", MONDAY)]
+    hand_ins, folder = frame(spark, "file_name STRING, handed_in_at TIMESTAMP_NTZ", times), tmp_path / "sheets"
+
+    def drop_and_track(sheets: dict[str, list[str]]) -> list[tuple]:
+        for name, lines in sheets.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text("\n".join([HEADER, *lines]))
+        return rows(
+            track_standing_requests(str(folder), tables, staff, store, hand_ins, files_per_batch=files_per_batch)
+        )
+
+    drop_and_track({"b.csv/part-2.csv": ["0100-CC01,cy,9,,,,,501,from b"], "a.csv": ["0100-CC01,di,10,,,,,501,x"]})
+    late = {"b.csv/part-1.csv": [",,,,,,,,", "gone,cy,9,,,,,,"], "c.csv": ['0100-CC01,bob,"6,9",,,,, 501,y']}
+    assert drop_and_track(late) == drop_and_track({}) == [
+        ("manager", "0100-CC01", 0, "di", "a.csv", 1, 1),
+        ("skill", "0100-CC01", 6, "bob", "c.csv", 1, 1),
+        ("skill", "0100-CC01", 9, "cy", "b.csv", 3, 2),
+        ("zip", "00501", 0, "from b", "b.csv", 3, 3),
+    ]
+    assert rows(store.history("standing_skill_requests_rejected"), "outcome") == [("unknown_territory",)]

@@ -15,7 +15,7 @@ from turfworks.alignment.intake import take_new_sheets
 from turfworks.alignment.provisioning import copy_templates, insert_territories
 from turfworks.alignment.selectors import triggers_realignment
 from turfworks.alignment.zips import REJECTED_OUTCOMES, ZipPlan
-from turfworks.crm.territories import TerritoryTables
+from turfworks.crm.territories import SkillCatalogue, TerritoryTables
 from turfworks.operators.changes import apply_updates
 from turfworks.operators.joins import lookup
 from turfworks.ownership.jobs import realign
@@ -109,10 +109,34 @@ def update_skills(
     rows: DataFrame, tables: TerritoryTables, users: DataFrame, run: Run
 ) -> DataFrame:
     """Apply the skill requests, and return every skill with its ``change_kind``."""
-    tables = tables.before(run)
-    accepted, _ = quarantine_skill_requests(rows, tables, users, run)
-    tables = replace(tables, skills=skills.assign_skills(accepted, tables)).save(run, "skills")
-    return tables.skills.select("territory_id", "skill_code", "owner_id", "skill_status", "change_kind")
+    updated = _write_skills(rows, tables.before(run), users, run)
+    return updated.select("territory_id", "skill_code", "owner_id", "skill_status", "change_kind")
+
+
+def staff_territories(
+    rows: DataFrame, catalogue: DataFrame, tables: TerritoryTables, users: DataFrame, run: Run
+) -> DataFrame:
+    """Create the territories that the zip requests need, then apply the skill requests. No zip moves.
+
+    ``catalogue`` has a row for each ``skill_code`` that a request's ``selector_code`` stands for. Stored
+    skills outside it stay as they are. Returns every skill, whether this run ``added`` it, and as
+    ``origin_id`` its territory's id, or that of the template if the territory is new.
+    """
+    tables = replace(tables, catalogue=SkillCatalogue.from_table(catalogue)).before(run)
+    created = _create_territories(ZipPlan.make(rows, tables), tables, run)
+    if not created.isEmpty():
+        tables = insert_territories(created, tables).save(run, "territories")
+    origins = tables.territories.select("territory_id", "territory_name").join(
+        created.select("territory_id", "template_id"), "territory_id", "left"
+    )
+    return _write_skills(rows, tables, users, run).join(origins, "territory_id").select(
+        F.coalesce("template_id", "territory_id").alias("origin_id"),
+        "territory_name",
+        "skill_code",
+        "owner_id",
+        "skill_status",
+        (F.col("template_id").isNotNull() | (F.col("change_kind") == "added")).alias("added"),
+    )
 
 
 def change_managers(
@@ -178,6 +202,11 @@ def _create_territories(plan: ZipPlan, tables: TerritoryTables, run: Run) -> Dat
     return run.write_all(outputs)["new_territories"]
 
 
+def _write_skills(rows: DataFrame, tables: TerritoryTables, users: DataFrame, run: Run) -> DataFrame:
+    accepted, _ = quarantine_skill_requests(rows, tables, users, run)
+    return replace(tables, skills=skills.assign_skills(accepted, tables)).save(run, "skills").skills
+
+
 def _with_new_managers(tables: TerritoryTables, managers: DataFrame) -> TerritoryTables:
     updates = managers.select("territory_id", "owner_id")
     return replace(tables, territories=apply_updates(tables.territories, updates, ["territory_id"]))

@@ -64,7 +64,7 @@ def copy_templates(templated: DataFrame, tables: TerritoryTables) -> DataFrame:
 def insert_territories(new_territories: DataFrame, tables: TerritoryTables) -> TerritoryTables:
     """The state with the new territories added, each with all skills active and unowned."""
     skills = new_territories.select(
-        "territory_id", F.explode(F.lit(tables.catalogue.skill_codes)).alias("skill_code")
+        "territory_id", F.explode(tables.catalogue.all_skills()).alias("skill_code")
     ).withColumns(new_skill_columns())
     return replace(
         tables,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turfworks.functions.clock import stamped_time
 from turfworks.sources.sheets import Sheets, parse_sheets
 from turfworks.sources.store import Run
 
@@ -36,6 +37,11 @@ def quarantine_misnumbered(rows: DataFrame, run: Run) -> DataFrame:
     return rows.where(~misnumbered).withColumn("seq", number)
 
 
+def saved_at() -> Column:
+    """The UTC time of a row's sheet: the run stamp in its name, or else its last change."""
+    return F.coalesce(stamped_time("file_name"), F.convert_timezone(None, F.lit("UTC"), "modified_at"))
+
+
 def is_skill_request() -> Column:
     """Whether a row holds a skill request."""
     return F.col("territory").isNotNull()

@@ -17,7 +17,7 @@ def expand_selectors(requests: DataFrame, catalogue: SkillCatalogue = SkillCatal
 
     Exceptions count only beside 'ALL', and exclude nothing unless they are a list of numbers.
     """
-    known = F.lit(sorted(catalogue.skills_by_selector.keys() - {MANAGER_CODE}))
+    known = F.lit(sorted(catalogue.selector_codes - {MANAGER_CODE}))
     none = F.array().cast("array<int>")
     listed = _numbers(F.col("skills_replace"))
     selects_all = F.upper("skills_replace") == EVERY_SKILL

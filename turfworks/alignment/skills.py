@@ -42,7 +42,7 @@ def assign_skills(reviewed: DataFrame, tables: TerritoryTables) -> DataFrame:
     selected_at = F.when(F.array_contains("skill_codes", F.col("skill_code")), F.col("seq"))
     requested = (
         reviewed.where(F.col("outcome") == "skill_change")
-        .withColumn("skill_code", F.explode(F.lit(tables.catalogue.skill_codes)))
+        .withColumn("skill_code", F.explode(tables.catalogue.all_skills()))
         .groupBy("territory_id", "skill_code")
         .agg(
             F.min_by("employee_add", "seq").alias("first_employee"),

@@ -8,11 +8,10 @@ in its name, else its last change), its name and their line, which is then their
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfworks.alignment.requests import quarantine_misnumbered, request_sheets
+from turfworks.alignment.requests import quarantine_misnumbered, request_sheets, saved_at
 from turfworks.alignment.skills import is_accepted, review_skill_requests
 from turfworks.alignment.zips import zip_requests
 from turfworks.crm.territories import TerritoryTables
-from turfworks.functions.clock import stamped_time
 from turfworks.operators.groups import last_per_key
 from turfworks.operators.joins import lookup
 from turfworks.sources.sheets import SheetFormat, stream_sheets
@@ -81,8 +80,7 @@ def _request_rows(batch: DataFrame, run: Run) -> DataFrame:
     """The rows of a micro-batch, each with its whole place in the order as ``seq``."""
     sheets = request_sheets(batch)
     run.write("sheets_rejected", sheets.rejected())
-    saved_at = F.coalesce(stamped_time("file_name"), F.convert_timezone(None, F.lit("UTC"), "modified_at"))
-    sheet = F.struct(saved_at.alias("saved_at"), "file_name", F.length("path").alias("path_length"), "path")
+    sheet = F.struct(saved_at().alias("saved_at"), "file_name", F.length("path").alias("path_length"), "path")
     place = F.struct(
         F.when(F.col("seq").isNull(), sheet).alias("last_sheet"), F.coalesce("seq", "file_line").alias("last_seq")
     )

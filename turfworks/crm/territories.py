@@ -39,8 +39,8 @@ class SkillCatalogue:
     def from_table(cls, rows: DataFrame) -> "SkillCatalogue":
         """From rows of ``selector_code`` and ``skill_code``. The legend of a sheet is never long."""
         pairs = rows.select("selector_code", "skill_code").dropna().distinct().take(_MOST_CATALOGUE_ROWS + 1)
-        if not 0 < len(pairs) <= _MOST_CATALOGUE_ROWS:
-            raise ValueError(f"A skill catalogue has 1 to {_MOST_CATALOGUE_ROWS} rows.")
+        if len(pairs) > _MOST_CATALOGUE_ROWS:
+            raise ValueError(f"A skill catalogue has at most {_MOST_CATALOGUE_ROWS} different rows.")
         grouped: dict[int, list[int]] = {}
         for selector, skill in sorted(pairs):
             grouped.setdefault(selector, []).append(skill)
@@ -58,11 +58,21 @@ class SkillCatalogue:
         """The skills that every territory should have."""
         return sorted({skill for skills in self.skills_by_selector.values() for skill in skills})
 
+    @property
+    def selector_codes(self) -> set[int]:
+        """The codes that a request may list: the nine of the sheet template, and any further ones here."""
+        return {*SKILL_CODES, *self.skills_by_selector}
+
+    def all_skills(self) -> Column:
+        """:attr:`skill_codes` as a list."""
+        return F.lit(self.skill_codes).cast("array<int>")
+
     def selected_by(self, selectors: Column) -> Column:
-        """The ascending skills that a list of known selector codes stands for."""
+        """The ascending skills that a list of codes stands for. A code without an entry selects nothing."""
         entries = (F.lit(part) for code, skills in self.skills_by_selector.items() for part in (code, [*skills]))
-        legend = F.create_map(*entries)
-        return F.sort_array(F.array_distinct(F.flatten(F.transform(selectors, lambda code: legend[code]))))
+        legend = F.create_map(*entries).cast("map<int, array<int>>")
+        selected = F.array_compact(F.transform(selectors, lambda code: legend[code]))
+        return F.sort_array(F.array_distinct(F.flatten(selected)))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ def skill_coverage(territories: DataFrame, catalogue: SkillCatalogue = SkillCata
     def entry(code: Column | int) -> Column:
         return last_where("skills", lambda skill: skill.skill_code == code)
 
-    codes = F.lit(catalogue.skill_codes)
+    codes = catalogue.all_skills()
     missing = F.array_except(codes, F.coalesce("skills.skill_code", F.array()))
     ownerless = F.filter(codes, lambda code: entry(code).owner_id.isNull())
     return territories.select(

@@ -132,6 +132,13 @@ def import_table(
     return numbered.select(*columns), unreadable_cells(rows, "file_name", "line_no").replace(cells, subset="column")
 
 
+def records_before() -> Column:
+    """For a row of :attr:`Sheets.files`, how many records the earlier parts of its sheet hold."""
+    # Shorter paths first, so that part-9 comes before part-10.
+    parts_so_far = Window.partitionBy("file_name").orderBy(F.length("path"), "path")
+    return F.sum("record_count").over(parts_so_far) - F.col("record_count")
+
+
 def _as_cells(scan: DataFrame, form: SheetFormat) -> DataFrame:
     cells = record_cells()
     if not form.quoted_blank_is_text:
@@ -150,9 +157,6 @@ def _file_layouts(
 
     at = F.col("at")
     lacking = F.concat_ws(", ", *(F.when(at[name] < 0, headings[name]) for name in required))
-    sheet = Window.partitionBy("file_name")
-    # Shorter paths first, so that part-9 comes before part-10.
-    parts_so_far = sheet.orderBy(F.length("path"), "path")
     return (
         records.groupBy("file_name", "path", "modified_at")
         .agg(
@@ -162,11 +166,6 @@ def _file_layouts(
         )
         .withColumn("at", F.struct(*map(index_of, headings)))
         .withColumn("reason", F.when(lacking != "", F.concat(F.lit("lacks "), lacking)))
-        .withColumns(
-            {
-                "reason": F.max("reason").over(sheet),
-                "offset": F.sum("record_count").over(parts_so_far) - F.col("record_count"),
-            }
-        )
+        .withColumns({"reason": F.max("reason").over(Window.partitionBy("file_name")), "offset": records_before()})
         .drop("header")
     )
