@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.support import link, mappings, rows, territory, write_tables
+from tests.support import frame, link, mappings, rows, territory, write_tables
 from turfworks.catalogue import named_queries
 from turfworks.cli import main
 from turfworks.sources.csv import write_csv
-from turfworks.sources.tables import read_table
+from turfworks.sources.tables import ALL_SCHEMAS, read_table
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -87,6 +87,7 @@ def test_the_audit_commands_write_their_reports(small_folder, store, arguments,
     ("command", "folder", "tables"),
     [
         ("track-requests", "sheets", ["zip_assignments", "tracked_skill_requests_rejected"]),
+        ("track-standing", "sheets", ["standing_requests", "standing_skill_requests_rejected"]),
         ("track-queue", "queue", ["queue_ledger"]),
         ("track-artists", "model", ["artist_log"]),
         ("track-form", None, ["player_form"]),
@@ -125,3 +126,31 @@ def test_the_model_commands_start_from_csv_files(spark, small_folder, tmp_path,
     titles = read_table(spark, small_folder, "event_titles")
     assert rows(store.latest("extracted_artists"), "title_id") == rows(titles, "title_id")
     assert not store.latest("tagger_weights").isEmpty()
+
+
+def test_any_column_of_any_log_can_be_forecast(tmp_path, store):
+    lines = (f"{n},Al,away,{n},{n % 7 + 1},{n % 7 + 2},{2 * (n % 7 + 1)}" for n in range(20))
+    (tmp_path / "log.csv").write_text("\n".join(["seq,player_name,venue,ticket,F.G.%,position,goals", *lines]))
+    design = ["--target", "goals", "--ignore", "ticket", "--overlapping-split", "--trees", "2"]
+    main(["forecast", "--games", str(tmp_path / "log.csv"), "--store", store.root, *design])
+    assert rows(store.latest("statistic_screen"), "feature", "selected") == [("F.G.%", True), ("position", True)]
+    assert rows(store.latest("game_predictions"), "seq", "actual", "in_training") == [
+        (n, 2 * (n % 7 + 1), n >= 12) for n in range(10, 18)
+    ]
+    assert rows(store.latest("model_errors"), "player_name") == rows(store.latest("forecasts"), "player_name")
+    assert store.latest("game_logs_unreadable_cells").isEmpty()
+
+
+def test_a_catalogue_and_allowed_values_are_read_from_the_tables(spark, tmp_path, store):
+    tables = write_tables(
+        tmp_path,
+        territories=[territory(1, "North")],
+        crm_users=[{"user_id": "bob"}],
+        request_rows=[{"seq": 1, "territory": "North", "employee_add": "bob", "skills_replace": "2"}],
+    )
+    for name, row in {"skill_catalogue": (2, 11), "allowed_values": ("source", "Deal", "Stage", "won")}.items():
+        frame(spark, ALL_SCHEMAS[name], [row]).write.parquet(f"{tables}/{name}.parquet")
+    for command in ("staff", "values"):
+        main([command, "--tables", tables, "--store", store.root])
+    assert rows(store.latest("territory_skills"), "skill_code", "owner_id") == [(11, "bob")]
+    assert rows(store.latest("field_value_counts"), "field_value", "record_count") == [("won", 0)]

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turfworks.alignment.jobs import run_alignment
+from turfworks.alignment.jobs import run_alignment, staff_territories
+from turfworks.alignment.standing import track_standing_requests
 from turfworks.alignment.streams import track_skill_assignments, track_zip_assignments
 from turfworks.catalogue import named_queries
 from turfworks.crm.accounts import current_links, location_ids, locations
@@ -14,12 +15,13 @@ from turfworks.crm.territories import TerritoryTables
 from turfworks.delisting.jobs import delist, realign_delisted
 from turfworks.delisting.scope import Delisting
 from turfworks.forecast.forest import ForestSettings
-from turfworks.forecast.jobs import Design, track_form
+from turfworks.forecast.games import read_game_logs
+from turfworks.forecast.jobs import Design, forecast_players, track_form
 from turfworks.hierarchy.managers import COMPANY_WORDS, audit_managers
 from turfworks.hierarchy.roles import TOP_ROLE
 from turfworks.lineup.jobs import forecast_and_pick
 from turfworks.lineup.rosters import QUOTAS, SALARY_CAP, RosterRules
-from turfworks.migration.jobs import reconcile, track_mismatches
+from turfworks.migration.jobs import audit_values, reconcile, track_mismatches
 from turfworks.migration.mapping import with_picklist_sheets
 from turfworks.migration.records import DEFAULT_CUTOFF
 from turfworks.owner_queue.jobs import drain_queue, keep_file_ledger, log_owner_writes
@@ -72,6 +74,12 @@ def _align(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_alignment(options.sheets, options.queue, tables, links, users, run, form, verticals)
 
 
+def _staff(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Create requested territories and hand out the skills of a catalogue, moving no zip."""
+    rows, catalogue, users = read_tables(spark, options.tables, "request_rows", "skill_catalogue", "crm_users")
+    return staff_territories(rows, catalogue, TerritoryTables.read(spark, options.tables), users, _run(spark, options))
+
+
 def _realign(spark: SparkSession, options: Namespace) -> DataFrame:
     """Queue the rightful owner of every location that has another one."""
     run = _run(spark, options)
@@ -112,19 +120,29 @@ def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     return reconcile(records, mappings, _run(spark, options), options.object, options.cutoff)
 
 
+def _values(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the use of each allowed value, and find stored values that are not allowed."""
+    records, allowed = read_tables(spark, options.tables, "migration_records", "allowed_values")
+    return audit_values(records, allowed, _run(spark, options))
+
+
 def _managers(spark: SparkSession, options: Namespace) -> DataFrame:
     """Measure how far above each user's role their manager's role sits."""
     sheet, users = read_tables(spark, options.tables, "role_edges", "crm_users")
     return audit_managers(sheet, users, _run(spark, options), options.root, options.company_word)
 
 
+def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Screen the numeric columns of a game log and forecast every player."""
+    form, run = CsvFormat(options.encoding, options.line_breaks), _run(spark, options)
+    return forecast_players(read_game_logs(spark, options.games, form, run), run, *_models(options))
+
+
 def _lineups(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast players and pick the best roster of every slate."""
     rules = RosterRules(dict(options.quota), options.cap, options.exclude)
-    forest = ForestSettings(options.trees, options.depth, options.seed)
-    design = Design(options.statistic, options.threshold, options.overlapping_split)
     form, run = CsvFormat(options.encoding, options.line_breaks), _run(spark, options)
-    return forecast_and_pick(options.games, options.salaries, run, rules, forest, design, form)
+    return forecast_and_pick(options.games, options.salaries, run, rules, *_models(options), form)
 
 
 def _artists(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -142,6 +160,15 @@ def _track_requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return track_zip_assignments(options.sheets, tables, store, form)
 
 
+def _track_standing(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fold new hand-filled sheets into the standing request for every zip, skill and manager."""
+    store = Store(spark, options.store)
+    tables = TerritoryTables.read(spark, options.tables).before(store.run(options.job))
+    users, form = read_table(spark, options.tables, "crm_users"), SheetFormat(options.encoding)
+    hand_ins = read_table(spark, options.tables, "sheet_hand_ins") if options.registered else None
+    return track_standing_requests(options.sheets, tables, users, store, hand_ins, form)
+
+
 def _track_queue(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add new queue files to the ledger and to the log of owner writes, without applying them."""
     links, users = read_tables(spark, options.tables, "account_links", "crm_users")
@@ -181,6 +208,11 @@ def _current_state(run: Run, options: Namespace) -> tuple[DataFrame, TerritoryTa
     return links, TerritoryTables.read(spark, options.tables).before(run)
 
 
+def _models(options: Namespace) -> tuple[ForestSettings, Design]:
+    design = Design(options.statistic, options.threshold, options.overlapping_split, options.target, options.ignore)
+    return ForestSettings(options.trees, options.depth, options.seed), design
+
+
 def _saved(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)
@@ -230,6 +262,7 @@ _ARGUMENTS = {
         "metavar": "VERTICAL=SKILL",
         "help": "the skill code that serves each vertical; without a code it is never realigned",
     },
+    "--registered": {"action": "store_true", "help": "take the sheets' times from the table sheet_hand_ins"},
     "--territory": {"nargs": "+", "help": "names of the territories; default: all"},
     "--all": {"action": "store_true", "help": "also queue the owners that are already right"},
     "--number": {"nargs": "+", "default": [], "help": "national account numbers"},
@@ -247,15 +280,20 @@ _ARGUMENTS = {
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--depth": {"type": int, "default": ForestSettings.depth, "help": "of the trees; at most 30"},
     "--statistic": {"nargs": "+", "help": "the columns to screen; default: all numeric ones"},
+    "--ignore": {"nargs": "+", "default": [], "help": "numeric columns not to screen"},
+    "--target": {"default": Design.target, "help": "the column to forecast"},
     "--threshold": {"type": float, "default": Design.threshold, "help": "share that a statistic must explain"},
     "--overlapping-split": {"action": "store_true", "help": "train on the last games and test on the first"},
     "--seed": {"type": int, "default": ForestSettings.seed},
 }
 
+_MODEL_ARGUMENTS = "--target --statistic --ignore --threshold --overlapping-split --trees --depth --seed"
+
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "query": (_query, "name --tables --output"),
     "import": (_import, "table --sheets --tables --column --encoding"),
     "align": (_align, "--tables --store --sheets --queue --encoding --vertical --run-time"),
+    "staff": (_staff, "--tables --store --run-time"),
     "realign": (_realign, "--tables --store --queue --territory --all --vertical --run-time"),
     "drain": (_drain, "--tables --store --queue"),
     "delist": (
@@ -264,14 +302,16 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     ),
     "renumber": (_renumber, "--tables --store --run-time"),
     "reconcile": (_reconcile, "--tables --store --object --picklists --cutoff --run-time"),
+    "values": (_values, "--tables --store --run-time"),
     "managers": (_managers, "--tables --store --root --company-word --run-time"),
+    "forecast": (_forecast, f"--games --store --encoding --no-line-breaks {_MODEL_ARGUMENTS} --run-time"),
     "lineups": (
         _lineups,
-        """--games --salaries --store --encoding --no-line-breaks --statistic --threshold --overlapping-split
-        --trees --depth --seed --quota --cap --exclude --run-time""",
+        f"--games --salaries --store --encoding --no-line-breaks {_MODEL_ARGUMENTS} --quota --cap --exclude --run-time",
     ),
     "artists": (_artists, "--titles --model --store --encoding --no-line-breaks --run-time"),
     "track-requests": (_track_requests, "--tables --store --sheets --encoding"),
+    "track-standing": (_track_standing, "--tables --store --sheets --registered --encoding"),
     "track-queue": (_track_queue, "--tables --store --queue"),
     "track-mismatches": (_track_mismatches, "--tables --store --cutoff"),
     "track-form": (_track_form, "--tables --store"),
