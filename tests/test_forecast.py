@@ -1,6 +1,7 @@
 """The models against NumPy and a naive baseline, and the running form."""
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import chain
 from statistics import fmean
 
@@ -17,10 +18,11 @@ from tests.support import (
     read_records,
     rows,
     run_sql,
+    settings,
     write_tables,
 )
-from turfworks.forecast import queries
-from turfworks.forecast.forest import ForestSettings, forest_predictions, grove_sizes
+from turfworks.forecast import histograms, queries
+from turfworks.forecast.forest import MLLIB_FOREST_ROWS, ForestSettings, forest_predictions, grove_sizes
 from turfworks.forecast.games import SCORE, STATISTICS, read_game_logs
 from turfworks.forecast.jobs import Design, Experiment, forecast_players, track_form
 from turfworks.forecast.linear import fit_linear
@@ -184,6 +186,53 @@ def test_every_grove_is_fitted_on_all_training_rows(spark, medium_folder, monkey
     assert training_rows > 4_000 and fitted == [training_rows] * 3
 
 
+@pytest.fixture
+def large_forest(spark, monkeypatch) -> Iterator[None]:
+    """Treat every table as too large for MLlib, and fail if it is asked all the same."""
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("MLlib was given a large table"))
+    with settings(spark, {MLLIB_FOREST_ROWS: "0"}):
+        yield
+
+
+def test_histogram_trees_equal_a_search_of_every_split_on_the_whole_bootstrap_sample(spark):
+    draw, size, seed = np.random.default_rng(3), 101, (5, 0)
+    bins, scores = draw.integers(0, 32, (3, size), dtype=np.uint8), draw.normal(size=(3, size))
+    packed = [(n, bins[n].tobytes(), scores[n].tobytes()) for n in range(3)]
+    blocks = spark.createDataFrame(packed, "block INT, bins BINARY, scores BINARY").repartition(2)
+    grove = histograms._grow(blocks, feature_count=1, depth=3, trees=2, seed=seed)
+
+    def searched(x: np.ndarray, y: np.ndarray, value: int, depth: int) -> float:
+        if not depth or x.min() == x.max():
+            return y.mean()
+        errors = {c: sum(len(side) * side.var() for side in (y[x <= c], y[x > c])) for c in np.unique(x)[:-1]}
+        cut = min(errors, key=errors.get)
+        side = (x > cut) == (value > cut)
+        return searched(x[side], y[side], value, depth - 1)
+
+    places = histograms._BOOTSTRAP_STARTS
+    series = np.random.default_rng([*seed, 1]).poisson(size=places + size)
+    starts = [np.random.default_rng([*seed, 2, n]).choice(places, 2, replace=False) for n in range(3)]
+    above = histograms._rows_above(np.arange(32, dtype=np.uint8)[None])
+    for tree in range(2):
+        times = np.concatenate([series[start[tree] :][:size] for start in starts])
+        found = grove.leaves[tree][histograms._nodes(above, [level[tree] for level in grove.splits], 32)]
+        assert found == pytest.approx([searched(bins.repeat(times), scores.repeat(times), v, 3) for v in range(32)])
+
+
+def test_a_large_table_gives_nearly_the_predictions_of_mllib(spark, medium_folder, monkeypatch, request):
+    experiment = Experiment.prepare(read_table(spark, medium_folder, "game_logs"))
+    by_mllib, reseeded = (rows(experiment.forest(ForestSettings(trees=250, seed=seed))) for seed in (0, 1))
+    request.getfixturevalue("large_forest")
+    monkeypatch.setattr(histograms, "_ROWS_PER_BLOCK", 1_500)
+    monkeypatch.setattr(histograms, "_BLOCKS_PER_PARTITION", 2)
+    found = rows(experiment.forest(ForestSettings(trees=250)))
+    assert [row[:3] for row in found] == [row[:3] for row in by_mllib]
+    actual = np.array([row[2] for row in found])
+    predicted, expected, other = (np.array([row[3] for row in games]) for games in (found, by_mllib, reseeded))
+    assert np.abs(predicted - expected).mean() < 1.25 * np.abs(other - expected).mean()
+    assert np.abs(actual - predicted).mean() < 1.01 * np.abs(actual - expected).mean()
+
+
 def test_any_numeric_column_can_be_screened_and_the_splits_may_overlap(spark, tmp_path):
     lines = (f"{n},Al,{n % 7 + 1},{(-1) ** n if n % 3 else ''},{2 * (n % 7 + 1)}" for n in range(20))
     (tmp_path / "log.csv").write_text("\n".join(["seq,player_name,touches,luck,fantasy_pts", *lines]))
