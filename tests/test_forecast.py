@@ -287,3 +287,9 @@ def test_form_does_not_depend_on_arrival_order_or_restarts(spark, awkward_folder
         form = track_form(stream_table(spark, str(tmp_path), "game_logs", files_per_batch=1), store)
     assert len(store.entries("player_form_updates")) == 4
     assert_matches_sql(form.drop("recent"), awkward_folder, PLAYER_FORM)
+
+
+def test_errors_are_reported_for_every_player_of_a_large_table(spark, league, large_forest):
+    found = queries.forecast_error_report(spark, league).collect()
+    assert {row.player_name: row.test_count for row in found} == Counter(row[1] for row in fitted_by_numpy(league))
+    assert all(0 < row.forest_mae < np.inf for row in found)
