@@ -293,3 +293,11 @@ def test_errors_are_reported_for_every_player_of_a_large_table(spark, league, la
     found = queries.forecast_error_report(spark, league).collect()
     assert {row.player_name: row.test_count for row in found} == Counter(row[1] for row in fitted_by_numpy(league))
     assert all(0 < row.forest_mae < np.inf for row in found)
+
+
+def test_both_models_predict_every_held_out_game_of_a_large_table(spark, league, large_forest):
+    training = [row[2] for row in run_sql(league, FORECAST_FEATURES)[1] if not row[-1]]
+    found = queries.forecast_game_predictions(spark, league).collect()
+    assert_same_rows([game[:4] for game in found], fitted_by_numpy(league), tolerance=1e-7)
+    actual, predicted = np.array([(game.actual, game.forest) for game in found]).T
+    assert np.abs(actual - predicted).mean() < 0.5 * np.abs(actual - fmean(training)).mean()
