@@ -301,3 +301,9 @@ def test_both_models_predict_every_held_out_game_of_a_large_table(spark, league,
     assert_same_rows([game[:4] for game in found], fitted_by_numpy(league), tolerance=1e-7)
     actual, predicted = np.array([(game.actual, game.forest) for game in found]).T
     assert np.abs(actual - predicted).mean() < 0.5 * np.abs(actual - fmean(training)).mean()
+
+
+def test_the_players_of_a_large_table_are_ranked(spark, league, large_forest):
+    found = sorted(queries.player_forecast_ranking(spark, league).collect(), key=lambda row: -row.forecast)
+    assert {row.player_name for row in found} == {row[1] for row in fitted_by_numpy(league)}
+    assert [row.top_rank for row in found] == [*range(1, 11), *[None] * (len(found) - 10)]
