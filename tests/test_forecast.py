@@ -307,3 +307,10 @@ def test_the_players_of_a_large_table_are_ranked(spark, league, large_forest):
     found = sorted(queries.player_forecast_ranking(spark, league).collect(), key=lambda row: -row.forecast)
     assert {row.player_name for row in found} == {row[1] for row in fitted_by_numpy(league)}
     assert [row.top_rank for row in found] == [*range(1, 11), *[None] * (len(found) - 10)]
+
+
+def test_a_large_overlapping_split_predicts_seen_and_unseen_games(spark, large_forest):
+    games = [(n, n % 2, 1.0, 10.0 + 30 * (n % 2), n >= 40, n < 160) for n in range(200)]
+    schema = "seq BIGINT, home INT, player_mean DOUBLE, actual DOUBLE, is_train BOOLEAN, is_test BOOLEAN"
+    found = forest_predictions(frame(spark, schema, games), ["home"], ForestSettings(trees=5, depth=2))
+    assert_same_rows(rows(found, "seq", "predicted"), [(game[0], game[3]) for game in games[:160]])
