@@ -314,3 +314,11 @@ def test_a_large_overlapping_split_predicts_seen_and_unseen_games(spark, large_f
     schema = "seq BIGINT, home INT, player_mean DOUBLE, actual DOUBLE, is_train BOOLEAN, is_test BOOLEAN"
     found = forest_predictions(frame(spark, schema, games), ["home"], ForestSettings(trees=5, depth=2))
     assert_same_rows(rows(found, "seq", "predicted"), [(game[0], game[3]) for game in games[:160]])
+
+
+def test_a_large_forest_depends_on_the_seed_but_not_on_layout_or_test_scores(
+    spark, small_folder, large_forest, monkeypatch
+):
+    monkeypatch.setattr(histograms, "_ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(histograms, "_BLOCKS_PER_PARTITION", 2)
+    test_the_forest_depends_on_the_seed_but_not_on_layout_or_test_scores(spark, small_folder)
