@@ -6,6 +6,7 @@ from itertools import chain
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -322,3 +323,47 @@ def test_a_large_forest_depends_on_the_seed_but_not_on_layout_or_test_scores(
     monkeypatch.setattr(histograms, "_ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(histograms, "_BLOCKS_PER_PARTITION", 2)
     test_the_forest_depends_on_the_seed_but_not_on_layout_or_test_scores(spark, small_folder)
+
+
+def walked(bins: np.ndarray, splits: list[np.ndarray]) -> np.ndarray:
+    """The node that each row reaches, by looking up its own split at every level."""
+    nodes = np.zeros(bins.shape[1], int)
+    for level in splits:
+        feature, limit = np.divmod(level[nodes], 32)
+        nodes += len(level) * (bins[feature, np.arange(len(nodes))] > limit)
+    return nodes
+
+
+def counted_both_ways(scores: np.ndarray, depth: int, is_last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A random tree's histograms of five features: as a task counts them, and row by row."""
+    draw, size, seed = np.random.default_rng(depth), len(scores), (5, 0)
+    bins = draw.integers(0, 32, (5, size), dtype=np.uint8)
+    splits = [draw.integers(0, 5 * 32, (1, 2**level)) for level in range(depth)]
+    block = pa.record_batch({"block": [0], "bins": [bins.tobytes()], "scores": [scores.tobytes()]})
+    (found,) = histograms._histograms(iter([block]), splits, np.arange(5)[None], seed, is_last)
+
+    places = histograms._BOOTSTRAP_STARTS
+    (start,) = np.random.default_rng([*seed, 2, 0]).choice(places, 1, replace=False)
+    times = np.random.default_rng([*seed, 1]).poisson(size=places + size)[start:][:size]
+    expected = np.zeros((5, 2**depth, 32), complex)
+    for histogram, column in zip(expected, bins, strict=True):
+        np.add.at(histogram, (walked(bins, [level[0] for level in splits]), column), times * (1 + 1j * scores))
+    return np.frombuffer(found["histogram"][0].as_py(), complex), expected.ravel()
+
+
+@pytest.mark.parametrize("depth", [0, 4, 5, 9])
+@pytest.mark.parametrize(("is_last", "tolerance"), [(False, 1e-6), (True, 1e-11)])
+@pytest.mark.parametrize(("level", "spread", "outlier"), [(20, 9, 0), (-1e9, 9, 0), (20, 9, 1e200), (0.1, 0, 0)])
+def test_histograms_count_every_draw_whatever_the_scores(depth, is_last, tolerance, level, spread, outlier):
+    scores = np.random.default_rng(1).normal(level, spread, 3_001)
+    scores[:5] += outlier
+    found, expected = counted_both_ways(scores, depth, is_last)
+    assert np.array_equal(found.real, expected.real)
+    assert np.allclose(found.imag, expected.imag, rtol=1e-12, atol=tolerance)
+
+
+def test_one_visit_of_the_rows_counts_and_sums_two_features(monkeypatch):
+    visits, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arguments: visits.append(1) or bincount(*arguments))
+    counted_both_ways(np.random.default_rng(1).normal(size=500), depth=3, is_last=False)
+    assert len(visits) == 3

@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ _ROWS_PER_BLOCK = 50_000
 _BLOCKS_PER_PARTITION = 40
 _BOOTSTRAP_STARTS = 2**19
 
+# So many sums fit the CPU's cache beside the rows that are added to them.
+_CACHED_SUMS = 2**15
+
+# Scores have outliers if their mean distance from the median is this many times their median distance.
+_OUTLIER_RATIO = 4
+
 
 @dataclass(frozen=True)
 class Grove:
@@ -117,17 +124,17 @@ def _binned(values: pa.Array, edges: list[np.ndarray]) -> np.ndarray:
 
 def _grow(blocks: DataFrame, feature_count: int, depth: int, trees: int, seed: tuple[int, int]) -> Grove:
     draw, grove = np.random.default_rng(seed), Grove([], np.zeros((trees, 1)))
-    for _ in range(depth):
+    for level in range(1, depth + 1):
         shuffled = draw.random((trees, feature_count)).argsort(axis=1)
-        grove = _deepen(grove, blocks, shuffled[:, : math.ceil(math.sqrt(feature_count))], seed)
+        grove = _deepen(grove, blocks, shuffled[:, : math.ceil(math.sqrt(feature_count))], seed, level == depth)
     return grove
 
 
-def _deepen(grove: Grove, blocks: DataFrame, candidates: np.ndarray, seed: tuple[int, int]) -> Grove:
+def _deepen(grove: Grove, blocks: DataFrame, candidates: np.ndarray, seed: tuple[int, int], is_last: bool) -> Grove:
     """Split every leaf on the best of the features that ``candidates`` lists for its tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _histograms(batches, grove.splits, candidates, seed)
+        return _histograms(batches, grove.splits, candidates, seed, is_last)
 
     def choose(parts: pa.Table) -> pa.Table:
         features = candidates[parts["tree"][0].as_py()]
@@ -147,39 +154,98 @@ def _deepen(grove: Grove, blocks: DataFrame, candidates: np.ndarray, seed: tuple
 
 
 def _histograms(
-    batches: Iterator[pa.RecordBatch], splits: list[np.ndarray], candidates: np.ndarray, seed: tuple[int, int]
+    batches: Iterator[pa.RecordBatch],
+    splits: list[np.ndarray],
+    candidates: np.ndarray,
+    seed: tuple[int, int],
+    is_last: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Per tree, a partition's draws by feature, leaf and bin: their number (real) and summed score (imaginary).
 
     How often a tree draws each row of a block is read from one long series of Poisson counts, starting at a
     place of its own. So every level sees the same bootstrap sample, and none has to be stored.
+
+    Above the last level the sums only rank splits, and one sum carries both figures; see :func:`_draw_unit`.
+    The last level gives the predictions, and sums the scores on their own at full precision.
     """
     trees, choices = candidates.shape
-    histograms = np.zeros((trees, choices, 2 ** len(splits) * _BINS), complex)
+    leaves = 2 ** len(splits)
+    histograms = np.zeros((trees, choices, leaves, _BINS), complex)
     blocks = [block for batch in batches for block in batch.to_pylist()]
     if not blocks:
         return
     longest = max(len(np.frombuffer(block["scores"])) for block in blocks)
     series = np.random.default_rng([*seed, 1]).poisson(size=_BOOTSTRAP_STARTS + longest)
     drawn = np.flatnonzero(series)
-    times = series[drawn].astype(complex)
+    times = series[drawn].astype(float)
     for block in blocks:
-        figures = 1 + 1j * np.frombuffer(block["scores"])
-        size = len(figures)
+        scores = np.frombuffer(block["scores"])
+        size, centre = len(scores), np.median(scores)
+        unit = None if is_last else _draw_unit(np.abs(scores - centre), times.max())
+        if unit:
+            scores = scores - centre + unit
         bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, size)
-        above = _rows_above(bins)
+        above, bins = _rows_above(bins), bins.astype(np.uint16)
         starts = np.random.default_rng([*seed, 2, block["block"]]).choice(_BOOTSTRAP_STARTS, trees, replace=False)
-        for tree, start in enumerate(starts):
-            sample = slice(*np.searchsorted(drawn, [start, start + size]))
-            rows = drawn[sample] - start
-            cells = _nodes(above, [level[tree] for level in splits], size) * np.uint16(_BINS)
-            amounts = figures.take(rows) * times[sample]
-            for histogram, feature in zip(histograms[tree], candidates[tree], strict=True):
-                np.add.at(histogram, (cells + bins[feature]).take(rows), amounts)
+        firsts, ends = np.searchsorted(drawn, [starts, starts + size])
+        # In this order, a tree reads much the same part of the series as the one before, from the CPU's cache.
+        for tree in starts.argsort():
+            sample = slice(firsts[tree], ends[tree])
+            rows = drawn[sample] - starts[tree]
+            nodes = _nodes(above, [level[tree] for level in splits], size)
+            tally = partial(_tally, nodes, leaves, [bins[feature] for feature in candidates[tree]], rows)
+            amounts = scores.take(rows, mode="wrap")
+            amounts *= times[sample]
+            if unit:
+                (both,) = tally(amounts)
+                counts = np.rint(both / unit)
+                sums = both - counts * unit + counts * centre
+            else:
+                counts, sums = tally(times[sample], amounts)
+            histograms.real[tree] += counts
+            histograms.imag[tree] += sums
     for tree, histogram in enumerate(histograms):
         yield pa.record_batch({"tree": [tree], "block": [blocks[0]["block"]], "histogram": [histogram.tobytes()]})
 
 
+def _draw_unit(distances: np.ndarray, most_draws: float) -> float | None:
+    """A power of two above twice any sum of drawn scores, given their distances from the median.
+
+    Added to every centred score, it makes a sum tell the exact number of its draws as well. That leaves the scores
+    about six digits of their mean distance. There is no unit if outliers would use those up, or sums could overflow.
+    """
+    if not distances.mean() < _OUTLIER_RATIO * np.median(distances) < np.finfo(np.float32).max:
+        return None
+    return 2.0 ** math.ceil(math.log2(3 * most_draws * distances.sum()))
+
+
+def _tally(
+    nodes: np.ndarray, leaves: int, columns: list[np.ndarray], rows: np.ndarray, *figures: np.ndarray
+) -> np.ndarray:
+    """The sums of some rows' figures, as figures by columns by leaves by bins.
+
+    Visiting the rows is what takes time. So while the leaves are few, two columns are summed at once, in a table
+    of the one's bins by the other's, whose margins are their histograms.
+    """
+    sums, ones = np.empty((len(figures), len(columns), leaves, _BINS)), np.ones(_BINS)
+    by_leaf = nodes.astype(np.uint16)
+    by_leaf *= _BINS
+    width = 2 if len(figures) * leaves * _BINS**2 <= _CACHED_SUMS else 1
+    for first, *paired in batched(range(len(columns)), width):
+        cells = by_leaf + columns[first]
+        if paired:
+            cells *= _BINS
+            cells += columns[first + 1]
+        cells = cells.take(rows, mode="wrap").astype(np.intp)
+        for by_column, figure in zip(sums, figures, strict=True):
+            if paired:
+                table = np.bincount(cells, figure, leaves * _BINS**2).reshape(leaves, _BINS, _BINS)
+                by_column[first], by_column[first + 1] = table @ ones, ones @ table
+            else:
+                by_column[first] = np.bincount(cells, figure, leaves * _BINS).reshape(leaves, _BINS)
+    return sums
+
+
 def _best_splits(histogram: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each leaf's split and the means of its two sides. Where no split gains, no row is above the chosen bin."""
 
@@ -204,12 +270,18 @@ def _rows_above(bins: np.ndarray) -> np.ndarray:
 
 def _nodes(above: np.ndarray, splits: list[np.ndarray], size: int) -> np.ndarray:
     """The node that each row reaches below one tree's levels of splits."""
-    nodes = np.zeros(size, np.min_scalar_type(2 ** len(splits) - 1))
-    members = np.empty((2 ** len(splits), above.shape[1]), np.uint8)
+    members = np.empty((max(2 ** len(splits) // 2, 1), above.shape[1]), np.uint8)
     members[0] = 0xFF
+    turns = []
     for level in splits:
-        staying, moving = members[: len(level)], members[len(level) : 2 * len(level)]
-        np.bitwise_and(above[level], staying, out=moving)
-        staying ^= moving
-        nodes += np.unpackbits(np.bitwise_or.reduce(moving), count=size) * nodes.dtype.type(len(level))
+        staying, moving = members[: len(level)], above.take(level, axis=0)
+        moving &= staying
+        turns.append(np.bitwise_or.reduce(moving))
+        if len(turns) < len(splits):
+            staying ^= moving
+            members[len(level) : 2 * len(level)] = moving
+    nodes = np.zeros(size, np.min_scalar_type(2 ** len(splits) - 1))
+    for turn in reversed(turns):
+        nodes += nodes
+        nodes += np.unpackbits(turn, count=size)
     return nodes
