@@ -367,3 +367,15 @@ def test_one_visit_of_the_rows_counts_and_sums_two_features(monkeypatch):
     monkeypatch.setattr(np, "bincount", lambda *arguments: visits.append(1) or bincount(*arguments))
     counted_both_ways(np.random.default_rng(1).normal(size=500), depth=3, is_last=False)
     assert len(visits) == 3
+
+
+def test_short_batches_are_gathered_and_every_row_keeps_its_vote(monkeypatch):
+    draw = np.random.default_rng(4)
+    bins = draw.integers(0, 32, (3, 250), dtype=np.uint8)
+    grove = histograms.Grove([draw.integers(0, 3 * 32, (2, 2**level)) for level in range(7)], draw.random((2, 128)))
+    monkeypatch.setattr(histograms, "_ROWS_PER_VOTE", 100)
+    batches = [*histograms._gathered(map(pa.array, np.split(np.arange(250), 25)))]
+    assert [len(batch) for batch in batches] == [100, 100, 50]
+    found = np.concatenate([histograms._votes([grove], bins[:, batch.to_numpy()]) for batch in batches])
+    expected = sum(grove.leaves[tree][walked(bins, [level[tree] for level in grove.splits])] for tree in range(2))
+    assert np.array_equal(found, expected)

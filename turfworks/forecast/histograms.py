@@ -29,6 +29,7 @@ _BINS = 32
 _RANKS_PER_BIN = 16
 _ROWS_PER_BLOCK = 50_000
 _BLOCKS_PER_PARTITION = 40
+_ROWS_PER_VOTE = 30_000
 _BOOTSTRAP_STARTS = 2**19
 
 # So many sums fit the CPU's cache beside the rows that are added to them.
@@ -82,16 +83,33 @@ def fit_forest(
         blocks.unpersist()
 
     @F.arrow_udf("double")
-    def predict(batch: pa.Array) -> pa.Array:
-        above, total = _rows_above(_binned(batch, edges)), np.zeros(len(batch))
-        for grove in groves:
-            for tree, leaves in enumerate(grove.leaves):
-                total += leaves.take(_nodes(above, [level[tree] for level in grove.splits], len(batch)))
-        return pa.array(total / sum(sizes))
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(_votes(groves, _binned(batch, edges)) / sum(sizes)) for batch in _gathered(batches))
 
     return predict(values)
 
 
+def _gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in batches that are long enough to repay what it costs to set out each tree."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + len(batch)) >= _ROWS_PER_VOTE:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
+def _votes(groves: Sequence[Grove], bins: np.ndarray) -> np.ndarray:
+    """Per row, the sum of the leaves that it reaches in all trees."""
+    above, total = _rows_above(bins), np.zeros(bins.shape[1])
+    for grove in groves:
+        for leaves, *splits in zip(grove.leaves, *grove.splits, strict=True):
+            total += leaves.take(_nodes(above, splits, len(total)), mode="wrap")
+    return total
+
+
 def _quantiles(block: pa.Table) -> pa.Table:
     columns = block["values"].combine_chunks().flatten().to_numpy().reshape(len(block), -1).T
     ranks = np.linspace(0, len(block) - 1, _BINS * _RANKS_PER_BIN + 1).astype(int)
