@@ -379,3 +379,11 @@ def test_short_batches_are_gathered_and_every_row_keeps_its_vote(monkeypatch):
     found = np.concatenate([histograms._votes([grove], bins[:, batch.to_numpy()]) for batch in batches])
     expected = sum(grove.leaves[tree][walked(bins, [level[tree] for level in grove.splits])] for tree in range(2))
     assert np.array_equal(found, expected)
+
+
+def test_a_bootstrap_sample_is_summed_in_place(monkeypatch):
+    summed, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arguments: summed.append(arguments[1]) or bincount(*arguments))
+    found, expected = counted_both_ways(np.random.default_rng(1).normal(size=500), depth=6, is_last=True)
+    assert np.array_equal(found, expected)
+    assert {len(figure) for figure in summed} == {500}

@@ -193,33 +193,30 @@ def _histograms(
     if not blocks:
         return
     longest = max(len(np.frombuffer(block["scores"])) for block in blocks)
-    series = np.random.default_rng([*seed, 1]).poisson(size=_BOOTSTRAP_STARTS + longest)
-    drawn = np.flatnonzero(series)
-    times = series[drawn].astype(float)
+    series = np.random.default_rng([*seed, 1]).poisson(size=_BOOTSTRAP_STARTS + longest).astype(float)
+    most_draws = series.max()
     for block in blocks:
         scores = np.frombuffer(block["scores"])
         size, centre = len(scores), np.median(scores)
-        unit = None if is_last else _draw_unit(np.abs(scores - centre), times.max())
+        unit = None if is_last else _draw_unit(np.abs(scores - centre), most_draws)
         if unit:
             scores = scores - centre + unit
         bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, size)
-        above, bins = _rows_above(bins), bins.astype(np.uint16)
+        above, bins, amounts = _rows_above(bins), bins.astype(np.uint16), np.empty(size)
         starts = np.random.default_rng([*seed, 2, block["block"]]).choice(_BOOTSTRAP_STARTS, trees, replace=False)
-        firsts, ends = np.searchsorted(drawn, [starts, starts + size])
         # In this order, a tree reads much the same part of the series as the one before, from the CPU's cache.
         for tree in starts.argsort():
-            sample = slice(firsts[tree], ends[tree])
-            rows = drawn[sample] - starts[tree]
             nodes = _nodes(above, [level[tree] for level in splits], size)
-            tally = partial(_tally, nodes, leaves, [bins[feature] for feature in candidates[tree]], rows)
-            amounts = scores.take(rows, mode="wrap")
-            amounts *= times[sample]
+            tally = partial(_tally, nodes, leaves, [bins[feature] for feature in candidates[tree]])
+            # Rows that were not drawn add zero, which costs less than picking out the others.
+            times = series[starts[tree] :][:size]
+            np.multiply(scores, times, out=amounts)
             if unit:
                 (both,) = tally(amounts)
                 counts = np.rint(both / unit)
                 sums = both - counts * unit + counts * centre
             else:
-                counts, sums = tally(times[sample], amounts)
+                counts, sums = tally(times, amounts)
             histograms.real[tree] += counts
             histograms.imag[tree] += sums
     for tree, histogram in enumerate(histograms):
@@ -237,10 +234,8 @@ def _draw_unit(distances: np.ndarray, most_draws: float) -> float | None:
     return 2.0 ** math.ceil(math.log2(3 * most_draws * distances.sum()))
 
 
-def _tally(
-    nodes: np.ndarray, leaves: int, columns: list[np.ndarray], rows: np.ndarray, *figures: np.ndarray
-) -> np.ndarray:
-    """The sums of some rows' figures, as figures by columns by leaves by bins.
+def _tally(nodes: np.ndarray, leaves: int, columns: list[np.ndarray], *figures: np.ndarray) -> np.ndarray:
+    """The sums of the rows' figures, as figures by columns by leaves by bins.
 
     Visiting the rows is what takes time. So while the leaves are few, two columns are summed at once, in a table
     of the one's bins by the other's, whose margins are their histograms.
@@ -254,7 +249,7 @@ def _tally(
         if paired:
             cells *= _BINS
             cells += columns[first + 1]
-        cells = cells.take(rows, mode="wrap").astype(np.intp)
+        cells = cells.astype(np.intp)
         for by_column, figure in zip(sums, figures, strict=True):
             if paired:
                 table = np.bincount(cells, figure, leaves * _BINS**2).reshape(leaves, _BINS, _BINS)
