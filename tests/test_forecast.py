@@ -22,7 +22,7 @@ from tests.support import (
     settings,
     write_tables,
 )
-from turfworks.forecast import histograms, queries
+from turfworks.forecast import histograms, linear, queries
 from turfworks.forecast.forest import MLLIB_FOREST_ROWS, ForestSettings, forest_predictions, grove_sizes
 from turfworks.forecast.games import SCORE, STATISTICS, read_game_logs
 from turfworks.forecast.jobs import Design, Experiment, forecast_players, track_form
@@ -387,3 +387,20 @@ def test_a_bootstrap_sample_is_summed_in_place(monkeypatch):
     found, expected = counted_both_ways(np.random.default_rng(1).normal(size=500), depth=6, is_last=True)
     assert np.array_equal(found, expected)
     assert {len(figure) for figure in summed} == {500}
+
+
+def test_a_player_is_shuffled_as_one_row_and_factorised_once(monkeypatch):
+    x = np.random.default_rng(2).normal(size=(40, 2))
+    values = np.column_stack([np.ones(40), x, 3 + x @ [2, -1]])
+    games = pa.record_batch([["Al"] * 25 + ["Bo"] * 15, [*values]], schema=linear._ROWS)
+    factorised, qr = [], np.linalg.qr
+    monkeypatch.setattr(np.linalg, "qr", lambda block, mode: factorised.append(len(block)) or qr(block, mode))
+    (factors,) = linear._reduce_rows(4, iter([games]))
+    (models,) = linear._solve_players(4, iter([factors]))
+    assert factors["player_name"].to_pylist() == ["Al", "Bo"] and factorised == [25, 15]
+    assert models["values"].to_pylist() == [pytest.approx([3, 2, -1])] * 2
+
+    parts = [next(linear._reduce_rows(4, iter([games[start : start + 2]]))) for start in (0, 2)]
+    for batches in (parts, pa.Table.from_batches(parts).combine_chunks().to_batches()):
+        (model,) = linear._solve_players(4, iter(batches))
+        assert model["values"].to_pylist() == [pytest.approx([3, 2, -1])]

@@ -7,7 +7,8 @@ factors keep enough precision to tell when features are collinear.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,13 @@ _ROWS_DDL = "player_name STRING, values ARRAY<DOUBLE>"
 def fit_linear(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per player, ``coefficients``: the intercept, then the smallest best-fitting weights."""
     design = training.select("player_name", F.array(F.lit(1.0), *features, "actual").alias("values"))
+    width = len(features) + 2
     return (
         design.sortWithinPartitions("player_name")
-        .mapInArrow(_reduce_rows, _ROWS_DDL)
+        .mapInArrow(partial(_reduce_rows, width), _ROWS_DDL)
         .repartition("player_name")
         .sortWithinPartitions("player_name")
-        .mapInArrow(_solve_players, _ROWS_DDL)
+        .mapInArrow(partial(_solve_players, width), _ROWS_DDL)
         .withColumnRenamed("values", "coefficients")
     )
 
@@ -49,29 +51,34 @@ def predict_linear(rows: DataFrame, models: DataFrame, features: Sequence[str])
     return modelled.select(*rows.columns, predicted.alias("predicted"))
 
 
-def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-    """Each player's triangular factor, from batches of rows sorted by player."""
+def _factors(
+    width: int, batches: Iterator[pa.RecordBatch], are_factors: bool = False
+) -> Iterator[tuple[str, np.ndarray]]:
+    """Each player's triangular factor, from batches of games or of flattened factors, sorted by player."""
     player, factor = None, None
     for batch in batches:
-        rows = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+        rows = batch["values"].flatten().to_numpy().reshape(-1, width)
+        offsets = [0, *(pc.list_value_length(batch["values"]).to_numpy().cumsum() // width).tolist()]
         runs = pc.run_end_encode(batch["player_name"])
-        blocks = np.split(rows, runs.run_ends.to_numpy()[:-1])
-        for name, block in zip(runs.values.to_pylist(), blocks, strict=True):
+        spans = pairwise([0, *runs.run_ends.to_pylist()])
+        for name, (start, end) in zip(runs.values.to_pylist(), spans, strict=True):
+            block = rows[offsets[start] : offsets[end]]
+            is_reduced = are_factors and end - start == 1 and name != player
             if name == player:
                 block = np.vstack([factor, block])
             elif player is not None:
                 yield player, factor
-            player, factor = name, np.linalg.qr(block, mode="r")
+            player, factor = name, block if is_reduced else np.linalg.qr(block, mode="r")
     if player is not None:
         yield player, factor
 
 
-def _reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _to_batches((player, row) for player, factor in _factors(batches) for row in factor)
+def _reduce_rows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _to_batches((player, factor.ravel()) for player, factor in _factors(width, batches))
 
 
-def _solve_players(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _to_batches((player, _solve(factor)) for player, factor in _factors(batches))
+def _solve_players(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _to_batches((player, _solve(factor)) for player, factor in _factors(width, batches, are_factors=True))
 
 
 def _solve(factor: np.ndarray) -> np.ndarray:
