@@ -15,6 +15,7 @@ from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    executed_plan,
     frame,
     read_records,
     rows,
@@ -404,3 +405,23 @@ def test_a_player_is_shuffled_as_one_row_and_factorised_once(monkeypatch):
     for batches in (parts, pa.Table.from_batches(parts).combine_chunks().to_batches()):
         (model,) = linear._solve_players(4, iter(batches))
         assert model["values"].to_pylist() == [pytest.approx([3, 2, -1])]
+
+
+def test_features_and_player_means_take_one_shuffle(spark, league, monkeypatch):
+    monkeypatch.setattr("turfworks.forecast.jobs.materialise", lambda table: table)
+    plan = executed_plan(Experiment.prepare(read_table(spark, league, "game_logs")).table)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_player_means_cover_the_training_games_of_long_and_short_histories(spark, as_if_large, overlapping):
+    players = ["Al"] * 150 + ["Bo"] * 15 + ["Cy"] * 11
+    games = [(n, player, float(n % 5), n * n % 17 / 10) for n, player in enumerate(players)]
+    log = frame(spark, "seq BIGINT, player_name STRING, mins DOUBLE, fantasy_pts DOUBLE", games)
+    expected = []
+    for player in ("Al", "Bo"):
+        history = [game for game in games if game[1] == player][10:]
+        cut = len(history) * 4 // 5
+        mean = fmean(game[3] for game in (history[-cut:] if overlapping else history[:cut]))
+        expected += [(game[0], round(mean, 6)) for game in history]
+    assert rows(Experiment.prepare(log, Design(overlapping=overlapping)).table, "seq", "player_mean") == expected

@@ -59,11 +59,13 @@ def feature_table(
     required: Sequence[str] = STATISTICS,
     overlapping: bool = False,
     target: str = SCORE,
+    player_means: bool = False,
 ) -> DataFrame:
     """Each complete game with ten before it: its ``actual`` target, features, ``is_train`` and ``is_test``.
 
     A game is complete if its target and ``required`` statistics are finite. Features come from earlier
     games only: they are the target's trailing means and the previous game's value of each of ``statistics``.
+    With ``player_means``, only players who have training rows are kept, with the ``player_mean`` of their targets.
     """
     warm_up = max(SPANS)
     names = feature_names(statistics)
@@ -81,8 +83,12 @@ def feature_table(
     usable = usable.toDF("seq", "player_name", "actual", *own)
     index, size = F.col("position") - warm_up, F.col("group_size") - warm_up
     is_train, is_test = split_flags(index, size, overlapping)
-    return (
-        in_order(usable, ["player_name"], ["seq"], Neighbours(earlier, before=warm_up))
+    totals = {"player_mean": F.avg(F.when((index >= 0) & is_train, F.col("actual")))} if player_means else {}
+    table = (
+        in_order(usable, ["player_name"], ["seq"], Neighbours(earlier, before=warm_up), totals)
         .where(index >= 0)
-        .select("seq", "player_name", "actual", *names, is_train.alias("is_train"), is_test.alias("is_test"))
+        .select("seq", "player_name", "actual", *names, is_train.alias("is_train"), is_test.alias("is_test"), *totals)
     )
+    if not player_means:
+        return table
+    return table.where(F.col("player_mean").isNotNull()).withColumn("player_mean", F.round("player_mean", 6))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from turfworks.forecast import reports
 from turfworks.forecast.features import MIN_R_SQUARED, feature_names, feature_table, screen_statistics
-from turfworks.forecast.forest import ForestSettings, forest_predictions, with_player_means
+from turfworks.forecast.forest import ForestSettings, forest_predictions
 from turfworks.forecast.games import SCORE, SPANS, STATISTICS, latest_games, numeric_statistics, scored_games
 from turfworks.forecast.linear import fit_linear, predict_linear
 from turfworks.plans.scratch import materialise
@@ -48,8 +48,8 @@ class Experiment:
         screen = materialise(screen_statistics(games, statistics, design.threshold, design.target))
         selected = sorted(row.feature for row in screen.where("selected").collect())
         required = [name for name in statistics if name in STATISTICS or name in selected]
-        table = feature_table(games, selected, required, design.overlapping, design.target)
-        return cls(screen, materialise(with_player_means(table)), feature_names(selected))
+        table = feature_table(games, selected, required, design.overlapping, design.target, player_means=True)
+        return cls(screen, materialise(table), feature_names(selected))
 
     def linear(self) -> DataFrame:
         """``(seq, player_name, actual, predicted)`` for the test games, by each player's own fit."""
